@@ -1,0 +1,15 @@
+"""A bounded sample from which starting points and cell borders are chosen. No result rests on it alone."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def hash_sample(frame: DataFrame, key: str, columns: Sequence[str], size: int, rows: int, seed: int = 0) -> pa.Table:
+    """``columns`` of about ``size`` of the frame's ``rows``, and never more than twice as many.
+
+    Rows are chosen by the hash of the expression ``key``, so the choice does not depend on partitioning.
+    """
+    chosen = frame.where(f"pmod(xxhash64({key}, {int(seed)}), {max(rows, 1)}) < {size}")
+    return chosen.select(*columns).limit(2 * size).toArrow()
