@@ -43,6 +43,11 @@ def vector_sum(column: str, width: int, weight: str = "1") -> str:
     return vector(f"sum({weight} * {column}[{index}])" for index in range(width))
 
 
+def euclidean(a: str, b: str, width: int) -> str:
+    """The distance between two vectors, written out so that it stays in generated code."""
+    return f"sqrt({' + '.join(f'pow({a}[{index}] - {b}[{index}], 2)' for index in range(width))})"
+
+
 def row_per_feature(features: Iterable[str], **fields: str) -> str:
     """Generator: one row per feature with its name and ``fields``, where ``{f}`` stands for the name."""
     template = ", ".join(f"'{field}', {value}" for field, value in fields.items())

@@ -28,8 +28,8 @@ class Limit:
 
 # Hot keys that may be broadcast; a longer list is joined by shuffle.
 BROADCAST_KEYS = Limit("broadcastKeys", 100_000)
-# Rows of one key, per side, that a join handles in one piece; more are salted.
-JOIN_ROWS = Limit("joinRows", 4_096)
+# A key that gives more joined rows than the square of this is salted, into parts of this many rows per side.
+JOIN_ROWS = Limit("joinRows", 1_024)
 # Rows of one group that a window sorts in one task; more are ordered by ranges.
 WINDOW_ROWS = Limit("windowRows", 500_000)
 # Vectors per side of one distance tile; more are cut into several tiles.

@@ -69,13 +69,21 @@ def complete_versions(tracks: DataFrame, features: DataFrame) -> DataFrame:
     return joined.selectExpr("id", "popularity", "audio.*", "m * n AS weight")
 
 
+def _rows_per_id(tracks: DataFrame, features: DataFrame) -> DataFrame:
+    """(id, m, n): how many rows each id, null included, has in either dataset."""
+    occurrences = tracks.selectExpr("id", "true AS is_track").union(features.selectExpr("id", "false"))
+    return occurrences.groupBy("id").agg(*named(m="count_if(is_track)", n="count_if(NOT is_track)"))
+
+
 def join_weights(tracks: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both datasets with ``weight``: how many rows of the raw inner join each of their rows is in."""
+    irregular = checkpoint(_rows_per_id(tracks, features).where("m != 1 OR n != 1"))
 
-    def weighted(rows: DataFrame, partners: DataFrame) -> DataFrame:
-        return rows.join(checkpoint(partners.groupBy("id").agg(*named(weight="count(*)"))), "id")
+    def weighted(rows: DataFrame, partners: str) -> DataFrame:
+        counted = rows.where("id IS NOT NULL").join(irregular, "id", "left")
+        return counted.selectExpr(*rows.columns, f"coalesce({partners}, 1) AS weight")
 
-    return weighted(tracks, features), weighted(features, tracks)
+    return weighted(tracks, "n"), weighted(features, "m")
 
 
 def rejected_rows(tracks: DataFrame, features: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -94,6 +102,18 @@ def rejected_rows(tracks: DataFrame, features: DataFrame, catalog: DataFrame) ->
     return flawed.unionByName(alone).withColumn("reason", F.expr(reason)).drop("sound")
 
 
+def inventory(tracks: DataFrame, features: DataFrame) -> DataFrame:
+    """Per raw dataset: its rows, those without an id, its distinct ids, and the repeated and unmatched ones."""
+    summary = (
+        "struct('{dataset}' AS dataset, coalesce(sum({own}), 0) AS row_count, "
+        "coalesce(sum(IF(id IS NULL, {own}, 0)), 0) AS null_ids, count(IF({own} > 0, id, NULL)) AS ids, "
+        "count(IF({own} > 1, id, NULL)) AS repeated_ids, count(IF({other} = 0, id, NULL)) AS unmatched_ids)"
+    )
+    of_tracks = summary.format(dataset="catalog_tracks", own="m", other="n")
+    of_features = summary.format(dataset="catalog_features", own="n", other="m")
+    return _rows_per_id(tracks, features).selectExpr(f"array({of_tracks}, {of_features}) AS both").selectExpr("inline(both)")
+
+
 def append(catalog: DataFrame, fresh: DataFrame) -> DataFrame:
     """All rows of both, matched by column name and marked with their ``source``."""
     old = catalog.selectExpr("'catalog' AS source", "id", *FEATURES)

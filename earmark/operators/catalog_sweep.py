@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from earmark import limits
@@ -19,6 +20,10 @@ from earmark.operators.skew import GroupSizes, Side, Tiles
 from earmark.sources.scratch import checkpoint
 
 _COUNTS = "user_id string, id string, closer bigint"
+_TALLY = ["user_id", "cluster", "amounts"]
+_STACKED_CENTROIDS = 96
+# Looking up a mark costs far less than scoring a centroid.
+_MARKS_PER_CENTROID = 16
 
 
 @dataclass(frozen=True)
@@ -74,15 +79,30 @@ def _unpack(packed: pa.Table) -> Iterator[tuple[pa.Scalar, pa.Array, np.ndarray]
         yield user_id, model.values.field("cluster"), matrix(model.values.field("centroid"))
 
 
+def _stacks(packed: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """A few equally large models at a time, which one matrix product serves far faster than one by one."""
+    sizes = pc.list_value_length(packed["model"]).to_numpy()
+    for k in np.unique(sizes):
+        alike, step = packed.filter(sizes == k), max(_STACKED_CENTROIDS // k, 1)
+        for start in range(0, alike.num_rows, step):
+            stack = alike.slice(start, step)
+            yield stack, matrix(_model_field(stack, "centroid")).reshape(stack.num_rows, k, -1)
+
+
+def _model_field(packed: pa.Table, name: str) -> pa.Array:
+    return packed["model"].combine_chunks().flatten().field(name)
+
+
 def _tally(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
     """Per centroid, the summed ``amounts`` of the tile's tracks that are nearest to it."""
     if not rows.num_rows:
         return None
     points, amounts, tallies = Points(matrix(rows["vector"])), matrix(rows["amounts"]), []
-    for user_id, clusters, centres in _unpack(packed):
-        sums = sum(member @ amounts[part] for part, member in points.memberships(centres))
-        tallies.append([pa.repeat(user_id, len(sums)), clusters, vector_column(sums)])
-    return pa.table([pa.concat_arrays(column) for column in zip(*tallies)], ["user_id", "cluster", "amounts"])
+    for stack, models in _stacks(packed):
+        sums = sum(member @ amounts[part] for part, member in points.memberships(models))
+        user_ids = stack["user_id"].take(np.arange(len(sums)) // models.shape[1])
+        tallies.append(pa.table([user_ids, _model_field(stack, "cluster"), vector_column(sums)], _TALLY))
+    return pa.concat_tables(tallies)
 
 
 def candidate_profiles(centroids: DataFrame, heard: DataFrame, tracks: DataFrame, width: int) -> DataFrame:
@@ -98,8 +118,8 @@ def candidate_profiles(centroids: DataFrame, heard: DataFrame, tracks: DataFrame
     tiles = models.tiles(models.whole, tracks, track_count)
     tallies = tiles.apply(_tally, "user_id string, cluster int, amounts array<double>")
     if models.pieces is not None:
-        tallies = tallies.union(models.assign_by_pieces(tracks, track_count).select(tallies.columns))
-    own = assign(heard.selectExpr("user_id", "id", "vector", amounts), centroids).select(tallies.columns)
+        tallies = tallies.union(models.assign_by_pieces(tracks, track_count).select(_TALLY))
+    own = assign(heard.selectExpr("user_id", "id", "vector", amounts), centroids).select(_TALLY)
     totals = (
         tallies.selectExpr("*", "1 AS sign")
         .union(own.selectExpr("*", "-1 AS sign"))
@@ -131,7 +151,7 @@ def count_closer_tracks(marks: DataFrame, centroids: DataFrame, tracks: DataFram
     sizes = GroupSizes.measure(marks, ["user_id"], limits.TILE_ROWS.of(marks))
     lists = sizes.split(marks, "id").groupBy("user_id", "part").agg(*named(marks="collect_list(struct(id, distance))"))
     packed = lists.join(models.whole.select("user_id", "model"), "user_id")
-    counts = models.tiles(packed, tracks, track_count, sizes.rows).apply(_count_closer, _COUNTS)
+    counts = models.tiles(packed, tracks, track_count, sizes.rows // _MARKS_PER_CENTROID).apply(_count_closer, _COUNTS)
     if models.pieces is None:
         return counts
     scored = models.assign_by_pieces(tracks, track_count).select("user_id", "id", "distance")
@@ -141,21 +161,23 @@ def count_closer_tracks(marks: DataFrame, centroids: DataFrame, tracks: DataFram
 def _count_closer(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
     if not rows.num_rows:
         return None
-    points, counts = Points(matrix(rows["vector"])), []
-    for (user_id, _, centres), marks in zip(_unpack(packed), packed["marks"]):
-        closer = _count_within(points, centres, marks.values.field("distance").to_numpy())
-        counts.append([pa.repeat(user_id, len(closer)), marks.values.field("id"), pa.array(closer)])
+    points, counts = Points(matrix(rows["vector"]), np.float64), []
+    for stack, models in _stacks(packed):
+        least = np.empty((len(models), len(points)))
+        for part, rough, slack in points.screen(np.concatenate(models)):
+            least[:, part] = rough.reshape(*models.shape[:2], -1).min(axis=1)
+        for user_id, marks, centres, squares in zip(stack["user_id"], stack["marks"], models, least):
+            closer = _count_within(points, centres, squares, slack, marks.values.field("distance").to_numpy())
+            counts.append([pa.repeat(user_id, len(closer)), marks.values.field("id"), pa.array(closer)])
     return pa.table([pa.concat_arrays(column) for column in zip(*counts)], ["user_id", "id", "closer"])
 
 
-def _count_within(points: Points, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """Per radius, how many points are strictly closer than that to their nearest centre."""
-    screened = [(rough.min(axis=0), slack) for _, rough, slack in points.by_points(centres)]
-    least, slack = np.concatenate([minima for minima, _ in screened]), screened[0][1]
-    in_order, squares = np.sort(least), np.square(radii)
-    counts = np.searchsorted(in_order, squares - slack)
-    for mark in np.flatnonzero(np.searchsorted(in_order, squares + slack) > counts):
-        borderline = points.vectors[(least >= squares[mark] - slack) & (least < squares[mark] + slack)]
+def _count_within(points: Points, centres: np.ndarray, rough: np.ndarray, slack: float, radii: np.ndarray) -> np.ndarray:
+    """Per radius, the points strictly closer than that to a centre, given their ``rough`` squared distances."""
+    in_order, surely, maybe = np.sort(rough), np.square(radii) - slack, np.square(radii) + slack
+    counts = np.searchsorted(in_order, surely)
+    for mark in np.flatnonzero(np.searchsorted(in_order, maybe) > counts):
+        borderline = points.vectors[(rough >= surely[mark]) & (rough < maybe[mark])]
         exact = distance(borderline, centres[Points(borderline).owners(centres)])
         counts[mark] += np.count_nonzero(exact < radii[mark])
     return counts

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.features import named
 from earmark.functions.requests import playlist_endpoint, requests_needed
-from earmark.operators.libraries import Libraries
+from earmark.operators.libraries import Libraries, count_items
 from earmark.operators.ordering import Ordering
 from earmark.operators.playlists import PAGES_EXPECTED, announced_totals, listed_places
 from earmark.operators.responses import HEADER, usable
@@ -41,14 +41,14 @@ def id_batches(ids: DataFrame, group: Sequence[str], order: Sequence[str], size:
 
 def library_lookups(libraries: Libraries, size: int = LOOKUP_SIZE) -> DataFrame:
     """Each listener's distinct tracks as lookup batches, in order of first appearance."""
-    entries = libraries.spread(libraries.per_playlist_track(item_pos="min(item_pos)"))
+    entries = libraries.spread(libraries.tracks.groupBy("playlist_id", "id").agg(*named(item_pos="min(item_pos)")))
     tracks = entries.groupBy("user_id", "id").agg(*named(first_seen="min(struct(playlist_pos, item_pos))"))
     return id_batches(tracks, ["user_id"], ["first_seen"], size).withColumn("batch", F.expr("int(batch)"))
 
 
 def backfill_lookups(libraries: Libraries, catalog: DataFrame, size: int = LOOKUP_SIZE) -> DataFrame:
     """Library tracks that the catalog lacks as shared lookup batches, most widely held first."""
-    tracks = libraries.items.where("id IS NOT NULL").select("playlist_id", "id").distinct()
+    tracks = libraries.tracks.select("playlist_id", "id").distinct()
     missing = libraries.spread(tracks.join(catalog, "id", "left_anti"))
     demand = missing.groupBy("id").agg(*named(listeners="count(DISTINCT user_id)"))
     return id_batches(demand, [], ["-listeners", "id"], size)
@@ -56,7 +56,7 @@ def backfill_lookups(libraries: Libraries, catalog: DataFrame, size: int = LOOKU
 
 def refresh_costs(listeners: DataFrame, libraries: Libraries) -> DataFrame:
     """The requests it takes to fetch each library again: a listing, pages and two lookups per batch."""
-    lengths = checkpoint(libraries.items.groupBy("playlist_id").agg(*named(total="count(*)")))
+    lengths = checkpoint(count_items(libraries.items).groupBy("playlist_id").agg(*named(total="sum(count)")))
     pages = (
         libraries.places.join(lengths, "playlist_id", "left")
         .groupBy("user_id")

@@ -14,6 +14,7 @@ import pyarrow as pa
 # Closer than this is the same place: the mean of equal vectors can miss them by rounding.
 SAME_PLACE = 1e-9
 
+# Distances screened at a time, so that they stay in the processor's cache.
 _CHUNK = 1 << 18
 
 
@@ -61,63 +62,86 @@ class Matches(NamedTuple):
 class Points:
     """Vectors prepared for being compared with one set of centres after another."""
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, precision: type = np.float32):
         self.vectors = vectors
         norms = np.einsum("ij,ij->i", vectors, vectors)
-        self._lifted = np.vstack([vectors.T, norms, np.ones(len(vectors))])
+        self._lifted = np.ones((vectors.shape[1] + 2, len(vectors)), precision)
+        self._lifted[:-2], self._lifted[-2] = vectors.T, norms
         self._largest = norms.max(initial=0)
 
     def __len__(self) -> int:
         return len(self.vectors)
 
-    def screen(self, centres: np.ndarray, points: slice = slice(None)) -> tuple[np.ndarray, float]:
-        """Squared distances, centres by points, and a ``slack`` well above their error."""
+    def _lift(self, centres: np.ndarray) -> tuple[np.ndarray, np.floating]:
+        """Rows whose product with the lifted points gives squared distances, and a slack above twice their error."""
         norms = np.einsum("ij,ij->i", centres, centres)
-        lifted = np.column_stack([-2 * centres, np.ones(len(centres)), norms])
-        return lifted @ self._lifted[:, points], 1e-13 * (1 + self._largest + norms.max())
-
-    def by_points(self, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray, float]]:
-        """``screen`` all centres against one cache-sized slice of the points after another."""
+        lifted = np.ones((len(centres), len(self._lifted)), self._lifted.dtype)
+        lifted[:, :-2], lifted[:, -1] = -2 * centres, norms
+        slack = 3 * (len(self._lifted) + 2) * np.finfo(lifted.dtype).eps * (1e-3 + self._largest + norms.max())
+        return lifted, lifted.dtype.type(slack)
+
+    def screen(self, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.floating]]:
+        """Per slice of the points: rough squared distances, centres by points, and their slack."""
+        lifted, slack = self._lift(centres)
         step = max(_CHUNK // len(centres), 128)
         for start in range(0, len(self), step):
             points = slice(start, start + step)
-            yield points, *self.screen(centres, points)
-
-    def memberships(self, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Per slice of the points, a mask with one true per point: its nearest centre, the first if tied."""
-        for points, rough, slack in self.by_points(centres):
-            member = ~(rough > rough.min(axis=0) + slack)
-            if np.count_nonzero(member) > member.shape[1]:
-                tied = np.flatnonzero(member.sum(axis=0) > 1)
-                point, centre = np.nonzero(member[:, tied].T)
-                exact = distance(self.vectors[points][tied[point]], centres[centre])
-                losers = np.lexsort((exact, point))[ranks(point) > 0]
-                member[centre[losers], tied[point[losers]]] = False
-            yield points, member
+            yield points, lifted @ self._lifted[:, points], slack
 
     def owners(self, centres: np.ndarray) -> np.ndarray:
         """Each point's nearest centre, the first if tied."""
-        owner = np.empty(len(self), dtype=np.int64)
-        for points, member in self.memberships(centres):
-            centre, point = np.divmod(np.flatnonzero(member), member.shape[1])
-            owner[points][point] = centre
+        lifted, slack = self._lift(centres)
+        owner, step = np.empty(len(self), np.int64), max(_CHUNK // len(centres), 64)
+        for start in range(0, len(self), step):
+            rough = self._lifted[:, start : start + step].T @ lifted.T
+            best = np.arange(len(rough)), rough.argmin(axis=1)
+            owner[start : start + step], bound = best[1], rough[best] + slack
+            rough[best] = np.inf
+            (tied,) = np.nonzero(~(rough.min(axis=1) > bound))
+            if len(tied):
+                rough[best] = bound
+                point, centre = np.nonzero(~(rough[tied] > bound[tied, None]))
+                wins = _least_per_run(point, distance(self.vectors[start + tied[point]], centres[centre]))
+                owner[start + tied] = centre[wins]
         return owner
 
+    def memberships(self, models: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """``owners`` for a stack of equally large models: per slice of the points, a mask of centres by points."""
+        for points, rough, slack in self.screen(np.concatenate(models)):
+            rough = rough.reshape(*models.shape[:2], -1)
+            member = ~(rough > rough.min(axis=1, keepdims=True) + slack)
+            model, point = np.nonzero(member.view(np.uint8).sum(axis=1, dtype=np.min_scalar_type(rough.shape[1])) > 1)
+            tie, centre = np.nonzero(member[model, :, point])
+            wins = _least_per_run(tie, distance(self.vectors[points][point[tie]], models[model[tie], centre]))
+            member[model, :, point] = False
+            member[model, centre[wins], point] = True
+            yield points, member.reshape(-1, member.shape[-1])
+
     def closest(self, centres: np.ndarray, count: int, radius: np.ndarray | float = np.inf) -> Matches:
         """Each centre's ``count`` nearest points within its ``radius``, the first ones if tied."""
-        radius = np.broadcast_to(radius, len(centres))
-        # The count-th smallest of the minima of some stripes bounds the count-th smallest of all.
-        stripes = np.arange(0, len(self), max(len(self) // (4 * count), 1))
-        step, found = max(_CHUNK // len(self), 16), []
+        radius, found = np.broadcast_to(radius, len(centres)), []
+        # Points are dealt into stripes. A stripe is opened only if its minimum is near enough, and
+        # the count-th smallest of these minima bounds the count-th smallest distance.
+        depth = min(max(len(self) // (8 * count), 1), 16)
+        stripes, step = -(-len(self) // depth), min(max(_CHUNK // len(self), 32), len(centres))
+        padded = np.full((step, depth * stripes), np.inf, self._lifted.dtype)
         for start in range(0, len(centres), step):
-            rough, slack = self.screen(centres[start : start + step])
-            bound = np.square(radius[start : start + step])
-            if count < len(self):
-                minima = np.minimum.reduceat(rough, stripes, axis=1)
-                bound = np.minimum(bound, np.partition(minima, count - 1, axis=1)[:, count - 1])
-            centre, point = np.divmod(np.flatnonzero(~(rough > (bound + slack)[:, None])), len(self))
-            centre += start
+            lifted, slack = self._lift(centres[start : start + step])
+            np.matmul(lifted, self._lifted, out=padded[: len(lifted), : len(self)])
+            rough = padded[: len(lifted)].reshape(-1, depth, stripes)
+            minima, bound = rough.min(axis=1), np.square(radius[start : start + step]) + slack
+            if count < stripes:
+                bound = np.minimum(bound, np.partition(minima, count - 1, axis=1)[:, count - 1] + slack)
+            centre, stripe = np.nonzero(~(minima > bound[:, None]))
+            opened, layer = np.nonzero(~(rough[centre, :, stripe] > bound[centre, None]))
+            centre, point = start + centre[opened], layer * stripes + stripe[opened]
+            centre, point = centre[point < len(self)], point[point < len(self)]
             pairs = Matches(centre, point, distance(centres[centre], self.vectors[point]))
-            pairs = pairs.take(pairs.distance <= radius[centre])
-            found.append(pairs.take(np.lexsort((pairs.distance, pairs.centre))).first(count))
-        return Matches(*map(np.concatenate, zip(*found)))
+            found.append(pairs.take(np.lexsort((point, pairs.distance, centre))).first(count))
+        pairs = Matches(*map(np.concatenate, zip(*found)))
+        return pairs.take(pairs.distance <= radius[pairs.centre])
+
+
+def _least_per_run(runs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each run of the sorted array ``runs``, the position of its least value, the first if tied."""
+    return np.lexsort((values, runs))[ranks(runs) == 0]

@@ -26,7 +26,7 @@ _SKETCH_PRECISION = 13
 class Libraries:
     """``places`` (user_id, playlist_pos, playlist_id) and ``items`` (playlist_id, item_pos, id, added_at).
 
-    Neither holds a row twice. An entry is a place combined with one item of its playlist.
+    No place is there twice, but an item may be. An entry is a place with one distinct item of its playlist.
     """
 
     places: DataFrame
@@ -39,7 +39,12 @@ class Libraries:
         """From stored tables that may repeat rows. ``max_playlists=None`` counts every place."""
         if max_playlists is not None:
             playlists = playlists.where(f"playlist_pos < {max_playlists}")
-        return cls(playlists.where("playlist_id IS NOT NULL").distinct(), items.distinct())
+        return cls(playlists.where("playlist_id IS NOT NULL").distinct(), items)
+
+    @property
+    def tracks(self) -> DataFrame:
+        """The items that have an id."""
+        return self.items.where("id IS NOT NULL")
 
     def of(self, listeners: DataFrame) -> "Libraries":
         """Only the libraries of the ``user_id`` values in ``listeners``."""
@@ -53,51 +58,52 @@ class Libraries:
 
     def largest(self) -> str | None:
         """The listener with most entries, the lowest id if tied."""
-        lengths = self.spread(self.items.groupBy("playlist_id").count())
-        sizes = lengths.groupBy("user_id").agg(*named(entries="sum(count)"))
+        sizes = self.spread(count_items(self.items)).groupBy("user_id").agg(*named(entries="sum(count)"))
         return sizes.selectExpr("min_by(user_id, struct(-entries, user_id))").first()[0]
 
     def spread(self, per_playlist: DataFrame) -> DataFrame:
-        """Hand rows keyed by ``playlist_id`` to every place that lists the playlist."""
-        return salted_join(self.places, checkpoint(per_playlist), ["playlist_id"])
-
-    def per_playlist_track(self, **aggregates: str) -> DataFrame:
-        return self.items.where("id IS NOT NULL").groupBy("playlist_id", "id").agg(*named(**aggregates))
+        """Hand rows derived from the items to every place that lists their ``playlist_id``."""
+        return salted_join(self.places, per_playlist, ["playlist_id"], right_sizes=count_items(self.items))
 
     def holdings(self, keep_null_ids: bool = False) -> DataFrame:
         """(user_id, id, weight): each listener's tracks and their number of entries."""
-        items = self.items if keep_null_ids else self.items.where("id IS NOT NULL")
-        entries = self.spread(items.groupBy("playlist_id", "id").count())
+        entries = self.spread(count_items(self.items if keep_null_ids else self.tracks, "id"))
         return entries.groupBy("user_id", "id").agg(*named(weight="sum(count)"))
 
-    def dated_holdings(self) -> DataFrame:
-        """(user_id, id, added_on, weight): entries per track and day; the day may be null."""
-        items = self.items.where("id IS NOT NULL").withColumn("added_on", F.expr("date(added_at)"))
-        entries = self.spread(items.groupBy("playlist_id", "id", "added_on").count())
-        return entries.groupBy("user_id", "id", "added_on").agg(*named(weight="sum(count)"))
+    def dated_entries(self) -> DataFrame:
+        """Partial counts (user_id, id, added_on, count) of the entries per track and day; the day may be null."""
+        return self.spread(count_items(self.tracks.selectExpr("*", "date(added_at) AS added_on"), "id", "added_on"))
 
     def track_ids(self) -> DataFrame:
         """The distinct ids that are in anybody's library."""
         listed = checkpoint(self.places.select("playlist_id").distinct())
-        tracks = self.items.where("id IS NOT NULL").select("playlist_id", "id")
-        return tracks.join(listed, "playlist_id", "left_semi").select("id").distinct()
+        return self.tracks.join(listed, "playlist_id", "left_semi").select("id").distinct()
 
     def track_entries(self) -> DataFrame:
         """(id, entries) over all libraries."""
         tracks = self._tracks_with_followers(followers="count(*)")
-        return tracks.groupBy("id").agg(*named(entries="sum(copies * followers)"))
+        return tracks.groupBy("id").agg(*named(entries="sum(count * followers)"))
 
     def track_reach(self) -> DataFrame:
         """(id, entries, listeners), estimating listeners by merging one HyperLogLog sketch per playlist."""
         sketch = f"hll_sketch_agg(xxhash64(user_id), {_SKETCH_PRECISION})"
         tracks = self._tracks_with_followers(followers="count(*)", sketch=sketch)
-        totals = named(entries="sum(copies * followers)", estimate="hll_sketch_estimate(hll_union_agg(sketch))")
+        totals = named(entries="sum(count * followers)", estimate="hll_sketch_estimate(hll_union_agg(sketch))")
         reach = tracks.groupBy("id").agg(*totals)
         return reach.selectExpr("id", "entries", "least(greatest(estimate, 1), entries) AS listeners")
 
     def _tracks_with_followers(self, **aggregates: str) -> DataFrame:
         followers = checkpoint(self.places.groupBy("playlist_id").agg(*named(**aggregates)))
-        return self.per_playlist_track(copies="count(*)").join(followers, "playlist_id")
+        return count_items(self.tracks, "id").join(followers, "playlist_id")
+
+
+def count_items(items: DataFrame, *columns: str) -> DataFrame:
+    """Partial counts (playlist_id, *columns, count) of the distinct items, to be summed by the caller.
+
+    Positions are marked in 64-bit masks, which drops copies and counts the rest in a single shuffle.
+    """
+    stretches = items.groupBy("playlist_id", *columns, *named(stretch="shiftright(item_pos, 6)"))
+    return stretches.agg(*named(count="bigint(bit_count(bit_or(shiftleft(1L, item_pos & 63))))")).drop("stretch")
 
 
 def clusters_wanted(holdings: DataFrame) -> DataFrame:
@@ -152,6 +158,6 @@ def library_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def frequent_tracks(items: DataFrame, share: float) -> DataFrame:
     """(id, estimate, total) for the tracks that make up at least ``share`` of all items with an id."""
-    counts = checkpoint(items.where("id IS NOT NULL").groupBy("id").agg(*named(estimate="count(*)")))
+    counts = checkpoint(count_items(items, "id").dropna().groupBy("id").agg(*named(estimate="sum(count)")))
     (total,) = counts.selectExpr("coalesce(sum(estimate), 0)").first()
     return counts.selectExpr("*", f"{total}L AS total").where(F.expr("try_divide(estimate, total)") >= share)

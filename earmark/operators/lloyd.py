@@ -28,16 +28,17 @@ def step(points: Points, weights: np.ndarray, centres: np.ndarray) -> Step:
     return Step(owner, distance(points.vectors, centres[owner]), np.bincount(owner, weights, k), sums)
 
 
-def _spread_start(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` points at different places, each drawn in proportion to the error it would remove."""
-    chosen, least, odds = [], np.inf, np.cumsum(weights)
-    for draw in np.random.default_rng(seed).random(min(k, len(vectors))):
-        if not odds[-1] > 0:
-            break
-        chosen.append(np.searchsorted(odds, (1 - draw) * odds[-1]))
-        least = np.minimum(least, distance(vectors, vectors[chosen[-1]]))
+def _spread_start(points: Points, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` points, drawn in proportion to the error that they would remove; several at a time once k is large."""
+    draws = 1 - np.random.default_rng(seed).random(min(k, len(points)))
+    centres, least, odds = points.vectors[:0], np.inf, np.cumsum(weights)
+    while len(centres) < len(draws) and odds[-1] > 0:
+        batch = draws[len(centres) :][: 1 + len(centres) // 16]
+        drawn = points.vectors[np.searchsorted(odds, batch * odds[-1])]
+        nearest = drawn if len(drawn) == 1 else drawn[points.owners(drawn)]
+        centres, least = np.concatenate([centres, drawn]), np.minimum(least, distance(points.vectors, nearest))
         odds = np.cumsum(weights * np.square(least))
-    return vectors[chosen]
+    return centres
 
 
 def fit(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,7 @@ def fit(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, tolerance:
     """
     order = np.lexsort((weights, *vectors.T))
     points, weights = Points(vectors[order]), weights[order]
-    centres, earlier = _spread_start(points.vectors, weights, k, seed), None
+    centres, earlier = _spread_start(points, weights, k, seed), None
     for iteration in count():
         current = step(points, weights, centres)
         error = weights @ np.square(current.distance)

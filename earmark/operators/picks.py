@@ -39,9 +39,9 @@ def closest_unheard(
     """(user_id, cluster, rank, id, distance): up to ``count`` picks per centroid, nearest first.
 
     ``centroids`` has (user_id, cluster, centroid) and ``tracks`` (id, vector) with ``width`` values.
-    ``heard`` holds the rows of ``tracks`` that are in a library, with its ``user_id``. With
-    ``cluster``, only that cluster's picks are sought. A ``reach`` below 1 may miss some picks, but
-    never returns a track that is no candidate.
+    ``heard`` holds the rows of ``tracks`` that are in a library, with its ``user_id``; an id with
+    several vectors may be there once with a null one. With ``cluster``, only that cluster's picks are
+    sought. A ``reach`` below 1 may miss some picks, but never returns a track that is no candidate.
     """
     wanted = "true" if cluster is None else f"cluster = {int(cluster)}"
     heard, tracks = heard.select("user_id", "id", "vector"), tracks.select("id", "vector")
@@ -54,7 +54,7 @@ def closest_unheard(
     confirmed, depth = [], count
     while True:
         search = Search([*CLUSTER, "horizon"], depth, probes.candidates, reach, probes.WEIGHT, probes.lighten)
-        hits = checkpoint(index.search(searching, search))
+        hits = checkpoint(best_matches(index.search(searching, search), search.keys, depth))
         doubtful = hits.where("distance >= horizon")
         confirmed.append(hits.where("distance < horizon").select(*CLUSTER, "id", "distance"))
         if doubtful.count() == 0:

@@ -1,5 +1,7 @@
 """The two tile functions behind ``picks``: one turns centroids into probes, one matches probes with tracks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,13 @@ def _lists(pairs: Matches, size: int, **fields: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(pairs.centre, np.arange(size + 1)), rows)
 
 
+def _flatten(lists: pa.ChunkedArray) -> tuple[pa.StructArray, Callable[[int], slice]]:
+    """The elements of all lists in a row, and where those of each list lie."""
+    lists = lists.combine_chunks()
+    offsets = lists.offsets.to_pylist()
+    return lists.values, lambda row: slice(offsets[row], offsets[row + 1])
+
+
 def _can_attract(centres: np.ndarray, rivals: Matches, corners: np.ndarray) -> np.ndarray:
     """False for a centre that repeats an earlier one, or that a rival beats wherever tracks lie."""
     own, other = centres[rivals.centre], centres[rivals.point]
@@ -33,6 +42,19 @@ def _can_attract(centres: np.ndarray, rivals: Matches, corners: np.ndarray) -> n
     return np.bincount(rivals.centre[beaten], minlength=len(centres)) == 0
 
 
+def _heard_by_centre(centres: np.ndarray, vectors: pa.ChunkedArray, count: int) -> Matches:
+    """Each centre's ``count`` closest heard tracks. One without a vector may turn up at any centre."""
+    is_placed = vectors.is_valid().to_numpy()
+    placed = matrix(vectors.drop_null()) if is_placed.any() else centres[:0]
+    owner, anywhere = Points(placed).owners(centres), np.flatnonzero(~is_placed)[:count]
+    heard = Matches(
+        np.concatenate([owner, np.repeat(np.arange(len(centres)), len(anywhere))]),
+        np.concatenate([np.flatnonzero(is_placed), np.tile(anywhere, len(centres))]),
+        np.concatenate([distance(centres[owner], placed), np.zeros(len(centres) * len(anywhere))]),
+    )
+    return heard.take(np.lexsort((heard.distance, heard.centre))).first(count)
+
+
 def equip(most_rivals: int, most_heard: int, low: list[float], high: list[float]) -> TileFunction:
     """Turn a listener's centroids and heard tracks into probes. All tracks lie between ``low`` and ``high``."""
     corners = np.array([low, high], dtype=float)
@@ -43,10 +65,7 @@ def equip(most_rivals: int, most_heard: int, low: list[float], high: list[float]
         is_whole = model["left_parts"][0].as_py() == model["right_parts"][0].as_py() == 1
 
         rivals = Points(centres).closest(centres, most_rivals + 1)
-        vectors = matrix(library["vector"]) if library.num_rows else centres[:0]
-        owner = Points(vectors).owners(centres)
-        heard = Matches(owner, np.arange(len(owner)), distance(centres[owner], vectors))
-        heard = heard.take(np.lexsort((heard.distance, heard.centre)))
+        heard = _heard_by_centre(centres, library["vector"], most_heard + 1)
 
         horizon = np.full(k, np.inf if is_whole else 0.0)
         next_rival, next_heard = rivals.at(most_rivals), heard.at(most_heard)
@@ -83,20 +102,19 @@ def candidates(probes: pa.Table, tracks: pa.Table, count: int) -> Matches:
     points, centres = Points(matrix(tracks["vector"])), matrix(probes["vector"])
     ids = tracks["id"].to_numpy()
     radius, cluster = probes["radius"].to_numpy(), probes["cluster"].to_numpy()
-    rivals, heard = probes["rivals"].combine_chunks(), probes["heard"].combine_chunks()
-    rival_ends, heard_ends = (np.cumsum(lists.value_lengths().to_numpy()) for lists in (rivals, heard))
-    rival_centres = np.split(matrix(rivals.flatten().field("centroid")), rival_ends)
-    rival_clusters = np.split(rivals.flatten().field("cluster").to_numpy(), rival_ends)
-    heard_ids = np.split(heard.flatten().field("id").to_numpy(zero_copy_only=False), heard_ends)
+    (rivals, rivals_of), (heard, heard_by) = _flatten(probes["rivals"]), _flatten(probes["heard"])
+    rival_centres, rival_clusters = matrix(rivals.field("centroid")), rivals.field("cluster").to_numpy()
+    heard_ids = heard.field("id").to_numpy(zero_copy_only=False)
 
     def unclaimed(probe: int, near: np.ndarray) -> np.ndarray:
-        if len(rival_clusters[probe]) == 1:
+        contenders = rivals_of(probe)
+        if len(rival_clusters[contenders]) == 1:
             return near
-        owner = Points(points.vectors[near]).owners(rival_centres[probe])
-        return near[rival_clusters[probe][owner] == cluster[probe]]
+        owner = Points(points.vectors[near]).owners(rival_centres[contenders])
+        return near[rival_clusters[contenders][owner] == cluster[probe]]
 
     def first_unheard(probe: int, near: np.ndarray) -> list[int]:
-        seen, kept = set(heard_ids[probe]), []
+        seen, kept = set(heard_ids[heard_by(probe)]), []
         for track in near:
             if len(kept) == count:
                 break

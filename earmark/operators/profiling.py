@@ -39,10 +39,11 @@ def _by_power_of_two(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     Spark's moments and sketches take no weights. They can run on each of these at most 63 classes
     of equal weight, though, and the classes are then merged.
     """
-    powers = "transform(sequence(0, length(bin(weight)) - 1), bit -> weight & shiftleft(1L, bit))"
-    values = (f"{finite_or_null(name)} AS {name}" for name in features)
-    split = rows.selectExpr(f"explode(IF(weight = 1, array(1L), {powers})) AS weight", *values)
-    return split.where("weight > 0")
+    return (
+        rows.selectExpr("*", "explode(sequence(0, length(bin(weight)) - 1)) AS power")
+        .where("bit_get(weight, power) = 1")
+        .selectExpr("shiftleft(1L, power) AS weight", *(f"{finite_or_null(name)} AS {name}" for name in features))
+    )
 
 
 def weighted_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:

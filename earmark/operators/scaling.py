@@ -84,6 +84,13 @@ class Scaler:
         centred = f"({feature} - {double(spread.mean)})" if method == "zscore" else feature
         return f"({centred} / {double(spread.std)})"
 
+    def from_zscore(self, feature: str, z: str) -> str:
+        """SQL for the z-score ``z`` in the feature's own unit; null if the scaler saw no values."""
+        spread = self.spreads[feature]
+        if spread.mean is None:
+            return "double(NULL)"
+        return f"({double(spread.mean)} + {z} * {double(spread.std if spread.has_deviation else 0)})"
+
     def vector(self, features: Sequence[str], method: Method = "zscore") -> str:
         """SQL for the scaled vector of a complete row."""
         return vector(self.scaled(name, method) for name in features)

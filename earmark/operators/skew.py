@@ -21,7 +21,9 @@ from earmark.functions.features import named
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table | None]
 
 _TILE_COLUMNS = ("left_part", "right_part", "left_parts", "right_parts")
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 100_000
+# Tiles fall to tasks by hash; spare tasks make it rare that one gets several full tiles.
+_TASKS_PER_TILE = 2
 _MOST_TASKS = 200_000
 
 
@@ -32,7 +34,8 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
 
 def task_count(frame: DataFrame, rows: float, full_tiles: float = 0) -> int:
     """Tasks for work that costs more than its bytes suggest, which Spark would merge into too few."""
-    wanted = max(frame.sparkSession.sparkContext.defaultParallelism, rows / _ROWS_PER_TASK, full_tiles)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, rows / _ROWS_PER_TASK, full_tiles * _TASKS_PER_TILE)
     return min(ceil(wanted), _MOST_TASKS)
 
 
@@ -81,15 +84,19 @@ class GroupSizes:
 
 @dataclass(frozen=True)
 class Side:
-    """One input of a tiling, cut into parts of about ``limit`` rows, each row counting ``weight``.
+    """One input of a tiling, cut into parts of about ``limit`` rows.
 
-    Rows that agree in the ``together`` columns stay in one part.
+    Rows that agree in the ``together`` columns stay in one part. If ``frame`` is costly to read,
+    ``sizes`` is measured in its place: the keys, and a ``count`` that adds up to at least their rows.
     """
 
     frame: DataFrame
     limit: int
     together: Sequence[str] = ()
-    weight: str = "1"
+    sizes: DataFrame | None = None
+
+    def counts(self, keys: Sequence[str]) -> DataFrame:
+        return self.frame.selectExpr(*keys, "1 AS count") if self.sizes is None else self.sizes
 
     def place(self, sized: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one part of its own side, and copy it to every part of the other side."""
@@ -116,16 +123,19 @@ class Tiles:
     right_is_split: bool
 
     @classmethod
-    def by_key(cls, left: Side, right: Side, keys: Sequence[str]) -> "Tiles":
+    def by_key(cls, left: Side, right: Side, keys: Sequence[str], whole_up_to: int = 0) -> "Tiles":
+        """Tiles per key. A key whose two row counts multiply to at most ``whole_up_to`` is never cut."""
+        small = f"greatest(l, 1) * greatest(r, 1) <= {whole_up_to}"
         shapes = (
-            left.frame.selectExpr(*keys, f"{left.weight} AS l", "0 AS r")
-            .unionByName(right.frame.selectExpr(*keys, "0 AS l", f"{right.weight} AS r"))
+            left.counts(keys)
+            .selectExpr(*keys, "count AS l", "0 AS r")
+            .unionByName(right.counts(keys).selectExpr(*keys, "0 AS l", "count AS r"))
             .groupBy(*keys)
             .agg(*named(l="double(sum(l))", r="double(sum(r))"))
             .selectExpr(
                 "*",
-                f"int(greatest(ceil(l / {left.limit}), 1)) AS left_parts",
-                f"int(greatest(ceil(r / {right.limit}), 1)) AS right_parts",
+                f"IF({small}, 1, int(greatest(ceil(l / {left.limit}), 1))) AS left_parts",
+                f"IF({small}, 1, int(greatest(ceil(r / {right.limit}), 1))) AS right_parts",
             )
         )
         is_hot = "left_parts > 1 OR right_parts > 1"
@@ -169,7 +179,7 @@ class Tiles:
             left.place(left.frame.selectExpr(*shape), "left", "right"),
             right.place(right.frame.selectExpr(*shape), "right", "left"),
             ["left_part", "right_part"],
-            task_count(left.frame, 0, left_parts * right_parts),
+            task_count(left.frame, 0, left_rows / left.limit * right_parts),
             left_rows,
             left_parts > 1,
             right_parts > 1,
@@ -185,15 +195,19 @@ class Tiles:
         return apply_to_groups(left, right, self.tile, self.tasks, function, schema)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", right_sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner or left equi-join that spreads keys which are hot on either side, or on both.
 
     Spark's own skew handling goes by input bytes and so misses a join that fans out.
+    ``right_sizes`` is measured in place of the right side, as in ``Side``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how}")
     limit = limits.JOIN_ROWS.of(left)
-    tiles = Tiles.by_key(Side(left, limit), Side(right.dropna(subset=list(keys)), limit), keys)
+    matchable = Side(right.dropna(subset=list(keys)), limit, sizes=right_sizes)
+    tiles = Tiles.by_key(Side(left, limit), matchable, keys, whole_up_to=limit * limit)
     if not (tiles.left_is_split or tiles.right_is_split):
         return left.join(right, list(keys), how)
     partners = tiles.right.drop("left_parts", "right_parts").withColumn("is_partner", F.lit(True))

@@ -118,7 +118,10 @@ class TrackIndex:
             self._tracks = self._with_home_cell(self._tracks)
 
     def search(self, probes: DataFrame, search: Search) -> DataFrame:
-        """The keys with ``rank``, ``id`` and ``distance`` of each probe's matches; exact if reach is 1."""
+        """The keys, ``id`` and ``distance`` of each probe's best matches in every tile that it visits.
+
+        With a reach of 1, its best matches overall are sure to be among them.
+        """
         keys, match, count = list(search.keys), search.match, search.count
 
         def best_in_tile(visitors: pa.Table, tracks: pa.Table) -> pa.Table | None:
@@ -135,7 +138,7 @@ class TrackIndex:
         else:
             tiles = Tiles.by_key(*self._sides(self._visits(probes, search), search), ["cell"])
         schema = probes.selectExpr(*keys, "'' AS id", "0D AS distance").schema
-        return best_matches(tiles.apply(best_in_tile, schema), keys, count)
+        return tiles.apply(best_in_tile, schema)
 
     def _sides(self, probes: DataFrame, search: Search) -> tuple[Side, Side]:
         size = limits.TILE_ROWS.of(probes)
@@ -188,5 +191,5 @@ def similar_tracks(tracks: DataFrame, width: int, count: int, reach: float = 1.0
     targets = checkpoint(top_per_group(tracks, ["vector"], ["id"], count + 1))
     search = Search(["origin"], count + 1, _any_track, reach)
     hits = TrackIndex(targets, width, tracks.count()).search(tracks.selectExpr("id AS origin", "vector"), search)
-    others = top_per_group(hits.where("id != origin").drop("rank"), ["origin"], ["distance", "id"], count)
+    others = top_per_group(hits.where("id != origin"), ["origin"], ["distance", "id"], count)
     return others.selectExpr("origin AS id", "rank", "id AS neighbour_id", "distance")

@@ -11,6 +11,11 @@ from earmark.sources.inputs import Source
 from earmark.sources.tables import Output
 
 
+def scan_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """Check a catalog delivery: fail if a file lacks a column, else count its rows and ids and how they match up."""
+    return catalog.inventory(*Datasets(spark, source, verify=True).raw_catalog)
+
+
 def catalog_inner(spark: SparkSession, source: Source) -> DataFrame:
     """The raw catalog tracks that have audio features; repeats and bad values stay."""
     return catalog.join_raw(*Datasets(spark, source, verify=True).raw_catalog)

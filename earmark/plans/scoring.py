@@ -52,6 +52,26 @@ def assign_library_tracks(spark: SparkSession, source: Source) -> DataFrame:
     return assign(data.known, data.centroids).select("user_id", "id", "cluster", "distance")
 
 
+def cluster_members(spark: SparkSession, source: Source, cluster: int = 0) -> DataFrame:
+    """What one cluster is made of: each subscriber's own tracks in it, with their entries and features."""
+    data = Datasets(spark, source)
+    members = assign(data.known, data.centroids).where(f"cluster = {int(cluster)}")
+    return members.join(data.catalog, "id").selectExpr("user_id", "id", "weight", "distance", *FEATURES)
+
+
+def cluster_centers(spark: SparkSession, source: Source) -> DataFrame:
+    """The saved centroids in readable form: per feature, the z-score and its value in beats, decibels and so on."""
+    data = Datasets(spark, source)
+    centres = evaluation.centroids_in_units(data.centroids, data.scaler, TASTE_FEATURES)
+    return centres.selectExpr("*", "'euclidean' AS distance_measure")
+
+
+def centroid_lookup(spark: SparkSession, source: Source) -> DataFrame:
+    """Pair each pick with its cluster's centroid, to show in which features it departs from that taste."""
+    data = Datasets(spark, source)
+    return evaluation.offsets_from_centroid(saved_picks(data), data.centroids, data.vectors, TASTE_FEATURES)
+
+
 def cluster_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Sort all unheard tracks into each subscriber's clusters, and report their sizes and feature means."""
     data = Datasets(spark, source)
@@ -73,15 +93,15 @@ def cluster_silhouette(spark: SparkSession, source: Source) -> DataFrame:
 def model_staleness(spark: SparkSession, source: Source) -> DataFrame:
     """Whose taste has moved: the mean distance to their model of entries from before and after its fit."""
     data = Datasets(spark, source)
-    holdings, tracks = concurrently(spark, lambda: data.subscribed.dated_holdings(), lambda: data.vectors)
-    return evaluation.staleness(holdings, data.centroids, tracks)
+    entries, tracks = concurrently(spark, lambda: data.subscribed.dated_entries(), lambda: data.vectors)
+    return evaluation.staleness(entries, data.centroids, tracks)
 
 
 def recommend_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """How highly each saved model would have ranked the tracks that its owner went on to add."""
     data = Datasets(spark, source)
-    holdings, tracks = concurrently(spark, lambda: data.subscribed.dated_holdings(), lambda: data.vectors)
-    return evaluation.backtest(holdings, data.centroids, tracks)
+    entries, tracks = concurrently(spark, lambda: data.subscribed.dated_entries(), lambda: data.vectors)
+    return evaluation.backtest(entries, data.centroids, tracks)
 
 
 def pick_explanations(spark: SparkSession, source: Source) -> DataFrame:

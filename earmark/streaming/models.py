@@ -47,13 +47,13 @@ def stream_library_sizes(
         sizes = gains.groupBy("user_id").agg(*named(entries="sum(entries)", last_added_at="max(last_added_at)"))
         return sizes.selectExpr("user_id", "entries", f"{CLUSTERS_WANTED} AS k", "last_added_at")
 
-    tables, saved = Output(spark, output), Datasets(spark, source).saved
+    tables, places = Output(spark, output), Datasets(spark, source).saved.places
     schema = "user_id string, entries bigint, k bigint, last_added_at timestamp_ntz"
     sizes = tables.table("library_sizes", merge=add_up, schema=schema)
 
     def count(items: DataFrame, number: int) -> None:
         gains = items.groupBy("playlist_id").agg(*named(entries="count(*)", last_added_at="max(added_at)"))
-        sizes.add_batch(add_up(saved.spread(gains)), number)
+        sizes.add_batch(add_up(salted_join(places, gains, ["playlist_id"])), number)
 
     drain(_new_items(spark, source, files_per_batch), tables, "library_sizes", count)
     return sizes.read()
@@ -84,7 +84,8 @@ def stream_top_picks(
     def score(analysed: DataFrame, number: int) -> None:
         rated = analysed.distinct().join(popularity, "id")
         tracks = checkpoint(rated.selectExpr("id", f"{scaler.vector(TASTE_FEATURES)} AS vector"))
-        heard = checkpoint(salted_join(holdings, tracks, ["id"]))
+        per_id = checkpoint(tracks.groupBy("id").agg(*named(vector="IF(count(*) = 1, first(vector), NULL)")))
+        heard = checkpoint(holdings.join(per_id, "id"))
         picks.add_batch(closest_unheard(data.centroids, heard, tracks, len(TASTE_FEATURES), n), number)
 
     arriving = catalog.finite_audio(read_stream(spark, source, "catalog_features", files_per_batch))
