@@ -146,8 +146,12 @@ def _fit_across_tasks(training: DataFrame, wanted: DataFrame, width: int, seed:
     waiting = f"-ln((pmod(xxhash64(id, {int(seed)}), 1000000007) + 1) / 1000000008) / weight"
     drawn = per_listener.number(points, [waiting, "vector"], "cluster").join(wanted, "user_id")
     start = drawn.where("cluster < k_wanted").selectExpr("user_id", "int(cluster) AS cluster", "vector AS centroid")
-    centroids = _iterate(points, checkpoint(start), width).selectExpr(*_CLUSTER, "mean AS centroid")
+    means = _iterate(points, checkpoint(start), width).selectExpr(*_CLUSTER, "mean AS centroid")
+    return converge_across_tasks(points, means, width, per_listener)
 
+
+def converge_across_tasks(points: DataFrame, centroids: DataFrame, width: int, per_listener: Ordering) -> DataFrame:
+    """Iterate on distinct ``points`` until every listener's model has settled; each leaves as soon as it has."""
     finished, earlier = [], None
     while True:
         current = checkpoint(centroids.join(_iterate(points, centroids, width), _CLUSTER, "left"))

@@ -1,6 +1,7 @@
 """Helpers shared by the tests: expected rows from SQL, and comparison of results."""
 
 import math
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earmark import statements
 from earmark.limits import Limit
 from earmark.schemas import TABLES
+from tests.handmade import typed_rows
 
 Rows = DataFrame | pa.Table | list[dict]
 
@@ -31,6 +33,14 @@ def expected(folder: str | Path, name: str) -> list[dict]:
     return run_sql(folder, statements.statement(name))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable) -> DataFrame:
+    return spark.createDataFrame(typed_rows(columns, rows))
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: Rows) -> list[dict]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
