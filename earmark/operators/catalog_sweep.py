@@ -5,7 +5,7 @@ of models meet blocks of tracks in tiles, and a tile passes on only counts and s
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,56 +27,45 @@ _MARKS_PER_CENTROID = 16
 
 
 @dataclass(frozen=True)
-class _Models:
-    """Centroids packed into rows: ``whole`` models, and the ``pieces`` of any too large for a tile."""
+class PackedModels:
+    """Centroids packed into one row per model, or into several ``parts`` if it is too large for a tile."""
 
-    whole: DataFrame
-    pieces: DataFrame | None
+    rows: DataFrame
     centroids: int
+    has_parts: bool
 
     @classmethod
-    def pack(cls, centroids: DataFrame) -> "_Models":
+    def pack(cls, centroids: DataFrame) -> "PackedModels":
         sizes = GroupSizes.measure(centroids, ["user_id"], limits.TILE_ROWS.of(centroids))
-        packed = (
+        rows = (
             sizes.split(centroids, "cluster")
             .groupBy("user_id", "part", "parts")
             .agg(*named(model="sort_array(collect_list(struct(cluster, centroid)))"))
         )
-        pieces = None if sizes.oversized is None else packed.where("parts > 1")
-        return cls(packed.where("parts = 1"), pieces, sizes.rows)
+        return cls(rows, sizes.rows, sizes.oversized is not None)
 
-    def tiles(self, packed: DataFrame, tracks: DataFrame, track_count: int, extra_rows: int = 0) -> Tiles:
+    def whole(self) -> "PackedModels":
+        return replace(self, rows=self.rows.where("parts = 1"), has_parts=False)
+
+    def cut_up(self) -> "PackedModels":
+        return replace(self, rows=self.rows.where("parts > 1"))
+
+    def tiles(self, tracks: DataFrame, track_count: int) -> Tiles:
         size = limits.TILE_ROWS.of(tracks)
-        models = Side(packed, size, ["user_id", "part"])
-        return Tiles.unkeyed(models, Side(tracks, size), self.centroids + extra_rows, track_count)
-
-    def assign_by_pieces(self, tracks: DataFrame, track_count: int) -> DataFrame:
-        """Every track with its ``cluster`` and ``distance`` in each model that had to be cut up."""
-
-        def best_in_piece(pieces: pa.Table, rows: pa.Table) -> pa.Table | None:
-            if not rows.num_rows:
-                return None
-            points, labelled = Points(matrix(rows["vector"])), []
-            names = [*rows.column_names, "user_id", "cluster", "distance"]
-            for user_id, clusters, centres in _unpack(pieces):
-                owner = points.owners(centres)
-                labels = pa.repeat(user_id, len(owner)), clusters.take(owner), distance(points.vectors, centres[owner])
-                labelled.append(pa.table([*rows.columns, *labels], names))
-            return pa.concat_tables(labelled)
-
-        schema = tracks.selectExpr("*", "'' AS user_id", "0 AS cluster", "0D AS distance").schema
-        return (
-            self.tiles(self.pieces, tracks, track_count)
-            .apply(best_in_piece, schema)
-            .groupBy("user_id", *tracks.columns)
-            .agg(*named(best="min(struct(distance, cluster))"))
-            .select("user_id", *tracks.columns, "best.*")
-        )
+        models = Side(self.rows, size, ["user_id", "part"])
+        return Tiles.unkeyed(models, Side(tracks, size), self.centroids, track_count)
 
+    def assign_all(self, tracks: DataFrame, track_count: int) -> DataFrame:
+        """Every track's ``cluster`` and ``distance`` in every model, so only for the rare huge models.
 
-def _unpack(packed: pa.Table) -> Iterator[tuple[pa.Scalar, pa.Array, np.ndarray]]:
-    for user_id, model in zip(packed["user_id"], packed["model"]):
-        yield user_id, model.values.field("cluster"), matrix(model.values.field("centroid"))
+        The ``vector`` is dropped, and the other columns must tell the tracks apart.
+        """
+        labels = tracks.drop("vector").selectExpr("*", "'' AS user_id", "0D AS distance", "0 AS cluster")
+        assigned = self.tiles(tracks, track_count).apply(_label, labels.schema)
+        if not self.has_parts:
+            return assigned
+        track = labels.columns[:-2]
+        return assigned.groupBy(*track).agg(*named(best="min(struct(distance, cluster))")).select(*track, "best.*")
 
 
 def _stacks(packed: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -93,6 +82,22 @@ def _model_field(packed: pa.Table, name: str) -> pa.Array:
     return packed["model"].combine_chunks().flatten().field(name)
 
 
+def _label(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
+    if not rows.num_rows:
+        return None
+    points, labelled = Points(matrix(rows["vector"])), []
+    for user_id, model in zip(packed["user_id"], packed["model"]):
+        centres = matrix(model.values.field("centroid"))
+        owner = points.owners(centres)
+        labels = {
+            "user_id": pa.repeat(user_id, len(owner)),
+            "distance": distance(points.vectors, centres[owner]),
+            "cluster": model.values.field("cluster").take(owner),
+        }
+        labelled.append(pa.table(dict(zip(rows.column_names, rows.columns)) | labels))
+    return pa.concat_tables(labelled)
+
+
 def _tally(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
     """Per centroid, the summed ``amounts`` of the tile's tracks that are nearest to it."""
     if not rows.num_rows:
@@ -113,12 +118,12 @@ def candidate_profiles(centroids: DataFrame, heard: DataFrame, tracks: DataFrame
     heard ones taken out again.
     """
     amounts = f"{vector(['weight', *(f'weight * values[{index}]' for index in range(width))])} AS amounts"
-    models, track_count = _Models.pack(centroids), tracks.count()
+    models, track_count = PackedModels.pack(centroids), tracks.count()
     tracks = tracks.selectExpr("id", "vector", amounts)
-    tiles = models.tiles(models.whole, tracks, track_count)
+    tiles = models.whole().tiles(tracks, track_count)
     tallies = tiles.apply(_tally, "user_id string, cluster int, amounts array<double>")
-    if models.pieces is not None:
-        tallies = tallies.union(models.assign_by_pieces(tracks, track_count).select(_TALLY))
+    if models.has_parts:
+        tallies = tallies.union(models.cut_up().assign_all(tracks, track_count).select(_TALLY))
     own = assign(heard.selectExpr("user_id", "id", "vector", amounts), centroids).select(_TALLY)
     totals = (
         tallies.selectExpr("*", "1 AS sign")
@@ -147,14 +152,15 @@ def count_below(marks: DataFrame, others: DataFrame) -> DataFrame:
 
 def count_closer_tracks(marks: DataFrame, centroids: DataFrame, tracks: DataFrame, track_count: int) -> DataFrame:
     """Partial counts (user_id, id, closer) of the tracks nearer to the listener's model than a mark's ``distance``."""
-    models = _Models.pack(centroids)
+    models = PackedModels.pack(centroids)
     sizes = GroupSizes.measure(marks, ["user_id"], limits.TILE_ROWS.of(marks))
     lists = sizes.split(marks, "id").groupBy("user_id", "part").agg(*named(marks="collect_list(struct(id, distance))"))
-    packed = lists.join(models.whole.select("user_id", "model"), "user_id")
-    counts = models.tiles(packed, tracks, track_count, sizes.rows // _MARKS_PER_CENTROID).apply(_count_closer, _COUNTS)
-    if models.pieces is None:
+    rows = lists.join(models.whole().rows.select("user_id", "model"), "user_id")
+    marked = replace(models, rows=rows, centroids=models.centroids + sizes.rows // _MARKS_PER_CENTROID)
+    counts = marked.tiles(tracks, track_count).apply(_count_closer, _COUNTS)
+    if not models.has_parts:
         return counts
-    scored = models.assign_by_pieces(tracks, track_count).select("user_id", "id", "distance")
+    scored = models.cut_up().assign_all(tracks, track_count).select("user_id", "id", "distance")
     return counts.union(count_below(marks, checkpoint(scored)))
 
 

@@ -6,6 +6,7 @@ vectors therefore tie exactly, and results do not change with the way the data i
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ SAME_PLACE = 1e-9
 
 # Distances screened at a time, so that they stay in the processor's cache.
 _CHUNK = 1 << 18
+_NOT_WORTH_SCREENING = 512
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -40,6 +42,13 @@ def ranks(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
+def equal_runs(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``order`` that brings equal vectors together, and the ``edges`` between their runs in it."""
+    rows = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    order = np.argsort(rows, kind="stable")
+    return order, np.flatnonzero(np.r_[True, rows[order[1:]] != rows[order[:-1]], True])
+
+
 class Matches(NamedTuple):
     """Pairs of a centre and a point, ordered by centre, distance and point."""
 
@@ -64,14 +73,21 @@ class Points:
 
     def __init__(self, vectors: np.ndarray, precision: type = np.float32):
         self.vectors = vectors
-        norms = np.einsum("ij,ij->i", vectors, vectors)
-        self._lifted = np.ones((vectors.shape[1] + 2, len(vectors)), precision)
-        self._lifted[:-2], self._lifted[-2] = vectors.T, norms
-        self._largest = norms.max(initial=0)
+        self._precision = precision
 
     def __len__(self) -> int:
         return len(self.vectors)
 
+    @cached_property
+    def _lifted(self) -> np.ndarray:
+        lifted = np.ones((self.vectors.shape[1] + 2, len(self)), self._precision)
+        lifted[:-2], lifted[-2] = self.vectors.T, np.einsum("ij,ij->i", self.vectors, self.vectors)
+        return lifted
+
+    @cached_property
+    def _largest(self) -> float:
+        return float(self._lifted[-2].max(initial=0))
+
     def _lift(self, centres: np.ndarray) -> tuple[np.ndarray, np.floating]:
         """Rows whose product with the lifted points gives squared distances, and a slack above twice their error."""
         norms = np.einsum("ij,ij->i", centres, centres)
@@ -88,8 +104,15 @@ class Points:
             points = slice(start, start + step)
             yield points, lifted @ self._lifted[:, points], slack
 
+    def around(self, centre: np.ndarray, radius: float) -> np.ndarray:
+        """All points within ``radius`` of the centre, and perhaps some just outside."""
+        inside = [~(rough[0] > radius**2 + slack) for _, rough, slack in self.screen(centre[None])]
+        return np.flatnonzero(np.concatenate(inside))
+
     def owners(self, centres: np.ndarray) -> np.ndarray:
         """Each point's nearest centre, the first if tied."""
+        if len(self) * len(centres) <= _NOT_WORTH_SCREENING:
+            return distance(self.vectors[:, None], centres).argmin(axis=1)
         lifted, slack = self._lift(centres)
         owner, step = np.empty(len(self), np.int64), max(_CHUNK // len(centres), 64)
         for start in range(0, len(self), step):

@@ -18,7 +18,7 @@ from earmark.operators.geometry import Points, matrix, vector_column
 from earmark.operators.nearest import assign
 from earmark.operators.ordering import Ordering
 from earmark.operators.skew import GroupSizes, TileFunction, apply_to_groups, task_count
-from earmark.sources.scratch import checkpoint
+from earmark.sources.scratch import checkpoint, stage
 
 # A fit ends when one more iteration lowers the error by at most this share. An iteration across
 # tasks costs several jobs, so less is asked of it.
@@ -125,13 +125,13 @@ def _iterate(points: DataFrame, centroids: DataFrame, width: int) -> DataFrame:
             )
         )
     )
-    return checkpoint(clusters.selectExpr("* EXCEPT (sums)", "transform(sums, x -> x / weight) AS mean"))
+    return clusters.selectExpr("* EXCEPT (sums)", "transform(sums, x -> x / weight) AS mean")
 
 
 def _refine_across_tasks(points: DataFrame, centroids: DataFrame, width: int, iterations: int) -> DataFrame:
     membership = None
     for _ in range(iterations):
-        clusters = _iterate(points, centroids, width)
+        clusters = stage(_iterate(points, centroids, width))
         centroids = clusters.selectExpr(*_CLUSTER, "mean AS centroid", "tracks", "weight")
         earlier, membership = membership, clusters.selectExpr("bit_xor(members)").first()
         if membership == earlier:
@@ -146,7 +146,7 @@ def _fit_across_tasks(training: DataFrame, wanted: DataFrame, width: int, seed:
     waiting = f"-ln((pmod(xxhash64(id, {int(seed)}), 1000000007) + 1) / 1000000008) / weight"
     drawn = per_listener.number(points, [waiting, "vector"], "cluster").join(wanted, "user_id")
     start = drawn.where("cluster < k_wanted").selectExpr("user_id", "int(cluster) AS cluster", "vector AS centroid")
-    means = _iterate(points, checkpoint(start), width).selectExpr(*_CLUSTER, "mean AS centroid")
+    means = stage(_iterate(points, checkpoint(start), width).selectExpr(*_CLUSTER, "mean AS centroid"))
     return converge_across_tasks(points, means, width, per_listener)
 
 
@@ -154,7 +154,7 @@ def converge_across_tasks(points: DataFrame, centroids: DataFrame, width: int, p
     """Iterate on distinct ``points`` until every listener's model has settled; each leaves as soon as it has."""
     finished, earlier = [], None
     while True:
-        current = checkpoint(centroids.join(_iterate(points, centroids, width), _CLUSTER, "left"))
+        current = stage(centroids.join(_iterate(points, centroids, width), _CLUSTER, "left"))
         if earlier is not None:
             verdicts = checkpoint(_verdicts(earlier, current))
             done, going = verdicts.selectExpr("count_if(settled)", "count_if(NOT settled)").first()
@@ -162,7 +162,7 @@ def converge_across_tasks(points: DataFrame, centroids: DataFrame, width: int, p
             if not going:
                 break
             if done:
-                points = checkpoint(points.join(verdicts.where("settled"), "user_id", "left_anti"))
+                points = stage(points.join(verdicts.where("settled"), "user_id", "left_anti"))
                 current = checkpoint(current.join(verdicts.where("settled"), "user_id", "left_anti"))
         earlier, centroids = current, _moved(current, per_listener)
     models = per_listener.number(reduce(DataFrame.union, finished), ["cluster"], "number")

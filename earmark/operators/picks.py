@@ -6,6 +6,9 @@ its nearest rival centroids and the heard tracks of its cluster. Both lists are
 listener is spread over the executors like anyone else. The probe's ``horizon`` is the distance up to
 which its lists are known to be complete. It is infinite for ordinary listeners; matches beyond it
 are checked against the whole model and library, and the search goes deeper where they fail.
+
+A model with so many centroids that each has only a few tracks to itself gains nothing from an index.
+For such a crowded model every track is assigned instead, which gives rows in proportion to its size.
 """
 
 from functools import reduce
@@ -15,15 +18,17 @@ from pyspark.sql import DataFrame
 from earmark import limits
 from earmark.functions.features import named
 from earmark.operators import probes
+from earmark.operators.catalog_sweep import PackedModels
 from earmark.operators.nearest import assign
 from earmark.operators.ordering import Ordering
-from earmark.operators.skew import Side, Tiles
-from earmark.operators.track_index import Search, TrackIndex, best_matches
-from earmark.sources.scratch import checkpoint
+from earmark.operators.skew import GroupSizes, Side, Tiles
+from earmark.operators.track_index import Extent, Search, TrackIndex, best_matches
+from earmark.sources.scratch import checkpoint, stage
 
 CLUSTER = ["user_id", "cluster"]
 
 _DEEPEN = 16
+_TRACKS_PER_CROWDED_CENTROID = 256
 
 
 def closest_unheard(
@@ -38,17 +43,39 @@ def closest_unheard(
 ) -> DataFrame:
     """(user_id, cluster, rank, id, distance): up to ``count`` picks per centroid, nearest first.
 
-    ``centroids`` has (user_id, cluster, centroid) and ``tracks`` (id, vector) with ``width`` values.
+    ``centroids`` has (user_id, cluster, centroid) and ``tracks`` distinct (id, vector) of ``width`` values.
     ``heard`` holds the rows of ``tracks`` that are in a library, with its ``user_id``; an id with
     several vectors may be there once with a null one. With ``cluster``, only that cluster's picks are
     sought. A ``reach`` below 1 may miss some picks, but never returns a track that is no candidate.
     """
     wanted = "true" if cluster is None else f"cluster = {int(cluster)}"
     heard, tracks = heard.select("user_id", "id", "vector"), tracks.select("id", "vector")
-    size = limits.TILE_ROWS.of(tracks)
+    extent = Extent.of(tracks, width)
+    many = max(4 * limits.PROBE_RIVALS.of(tracks), extent.size // _TRACKS_PER_CROWDED_CENTROID)
+    models = GroupSizes.measure(centroids, ["user_id"], many)
+    index, crowded = TrackIndex(tracks, extent, models.rows), models.oversized
+    if crowded is None:
+        picks = _by_search(centroids, heard, index, count, wanted, reach)
+    else:
+        others = (frame.join(crowded, "user_id", "left_anti") for frame in (centroids, heard))
+        assigned = _by_assigning(centroids.join(crowded, "user_id", "left_semi"), heard, index).where(wanted)
+        searched = _by_search(*others, index, count, wanted, reach).drop("horizon")
+        picks = checkpoint(searched.unionByName(best_matches(assigned, CLUSTER, count)))
+    return picks.select(*CLUSTER, "rank", "id", "distance")
+
+
+def _by_assigning(centroids: DataFrame, heard: DataFrame, index: TrackIndex) -> DataFrame:
+    tracks = index.tracks.selectExpr("*", "xxhash64(vector) AS analysis")
+    assigned = PackedModels.pack(centroids).assign_all(tracks, index.extent.size)
+    return assigned.join(heard, ["user_id", "id"], "left_anti")
+
+
+def _by_search(
+    centroids: DataFrame, heard: DataFrame, index: TrackIndex, count: int, wanted: str, reach: float
+) -> DataFrame:
+    size = limits.TILE_ROWS.of(heard)
     listeners = Tiles.by_key(Side(centroids.select(*CLUSTER, "centroid"), size), Side(heard, 16 * size), ["user_id"])
-    index = TrackIndex(tracks, width, listeners.left_rows)
-    equip = probes.equip(limits.PROBE_RIVALS.of(tracks), limits.PROBE_HEARD.of(tracks), index.low, index.high)
+    equip = probes.equip(limits.PROBE_RIVALS.of(heard), limits.PROBE_HEARD.of(heard), index.extent.corners)
     searching = listeners.apply(equip, probes.SCHEMA, once=True).where(wanted)
 
     confirmed, depth = [], count
@@ -60,15 +87,15 @@ def closest_unheard(
         if doubtful.count() == 0:
             break
         unheard = doubtful.select("user_id", "id").distinct().join(heard, ["user_id", "id"], "left_anti")
-        checked = assign(checkpoint(unheard.join(tracks, "id").distinct()), centroids)
+        checked = assign(checkpoint(unheard.join(index.tracks, "id")), centroids)
         confirmed.append(checkpoint(checked.where(wanted).select(*CLUSTER, "id", "distance")))
         lacking = checkpoint(_lacking(hits.where(f"rank = {depth}"), reduce(DataFrame.union, confirmed), count))
         if lacking.count() == 0:
             break
-        searching, depth = checkpoint(searching.join(lacking, CLUSTER, "left_semi")), depth * _DEEPEN
-    if len(confirmed) > 1:
-        hits = checkpoint(best_matches(reduce(DataFrame.union, confirmed), CLUSTER, count))
-    return hits.select(*CLUSTER, "rank", "id", "distance")
+        searching, depth = stage(searching.join(lacking, CLUSTER, "left_semi")), depth * _DEEPEN
+    if len(confirmed) == 1:
+        return hits
+    return checkpoint(best_matches(reduce(DataFrame.union, confirmed), CLUSTER, count))
 
 
 def _lacking(last_hits: DataFrame, confirmed: DataFrame, count: int) -> DataFrame:

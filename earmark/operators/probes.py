@@ -1,12 +1,14 @@
 """The two tile functions behind ``picks``: one turns centroids into probes, one matches probes with tracks."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from earmark.operators.geometry import SAME_PLACE, Matches, Points, distance, matrix, vector_column
+from earmark.operators.geometry import SAME_PLACE, Matches, Points, distance, equal_runs, matrix, vector_column
 from earmark.operators.skew import TileFunction
 
 # A probe is among its own rivals, which are kept in cluster order so that ties fall the right way.
@@ -17,7 +19,7 @@ SCHEMA = (
 )
 WEIGHT = 4
 
-# Tracks looked at beyond the wanted ones before a probe falls back on all tracks of the tile.
+# Places looked at beyond the wanted count before a probe falls back on all within its radius.
 _SHORTLIST = 24
 
 
@@ -55,9 +57,8 @@ def _heard_by_centre(centres: np.ndarray, vectors: pa.ChunkedArray, count: int)
     return heard.take(np.lexsort((heard.distance, heard.centre))).first(count)
 
 
-def equip(most_rivals: int, most_heard: int, low: list[float], high: list[float]) -> TileFunction:
-    """Turn a listener's centroids and heard tracks into probes. All tracks lie between ``low`` and ``high``."""
-    corners = np.array([low, high], dtype=float)
+def equip(most_rivals: int, most_heard: int, corners: np.ndarray) -> TileFunction:
+    """Turn a listener's centroids and heard tracks into probes. All tracks lie between the two ``corners``."""
 
     def equip_listener(model: pa.Table, library: pa.Table) -> pa.Table:
         model = model.sort_by("cluster")
@@ -88,51 +89,58 @@ def equip(most_rivals: int, most_heard: int, low: list[float], high: list[float]
     return equip_listener
 
 
+def _contested(radius):
+    """A rival farther away than this cannot be nearer to any track within ``radius``; for numbers and columns."""
+    return 2.000001 * (radius + SAME_PLACE)
+
+
 def lighten(probes: DataFrame) -> DataFrame:
-    """A rival more than two radii away cannot be nearer to any track within one."""
-    return probes.selectExpr(
-        "* EXCEPT (rivals, heard)",
-        f"filter(rivals, r -> r.distance <= 2.000001 * (radius + {SAME_PLACE})) AS rivals",
-        "filter(heard, h -> h.distance <= radius) AS heard",
-    )
+    """Drop the rivals and heard tracks that cannot matter within each probe's radius."""
+    rivals = F.filter("rivals", lambda rival: rival["distance"] <= _contested(F.col("radius")))
+    return probes.withColumns({"rivals": rivals, "heard": F.expr("filter(heard, h -> h.distance <= radius)")})
 
 
 def candidates(probes: pa.Table, tracks: pa.Table, count: int) -> Matches:
-    """Each probe's nearest distinct tracks that none of its rivals claims and that it has not heard."""
-    points, centres = Points(matrix(tracks["vector"])), matrix(probes["vector"])
-    ids = tracks["id"].to_numpy()
+    """Each probe's nearest distinct tracks that none of its rivals claims and that it has not heard.
+
+    Tracks with equal vectors are searched as one place, however many they are.
+    """
+    ids, vectors, centres = tracks["id"].to_numpy(), matrix(tracks["vector"]), matrix(probes["vector"])
+    order, edges = equal_runs(vectors)
+    places = Points(vectors[order[edges[:-1]]])
     radius, cluster = probes["radius"].to_numpy(), probes["cluster"].to_numpy()
     (rivals, rivals_of), (heard, heard_by) = _flatten(probes["rivals"]), _flatten(probes["heard"])
     rival_centres, rival_clusters = matrix(rivals.field("centroid")), rivals.field("cluster").to_numpy()
-    heard_ids = heard.field("id").to_numpy(zero_copy_only=False)
-
-    def unclaimed(probe: int, near: np.ndarray) -> np.ndarray:
-        contenders = rivals_of(probe)
-        if len(rival_clusters[contenders]) == 1:
-            return near
-        owner = Points(points.vectors[near]).owners(rival_centres[contenders])
-        return near[rival_clusters[contenders][owner] == cluster[probe]]
-
-    def first_unheard(probe: int, near: np.ndarray) -> list[int]:
-        seen, kept = set(heard_ids[heard_by(probe)]), []
-        for track in near:
-            if len(kept) == count:
+    rival_gaps, heard_ids = rivals.field("distance").to_numpy(), heard.field("id").to_numpy(zero_copy_only=False)
+
+    def unclaimed(probe: int, near: np.ndarray, farthest: float) -> np.ndarray:
+        contenders = rivals_of(probe).start + np.flatnonzero(rival_gaps[rivals_of(probe)] <= _contested(farthest))
+        if len(contenders) == 1:
+            return np.ones(len(near), bool)
+        owner = Points(places.vectors[near]).owners(rival_centres[contenders])
+        return rival_clusters[contenders][owner] == cluster[probe]
+
+    def first_unheard(probe: int, near: np.ndarray, gaps: np.ndarray) -> list[tuple[float, int]]:
+        """The best (distance, track) at the places ``near``, which come nearest first."""
+        known, best, reached = set(heard_ids[heard_by(probe)]), {}, 0.0
+        for place, gap in zip(near.tolist(), gaps.tolist()):
+            if len(best) >= count and gap > reached:
                 break
-            if ids[track] not in seen:
-                seen.add(ids[track])
-                kept.append(track)
-        return kept
-
-    shortlist = points.closest(centres, count + _SHORTLIST, radius)
-    hit_probes, starts = np.unique(shortlist.centre, return_index=True)
-    pairs = []
-    for probe, near in zip(hit_probes, np.split(shortlist.point, starts[1:])):
-        kept = first_unheard(probe, unclaimed(probe, near))
-        if len(kept) < count and len(near) == count + _SHORTLIST:
-            near = unclaimed(probe, np.arange(len(points)))
-            exact = distance(centres[probe], points.vectors[near])
-            in_order = np.argsort(exact, kind="stable")[: np.count_nonzero(exact <= radius[probe])]
-            kept = first_unheard(probe, near[in_order])
-        pairs += [(probe, track) for track in kept]
-    centre, point = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-    return Matches(centre, point, distance(centres[centre], points.vectors[point]))
+            unheard = (track for track in order[edges[place] : edges[place + 1]] if ids[track] not in known)
+            best, reached = {ids[track]: (gap, track) for track in islice(unheard, count)} | best, gap
+        return sorted(best.values())[:count]
+
+    shortlist, found = places.closest(centres, count + _SHORTLIST, radius), []
+    for probe, start, length in zip(*np.unique(shortlist.centre, return_index=True, return_counts=True)):
+        _, near, gaps = shortlist.take(slice(start, start + length))
+        own = unclaimed(probe, near, gaps[-1])
+        best = first_unheard(probe, near[own], gaps[own])
+        if length == count + _SHORTLIST and (len(best) < count or best[-1][0] == gaps[-1]):
+            near = places.around(centres[probe], radius[probe])
+            near = near[unclaimed(probe, near, radius[probe])]
+            gaps = distance(centres[probe], places.vectors[near])
+            within = np.argsort(gaps)[: np.count_nonzero(gaps <= radius[probe])]
+            best = first_unheard(probe, near[within], gaps[within])
+        found += [(probe, track) for _, track in best]
+    centre, track = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return Matches(centre, track, distance(centres[centre], vectors[track]))

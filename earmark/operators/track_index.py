@@ -100,22 +100,35 @@ class Search:
             raise ValueError("the count must be at least 1, and the reach above 0 and at most 1")
 
 
+@dataclass(frozen=True)
+class Extent:
+    """How many tracks there are, and the low and high corner of the box around them."""
+
+    size: int
+    corners: np.ndarray
+
+    @classmethod
+    def of(cls, tracks: DataFrame, width: int) -> "Extent":
+        edges = (vector(f"{edge}(vector[{index}])" for index in range(width)) for edge in ("min", "max"))
+        size, *corners = tracks.selectExpr("count(*)", *edges).first()
+        return cls(size, np.array(corners, dtype=float))
+
+
 class TrackIndex:
     """Tracks (id, vector) arranged for about ``probes`` searches. An id may have several vectors."""
 
-    def __init__(self, tracks: DataFrame, width: int, probes: int):
-        corners = (vector(f"{edge}(vector[{index}])" for index in range(width)) for edge in ("min", "max"))
-        self.size, self.low, self.high = tracks.selectExpr("count(*)", *corners).first()
-        self._tracks = tracks.select("id", "vector")
+    def __init__(self, tracks: DataFrame, extent: Extent, probes: int):
+        self.tracks = self._targets = tracks.select("id", "vector")
+        self.extent = extent
         self._probes = probes
         self._borders = None
-        levels = min(ceil(log2(max(self.size / limits.CELL_ROWS.of(tracks), 1))), _MOST_LEVELS)
-        if levels and self.size * probes > limits.DIRECT_DISTANCES.of(tracks):
+        levels = min(ceil(log2(max(extent.size / limits.CELL_ROWS.of(tracks), 1))), _MOST_LEVELS)
+        if levels and extent.size * probes > limits.DIRECT_DISTANCES.of(tracks):
             size = max(_SAMPLE_PER_CELL << levels, _LEAST_SAMPLE)
-            sample = hash_sample(tracks, "struct(id, vector)", ["vector"], size, self.size)
-            points = matrix(sample["vector"]) if sample.num_rows else np.array([self.low, self.high])
+            sample = hash_sample(tracks, "struct(id, vector)", ["vector"], size, extent.size)
+            points = matrix(sample["vector"]) if sample.num_rows else extent.corners
             self._borders = tracks.sparkSession.sparkContext.broadcast(cell_borders(points, levels))
-            self._tracks = self._with_home_cell(self._tracks)
+            self._targets = self._with_home_cell(self.tracks)
 
     def search(self, probes: DataFrame, search: Search) -> DataFrame:
         """The keys, ``id`` and ``distance`` of each probe's best matches in every tile that it visits.
@@ -134,7 +147,7 @@ class TrackIndex:
 
         probes = probes.selectExpr("*", "double('inf') AS radius")
         if self._borders is None:
-            tiles = Tiles.unkeyed(*self._sides(probes, search), self._probes, self.size)
+            tiles = Tiles.unkeyed(*self._sides(probes, search), self._probes, self.extent.size)
         else:
             tiles = Tiles.by_key(*self._sides(self._visits(probes, search), search), ["cell"])
         schema = probes.selectExpr(*keys, "'' AS id", "0D AS distance").schema
@@ -142,7 +155,7 @@ class TrackIndex:
 
     def _sides(self, probes: DataFrame, search: Search) -> tuple[Side, Side]:
         size = limits.TILE_ROWS.of(probes)
-        return Side(probes, ceil(size / search.probe_weight), search.keys), Side(self._tracks, 4 * size)
+        return Side(probes, ceil(size / search.probe_weight), search.keys), Side(self._targets, 4 * size)
 
     def _with_home_cell(self, frame: DataFrame) -> DataFrame:
         borders = self._borders
@@ -177,7 +190,7 @@ class TrackIndex:
 
 def best_matches(hits: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Per ``keys``, the ``count`` distinct ids of least ``distance``, ranked from 1; ties go by id."""
-    per_id = hits.repartition(*keys).groupBy(*keys, "id").agg(*named(distance="min(distance)"))
+    per_id = hits.groupBy(*keys, "id").agg(*named(distance="min(distance)"))
     return top_per_group(per_id, keys, ["distance", "id"], count)
 
 
@@ -189,7 +202,8 @@ def similar_tracks(tracks: DataFrame, width: int, count: int, reach: float = 1.0
     """(id, rank, neighbour_id, distance): the ``count`` nearest other tracks of every track."""
     # Ties go by id, so of many equal vectors only the first few can be anyone's neighbours.
     targets = checkpoint(top_per_group(tracks, ["vector"], ["id"], count + 1))
+    index = TrackIndex(targets, Extent.of(targets, width), tracks.count())
     search = Search(["origin"], count + 1, _any_track, reach)
-    hits = TrackIndex(targets, width, tracks.count()).search(tracks.selectExpr("id AS origin", "vector"), search)
+    hits = index.search(tracks.selectExpr("id AS origin", "vector"), search)
     others = top_per_group(hits.where("id != origin"), ["origin"], ["distance", "id"], count)
     return others.selectExpr("origin AS id", "rank", "id AS neighbour_id", "distance")

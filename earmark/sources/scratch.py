@@ -31,7 +31,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for a wide result whose readers each want a few columns."""
+    """Like ``checkpoint``, but as Parquet: for a wide result that is read a few columns at a time, and for loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a loop the
+    number grows until planning stalls on it. A written table is estimated afresh from its files.
+    """
     folder = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

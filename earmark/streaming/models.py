@@ -82,7 +82,7 @@ def stream_top_picks(
     picks = tables.table("current_picks", merge=best, schema=schema)
 
     def score(analysed: DataFrame, number: int) -> None:
-        rated = analysed.distinct().join(popularity, "id")
+        rated = analysed.drop("mode").distinct().join(popularity, "id")
         tracks = checkpoint(rated.selectExpr("id", f"{scaler.vector(TASTE_FEATURES)} AS vector"))
         per_id = checkpoint(tracks.groupBy("id").agg(*named(vector="IF(count(*) = 1, first(vector), NULL)")))
         heard = checkpoint(holdings.join(per_id, "id"))

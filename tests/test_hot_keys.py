@@ -113,6 +113,20 @@ def test_large_libraries_are_fitted_across_tasks(spark):
         assert {(row["k"], row["total_weight"]) for row in clusters} == {(len(clusters), weights.sum())}
 
 
+def test_a_split_library_gets_through_many_iterations(spark):
+    points = np.arange(400.0)[:, None] ** 1.1
+    centres = points[:8]
+    training = frame(spark, TRAINING, [("ann", f"t{i}", point, 1) for i, point in enumerate(points.tolist())])
+    start = frame(spark, CENTROIDS, [("ann", cluster, centre) for cluster, centre in enumerate(centres.tolist())])
+    for _ in range(20):
+        earlier, labels = centres, brute_force.nearest(points, centres)[0]
+        centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(8)])
+    with settings(spark, {limits.FIT_ROWS: 50, limits.TILE_ROWS: 200}):
+        refined = rows_of(listener_models.refine_per_listener(training, start, 1, 20).orderBy("cluster"))
+    assert not np.allclose(earlier, centres)
+    np.testing.assert_allclose([row["centroid"] for row in refined], centres)
+
+
 def test_emptied_clusters_of_a_large_library_start_over(spark):
     points = [[float(x)] for x in (0, 1, 2, 10, 11, 30)]
     training = frame(spark, TRAINING, [("ann", f"t{i}", point, 1) for i, point in enumerate(points)])
@@ -124,7 +138,9 @@ def test_emptied_clusters_of_a_large_library_start_over(spark):
 @pytest.mark.parametrize(
     "bounds",
     [
-        pytest.param({limits.PROBE_RIVALS: 3, limits.PROBE_HEARD: 2}, id="short lists"),
+        pytest.param({limits.PROBE_RIVALS: 20, limits.PROBE_HEARD: 2}, id="short lists"),
+        pytest.param({limits.PROBE_RIVALS: 3, limits.PROBE_HEARD: 2}, id="crowded model"),
+        pytest.param({limits.PROBE_RIVALS: 3, limits.TILE_ROWS: 60}, id="crowded model in parts"),
         pytest.param({limits.TILE_ROWS: 24, limits.CELL_ROWS: 150, limits.DIRECT_DISTANCES: 1}, id="split listener"),
     ],
 )
