@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--source", help="folder that holds <table>.parquet for each input table")
         command.add_argument(
-            "--table", type=_table_location, action="append", default=[], help="NAME=PATH of a table that lies elsewhere"
+            "--table", type=_table_location, action="append", default=[], help="NAME=PATH of a table kept elsewhere"
         )
         command.add_argument("--output", help="folder for the job's tables; without it, the first rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from earmark.plans import catalog, clustering, crawl, features, ingest, publishing, recommend, scoring, upkeep
 from earmark.streaming import alerts, landing, models
 
-_MODULES = (recommend, ingest, crawl, upkeep, catalog, features, clustering, scoring, publishing, landing, models, alerts)
+_BATCH = (recommend, ingest, crawl, upkeep, catalog, features, clustering, scoring, publishing)
+_STREAMING = (landing, models, alerts)
 
 # A job is a public function of these modules that takes ``spark`` and ``source`` first.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _BATCH + _STREAMING
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -111,7 +111,8 @@ def inventory(tracks: DataFrame, features: DataFrame) -> DataFrame:
     )
     of_tracks = summary.format(dataset="catalog_tracks", own="m", other="n")
     of_features = summary.format(dataset="catalog_features", own="n", other="m")
-    return _rows_per_id(tracks, features).selectExpr(f"array({of_tracks}, {of_features}) AS both").selectExpr("inline(both)")
+    summaries = _rows_per_id(tracks, features).selectExpr(f"array({of_tracks}, {of_features}) AS datasets")
+    return summaries.selectExpr("inline(datasets)")
 
 
 def append(catalog: DataFrame, fresh: DataFrame) -> DataFrame:

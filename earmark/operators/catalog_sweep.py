@@ -22,8 +22,8 @@ from earmark.sources.scratch import checkpoint
 _COUNTS = "user_id string, id string, closer bigint"
 _TALLY = ["user_id", "cluster", "amounts"]
 _STACKED_CENTROIDS = 96
-# Looking up a mark costs far less than scoring a centroid.
-_MARKS_PER_CENTROID = 16
+# A track id that travels with a model takes far less of a tile than a centroid does.
+_IDS_PER_CENTROID = 16
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,10 @@ class PackedModels:
     def cut_up(self) -> "PackedModels":
         return replace(self, rows=self.rows.where("parts > 1"))
 
-    def tiles(self, tracks: DataFrame, track_count: int) -> Tiles:
-        size = limits.TILE_ROWS.of(tracks)
-        models = Side(self.rows, size, ["user_id", "part"])
-        return Tiles.unkeyed(models, Side(tracks, size), self.centroids, track_count)
+    def tiles(self, tracks: Side, track_count: int, ids: int = 0) -> Tiles:
+        """Blocks of models by blocks of tracks, leaving room for ``ids`` track ids among the models."""
+        models = Side(self.rows, tracks.limit, ["user_id", "part"])
+        return Tiles.unkeyed(models, tracks, self.centroids + ids // _IDS_PER_CENTROID, track_count)
 
     def assign_all(self, tracks: DataFrame, track_count: int) -> DataFrame:
         """Every track's ``cluster`` and ``distance`` in every model, so only for the rare huge models.
@@ -61,7 +61,7 @@ class PackedModels:
         The ``vector`` is dropped, and the other columns must tell the tracks apart.
         """
         labels = tracks.drop("vector").selectExpr("*", "'' AS user_id", "0D AS distance", "0 AS cluster")
-        assigned = self.tiles(tracks, track_count).apply(_label, labels.schema)
+        assigned = self.tiles(Side(tracks, limits.TILE_ROWS.of(tracks)), track_count).apply(_label, labels.schema)
         if not self.has_parts:
             return assigned
         track = labels.columns[:-2]
@@ -99,12 +99,18 @@ def _label(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
 
 
 def _tally(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
-    """Per centroid, the summed ``amounts`` of the tile's tracks that are nearest to it."""
+    """Per centroid, the summed ``amounts`` of the tile's unheard tracks that are nearest to it."""
     if not rows.num_rows:
         return None
     points, amounts, tallies = Points(matrix(rows["vector"])), matrix(rows["amounts"]), []
+    position = {track: point for point, track in enumerate(rows["id"].to_numpy())}
     for stack, models in _stacks(packed):
-        sums = sum(member @ amounts[part] for part, member in points.memberships(models))
+        unheard = np.ones((len(models), 1, len(points)), bool)
+        for mask, heard in zip(unheard, stack["heard"].to_pylist()):
+            mask[0, [position[track] for track in heard or () if track in position]] = False
+        sums = sum(
+            np.concatenate(member & unheard[:, :, part]) @ amounts[part] for part, member in points.memberships(models)
+        )
         user_ids = stack["user_id"].take(np.arange(len(sums)) // models.shape[1])
         tallies.append(pa.table([user_ids, _model_field(stack, "cluster"), vector_column(sums)], _TALLY))
     return pa.concat_tables(tallies)
@@ -113,24 +119,21 @@ def _tally(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
 def candidate_profiles(centroids: DataFrame, heard: DataFrame, tracks: DataFrame, width: int) -> DataFrame:
     """Add to each centroid its number of ``candidates`` and the ``means`` of their values, null if none.
 
-    ``tracks`` has distinct rows of (id, vector, weight, values), with ``width`` values. ``heard``
-    holds those of them that are in a library, with its ``user_id``. All tracks are tallied, and the
-    heard ones taken out again.
+    ``tracks`` has one row of (id, vector, weight, values) per id, with ``width`` values. Each row
+    (user_id, id) of ``heard`` goes to the one tile in which that listener meets that track.
     """
-    amounts = f"{vector(['weight', *(f'weight * values[{index}]' for index in range(width))])} AS amounts"
+    amounts = vector(["weight", *(f"weight * values[{index}]" for index in range(width))])
+    blocks = Side(tracks.selectExpr("id", "vector", f"{amounts} AS amounts"), limits.TILE_ROWS.of(tracks), ["id"])
     models, track_count = PackedModels.pack(centroids), tracks.count()
-    tracks = tracks.selectExpr("id", "vector", amounts)
-    tiles = models.whole().tiles(tracks, track_count)
+    parts = blocks.parts_for(track_count)
+    tiles = models.whole().tiles(blocks, track_count, heard.count() // parts)
+    per_tile = heard.groupBy("user_id", *named(right_part=blocks.part(parts))).agg(*named(heard="collect_list(id)"))
+    tiles = replace(tiles, left=tiles.left.join(per_tile, ["user_id", "right_part"], "left"))
     tallies = tiles.apply(_tally, "user_id string, cluster int, amounts array<double>")
     if models.has_parts:
-        tallies = tallies.union(models.cut_up().assign_all(tracks, track_count).select(_TALLY))
-    own = assign(heard.selectExpr("user_id", "id", "vector", amounts), centroids).select(_TALLY)
-    totals = (
-        tallies.selectExpr("*", "1 AS sign")
-        .union(own.selectExpr("*", "-1 AS sign"))
-        .groupBy("user_id", "cluster")
-        .agg(*named(total=vector_sum("amounts", width + 1, "sign")))
-    )
+        assigned = models.cut_up().assign_all(blocks.frame, track_count)
+        tallies = tallies.union(assigned.join(heard, ["user_id", "id"], "left_anti").select(_TALLY))
+    totals = tallies.groupBy("user_id", "cluster").agg(*named(total=vector_sum("amounts", width + 1)))
     return centroids.join(totals, ["user_id", "cluster"], "left").selectExpr(
         *centroids.columns,
         "coalesce(bigint(total[0]), 0) AS candidates",
@@ -156,8 +159,8 @@ def count_closer_tracks(marks: DataFrame, centroids: DataFrame, tracks: DataFram
     sizes = GroupSizes.measure(marks, ["user_id"], limits.TILE_ROWS.of(marks))
     lists = sizes.split(marks, "id").groupBy("user_id", "part").agg(*named(marks="collect_list(struct(id, distance))"))
     rows = lists.join(models.whole().rows.select("user_id", "model"), "user_id")
-    marked = replace(models, rows=rows, centroids=models.centroids + sizes.rows // _MARKS_PER_CENTROID)
-    counts = marked.tiles(tracks, track_count).apply(_count_closer, _COUNTS)
+    tiles = replace(models, rows=rows).tiles(Side(tracks, limits.TILE_ROWS.of(tracks)), track_count, sizes.rows)
+    counts = tiles.apply(_count_closer, _COUNTS)
     if not models.has_parts:
         return counts
     scored = models.cut_up().assign_all(tracks, track_count).select("user_id", "id", "distance")
@@ -178,7 +181,9 @@ def _count_closer(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
     return pa.table([pa.concat_arrays(column) for column in zip(*counts)], ["user_id", "id", "closer"])
 
 
-def _count_within(points: Points, centres: np.ndarray, rough: np.ndarray, slack: float, radii: np.ndarray) -> np.ndarray:
+def _count_within(
+    points: Points, centres: np.ndarray, rough: np.ndarray, slack: float, radii: np.ndarray
+) -> np.ndarray:
     """Per radius, the points strictly closer than that to a centre, given their ``rough`` squared distances."""
     in_order, surely, maybe = np.sort(rough), np.square(radii) - slack, np.square(radii) + slack
     counts = np.searchsorted(in_order, surely)

@@ -133,5 +133,5 @@ def progress_by_deadline(runs: DataFrame, receipts: DataFrame, timeout_seconds:
         attempts="count(DISTINCT receipt_id)", last_status=f"max_by(status, {_SENT})", filled=f"any({_FILLED})"
     )
     in_time = salted_join(receipts, due, ["run_id"]).where("sent_at BETWEEN requested_at AND deadline")
-    everyone = due.select("run_id", "user_id", "deadline").join(in_time.groupBy("run_id").agg(*outcome), "run_id", "left")
+    everyone = due.drop("requested_at").join(in_time.groupBy("run_id").agg(*outcome), "run_id", "left")
     return everyone.fillna({"attempts": 0, "filled": False})

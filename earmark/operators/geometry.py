@@ -96,8 +96,13 @@ class Points:
         slack = 3 * (len(self._lifted) + 2) * np.finfo(lifted.dtype).eps * (1e-3 + self._largest + norms.max())
         return lifted, lifted.dtype.type(slack)
 
+    def rough(self, centres: np.ndarray) -> tuple[np.ndarray, np.floating]:
+        """Rough squared distances, a few centres by all points, and their slack."""
+        lifted, slack = self._lift(centres)
+        return lifted @ self._lifted, slack
+
     def screen(self, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.floating]]:
-        """Per slice of the points: rough squared distances, centres by points, and their slack."""
+        """``rough`` for any number of centres, one slice of the points at a time."""
         lifted, slack = self._lift(centres)
         step = max(_CHUNK // len(centres), 128)
         for start in range(0, len(self), step):
@@ -106,8 +111,8 @@ class Points:
 
     def around(self, centre: np.ndarray, radius: float) -> np.ndarray:
         """All points within ``radius`` of the centre, and perhaps some just outside."""
-        inside = [~(rough[0] > radius**2 + slack) for _, rough, slack in self.screen(centre[None])]
-        return np.flatnonzero(np.concatenate(inside))
+        rough, slack = self.rough(centre[None])
+        return np.flatnonzero(~(rough > radius**2 + slack))
 
     def owners(self, centres: np.ndarray) -> np.ndarray:
         """Each point's nearest centre, the first if tied."""
@@ -129,7 +134,7 @@ class Points:
         return owner
 
     def memberships(self, models: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """``owners`` for a stack of equally large models: per slice of the points, a mask of centres by points."""
+        """``owners`` for a stack of equally large models: per slice of the points, a mask (model, centre, point)."""
         for points, rough, slack in self.screen(np.concatenate(models)):
             rough = rough.reshape(*models.shape[:2], -1)
             member = ~(rough > rough.min(axis=1, keepdims=True) + slack)
@@ -138,7 +143,7 @@ class Points:
             wins = _least_per_run(tie, distance(self.vectors[points][point[tie]], models[model[tie], centre]))
             member[model, :, point] = False
             member[model, centre[wins], point] = True
-            yield points, member.reshape(-1, member.shape[-1])
+            yield points, member
 
     def closest(self, centres: np.ndarray, count: int, radius: np.ndarray | float = np.inf) -> Matches:
         """Each centre's ``count`` nearest points within its ``radius``, the first ones if tied."""

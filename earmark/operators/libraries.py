@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.features import named
+from earmark.operators.counting import count_positions
 from earmark.operators.skew import salted_join
 from earmark.schemas import LISTING_SIZE
 from earmark.sources.scratch import checkpoint
@@ -98,12 +99,8 @@ class Libraries:
 
 
 def count_items(items: DataFrame, *columns: str) -> DataFrame:
-    """Partial counts (playlist_id, *columns, count) of the distinct items, to be summed by the caller.
-
-    Positions are marked in 64-bit masks, which drops copies and counts the rest in a single shuffle.
-    """
-    stretches = items.groupBy("playlist_id", *columns, *named(stretch="shiftright(item_pos, 6)"))
-    return stretches.agg(*named(count="bigint(bit_count(bit_or(shiftleft(1L, item_pos & 63))))")).drop("stretch")
+    """Partial counts (playlist_id, *columns, count) of the distinct items."""
+    return count_positions(items, ["playlist_id", *columns], "item_pos")
 
 
 def clusters_wanted(holdings: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def step(points: Points, weights: np.ndarray, centres: np.ndarray) -> Step:
 
 
 def _spread_start(points: Points, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` points, drawn in proportion to the error that they would remove; several at a time once k is large."""
+    """Up to ``k`` points, drawn in proportion to the error they would remove; several at a time once k is large."""
     draws = 1 - np.random.default_rng(seed).random(min(k, len(points)))
     centres, least, odds = points.vectors[:0], np.inf, np.cumsum(weights)
     while len(centres) < len(draws) and odds[-1] > 0:

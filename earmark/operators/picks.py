@@ -23,6 +23,7 @@ from earmark.operators.nearest import assign
 from earmark.operators.ordering import Ordering
 from earmark.operators.skew import GroupSizes, Side, Tiles
 from earmark.operators.track_index import Extent, Search, TrackIndex, best_matches
+from earmark.session import concurrently
 from earmark.sources.scratch import checkpoint, stage
 
 CLUSTER = ["user_id", "cluster"]
@@ -50,13 +51,15 @@ def closest_unheard(
     """
     wanted = "true" if cluster is None else f"cluster = {int(cluster)}"
     heard, tracks = heard.select("user_id", "id", "vector"), tracks.select("id", "vector")
-    extent = Extent.of(tracks, width)
+    extent, models = concurrently(
+        tracks.sparkSession, lambda: Extent.of(tracks, width), lambda: GroupSizes.measure(centroids, ["user_id"], 1)
+    )
+    index = TrackIndex(tracks, extent, models.rows)
     many = max(4 * limits.PROBE_RIVALS.of(tracks), extent.size // _TRACKS_PER_CROWDED_CENTROID)
-    models = GroupSizes.measure(centroids, ["user_id"], many)
-    index, crowded = TrackIndex(tracks, extent, models.rows), models.oversized
-    if crowded is None:
+    if models.largest <= many:
         picks = _by_search(centroids, heard, index, count, wanted, reach)
     else:
+        crowded = GroupSizes.measure(centroids, ["user_id"], many).oversized
         others = (frame.join(crowded, "user_id", "left_anti") for frame in (centroids, heard))
         assigned = _by_assigning(centroids.join(crowded, "user_id", "left_semi"), heard, index).where(wanted)
         searched = _by_search(*others, index, count, wanted, reach).drop("horizon")

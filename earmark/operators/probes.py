@@ -17,7 +17,7 @@ SCHEMA = (
     "rivals array<struct<distance double, cluster int, centroid array<double>>>, "
     "heard array<struct<distance double, id string>>"
 )
-WEIGHT = 4
+WEIGHT = "1 + size(rivals) / 16 + size(heard) / 64"
 
 # Places looked at beyond the wanted count before a probe falls back on all within its radius.
 _SHORTLIST = 24

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.features import named
 from earmark.functions.json_text import is_json, json_type, parse_strictly
+from earmark.operators.counting import count_positions
 from earmark.schemas import AUDIO_COLUMNS
 
 
@@ -96,25 +97,20 @@ def latest_per_request(parsed: DataFrame, kind: str) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """How often, and from when to when, array elements carried each field with each JSON type."""
-    arrays = " ".join(
-        f"WHEN '{kind}' THEN from_json(raw, '{shape.array} array<map<string, variant>>').{shape.array}"
-        for kind, shape in SHAPES.items()
+    # No declared field has a say here, so one that changes its type is counted, not rejected.
+    arrays = (
+        F.when(F.col("kind") == kind, parse_strictly("body", f"struct<{s.array} array<map<string, variant>>>")[s.array])
+        for kind, s in SHAPES.items()
     )
-    # No declared schema has a say here, so a field that changes its type is counted, not rejected.
     fields = (
         responses.where("status = 200")
-        .select("response_id", "kind", "fetched_at", F.when(is_json("body"), F.col("body")).alias("raw"))
-        .selectExpr("response_id", "kind", "fetched_at", f"explode(array(CASE kind {arrays} END)) AS elements")
-        .selectExpr("*", "monotonically_increasing_id() AS delivery")
-        .selectExpr("response_id", "kind", "fetched_at", "delivery", "explode(elements) AS element")
+        .select("response_id", "kind", "fetched_at", F.posexplode(F.coalesce(*arrays)).alias("pos", "element"))
         .selectExpr("*", "explode(element) AS (field, value)")
         .withColumn("json_type", json_type("value"))
     )
     census = ["kind", "field", "json_type"]
-    per_delivery = fields.groupBy(*census, "response_id", "fetched_at", "delivery").count()
     return (
-        per_delivery.drop("delivery")
-        .distinct()
+        count_positions(fields, [*census, "response_id", "fetched_at"], "pos")
         .groupBy(*census)
         .agg(*named(elements="sum(count)", first_seen="min(fetched_at)", last_seen="max(fetched_at)"))
     )

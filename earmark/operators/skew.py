@@ -61,18 +61,19 @@ def apply_to_groups(
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """A frame's row count and its ``oversized`` groups with the ``parts`` each needs, if there are any."""
+    """A frame's row count, its largest group's, and its ``oversized`` groups, if any, with the ``parts`` each needs."""
 
     keys: list[str]
     rows: int
+    largest: int
     oversized: DataFrame | None
 
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str], limit: int) -> "GroupSizes":
         sizes = frame.groupBy(*keys).count()
-        rows, count = sizes.selectExpr("coalesce(sum(count), 0)", f"count_if(count > {limit})").first()
+        rows, largest, count = sizes.selectExpr("sum(count)", "max(count)", f"count_if(count > {limit})").first()
         oversized = sizes.where(f"count > {limit}").selectExpr(*keys, f"int(ceil(count / {limit})) AS parts")
-        return cls(list(keys), rows, broadcast_if_few(oversized, count) if count else None)
+        return cls(list(keys), rows or 0, largest or 0, broadcast_if_few(oversized, count) if count else None)
 
     def split(self, frame: DataFrame, by: str) -> DataFrame:
         """Add each row's ``part`` of its group, by the hash of column ``by``, and the group's ``parts``."""
@@ -98,12 +99,18 @@ class Side:
     def counts(self, keys: Sequence[str]) -> DataFrame:
         return self.frame.selectExpr(*keys, "1 AS count") if self.sizes is None else self.sizes
 
-    def place(self, sized: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row in one part of its own side, and copy it to every part of the other side."""
+    def part(self, parts: str | int) -> str:
+        """SQL for the part that a row falls in."""
         # The input partition tells exact copies apart. Unlike rand(), it is the same when a task is retried.
         salt = self.together or [*(f"`{column}`" for column in self.frame.columns), "spark_partition_id()"]
-        part = f"IF({own}_parts = 1, 0, int(pmod(xxhash64({', '.join(salt)}), {own}_parts)))"
-        placed = sized.selectExpr("*", f"{part} AS {own}_part")
+        return f"IF({parts} = 1, 0, int(pmod(xxhash64({', '.join(salt)}), {parts})))"
+
+    def parts_for(self, rows: int) -> int:
+        return max(ceil(rows / self.limit), 1)
+
+    def place(self, sized: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one part of its own side, and copy it to every part of the other side."""
+        placed = sized.selectExpr("*", f"{self.part(f'{own}_parts')} AS {own}_part")
         return placed.selectExpr("*", f"explode(sequence(0, {other}_parts - 1)) AS {other}_part")
 
 
@@ -118,7 +125,6 @@ class Tiles:
     right: DataFrame
     tile: list[str]
     tasks: int
-    left_rows: int
     left_is_split: bool
     right_is_split: bool
 
@@ -143,7 +149,6 @@ class Tiles:
             f"count_if({is_hot}) AS hot_keys",
             "count_if(left_parts > 1) > 0 AS left_is_split",
             "count_if(right_parts > 1) > 0 AS right_is_split",
-            "coalesce(sum(l), 0) AS left_rows",
             "coalesce(sum(l * right_parts + r * left_parts), 0) AS moved",
             "coalesce(sum(l * r), 0) AS pairs",
         ).first()
@@ -163,7 +168,6 @@ class Tiles:
             arrange(right, "right", "left"),
             [*keys, "left_part", "right_part"] if totals.hot_keys else list(keys),
             task_count(left.frame, totals.moved, totals.pairs / (left.limit * right.limit)),
-            int(totals.left_rows),
             totals.left_is_split,
             totals.right_is_split,
         )
@@ -171,16 +175,15 @@ class Tiles:
     @classmethod
     def unkeyed(cls, left: Side, right: Side, left_rows: int, right_rows: int) -> "Tiles":
         """Tiles over two whole frames of known size, for a function that reduces each tile to few rows."""
-        right_parts = max(ceil(right_rows / right.limit), 1)
+        right_parts = right.parts_for(right_rows)
         to_fill_the_cluster = min(task_count(left.frame, 0) // right_parts, left_rows // 64)
-        left_parts = max(ceil(left_rows / left.limit), to_fill_the_cluster, 1)
+        left_parts = max(left.parts_for(left_rows), to_fill_the_cluster)
         shape = "*", f"{left_parts} AS left_parts", f"{right_parts} AS right_parts"
         return cls(
             left.place(left.frame.selectExpr(*shape), "left", "right"),
             right.place(right.frame.selectExpr(*shape), "right", "left"),
             ["left_part", "right_part"],
             task_count(left.frame, 0, left_rows / left.limit * right_parts),
-            left_rows,
             left_parts > 1,
             right_parts > 1,
         )

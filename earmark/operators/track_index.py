@@ -84,15 +84,15 @@ class Search:
     """What to look for: per probe, identified by ``keys``, the ``count`` best tracks that ``match`` admits.
 
     ``match`` gets a tile's probes, with ``vector`` and ``radius``, its tracks sorted by id, and the count.
-    A probe takes the room of ``probe_weight`` plain vectors in a tile. ``lighten`` may drop from a probe
-    whatever cannot matter within its radius.
+    ``probe_weight`` is SQL for the room that a probe takes in a tile, in plain vectors. ``lighten`` may
+    drop from a probe whatever cannot matter within its radius.
     """
 
     keys: Sequence[str]
     count: int
     match: Callable[[pa.Table, pa.Table, int], Matches]
     reach: float = 1.0
-    probe_weight: int = 1
+    probe_weight: str = "1"
     lighten: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
@@ -155,7 +155,8 @@ class TrackIndex:
 
     def _sides(self, probes: DataFrame, search: Search) -> tuple[Side, Side]:
         size = limits.TILE_ROWS.of(probes)
-        return Side(probes, ceil(size / search.probe_weight), search.keys), Side(self._targets, 4 * size)
+        weights = probes.selectExpr("*", f"{search.probe_weight} AS count")
+        return Side(probes, size, search.keys, weights), Side(self._targets, 4 * size)
 
     def _with_home_cell(self, frame: DataFrame) -> DataFrame:
         borders = self._borders

@@ -81,14 +81,17 @@ def response_field_census(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def user_library(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store every listener's entries in listing and playlist order; repeats and null ids stay."""
+    """Store every listener's entries in listing and playlist order; repeats and null ids stay.
+
+    Unusable listings and pages go to ``library_quarantine``.
+    """
     tables, parsed = Output(spark, output), stage(Datasets(spark, source).parse("listing", "page"))
 
     def store_library() -> DataFrame:
         entries = playlists.ordered_entries(playlists.listed_places(parsed), playlists.landed_pages(parsed))
         return tables.save("library", entries)
 
-    return concurrently(spark, store_library, lambda: quarantine(parsed, tables))[0]
+    return concurrently(spark, store_library, lambda: tables.save("library_quarantine", responses.rejected(parsed)))[0]
 
 
 def library_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

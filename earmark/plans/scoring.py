@@ -1,4 +1,4 @@
-"""Jobs that apply the subscribers' saved models to the catalog, and judge the outcome."""
+"""Jobs that apply the subscribers' saved models to the catalog, and evaluate the outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +79,8 @@ def cluster_profile(spark: SparkSession, source: Source) -> DataFrame:
     tracks = data.catalog.selectExpr(
         "id", f"{data.scaler.vector(TASTE_FEATURES)} AS vector", "1L AS weight", f"{vector(FEATURES)} AS values"
     )
-    profiles = candidate_profiles(data.centroids, checkpoint(holdings.join(tracks, "id")), tracks, len(FEATURES))
+    heard = checkpoint(holdings.join(tracks, "id", "left_semi"))
+    profiles = candidate_profiles(data.centroids, heard, tracks, len(FEATURES))
     means = (f"means[{index}] AS mean_{name}" for index, name in enumerate(FEATURES))
     return profiles.selectExpr("user_id", "cluster", "candidates", *means)
 

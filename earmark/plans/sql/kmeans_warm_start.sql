@@ -8,7 +8,8 @@ moves AS (
         SELECT iteration, user_id, cluster, slot, sum(weight * vector[slot]) / sum(weight) AS mean,
             count(*) AS tracks, sum(weight) AS weight
         FROM (
-            SELECT iteration, t.*, min({'distance': list_distance(vector, centroid), 'cluster': cluster}).cluster AS cluster
+            SELECT iteration, t.*,
+                min({'distance': list_distance(vector, centroid), 'cluster': cluster}).cluster AS cluster
             FROM training t
             JOIN moves USING (user_id)
             WHERE iteration < 20

@@ -1,5 +1,5 @@
--- uses: judged_responses
+-- uses: classified_responses
 SELECT response_id, kind, request_key, total, len(elements)::INT AS element_count,
     [json_extract_string(e, CASE WHEN kind = 'page' THEN '$.track.id' ELSE '$.id' END) FOR e IN elements] AS ids
-FROM judged_responses
+FROM classified_responses
 WHERE reason IS NULL

@@ -10,6 +10,7 @@ SELECT * EXCLUDE (doc, path),
 FROM (
     SELECT DISTINCT *,
         CASE WHEN json_valid(body) THEN body::JSON END AS doc,
-        MAP {'listing': '$.items', 'page': '$.items', 'tracks': '$.tracks', 'features': '$.audio_features'}[kind] AS path
+        MAP {'listing': '$.items', 'page': '$.items', 'tracks': '$.tracks', 'features': '$.audio_features'}[kind]
+            AS path
     FROM responses
 )

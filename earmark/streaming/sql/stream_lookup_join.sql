@@ -1,5 +1,5 @@
--- uses: judged_responses, parse_responses
-WITH lookups AS (SELECT p.*, fetched_at FROM parse_responses p JOIN judged_responses USING (response_id))
+-- uses: classified_responses, parse_responses
+WITH lookups AS (SELECT p.*, fetched_at FROM parse_responses p JOIN classified_responses USING (response_id))
 SELECT t.response_id, f.response_id AS partner_id, len(list_distinct(t.ids))::INT AS tracks,
     len([id FOR id IN list_distinct(t.ids) IF list_contains(f.ids, id)])::INT AS enriched
 FROM lookups t

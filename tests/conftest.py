@@ -35,6 +35,11 @@ def odd_tables(tmp_path_factory) -> str:
     return handmade.write_tables(tmp_path_factory.mktemp("odd"), **handmade.odd_rows())
 
 
+@pytest.fixture(scope="session")
+def degenerate_tables(tmp_path_factory) -> str:
+    return handmade.write_tables(tmp_path_factory.mktemp("degenerate"), **handmade.degenerate_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return handmade.write_tables(tmp_path_factory.mktemp("empty"))

@@ -166,7 +166,8 @@ def _odd_libraries(rng: random.Random, ids: list[str]) -> tuple[list, list, list
         "beyond": ["other2"],
         "unlisted": ["other3"],
     }
-    added = [None, datetime(2023, 5, 1), datetime(2023, 11, 1, 23, 59, 59), datetime(2023, 11, 2), datetime(2023, 12, 9)]
+    added = [None, datetime(2023, 5, 1), datetime(2023, 11, 1, 23, 59, 59)]
+    added += [datetime(2023, 11, 2), datetime(2023, 12, 9)]
     items = [
         (name, 2 * pos, track, rng.choice(added)) for name, held in contents.items() for pos, track in enumerate(held)
     ]
@@ -215,3 +216,25 @@ def odd_rows() -> dict[str, list]:
     tables |= zip(("saved_playlists", "saved_items", "saved_centroids"), _odd_libraries(rng, ids))
     tables |= zip(("run_requests", "publish_receipts"), _odd_runs(rng))
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+
+
+def degenerate_rows() -> dict[str, list]:
+    """Tables in which all tracks sound the same, and every kind of id is once the empty string."""
+    ids, users = ["", "a", "b", "c", "d"], ["", "ann"]
+    features = [audio("same", id=track) for track in ids]
+    return {
+        "responses": [
+            *(listing(user, ["p"]) for user in users),
+            page("p", ["", "a"] * 15, 30),
+            page("", ["b"], 1),
+            track_lookup([("", 7)]),
+            feature_lookup(features[:1]),
+        ],
+        "catalog_tracks": [(track, 7) for track in ids],
+        "catalog_features": features,
+        "saved_playlists": [(user, "", 0) for user in users],
+        "saved_items": [("", pos, ids[pos % 2], at(pos)) for pos in range(30)],
+        "saved_centroids": [(user, c, [1e30 * c] * 12, date(2023, 1, 1)) for user in users for c in (-1, 0, 1)],
+        "run_requests": [(0, "", START)],
+        "publish_receipts": [(0, 0, "create", None, 201, START, '{"id":""}')],
+    }

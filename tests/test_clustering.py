@@ -134,4 +134,5 @@ def test_shared_model_is_as_good_as_mllib(spark):
 def test_shared_model_finds_vectors_that_the_sample_missed(spark, monkeypatch):
     monkeypatch.setattr(shared_models, "_SAMPLE_ROWS", 8)
     rows = frame_of(spark, [[0.1, 0.1]] * 500 + [[5, 5], [9, 0]])
-    assert [sorted(model.sizes) for model in shared_models.fit_range(rows, "vector", 5, seed=1)][::2] == [[502], [1, 1, 500]]
+    models = shared_models.fit_range(rows, "vector", 5, seed=1)
+    assert [model.k for model in models] == [1, 2, 3] and sorted(models[2].sizes) == [1, 1, 500]

@@ -88,7 +88,7 @@ def test_track_reach(spark, tables):
     entries = brute_force.grouped(expected(tables, "saved_entries"), "id")
     entries.pop(None, None)
     reach = tuples_of(catalog.track_reach_approx(spark, tables))
-    assert [(track, count) for track, count, _ in reach] == sorted((track, len(rows)) for track, rows in entries.items())
+    assert [row[:2] for row in reach] == sorted((track, len(rows)) for track, rows in entries.items())
     for track, _, listeners in reach:
         assert listeners == pytest.approx(len({row["user_id"] for row in entries[track]}), rel=0.05, abs=1)
 

@@ -22,7 +22,7 @@ def test_owners_and_memberships(points, centres):
     owner = distance(points[:, None], centres[None]).argmin(axis=1)
     assert list(Points(points).owners(centres)) == list(owner)
     ((_, member),) = Points(points).memberships(np.stack([centres[::-1], centres]))
-    assert (member[len(centres) :] == (np.arange(len(centres))[:, None] == owner)).all()
+    assert (member[1] == (np.arange(len(centres))[:, None] == owner)).all()
 
 
 @thorough

@@ -81,7 +81,8 @@ def test_repeatable_picks_do_not_depend_on_partitioning(spark, odd_tables):
 
 def two_tastes(folder, listeners):
     """Each listener holds tempos 100, 102, 160 and 162; tracks differ in nothing else."""
-    tempos = {"a": 100, "b": 102, "c": 160, "d": 162, "s1": 104, "s2": 104, "s3": 110, "f1": 161.5, "f2": 163, "f3": 140}
+    tempos = {"a": 100, "b": 102, "c": 160, "d": 162}
+    tempos |= {"s1": 104, "s2": 104, "s3": 110, "f1": 161.5, "f2": 163, "f3": 140}
     responses = [handmade.page("mix", list("abcd") * 3, 12), *(handmade.listing(user, ["mix"]) for user in listeners)]
     return handmade.write_tables(
         folder,
@@ -105,7 +106,8 @@ def test_weekly_playlists_from_first_run_to_reruns(spark, tmp_path, monkeypatch)
     name = "2024년 01월 2주차 월요일 추천 플레이리스트"
     assert list(playlist.values())[:7] == ["bo b", MONDAY, "users/bo b/playlists", name, False, 0, 2]
     sent = rows_of(Outbox(Output(spark, output)).ready(MONDAY).orderBy("user_id"))[1]
-    assert json.loads(sent["create_body"]) == {"name": name, "description": requests.MONDAY_DESCRIPTION, "public": False}
+    created = {"name": name, "description": requests.MONDAY_DESCRIPTION, "public": False}
+    assert json.loads(sent["create_body"]) == created
     assert json.loads(sent["add_body"]) == {"uris": playlist["uris"], "position": 0}
 
     def stop_before_the_last_commit(spark, path, touch=files.touch):

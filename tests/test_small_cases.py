@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from earmark.functions import dates, json_text, requests
 from earmark.operators import catalog
@@ -29,7 +30,8 @@ def test_only_whole_json_values_are_json(spark):
 
 
 def test_weeks_of_the_month(spark):
-    weeks = {date(2024, 1, 7): 1, date(2024, 1, 8): 2, date(2024, 2, 28): 4, date(2024, 2, 29): 5, date(2024, 12, 31): 5}
+    weeks = {date(2024, 1, 7): 1, date(2024, 1, 8): 2, date(2024, 2, 28): 4, date(2024, 2, 29): 5}
+    weeks[date(2024, 12, 31)] = 5
     days = frame(spark, "day date", [(day,) for day in weeks])
     assert dict(tuples_of(days.select("day", dates.week_of_month("day")))) == weeks
 
@@ -94,7 +96,7 @@ def test_vectors_equal_those_of_mllib(spark):
     for method, estimator in estimators.items():
         both = estimator.setInputCol("raw").setOutputCol(method).fit(both).transform(both)
     for method in ("raw", *estimators):
-        pairs = both.selectExpr("*", f"{scaler.vector(features, method)} AS ours").select("ours", vector_to_array(method))
+        pairs = both.select(F.expr(scaler.vector(features, method)), vector_to_array(method))
         np.testing.assert_allclose(*zip(*tuples_of(pairs)), atol=1e-12)
 
 
@@ -117,6 +119,7 @@ def test_one_cluster_is_the_weighted_mean(spark):
 def test_picks_are_ranked_at_their_own_centroid(spark):
     points = {"c2": [1, -1], "c1": [1, 1], "c3": [4, 0], "d1": [11, 0.5], "d2": [13, 0], "d3": [7, 0], "own": [1, 0]}
     tracks = frame(spark, "id string, vector array<double>", points.items())
-    model = frame(spark, "user_id string, cluster int, centroid array<double>", [("ann", 0, [1, 0]), ("ann", 1, [11, 0])])
+    centroids = [("ann", 0, [1, 0]), ("ann", 1, [11, 0])]
+    model = frame(spark, "user_id string, cluster int, centroid array<double>", centroids)
     picks = closest_unheard(model, tracks.where("id = 'own'").selectExpr("'ann' AS user_id", "*"), tracks, 2, 2)
     assert tuples_of(picks.drop("user_id")) == [(0, 1, "c1", 1), (0, 2, "c2", 1), (1, 1, "d1", 0.5), (1, 2, "d2", 2)]

@@ -51,8 +51,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     path = f"{tmp_path}/odd [name]"
     StoredTable(spark, path).replace(spark.range(3))
+    failing = spark.range(50).selectExpr("IF(id = 49, raise_error('made-up failure'), id) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        StoredTable(spark, path).replace(spark.range(50).selectExpr("IF(id = 49, raise_error('made-up failure'), id) id"))
+        StoredTable(spark, path).replace(failing)
     before = StoredTable(spark, path).read()
     after = StoredTable(spark, path).replace(before.where("id > 0"))
     assert (tuples_of(before), tuples_of(after.read())) == ([(0,), (1,), (2,)], [(1,), (2,)])

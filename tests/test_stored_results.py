@@ -16,11 +16,11 @@ def stored(spark, folder, name):
 
 def test_accepted_and_rejected_responses_add_up(spark, odd_tables, tmp_path):
     ingest.response_quarantine(spark, odd_tables, tmp_path)
-    judged = expected(odd_tables, "judged_responses")
-    outcomes = Counter((row["kind"], row["reason"] or "accepted") for row in judged)
+    classified = expected(odd_tables, "classified_responses")
+    outcomes = Counter((row["kind"], row["reason"] or "accepted") for row in classified)
     assert {row[:2]: row[2] for row in tuples_of(stored(spark, tmp_path, "response_tally"))} == outcomes
     bodies = tuples_of(stored(spark, tmp_path, "response_quarantine").select("response_id", "body"))
-    assert bodies == sorted((row["response_id"], row["body"]) for row in judged if row["reason"])
+    assert bodies == sorted((row["response_id"], row["body"]) for row in classified if row["reason"])
 
 
 def test_catalog_quarantine_gives_reasons(spark, tmp_path):

@@ -88,7 +88,7 @@ def test_picks_do_not_depend_on_batches(spark, odd_tables, tmp_path):
     assert_same_rows(picks, expected(odd_tables, "stream_top_picks"))
 
     # This analysis would shift the catalog's statistics, but a resumed stream keeps its first scaling.
-    again = [*pq.read_table(f"{odd_tables}/catalog_features.parquet").to_pylist(), handmade.audio("no audio", tempo=-9e3)]
+    again = [*handmade.odd_rows()["catalog_features"], handmade.audio("no audio", tempo=-9e3)]
     pq.write_table(handmade.arrow_table("catalog_features", again), landing.source["catalog_features"] / "3.parquet")
     assert_same_rows(JOBS["stream_top_picks"](spark, landing.source, tmp_path / "out"), picks)
 
