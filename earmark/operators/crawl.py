@@ -32,6 +32,8 @@ def page_requests(parsed: DataFrame) -> DataFrame:
 
 def id_batches(ids: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """Cut each group's ``id`` values, in ``order``, into (batch, id_count, ids) of ``size`` at most."""
+    if size < 1:
+        raise ValueError("the batch size must be at least 1")
     ids = checkpoint(ids)
     numbered = Ordering.within(ids, group).number(ids, order, "place")
     joined = "array_join(sort_array(collect_list(struct(place, id))).id, ',')"

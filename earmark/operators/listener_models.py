@@ -50,7 +50,7 @@ def fit_per_listener(training: DataFrame, wanted: DataFrame, width: int, seed: i
 
     return _by_size(
         training,
-        wanted.select("user_id", "k_wanted"),
+        wanted.select("user_id", "k_wanted").where("k_wanted > 0"),
         "user_id string, cluster int, k int, centroid array<double>, weight bigint, total_weight bigint",
         fit_library,
         lambda rows, want: _fit_across_tasks(rows, want, width, seed),

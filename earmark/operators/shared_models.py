@@ -85,6 +85,8 @@ class SharedModel:
 
 def fit_shared(rows: DataFrame, wanted: Sequence[tuple[str, int]], seed: int) -> list[SharedModel]:
     """One model for each (vector column, k). ``rows`` also has ``id``; if it is empty, so are the models."""
+    if not wanted or min(k for _, k in wanted) < 1:
+        raise ValueError("k must be at least 1")
     columns = sorted({column for column, _ in wanted})
     sample = hash_sample(rows, "id", columns, _SAMPLE_ROWS, rows.count(), seed)
     if not sample.num_rows:
