@@ -38,8 +38,9 @@ TILE_ROWS = Limit("tileRows", 16_384)
 FIT_ROWS = Limit("fitRows", 50_000)
 # Tracks that one cell of the spatial index should hold.
 CELL_ROWS = Limit("cellRows", 8_192)
-# Distances a search may compute outright; more, and the spatial index is built first.
+# A search with no more distances than this to compute, or no more probes, is not worth building an index for.
 DIRECT_DISTANCES = Limit("directDistances", 500_000_000)
+DIRECT_PROBES = Limit("directProbes", 1_000)
 # Neighbouring centroids and heard tracks that travel with a centroid during a search;
 # matches that those left behind could affect are checked afterwards.
 PROBE_RIVALS = Limit("probeRivals", 128)

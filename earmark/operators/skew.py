@@ -24,7 +24,9 @@ _TILE_COLUMNS = ("left_part", "right_part", "left_parts", "right_parts")
 _ROWS_PER_TASK = 100_000
 # Tiles fall to tasks by hash; spare tasks make it rare that one gets several full tiles.
 _TASKS_PER_TILE = 2
-_MOST_TASKS = 200_000
+_MOST_TASKS = 50_000
+# A join gets through about this many rows in the time a tile function needs for one.
+_JOINED_ROWS_PER_ROW = 20
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
@@ -124,7 +126,9 @@ class Tiles:
     left: DataFrame
     right: DataFrame
     tile: list[str]
-    tasks: int
+    # The rows of both sides with all their copies, and the pairs among them in units of a full tile.
+    rows: float
+    full_tiles: float
     left_is_split: bool
     right_is_split: bool
 
@@ -167,7 +171,8 @@ class Tiles:
             arrange(left, "left", "right"),
             arrange(right, "right", "left"),
             [*keys, "left_part", "right_part"] if totals.hot_keys else list(keys),
-            task_count(left.frame, totals.moved, totals.pairs / (left.limit * right.limit)),
+            totals.moved,
+            totals.pairs / (left.limit * right.limit),
             totals.left_is_split,
             totals.right_is_split,
         )
@@ -183,7 +188,8 @@ class Tiles:
             left.place(left.frame.selectExpr(*shape), "left", "right"),
             right.place(right.frame.selectExpr(*shape), "right", "left"),
             ["left_part", "right_part"],
-            task_count(left.frame, 0, left_rows / left.limit * right_parts),
+            left_rows * right_parts + right_rows * left_parts,
+            left_rows / left.limit * right_parts,
             left_parts > 1,
             right_parts > 1,
         )
@@ -195,7 +201,7 @@ class Tiles:
         that derives a bound which any subset of the right side makes valid.
         """
         left, right = (side.where("right_part = 0") if once else side for side in (self.left, self.right))
-        return apply_to_groups(left, right, self.tile, self.tasks, function, schema)
+        return apply_to_groups(left, right, self.tile, task_count(left, self.rows, self.full_tiles), function, schema)
 
 
 def salted_join(
@@ -211,11 +217,11 @@ def salted_join(
     limit = limits.JOIN_ROWS.of(left)
     matchable = Side(right.dropna(subset=list(keys)), limit, sizes=right_sizes)
     tiles = Tiles.by_key(Side(left, limit), matchable, keys, whole_up_to=limit * limit)
-    if not (tiles.left_is_split or tiles.right_is_split):
+    joined_rows = tiles.full_tiles * limit * limit
+    if not (tiles.left_is_split or tiles.right_is_split or joined_rows > _JOINED_ROWS_PER_ROW * tiles.rows):
         return left.join(right, list(keys), how)
+    tasks = task_count(left, (tiles.rows + joined_rows) / _JOINED_ROWS_PER_ROW)
     partners = tiles.right.drop("left_parts", "right_parts").withColumn("is_partner", F.lit(True))
-    joined = tiles.left.repartition(tiles.tasks, *tiles.tile).join(
-        partners.repartition(tiles.tasks, *tiles.tile), tiles.tile, how
-    )
+    joined = tiles.left.repartition(tasks, *tiles.tile).join(partners.repartition(tasks, *tiles.tile), tiles.tile, how)
     # A key with several right parts has partners somewhere, so a miss in one part is no unmatched row.
     return joined.where("is_partner OR right_parts = 1").drop("is_partner", *_TILE_COLUMNS)

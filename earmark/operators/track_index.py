@@ -123,7 +123,8 @@ class TrackIndex:
         self._probes = probes
         self._borders = None
         levels = min(ceil(log2(max(extent.size / limits.CELL_ROWS.of(tracks), 1))), _MOST_LEVELS)
-        if levels and extent.size * probes > limits.DIRECT_DISTANCES.of(tracks):
+        pays = probes > limits.DIRECT_PROBES.of(tracks) and extent.size * probes > limits.DIRECT_DISTANCES.of(tracks)
+        if levels and pays:
             size = max(_SAMPLE_PER_CELL << levels, _LEAST_SAMPLE)
             sample = hash_sample(tracks, "struct(id, vector)", ["vector"], size, extent.size)
             points = matrix(sample["vector"]) if sample.num_rows else extent.corners

@@ -83,7 +83,7 @@ class StoredTable:
         if not folders:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.path}")
-            return self.spark.createDataFrame([], self._schema)
+            return self.spark.range(0).select(F.lit(None).cast(self._schema).alias("row")).select("row.*")
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)

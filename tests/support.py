@@ -9,11 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from earmark import statements
+from earmark import limits, statements
 from earmark.limits import Limit
 from earmark.schemas import TABLES
 from tests.handmade import typed_rows
 
+ALWAYS_INDEX = {limits.DIRECT_DISTANCES: 1, limits.DIRECT_PROBES: 1}
+
 Rows = DataFrame | pa.Table | list[dict]
 
 

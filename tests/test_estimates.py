@@ -13,12 +13,12 @@ from earmark.operators.libraries import Libraries
 from earmark.plans import catalog, features, scoring
 from earmark.schemas import FEATURES, TASTE_FEATURES
 from tests import brute_force
-from tests.support import expected, rows_of, run_sql, settings, tuples_of
+from tests.support import ALWAYS_INDEX, expected, rows_of, run_sql, settings, tuples_of
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 # So small that even the test catalog is searched through the index, in many cells.
-INDEXED = {limits.DIRECT_DISTANCES: 1, limits.CELL_ROWS: 64}
+INDEXED = {**ALWAYS_INDEX, limits.CELL_ROWS: 64}
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from earmark.operators.picks import closest_unheard
 from earmark.operators.skew import Side, Tiles, broadcast_if_few, salted_join
 from earmark.sources.scratch import checkpoint
 from tests import brute_force
-from tests.support import assert_same_rows, expected, frame, plan_of, rows_of, settings, tuples_of
+from tests.support import ALWAYS_INDEX, assert_same_rows, expected, frame, plan_of, rows_of, settings, tuples_of
 
 SMALL = {
     limits.BROADCAST_KEYS: 1,
@@ -23,7 +23,7 @@ SMALL = {
     limits.TILE_ROWS: 24,
     limits.FIT_ROWS: 40,
     limits.CELL_ROWS: 32,
-    limits.DIRECT_DISTANCES: 1,
+    **ALWAYS_INDEX,
 }
 CENTROIDS = "user_id string, cluster int, centroid array<double>"
 TRAINING = "user_id string, id string, vector array<double>, weight bigint"
@@ -141,7 +141,7 @@ def test_emptied_clusters_of_a_large_library_start_over(spark):
         pytest.param({limits.PROBE_RIVALS: 20, limits.PROBE_HEARD: 2}, id="short lists"),
         pytest.param({limits.PROBE_RIVALS: 3, limits.PROBE_HEARD: 2}, id="crowded model"),
         pytest.param({limits.PROBE_RIVALS: 3, limits.TILE_ROWS: 60}, id="crowded model in parts"),
-        pytest.param({limits.TILE_ROWS: 24, limits.CELL_ROWS: 150, limits.DIRECT_DISTANCES: 1}, id="split listener"),
+        pytest.param({limits.TILE_ROWS: 24, limits.CELL_ROWS: 150, **ALWAYS_INDEX}, id="split listener"),
     ],
 )
 def test_picks_for_a_listener_who_has_heard_nearly_everything(spark, bounds):
