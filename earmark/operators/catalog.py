@@ -102,6 +102,16 @@ def rejected_rows(tracks: DataFrame, features: DataFrame, catalog: DataFrame) ->
     return flawed.unionByName(alone).withColumn("reason", F.expr(reason)).drop("sound")
 
 
+def dropped_tracks(tracks: DataFrame, catalog: DataFrame, fresh: DataFrame) -> DataFrame:
+    """(source, id, unusable_features) for raw ``tracks`` that missed the clean ``catalog``, and incomplete fresh rows.
+
+    Only the ids of the raw catalog are read, so its rows name no features; ``rejected_rows`` has the details.
+    """
+    missing = tracks.select("id").dropna().distinct().join(catalog, "id", "left_anti")
+    fetched = incomplete(fresh).selectExpr("'fresh' AS source", "id", "unusable_features")
+    return fetched.unionByName(missing.selectExpr("'catalog' AS source", "id"), allowMissingColumns=True)
+
+
 def inventory(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """Per raw dataset: its rows, those without an id, its distinct ids, and the repeated and unmatched ones."""
     summary = (

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from earmark import limits
 from earmark.functions.features import named, vector, vector_sum
 from earmark.operators.geometry import Points, distance, matrix, vector_column
-from earmark.operators.nearest import assign
 from earmark.operators.skew import GroupSizes, Side, Tiles
 from earmark.sources.scratch import checkpoint
 

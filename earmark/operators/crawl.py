@@ -11,7 +11,7 @@ from earmark.operators.libraries import Libraries, count_items
 from earmark.operators.ordering import Ordering
 from earmark.operators.playlists import PAGES_EXPECTED, announced_totals, listed_places
 from earmark.operators.responses import HEADER, usable
-from earmark.operators.skew import salted_join
+from earmark.operators.skew import lookup_side, salted_join
 from earmark.schemas import LOOKUP_SIZE, PAGE_SIZE
 from earmark.sources.scratch import checkpoint
 
@@ -58,7 +58,7 @@ def backfill_lookups(libraries: Libraries, catalog: DataFrame, size: int = LOOKU
 
 def refresh_costs(listeners: DataFrame, libraries: Libraries) -> DataFrame:
     """The requests it takes to fetch each library again: a listing, pages and two lookups per batch."""
-    lengths = checkpoint(count_items(libraries.items).groupBy("playlist_id").agg(*named(total="sum(count)")))
+    lengths = lookup_side(count_items(libraries.items).groupBy("playlist_id").agg(*named(total="sum(count)")))
     pages = (
         libraries.places.join(lengths, "playlist_id", "left")
         .groupBy("user_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.features import named
 from earmark.operators.counting import count_positions
-from earmark.operators.skew import salted_join
+from earmark.operators.skew import lookup_side, salted_join
 from earmark.schemas import LISTING_SIZE
 from earmark.sources.scratch import checkpoint
 
@@ -77,7 +77,7 @@ class Libraries:
 
     def track_ids(self) -> DataFrame:
         """The distinct ids that are in anybody's library."""
-        listed = checkpoint(self.places.select("playlist_id").distinct())
+        listed = lookup_side(self.places.select("playlist_id").distinct())
         return self.tracks.join(listed, "playlist_id", "left_semi").select("id").distinct()
 
     def track_entries(self) -> DataFrame:
@@ -94,7 +94,7 @@ class Libraries:
         return reach.selectExpr("id", "entries", "least(greatest(estimate, 1), entries) AS listeners")
 
     def _tracks_with_followers(self, **aggregates: str) -> DataFrame:
-        followers = checkpoint(self.places.groupBy("playlist_id").agg(*named(**aggregates)))
+        followers = lookup_side(self.places.groupBy("playlist_id").agg(*named(**aggregates)))
         return count_items(self.tracks, "id").join(followers, "playlist_id")
 
 

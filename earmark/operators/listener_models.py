@@ -17,7 +17,7 @@ from earmark.operators import lloyd
 from earmark.operators.geometry import Points, matrix, vector_column
 from earmark.operators.nearest import assign
 from earmark.operators.ordering import Ordering
-from earmark.operators.skew import GroupSizes, TileFunction, apply_to_groups, task_count
+from earmark.operators.skew import GroupSizes, TileFunction, apply_to_groups, lookup_side, task_count
 from earmark.sources.scratch import checkpoint, stage
 
 # A fit ends when one more iteration lowers the error by at most this share. An iteration across
@@ -86,7 +86,7 @@ def refine_per_listener(training: DataFrame, start: DataFrame, width: int, itera
 def hashed_start(training: DataFrame, counts: DataFrame) -> DataFrame:
     """Starting centroids that no seed or partitioning affects: the first ``k`` tracks by the MD5 of their id."""
     numbered = Ordering.within(training, ["user_id"]).number(training, ["md5(id)", "id"], "cluster")
-    first = numbered.join(checkpoint(counts.select("user_id", "k")), "user_id").where("cluster < k")
+    first = numbered.join(lookup_side(counts.select("user_id", "k")), "user_id").where("cluster < k")
     return checkpoint(first.selectExpr("user_id", "int(cluster) AS cluster", "vector AS centroid"))
 
 

@@ -12,6 +12,7 @@ For such a crowded model every track is assigned instead, which gives rows in pr
 """
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -77,7 +78,9 @@ def _by_search(
     centroids: DataFrame, heard: DataFrame, index: TrackIndex, count: int, wanted: str, reach: float
 ) -> DataFrame:
     size = limits.TILE_ROWS.of(heard)
-    listeners = Tiles.by_key(Side(centroids.select(*CLUSTER, "centroid"), size), Side(heard, 16 * size), ["user_id"])
+    # A centroid grows into a probe with all its rivals, while a heard track shrinks to its id.
+    models, libraries = Side(centroids.select(*CLUSTER, "centroid"), ceil(size / 4)), Side(heard, 16 * size)
+    listeners = Tiles.by_key(models, libraries, ["user_id"])
     equip = probes.equip(limits.PROBE_RIVALS.of(heard), limits.PROBE_HEARD.of(heard), index.extent.corners)
     searching = listeners.apply(equip, probes.SCHEMA, once=True).where(wanted)
 

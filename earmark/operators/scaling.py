@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from earmark.functions.features import double, finite_or_null, is_finite, named, vector
+from earmark.operators.skew import lookup_side
 from earmark.sources.scratch import checkpoint
 
 Method = Literal["raw", "zscore", "unit_std", "minmax"]
@@ -110,7 +111,7 @@ def unit_std_per_group(frame: DataFrame, group: str, features: Sequence[str]) ->
     """Divide complete rows by the deviations within their own group, for any number of groups."""
     frame = checkpoint(frame)
     deviations = vector(f"IF(min({name}) = max({name}), NULL, stddev_samp({name}))" for name in features)
-    fitted = checkpoint(frame.groupBy(group).agg(*named(deviations=deviations)))
+    fitted = lookup_side(frame.groupBy(group).agg(*named(deviations=deviations)))
     scaled = {
         name: f"coalesce(try_divide({name}, deviations[{index}]), 0D) AS {name}"
         for index, name in enumerate(features)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from earmark import limits
 from earmark.functions.features import named
+from earmark.sources.scratch import checkpoint
 
 # Turns the two sides of one tile into result rows; None stands for no rows.
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table | None]
@@ -29,9 +30,18 @@ _MOST_TASKS = 50_000
 _JOINED_ROWS_PER_ROW = 20
 
 
+def lookup_side(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate with one row per key for a join whose other side may have a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
+    aggregate that is already partitioned by the key does not.
+    """
+    return checkpoint(per_key)
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Hint a broadcast of ``count`` keys if they are few; otherwise they are joined by shuffle."""
-    return F.broadcast(keys) if count <= limits.BROADCAST_KEYS.of(keys) else keys
+    return F.broadcast(keys) if count <= limits.BROADCAST_KEYS.of(keys) else lookup_side(keys)
 
 
 def task_count(frame: DataFrame, rows: float, full_tiles: float = 0) -> int:
@@ -133,20 +143,19 @@ class Tiles:
     right_is_split: bool
 
     @classmethod
-    def by_key(cls, left: Side, right: Side, keys: Sequence[str], whole_up_to: int = 0) -> "Tiles":
-        """Tiles per key. A key whose two row counts multiply to at most ``whole_up_to`` is never cut."""
-        small = f"greatest(l, 1) * greatest(r, 1) <= {whole_up_to}"
+    def by_key(cls, left: Side, right: Side, keys: Sequence[str], pairs: int = 0) -> "Tiles":
+        """Tiles per key. A part may exceed its limit as long as its tiles have no more than ``pairs`` pairs."""
+
+        def parts(own: str, limit: int, other: str) -> str:
+            return f"int(greatest(ceil({own} / greatest({limit}, {pairs} / greatest({other}, 1))), 1))"
+
         shapes = (
             left.counts(keys)
             .selectExpr(*keys, "count AS l", "0 AS r")
             .unionByName(right.counts(keys).selectExpr(*keys, "0 AS l", "count AS r"))
             .groupBy(*keys)
             .agg(*named(l="double(sum(l))", r="double(sum(r))"))
-            .selectExpr(
-                "*",
-                f"IF({small}, 1, int(greatest(ceil(l / {left.limit}), 1))) AS left_parts",
-                f"IF({small}, 1, int(greatest(ceil(r / {right.limit}), 1))) AS right_parts",
-            )
+            .select("*", *named(left_parts=parts("l", left.limit, "r"), right_parts=parts("r", right.limit, "l")))
         )
         is_hot = "left_parts > 1 OR right_parts > 1"
         totals = shapes.selectExpr(
@@ -216,7 +225,7 @@ def salted_join(
         raise ValueError(f"salted_join supports inner and left joins, not {how}")
     limit = limits.JOIN_ROWS.of(left)
     matchable = Side(right.dropna(subset=list(keys)), limit, sizes=right_sizes)
-    tiles = Tiles.by_key(Side(left, limit), matchable, keys, whole_up_to=limit * limit)
+    tiles = Tiles.by_key(Side(left, limit), matchable, keys, pairs=limit * limit)
     joined_rows = tiles.full_tiles * limit * limit
     if not (tiles.left_is_split or tiles.right_is_split or joined_rows > _JOINED_ROWS_PER_ROW * tiles.rows):
         return left.join(right, list(keys), how)

@@ -7,7 +7,7 @@ from earmark.operators import catalog, profiling
 from earmark.operators.libraries import CLUSTERS_WANTED, Libraries
 from earmark.operators.nearest import assign
 from earmark.operators.picks import CLUSTER, closest_unheard
-from earmark.operators.skew import salted_join
+from earmark.operators.skew import lookup_side, salted_join
 from earmark.operators.track_index import best_matches
 from earmark.plans.datasets import Datasets
 from earmark.plans.scoring import PICKS_PER_CLUSTER
@@ -76,7 +76,7 @@ def stream_top_picks(
         spark,
         lambda: data.pinned_scaler(tables, "current_picks_scaling"),
         lambda: checkpoint(data.subscribed.holdings()),
-        lambda: checkpoint(catalog.lowest_popularity(data.table("catalog_tracks"))),
+        lambda: lookup_side(catalog.lowest_popularity(data.table("catalog_tracks"))),
     )
     schema = "user_id string, cluster int, rank int, id string, distance double"
     picks = tables.table("current_picks", merge=best, schema=schema)
@@ -84,7 +84,7 @@ def stream_top_picks(
     def score(analysed: DataFrame, number: int) -> None:
         rated = analysed.drop("mode").distinct().join(popularity, "id")
         tracks = checkpoint(rated.selectExpr("id", f"{scaler.vector(TASTE_FEATURES)} AS vector"))
-        per_id = checkpoint(tracks.groupBy("id").agg(*named(vector="IF(count(*) = 1, first(vector), NULL)")))
+        per_id = lookup_side(tracks.groupBy("id").agg(*named(vector="IF(count(*) = 1, first(vector), NULL)")))
         heard = checkpoint(holdings.join(per_id, "id"))
         picks.add_batch(closest_unheard(data.centroids, heard, tracks, len(TASTE_FEATURES), n), number)
 
@@ -129,5 +129,5 @@ def stream_kmeans_update(
 
     drain(_new_items(spark, source, files_per_batch), tables, "current_centroids", absorb)
     centroids = current().drop("is_stored")
-    totals = checkpoint(centroids.groupBy("user_id").agg(*named(total_absorbed="sum(absorbed)")))
+    totals = lookup_side(centroids.groupBy("user_id").agg(*named(total_absorbed="sum(absorbed)")))
     return centroids.join(totals, "user_id")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from earmark.operators.skew import lookup_side
 from earmark.sources.scratch import checkpoint
 from earmark.sources.tables import Output, StoredTable
 
@@ -49,5 +50,5 @@ def surroundings(log: StoredTable, batch: DataFrame, key: str, time: str, second
         return batch.selectExpr("*", "false AS affected")
     first, last, margin = f"TIMESTAMP_NTZ '{first}'", f"TIMESTAMP_NTZ '{last}'", f"INTERVAL {int(seconds)} SECONDS"
     in_span = log.read().where(f"{time} BETWEEN {first} - {margin} AND {last} + {margin}")
-    related = in_span.join(checkpoint(batch.select(key).distinct()), key, "left_semi")
+    related = in_span.join(lookup_side(batch.select(key).distinct()), key, "left_semi")
     return checkpoint(related.selectExpr("*", f"{time} <= {last} AS affected"))

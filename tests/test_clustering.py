@@ -2,18 +2,19 @@
 
 from collections import Counter
 from math import ceil, isfinite
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from earmark.operators import shared_models
+from earmark.operators import lloyd, shared_models
 from earmark.plans import clustering
 from earmark.schemas import FEATURES, TASTE_FEATURES
 from earmark.sources.tables import Output
 from tests import brute_force
-from tests.support import expected, rows_of, tuples_of
+from tests.support import expected, frame, rows_of, tuples_of
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
@@ -116,7 +117,7 @@ def test_cluster_minmax(spark, tables):
 
 
 def frame_of(spark, points):
-    return spark.createDataFrame(list(enumerate(np.asarray(points, float).tolist())), "id int, vector array<double>")
+    return frame(spark, "id int, vector array<double>", enumerate(np.asarray(points, float).tolist()))
 
 
 def test_shared_model_is_as_good_as_mllib(spark):
@@ -136,3 +137,11 @@ def test_shared_model_finds_vectors_that_the_sample_missed(spark, monkeypatch):
     rows = frame_of(spark, [[0.1, 0.1]] * 500 + [[5, 5], [9, 0]])
     models = shared_models.fit_range(rows, "vector", 5, seed=1)
     assert [model.k for model in models] == [1, 2, 3] and sorted(models[2].sizes) == [1, 1, 500]
+
+
+def test_an_unlucky_start_does_not_make_the_error_rise_with_k(spark, monkeypatch):
+    starts = {1: [[0.0]], 2: [[1.0], [100.0]], 3: [[1.0], [100.0], [140.0]], 4: [[0.0], [1.0], [2.0], [120.0]]}
+    start_badly = SimpleNamespace(step=lloyd.step, fit=lambda vectors, weights, k, *_: (np.array(starts[k]), None))
+    monkeypatch.setattr(shared_models, "lloyd", start_badly)
+    models = shared_models.fit_range(frame_of(spark, [[0], [1], [2], [100], [140]]), "vector", 4, seed=1)
+    assert [model.error for model in models[1:]] == pytest.approx([802, 2, 0.5])

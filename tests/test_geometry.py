@@ -1,12 +1,13 @@
 """Screening by matrix products never changes an answer, even among ties and far-off points."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from earmark.operators import lloyd
-from earmark.operators.geometry import Points, distance
+from earmark.operators import lloyd, probes
+from earmark.operators.geometry import Points, distance, vector_column
 from earmark.operators.track_index import cell_borders, cells_within, home_cells
 from tests import brute_force
 
@@ -53,3 +54,20 @@ def test_fit_converges_whatever_the_order(points, k, seed):
     centres, mass = lloyd.fit(points, weights, k, seed, 1e-3)
     assert list(mass) == list(np.bincount(brute_force.assert_converged(points, weights, centres, k), weights))
     assert np.array_equal(lloyd.fit(points[::-1], weights[::-1], k, seed, 1e-3)[0], centres)
+
+
+@thorough
+@given(vectors, vectors, st.integers(1, 30), st.integers(1, 4))
+def test_probes_find_the_closest_unheard_tracks_of_their_own_cluster(points, centres, count, heard_every):
+    tracks = pa.table({"id": [f"t{index:02}" for index in range(len(points))], "vector": vector_column(points)})
+    is_heard, k = np.arange(len(points)) % heard_every == 1, len(centres)
+    model = {"user_id": ["ann"] * k, "cluster": range(k), "left_parts": [1] * k, "right_parts": [1] * k}
+    equip = probes.equip(128, 128, np.array([points.min(axis=0), points.max(axis=0)]))
+    equipped = equip(pa.table({**model, "centroid": vector_column(centres)}), tracks.filter(is_heard))
+    found = probes.candidates(equipped.append_column("radius", [[np.inf] * len(equipped)]), tracks, count)
+
+    gaps = distance(centres[:, None], points[None])
+    owner = np.where(is_heard, -1, gaps.argmin(axis=0))
+    for cluster in range(k):
+        wanted = [point for point in np.argsort(gaps[cluster], kind="stable") if owner[point] == cluster][:count]
+        assert list(found.point[equipped["cluster"].to_numpy()[found.centre] == cluster]) == wanted

@@ -46,8 +46,10 @@ def test_recommend_tracks(spark, tables, tmp_path):
     assert tuple(Scaler.from_model(stored.table("centroids").read()).spreads) == TASTE_FEATURES
     assert stored.table("picks").read().count() == sum(len(row["picks"]) for row in rows_of(result))
     assert stored.table("response_quarantine").read().count() == len(expected(tables, "response_quarantine"))
-    dropped = {row["id"] for row in expected(tables, "library_features") if None in row.values()}
-    assert {row["id"] for row in rows_of(stored.table("incomplete_tracks").read())} == dropped
+    dropped = {("fresh", row["id"]) for row in expected(tables, "library_features") if None in row.values()}
+    kept = {row["id"] for row in expected(tables, "clean_catalog")} | {None}
+    dropped |= {("catalog", row["id"]) for row in expected(tables, "catalog_left") if row["id"] not in kept}
+    assert tuples_of(stored.table("dropped_tracks").read().select("source", "id")) == sorted(dropped)
 
 
 def test_recommend_fixed_k(spark, odd_tables, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from earmark.functions import dates, json_text, requests
+from earmark.jobs import JOBS
 from earmark.operators import catalog
 from earmark.operators.libraries import Libraries
 from earmark.operators.listener_models import fit_per_listener
@@ -123,3 +124,17 @@ def test_picks_are_ranked_at_their_own_centroid(spark):
     model = frame(spark, "user_id string, cluster int, centroid array<double>", centroids)
     picks = closest_unheard(model, tracks.where("id = 'own'").selectExpr("'ann' AS user_id", "*"), tracks, 2, 2)
     assert tuples_of(picks.drop("user_id")) == [(0, 1, "c1", 1), (0, 2, "c2", 1), (1, 1, "d1", 0.5), (1, 2, "d2", 2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("plan_id_batches", {"batch_size": 0}),
+        ("kmeans_k_sweep", {"max_k": 0}),
+        ("kmeans_warm_start", {"iterations": 0}),
+        ("similar_tracks_approx", {"reach": 1.5}),
+    ],
+)
+def test_impossible_options_are_refused(spark, empty_tables, name, options):
+    with pytest.raises(ValueError, match="at least 1"):
+        JOBS[name](spark, empty_tables, **options)

@@ -1,6 +1,7 @@
 """Reading inputs, and the promises of stored tables."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -48,6 +49,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("configured", [None, "hdfs:///scratch"])
+def test_a_local_session_gets_a_folder_only_if_it_names_none(configured):
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured}))
+    assert chosen == [folder] and (folder == configured if configured else Path(folder).is_dir())
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     path = f"{tmp_path}/odd [name]"
     StoredTable(spark, path).replace(spark.range(3))
