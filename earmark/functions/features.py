@@ -1,19 +1,7 @@
-"""SQL snippets over feature columns.
-
-They are text rather than ``Column`` objects because they are repeated for every feature, and one
-``selectExpr`` is planned much faster than hundreds of column calls.
-"""
+"""SQL text for checks, vectors and rows over feature columns."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def double(value: float) -> str:
-    """A literal that keeps every bit of ``value``."""
-    return f"double('{float(value)!r}')"
-
 
 def is_finite(value: str) -> str:
     """True for an ordinary number, false for NaN and infinity, null for null."""
@@ -53,8 +41,3 @@ def row_per_feature(features: Iterable[str], **fields: str) -> str:
     template = ", ".join(f"'{field}', {value}" for field, value in fields.items())
     rows = (f"named_struct('feature', '{name}', {template.format(f=name)})" for name in features)
     return f"inline(array({', '.join(rows)}))"
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL text, named by keyword."""
-    return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]

@@ -7,7 +7,8 @@ its result; everything else reduces each dataset on its own before the two meet.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.features import all_finite, named
+from earmark.functions.features import all_finite
+from earmark.functions.sql import named
 from earmark.operators.skew import salted_join
 from earmark.schemas import AUDIO_FEATURES, FEATURES
 from earmark.sources.scratch import checkpoint

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from earmark import limits
-from earmark.functions.features import named, vector, vector_sum
+from earmark.functions.features import vector, vector_sum
+from earmark.functions.sql import named
 from earmark.operators.geometry import Points, distance, matrix, vector_column
 from earmark.operators.skew import GroupSizes, Side, Tiles
 from earmark.sources.scratch import checkpoint

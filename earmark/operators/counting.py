@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from earmark.functions.features import named
+from earmark.functions.sql import named
 
 
 def count_positions(rows: DataFrame, group: Sequence[str], position: str) -> DataFrame:

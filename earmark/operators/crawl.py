@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.features import named
 from earmark.functions.requests import playlist_endpoint, requests_needed
+from earmark.functions.sql import named
 from earmark.operators.libraries import Libraries, count_items
 from earmark.operators.ordering import Ordering
 from earmark.operators.playlists import PAGES_EXPECTED, announced_totals, listed_places

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import monday_of, seconds_between, week_of_month_start
-from earmark.functions.features import named
 from earmark.functions.json_text import string_field
 from earmark.functions.requests import listener_endpoint, playlist_endpoint
+from earmark.functions.sql import named
 from earmark.operators.ordering import Ordering
 from earmark.operators.skew import salted_join
 from earmark.sources.scratch import checkpoint

@@ -18,6 +18,8 @@ SAME_PLACE = 1e-9
 # Distances screened at a time, so that they stay in the processor's cache.
 _CHUNK = 1 << 18
 _NOT_WORTH_SCREENING = 512
+# With a point this far from the origin, single precision would leave too much undecided.
+_FAR_OUT = 100
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -80,8 +82,10 @@ class Points:
 
     @cached_property
     def _lifted(self) -> np.ndarray:
-        lifted = np.ones((self.vectors.shape[1] + 2, len(self)), self._precision)
-        lifted[:-2], lifted[-2] = self.vectors.T, np.einsum("ij,ij->i", self.vectors, self.vectors)
+        norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        precision = self._precision if norms.max(initial=0) < _FAR_OUT**2 else np.float64
+        lifted = np.ones((self.vectors.shape[1] + 2, len(self)), precision)
+        lifted[:-2], lifted[-2] = self.vectors.T, norms
         return lifted
 
     @cached_property

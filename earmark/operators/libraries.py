@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.features import named
+from earmark.functions.sql import named
 from earmark.operators.counting import count_positions
 from earmark.operators.skew import lookup_side, salted_join
 from earmark.schemas import LISTING_SIZE

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from earmark import limits
-from earmark.functions.features import named, vector_sum
+from earmark.functions.features import vector_sum
+from earmark.functions.sql import named
 from earmark.operators import lloyd
 from earmark.operators.geometry import Points, matrix, vector_column
 from earmark.operators.nearest import assign

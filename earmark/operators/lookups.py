@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from earmark.functions.dates import hour_start
-from earmark.functions.features import named
+from earmark.functions.sql import named
 from earmark.operators.ordering import Ordering
 from earmark.operators.responses import usable
 from earmark.schemas import AUDIO_FEATURES

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from earmark import limits
-from earmark.functions.features import named
+from earmark.functions.sql import named
 from earmark.operators.geometry import Points, distance, matrix
 from earmark.operators.skew import Side, Tiles
 

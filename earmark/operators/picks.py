@@ -17,7 +17,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from earmark import limits
-from earmark.functions.features import named
+from earmark.functions.sql import named
 from earmark.operators import probes
 from earmark.operators.catalog_sweep import PackedModels
 from earmark.operators.nearest import assign

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import utc_instant
-from earmark.functions.features import named
 from earmark.functions.requests import requests_needed
+from earmark.functions.sql import named
 from earmark.operators.responses import latest_per_request, usable
 from earmark.operators.skew import salted_join
 from earmark.schemas import LISTING_SIZE, PAGE_SIZE

@@ -6,7 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.features import all_finite, finite_or_null, is_finite, named, row_per_feature, vector
+from earmark.functions.features import all_finite, finite_or_null, is_finite, row_per_feature, vector
+from earmark.functions.sql import named
 from earmark.operators.scaling import Scaler
 from earmark.schemas import AUDIO_FEATURES, FEATURES
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.features import named
 from earmark.functions.json_text import is_json, json_type, parse_strictly
+from earmark.functions.sql import named
 from earmark.operators.counting import count_positions
 from earmark.schemas import AUDIO_COLUMNS
 

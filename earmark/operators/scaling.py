@@ -11,7 +11,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from earmark.functions.features import double, finite_or_null, is_finite, named, vector
+from earmark.functions.features import finite_or_null, is_finite, vector
+from earmark.functions.sql import double, named
 from earmark.operators.skew import lookup_side
 from earmark.sources.scratch import checkpoint
 

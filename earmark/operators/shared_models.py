@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earmark.functions.features import double, named, vector_sum
+from earmark.functions.features import vector_sum
+from earmark.functions.sql import double, named
 from earmark.operators import lloyd
 from earmark.operators.geometry import Points, matrix, vector_column
 from earmark.operators.sampling import hash_sample

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earmark import limits
-from earmark.functions.features import named
+from earmark.functions.sql import named
 from earmark.sources.scratch import checkpoint
 
 # Turns the two sides of one tile into result rows; None stands for no rows.

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark import limits
-from earmark.functions.features import named, vector
+from earmark.functions.features import vector
+from earmark.functions.sql import named
 from earmark.operators.geometry import Matches, Points, matrix
 from earmark.operators.ordering import top_per_group
 from earmark.operators.sampling import hash_sample

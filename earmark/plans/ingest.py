@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earmark.functions.features import named
+from earmark.functions.sql import named
 from earmark.operators import lookups, playlists, responses
 from earmark.plans.datasets import Datasets
 from earmark.schemas import LISTING_SIZE

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import hour_start
-from earmark.functions.features import named
 from earmark.functions.json_text import is_json
+from earmark.functions.sql import named
 from earmark.operators import lookups, responses
 from earmark.sources.inputs import Source, read_stream
 from earmark.sources.tables import Output, newest_per

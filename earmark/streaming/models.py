@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earmark.functions.features import named, vector_sum
+from earmark.functions.features import vector_sum
+from earmark.functions.sql import named
 from earmark.operators import catalog, profiling
 from earmark.operators.libraries import CLUSTERS_WANTED, Libraries
 from earmark.operators.nearest import assign
