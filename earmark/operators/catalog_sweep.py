@@ -176,7 +176,8 @@ def _count_closer(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
         for part, rough, slack in points.screen(np.concatenate(models)):
             least[:, part] = rough.reshape(*models.shape[:2], -1).min(axis=1)
         for user_id, marks, centres, squares in zip(stack["user_id"], stack["marks"], models, least):
-            closer = _count_within(points, centres, squares, slack, marks.values.field("distance").to_numpy())
+            radii, radius_of_mark = np.unique(marks.values.field("distance").to_numpy(), return_inverse=True)
+            closer = _count_within(points, centres, squares, slack, radii)[radius_of_mark]
             counts.append([pa.repeat(user_id, len(closer)), marks.values.field("id"), pa.array(closer)])
     return pa.table([pa.concat_arrays(column) for column in zip(*counts)], ["user_id", "id", "closer"])
 

@@ -18,6 +18,8 @@ SAME_PLACE = 1e-9
 # Distances screened at a time, so that they stay in the processor's cache.
 _CHUNK = 1 << 18
 _NOT_WORTH_SCREENING = 512
+# Among more centres than this, copies are set aside first, as each would tie with its original.
+_FEW_CENTRES = 64
 # With a point this far from the origin, single precision would leave too much undecided.
 _FAR_OUT = 100
 
@@ -122,6 +124,13 @@ class Points:
         """Each point's nearest centre, the first if tied."""
         if len(self) * len(centres) <= _NOT_WORTH_SCREENING:
             return distance(self.vectors[:, None], centres).argmin(axis=1)
+        if len(centres) <= _FEW_CENTRES:
+            return self._screened_owners(centres)
+        order, edges = equal_runs(centres)
+        originals = np.sort(order[edges[:-1]])
+        return originals[self._screened_owners(centres[originals])]
+
+    def _screened_owners(self, centres: np.ndarray) -> np.ndarray:
         lifted, slack = self._lift(centres)
         owner, step = np.empty(len(self), np.int64), max(_CHUNK // len(centres), 64)
         for start in range(0, len(self), step):
