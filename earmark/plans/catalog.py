@@ -17,17 +17,28 @@ def scan_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def catalog_inner(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw catalog tracks that have audio features; repeats and bad values stay."""
+    """The raw catalog tracks that have audio features; repeats and bad values stay.
+
+    An id with m and n rows in the two datasets gives m times n rows. Fails if a file lacks a declared
+    column.
+    """
     return catalog.join_raw(*Datasets(spark, source, verify=True).raw_catalog)
 
 
 def catalog_left(spark: SparkSession, source: Source) -> DataFrame:
-    """All raw catalog tracks, with audio features where there are any."""
+    """All raw catalog tracks, with audio features where there are any.
+
+    ``has_features`` tells a track without a partner from one whose partner is all nulls.
+    """
     return catalog.join_raw(*Datasets(spark, source, verify=True).raw_catalog, "left")
 
 
 def catalog_compact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store one clean row per track as ``catalog``, and the unusable raw rows as ``catalog_quarantine``."""
+    """Store one clean row per track as ``catalog``, and the unusable raw rows as ``catalog_quarantine``.
+
+    Of a track's complete rows the lowest feature tuple is kept, and ``versions`` tells how many there
+    were to choose from.
+    """
     tables, raw = Output(spark, output), Datasets(spark, source, verify=True).raw_catalog
     clean = tables.save("catalog", catalog.clean_with_versions(*raw))
     tables.save("catalog_quarantine", catalog.rejected_rows(*raw, clean))
@@ -35,20 +46,30 @@ def catalog_compact(spark: SparkSession, source: Source, output: str | None = No
 
 
 def pool_append(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw catalog followed by the freshly fetched library tracks; nothing is replaced."""
+    """The raw catalog followed by the freshly fetched library tracks; nothing is replaced.
+
+    ``source`` tells the two apart. Repeats, null ids and bad values all stay.
+    """
     data = Datasets(spark, source)
     stored, fresh = concurrently(spark, lambda: catalog.join_raw(*data.raw_catalog, "left"), lambda: data.fresh)
     return catalog.append(stored, fresh)
 
 
 def pool_upsert(spark: SparkSession, source: Source) -> DataFrame:
-    """A run's pool: the clean catalog, in which complete fetched library tracks replace or add rows."""
+    """A run's pool: the clean catalog, in which complete fetched library tracks replace or add rows.
+
+    Gives a row per track with the ``source`` of its values, and whether it is ``in_catalog`` and so may
+    be picked.
+    """
     data = Datasets(spark, source)
     return catalog.upsert(catalog.clean(*data.raw_catalog), data.fresh)
 
 
 def known_tracks(spark: SparkSession, source: Source) -> DataFrame:
-    """Each listener's training set: the catalog tracks in their saved library, weighted by entries."""
+    """Each listener's training set: the catalog tracks in their saved library, weighted by entries.
+
+    Gives a row per listener and track with its unscaled features.
+    """
     data = Datasets(spark, source)
     holdings, tracks = concurrently(spark, data.saved.holdings, lambda: data.catalog)
     return holdings.join(tracks, "id").selectExpr("user_id", "id", "weight", *FEATURES)
@@ -62,21 +83,31 @@ def unheard_tracks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def adaptive_k(spark: SparkSession, source: Source) -> DataFrame:
-    """Each listener's number of clusters: one per ten entries, but no more than their distinct vectors."""
+    """Each listener's number of clusters: one per ten entries, but no more than their distinct vectors.
+
+    All entries count, null ids and repeats too. k is 0 for a listener whose tracks the catalog does not
+    know.
+    """
     data = Datasets(spark, source)
     holdings, tracks = concurrently(spark, lambda: data.saved.holdings(keep_null_ids=True), lambda: data.catalog)
     return libraries.cluster_counts(holdings, tracks.selectExpr("id", f"{vector(TASTE_FEATURES)} AS vector"))
 
 
 def library_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Per listener, how much of their library can be trained on and how many candidates remain."""
+    """Per listener, how much of their library can be trained on and how many candidates remain.
+
+    Their entries break down into null entries, known ids, unknown ids and repeats.
+    """
     data = Datasets(spark, source)
     holdings, tracks = concurrently(spark, lambda: data.saved.holdings(keep_null_ids=True), lambda: data.catalog)
     return libraries.coverage(data.listeners, holdings, tracks)
 
 
 def track_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Each held track's exact number of entries and estimated number of listeners."""
+    """Each held track's exact number of entries and estimated number of listeners.
+
+    The estimate has a standard error of about 1.2%, and needs no row per listener and track.
+    """
     return Datasets(spark, source).saved.track_reach()
 
 

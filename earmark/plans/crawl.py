@@ -13,39 +13,66 @@ from earmark.sources.scratch import stage
 
 
 def plan_pages(spark: SparkSession, source: Source) -> DataFrame:
-    """The page requests that the listed playlists need, marking those landed so that a crawl can resume."""
+    """The page requests that the listed playlists need, marking those landed so that a crawl can resume.
+
+    A playlist is planned once however many list it. Until its first page has landed, only that page is
+    known to be needed.
+    """
     return crawl.page_requests(stage(Datasets(spark, source).parse("listing", "page")))
 
 
 def plan_id_batches(spark: SparkSession, source: Source, batch_size: int = LOOKUP_SIZE) -> DataFrame:
-    """Cut every saved library into lookup requests, each a comma-separated list of track ids."""
+    """Cut every saved library into lookup requests, each a comma-separated list of track ids.
+
+    A listener's distinct tracks are batched in the order in which they first appear, and only the last
+    batch is short.
+    """
     return crawl.library_lookups(Datasets(spark, source).saved, batch_size)
 
 
 def plan_catalog_backfill(spark: SparkSession, source: Source, batch_size: int = LOOKUP_SIZE) -> DataFrame:
-    """Shared lookup requests for all library tracks that the catalog lacks, most widely held first."""
+    """Shared lookup requests for all library tracks that the catalog lacks, most widely held first.
+
+    Each track is in exactly one batch, so a crawl that is cut short has fetched the most useful ones.
+    """
     data = Datasets(spark, source)
     return crawl.backfill_lookups(data.saved, data.catalog, batch_size)
 
 
 def request_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """How many requests it will cost to refresh each listener's library."""
+    """How many requests it will cost to refresh each listener's library.
+
+    That is one listing, at least one page per listed playlist, and two lookups per batch of distinct
+    tracks.
+    """
     data = Datasets(spark, source)
     return crawl.refresh_costs(data.listeners, data.saved)
 
 
 def retry_backlog(spark: SparkSession, source: Source) -> DataFrame:
-    """The requests whose latest attempt failed, to be sent again."""
+    """The requests whose latest attempt failed, to be sent again.
+
+    Gives each one's last response, how many have failed since the last success and since when, and
+    whether any succeeded.
+    """
     return crawl.failing_requests(Datasets(spark, source).parse())
 
 
 def lookup_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Tracks that the service was asked about but never described, which need not be requested again."""
+    """Tracks that the service was asked about but never described, which need not be requested again.
+
+    Gives a row per kind of lookup and id, with how many usable lookups asked for it and when the last
+    one did.
+    """
     return lookups.unanswered_ids(Datasets(spark, source).parse(*LOOKUP_KINDS))
 
 
 def plan_refits(spark: SparkSession, source: Source) -> DataFrame:
-    """Which crawled listeners need a new model: those without one, and those whose tracks changed."""
+    """Which crawled listeners need a new model: those without one, and those whose tracks changed.
+
+    ``added`` and ``removed`` count entries against the saved library. Moving a track between playlists
+    is no change.
+    """
     data = Datasets(spark, source)
     crawled = crawled_libraries(data.parse("listing", "page"))
     old, new = concurrently(

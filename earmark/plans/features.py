@@ -15,14 +15,21 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
 def feature_statistics(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, mean, sample deviation and range of each feature's finite values in the raw joined catalog."""
+    """Count, mean, sample deviation and range of each feature's finite values in the raw joined catalog.
+
+    Repeated and incomplete rows count as often as the join would give them, though it is never formed.
+    """
     tracks, audio = catalog.join_weights(*Datasets(spark, source).raw_catalog)
     popularity = profiling.weighted_statistics(tracks, ["popularity"])
     return popularity.union(profiling.weighted_statistics(audio, AUDIO_FEATURES))
 
 
 def feature_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Percentiles of each feature in the raw joined catalog, within 0.05% of their true rank."""
+    """Percentiles of each feature in the raw joined catalog, within 0.05% of their true rank.
+
+    Unlike the deviation, they show a feature's spread undistorted by outliers. Each estimate is a value
+    that occurs.
+    """
     tracks, audio = catalog.join_weights(*Datasets(spark, source).raw_catalog)
     popularity = profiling.weighted_percentiles(tracks, ["popularity"], PERCENTS)
     return popularity.union(profiling.weighted_percentiles(audio, AUDIO_FEATURES, PERCENTS))
@@ -34,7 +41,10 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feature_domain_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Audio features that are missing, not finite or outside the ranges that scaling takes for granted."""
+    """Audio features that are missing, not finite or outside the ranges that scaling takes for granted.
+
+    Gives a row per track, feature and problem, with the number of raw rows that show it.
+    """
     return profiling.domain_problems(Datasets(spark, source).table("catalog_features"))
 
 
@@ -44,26 +54,41 @@ def feature_outliers(spark: SparkSession, source: Source, threshold: float = 3.0
 
 
 def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """Which features move together over the catalog, and so count double in distances."""
+    """Which features move together over the catalog, and so count double in distances.
+
+    Gives Pearson's coefficient for each pair of features, null if one of them is constant.
+    """
     data = Datasets(spark, source)
     return profiling.correlations(data.catalog, data.scaler)
 
 
 def feature_histograms(spark: SparkSession, source: Source, bins: int = 20) -> DataFrame:
-    """Each feature's distribution in the catalog next to its distribution in the saved libraries."""
+    """Each feature's distribution in the catalog next to its distribution in the saved libraries.
+
+    Gives a row per feature and occupied bin of the catalog's range, with its tracks and their library
+    entries.
+    """
     data = Datasets(spark, source)
     entries, scaler = concurrently(spark, data.saved.track_entries, lambda: data.scaler)
     return profiling.histograms(data.catalog, scaler, entries, bins)
 
 
 def source_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """How stale the catalog is against freshly looked-up values, feature by feature."""
+    """How stale the catalog is against freshly looked-up values, feature by feature.
+
+    Gives a row per feature: the tracks compared, those that changed, and the mean and greatest absolute
+    change.
+    """
     data = Datasets(spark, source)
     return profiling.drift(catalog.clean(*data.raw_catalog), lookups.latest_tracks(data.parse(*LOOKUP_KINDS)))
 
 
 def listener_taste_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How each saved library differs from the catalog, in z-scores per feature."""
+    """How each saved library differs from the catalog, in z-scores per feature.
+
+    Gives a row per listener and feature with the mean, least and greatest score over their entries of
+    catalog tracks.
+    """
     data = Datasets(spark, source)
     holdings, scaler = concurrently(spark, data.saved.holdings, lambda: data.scaler)
     return profiling.taste_profiles(holdings, data.catalog, scaler)
@@ -93,13 +118,20 @@ def scale_unit_std(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def scale_minmax(spark: SparkSession, source: Source) -> DataFrame:
-    """The catalog with every feature, and the absolute loudness too, scaled to the range 0 to 1."""
+    """The catalog with every feature, and the absolute loudness too, scaled to the range 0 to 1.
+
+    Outliers are not clipped, and a constant feature becomes 0.5.
+    """
     tracks = Datasets(spark, source).catalog.selectExpr("*", "abs(loudness) AS abs_loudness")
     return Scaler.fit(tracks, [*FEATURES, "abs_loudness"]).transform(tracks, "minmax")
 
 
 def scale_per_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The catalog and each listener's distinct catalog tracks, each scaled to its own unit deviation."""
+    """The catalog and each listener's distinct catalog tracks, each scaled to its own unit deviation.
+
+    ``source`` is 'catalog' or 'library:<user_id>'. A feature that is constant within a source becomes 0
+    there.
+    """
     data = Datasets(spark, source)
     holdings, scaler = concurrently(spark, data.saved.holdings, lambda: data.scaler)
     held = holdings.join(data.catalog, "id").selectExpr("concat('library:', user_id) AS source", "id", *FEATURES)

@@ -34,7 +34,11 @@ def response_quarantine(spark: SparkSession, source: Source, output: str | None
 
 
 def parse_responses(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store usable responses as one typed, nested table per kind, and list the ids that each one holds."""
+    """Store usable responses as one typed, nested table per kind, and list the ids that each one holds.
+
+    Gives a row per usable response, superseded ones too. Its ids keep their order, with null for an
+    element without one.
+    """
     tables, data = Output(spark, output), Datasets(spark, source)
 
     def store(kind: str) -> DataFrame:
@@ -46,12 +50,20 @@ def parse_responses(spark: SparkSession, source: Source, output: str | None = No
 
 
 def listed_playlists(spark: SparkSession, source: Source, max_playlists: int = LISTING_SIZE) -> DataFrame:
-    """Each listener's current playlists in order, and whether the listing goes on beyond them."""
+    """Each listener's current playlists in order, and whether the listing goes on beyond them.
+
+    Gives a row per place in the latest usable listing, so a playlist that is listed twice appears
+    twice.
+    """
     return playlists.listed_places(Datasets(spark, source).parse("listing"), max_playlists)
 
 
 def page_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Stitch the latest pages of every fetched playlist into its entries; a missing page leaves a gap."""
+    """Stitch the latest pages of every fetched playlist into its entries; a missing page leaves a gap.
+
+    Only pages that the first page's total calls for count. A local or removed track is an entry with a
+    null id.
+    """
     return playlists.page_entries(playlists.landed_pages(Datasets(spark, source).parse("page")))
 
 
@@ -61,22 +73,37 @@ def page_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def playlist_completeness(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each playlist's announced length with the pages and entries that landed."""
+    """Compare each playlist's announced length with the pages and entries that landed.
+
+    A playlist is ``complete`` when its entries add up to that length; only then may it replace stored
+    rows.
+    """
     return playlists.completeness(playlists.landed_pages(Datasets(spark, source).parse("page")))
 
 
 def track_popularity(spark: SparkSession, source: Source) -> DataFrame:
-    """The latest looked-up popularity of each track."""
+    """The latest looked-up popularity of each track.
+
+    The last element that carried an id counts, whichever batch asked for it, and even if its value is
+    null.
+    """
     return lookups.latest_popularity(Datasets(spark, source).parse("tracks"))
 
 
 def audio_features(spark: SparkSession, source: Source) -> DataFrame:
-    """The latest looked-up audio features of each track."""
+    """The latest looked-up audio features of each track.
+
+    The last element that carried an id is taken whole; older elements never fill its gaps.
+    """
     return lookups.latest_audio(Datasets(spark, source).parse("features"))
 
 
 def response_field_census(spark: SparkSession, source: Source) -> DataFrame:
-    """Which fields and types the service really sends, and since when, to catch schema drift."""
+    """Which fields and types the service really sends, and since when, to catch schema drift.
+
+    Gives a row per kind, direct field of an array element and JSON type, with its count and first and
+    last sighting.
+    """
     return responses.field_census(Datasets(spark, source).table("responses"))
 
 
@@ -95,7 +122,11 @@ def user_library(spark: SparkSession, source: Source, output: str | None = None)
 
 
 def library_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the looked-up popularity and audio features of every track in a crawled library."""
+    """Store the looked-up popularity and audio features of every track in a crawled library.
+
+    Gives a row per track with a popularity lookup; its audio features are null if none was fetched.
+    Stores ``library_tracks`` and ``response_quarantine``.
+    """
     tables, data = Output(spark, output), Datasets(spark, source)
     parsed = data.parsed
     return concurrently(spark, lambda: tables.save("library_tracks", data.fresh), lambda: quarantine(parsed, tables))[0]

@@ -23,14 +23,21 @@ def saved_picks(data: Datasets, count: int = PICKS_PER_CLUSTER, **options) -> Da
 
 
 def top_picks_per_cluster(spark: SparkSession, source: Source, n: int = PICKS_PER_CLUSTER) -> DataFrame:
-    """The ``n`` unheard tracks closest to each saved centroid, in playlist order; thin clusters give fewer."""
+    """The ``n`` unheard tracks closest to each saved centroid, in playlist order; thin clusters give fewer.
+
+    A track competes only at the listener's nearest centroid. Gives a row per pick with its rank in the
+    cluster, its ``pos`` in the playlist and its distance.
+    """
     return in_playlist_order(saved_picks(Datasets(spark, source), n))
 
 
 def top_picks_approx(
     spark: SparkSession, source: Source, n: int = PICKS_PER_CLUSTER, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Close unheard tracks for each saved centroid, from only the nearest cells of the track index."""
+    """Close unheard tracks for each saved centroid, from only the nearest cells of the track index.
+
+    Every row is a true candidate with its true distance, but now and then a closer one is missed.
+    """
     return saved_picks(Datasets(spark, source), n, reach=reach)
 
 
@@ -42,7 +49,11 @@ def cluster_ranking(spark: SparkSession, source: Source, cluster: int = 0, n: in
 def similar_tracks_approx(
     spark: SparkSession, source: Source, n: int = 5, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """The ``n`` most similar other tracks of every catalog track; exact with a ``reach`` of 1."""
+    """The ``n`` most similar other tracks of every catalog track; exact with a ``reach`` of 1.
+
+    Gives a row per track and neighbour with its rank and true distance. The default reach finds some
+    97% of the true neighbours.
+    """
     return similar_tracks(Datasets(spark, source).vectors, len(TASTE_FEATURES), n, reach)
 
 
@@ -73,7 +84,10 @@ def centroid_lookup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Sort all unheard tracks into each subscriber's clusters, and report their sizes and feature means."""
+    """Sort all unheard tracks into each subscriber's clusters, and report their sizes and feature means.
+
+    Gives a row per saved centroid. The means are unscaled, and null for a cluster without candidates.
+    """
     data = Datasets(spark, source)
     holdings = data.subscribed_holdings().drop("weight")
     tracks = data.catalog.selectExpr(
@@ -86,32 +100,50 @@ def cluster_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, source: Source) -> DataFrame:
-    """How well each saved model separates its owner's tracks, from -1 to 1."""
+    """How well each saved model separates its owner's tracks, from -1 to 1.
+
+    Gives a row per listener whose tracks fall into at least two clusters.
+    """
     data = Datasets(spark, source)
     return evaluation.silhouettes(assign(data.known, data.centroids))
 
 
 def model_staleness(spark: SparkSession, source: Source) -> DataFrame:
-    """Whose taste has moved: the mean distance to their model of entries from before and after its fit."""
+    """Whose taste has moved: the mean distance to their model of entries from before and after its fit.
+
+    An entry is new if it was added on a later day than the fit; one without a date counts as old.
+    """
     data = Datasets(spark, source)
     entries, tracks = concurrently(spark, lambda: data.subscribed.dated_entries(), lambda: data.vectors)
     return evaluation.staleness(entries, data.centroids, tracks)
 
 
 def recommend_backtest(spark: SparkSession, source: Source) -> DataFrame:
-    """How highly each saved model would have ranked the tracks that its owner went on to add."""
+    """How highly each saved model would have ranked the tracks that its owner went on to add.
+
+    Gives a row per such track with its distance to the model, and its rank among all tracks not held
+    before the fit.
+    """
     data = Datasets(spark, source)
     entries, tracks = concurrently(spark, lambda: data.subscribed.dated_entries(), lambda: data.vectors)
     return evaluation.backtest(entries, data.centroids, tracks)
 
 
 def pick_explanations(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain each pick by the most similar track that the listener already has."""
+    """Explain each pick by the most similar track that the listener already has.
+
+    Gives a row per pick with that track and the distance between the two, both null if the listener
+    holds no catalog track.
+    """
     data = Datasets(spark, source)
     return evaluation.explanations(saved_picks(data), data.known, data.vectors)
 
 
 def pick_exposure(spark: SparkSession, source: Source) -> DataFrame:
-    """How widely picks spread over the catalog, and whether they favour popular tracks."""
+    """How widely picks spread over the catalog, and whether they favour popular tracks.
+
+    Gives a row per ten points of popularity: its tracks, those picked, all their picks, and the most
+    for any one of them.
+    """
     data = Datasets(spark, source)
     return evaluation.exposure(saved_picks(data), data.catalog)

@@ -46,13 +46,20 @@ def saved_items_merge(spark: SparkSession, source: Source, output: str | None =
 
 
 def playlist_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Tracks added to, removed from or recounted in each completely fetched playlist since it was saved."""
+    """Tracks added to, removed from or recounted in each completely fetched playlist since it was saved.
+
+    Gives a row per playlist and track whose number of entries differs; a change of position alone does
+    not count.
+    """
     data = Datasets(spark, source)
     pages = checkpoint(playlists.landed_pages(data.parse("page")))
     return playlists.entry_changes(data.table("saved_items").distinct(), pages)
 
 
 def popularity_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store each track's popularity as periods of validity, so that past runs can be reproduced."""
+    """Store each track's popularity as periods of validity, so that past runs can be reproduced.
+
+    A period lasts until a different value is observed; the current one has no ``valid_to``.
+    """
     periods = lookups.popularity_periods(Datasets(spark, source).parse("tracks"))
     return Output(spark, output).save("popularity_history", periods)

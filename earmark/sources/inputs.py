@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from earmark.schemas import TABLES
 from earmark.sources import files
@@ -24,13 +25,20 @@ def table_path(source: Source, name: str) -> str:
     return str(source[name])
 
 
+def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    """Parquet, unless the path names JSON Lines files, which is how a simple crawler lands its responses."""
+    if path.rstrip("}").endswith((".json", ".jsonl")):
+        return reader.schema(TABLES[name]).json(path, mode="FAILFAST")
+    return reader.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Columns are matched by name, whatever their order in a file; undeclared ones are not read."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
+    return _load(spark.read, name, table_path(source, name))
 
 
 def read_verified(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Like ``read_table``, but fails if any file lacks a declared column.
+    """Like ``read_table``, but fails if any Parquet file lacks a declared column.
 
     Spark fills such a column with nulls. One scan finds the files in which a column has no value at
     all, and only their footers are opened to tell a missing column from an empty one.
@@ -60,7 +68,7 @@ def read_stream(
         # The file source takes folders and patterns only, so a lone file becomes a pattern.
         folder, slash, file = path.rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _load(reader, name, path)

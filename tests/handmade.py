@@ -207,9 +207,9 @@ def _odd_runs(rng: random.Random) -> tuple[list, list]:
     return runs + runs[:5], receipts + receipts[:20]
 
 
-def odd_rows() -> dict[str, list]:
+def odd_rows(seed: int = 7) -> dict[str, list]:
     """All tables, full of nulls, copies, ties, hot keys, gaps and malformed text, in no particular order."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     ids = [f"t{i}" for i in range(120)] + ["twin1", "twin2"]
     tables = {"responses": _odd_responses(rng, ids)}
     tables |= zip(("catalog_tracks", "catalog_features"), _odd_catalog(rng, ids))

@@ -1,17 +1,19 @@
 """Reading inputs, and the promises of stored tables."""
 
-from datetime import date
+import json
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
+from earmark.jobs import JOBS
 from earmark.sources import scratch, tables
 from earmark.sources.inputs import MissingColumnError, read_table, read_verified
 from earmark.sources.tables import StoredTable, newest_per
 from tests import handmade
-from tests.support import frame, rows_of, tuples_of
+from tests.support import assert_same_rows, expected, frame, rows_of, tuples_of
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 8)
 
@@ -37,6 +39,13 @@ def test_a_column_missing_from_one_file_is_named(spark, tmp_path):
         read_verified(spark, source, "catalog_features")
 
 
+@pytest.mark.parametrize("name", ["page_items", "stream_error_windows"])
+def test_responses_may_land_as_json_lines(spark, odd_tables, tmp_path, name):
+    rows = pq.read_table(f"{odd_tables}/responses.parquet").to_pylist()
+    (tmp_path / "landed.jsonl").write_text("\n".join(json.dumps(row, default=datetime.isoformat) for row in rows))
+    assert_same_rows(JOBS[name](spark, {"responses": tmp_path / "landed.jsonl"}), expected(odd_tables, name))
+
+
 def test_a_table_without_location_is_named(spark):
     with pytest.raises(ValueError, match="saved_items"):
         read_table(spark, {}, "saved_items")
