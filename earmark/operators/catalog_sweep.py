@@ -1,7 +1,7 @@
 """Reports in which every catalog track counts for every listener.
 
-Their arithmetic grows with centroids times tracks by definition, but their data need not. Blocks
-of models meet blocks of tracks in tiles, and a tile passes on only counts and sums.
+Their work grows with centroids times tracks by definition. Blocks of models meet blocks of tracks in
+tiles, and a tile passes on only counts and sums, so one row is shuffled per several thousand distances.
 """
 
 from collections.abc import Iterator

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earmark.functions.requests import playlist_endpoint, requests_needed
 from earmark.functions.sql import named
 from earmark.operators.libraries import Libraries, count_items
-from earmark.operators.ordering import Ordering
+from earmark.operators.ordering import Ordering, number_all
 from earmark.operators.playlists import PAGES_EXPECTED, announced_totals, listed_places
 from earmark.operators.responses import HEADER, usable
 from earmark.operators.skew import lookup_side, salted_join
@@ -35,7 +35,8 @@ def id_batches(ids: DataFrame, group: Sequence[str], order: Sequence[str], size:
     if size < 1:
         raise ValueError("the batch size must be at least 1")
     ids = checkpoint(ids)
-    numbered = Ordering.within(ids, group).number(ids, order, "place")
+    number = Ordering.within(ids, group).number if group else number_all
+    numbered = number(ids, order, "place")
     joined = "array_join(sort_array(collect_list(struct(place, id))).id, ',')"
     batches = numbered.groupBy(*group, *named(batch=f"place div {size}"))
     return batches.agg(*named(id_count="int(count(*))", ids=joined))

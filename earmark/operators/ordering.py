@@ -1,4 +1,7 @@
-"""Row numbers, neighbours and top rows within groups of any size."""
+"""Row numbers, neighbours and top rows within groups of any size.
+
+An order is a list of SQL expressions, all ascending.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,8 +15,7 @@ from earmark.sources.scratch import checkpoint
 
 
 def _over(group: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(group)} " if group else ""
-    return f"OVER ({partition}ORDER BY {', '.join(order)})"
+    return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -21,12 +23,22 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[str],
     return frame.selectExpr("*", f"row_number() {_over(group, order)} AS rank").where(f"rank <= {count}")
 
 
+def number_all(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the bigint column ``name``, which counts all rows from 0 without sorting them in one task."""
+    ranges, keys = task_count(frame, frame.count()), [F.expr(key) for key in order]
+    ranged = frame.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    # These ids are consecutive within a range, and the checkpoint fixes them for both passes below.
+    ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() range_id", "monotonically_increasing_id() serial"))
+    shifts, rows_before = [0] * ranges, 0
+    for range_id, first, rows in sorted(ranged.groupBy("range_id").agg(F.min("serial"), F.count("*")).collect()):
+        shifts[range_id], rows_before = rows_before - first, rows_before + rows
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[range_id]"
+    return ranged.selectExpr(*frame.columns, f"serial + {shift} AS {name}")
+
+
 @dataclass(frozen=True)
 class Ordering:
-    """Orders rows within groups: by a window while all groups are small, else across ``ranges`` tasks.
-
-    An order is a list of SQL expressions, all ascending.
-    """
+    """Orders rows within groups: by a window while all groups are small, else across ``ranges`` tasks."""
 
     group: list[str]
     ranges: int | None
@@ -34,8 +46,6 @@ class Ordering:
     @classmethod
     def within(cls, frame: DataFrame, group: Sequence[str]) -> "Ordering":
         """Measure the groups of ``frame``. The result also serves any subset of its rows."""
-        if not group:
-            return cls([], task_count(frame, frame.count()))
         sizes = GroupSizes.measure(frame, group, limits.WINDOW_ROWS.of(frame))
         return cls(list(group), None if sizes.oversized is None else task_count(frame, sizes.rows))
 

@@ -163,14 +163,16 @@ def outliers(catalog: DataFrame, features: Sequence[str], threshold: float) -> D
 
 def correlations(catalog: DataFrame, scaler: Scaler) -> DataFrame:
     """Pearson's coefficient for every two features, as the mean product of their z-scores."""
-
-    def pair(a: str, b: str) -> str:
-        defined = scaler.spreads[a].has_deviation and scaler.spreads[b].has_deviation
-        value = f"least(greatest(sum({a} * {b}) / (count(*) - 1), -1), 1)" if defined else "double(NULL)"
-        return f"named_struct('feature_a', '{a}', 'feature_b', '{b}', 'n', count(*), 'correlation', {value})"
-
-    pairs = ", ".join(pair(a, b) for a, b in combinations(sorted(scaler.spreads), 2))
-    return scaler.transform(catalog, "zscore").selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    pairs = list(combinations(sorted(scaler.spreads), 2))
+    varies = {name: spread.has_deviation for name, spread in scaler.spreads.items()}
+    labels = ", ".join(f"('{a}', '{b}', {slot}, {varies[a] and varies[b]})" for slot, (a, b) in enumerate(pairs))
+    coefficient = "IF(defined, least(greatest(products[slot] / (n - 1), -1), 1), NULL)"
+    return (
+        scaler.transform(catalog, "zscore")
+        .selectExpr("count(*) AS n", f"{vector(f'sum({a} * {b})' for a, b in pairs)} AS products")
+        .selectExpr("*", f"inline(array({labels})) AS (feature_a, feature_b, slot, defined)")
+        .selectExpr("feature_a", "feature_b", "n", f"{coefficient} AS correlation")
+    )
 
 
 def histograms(catalog: DataFrame, scaler: Scaler, track_entries: DataFrame, bins: int) -> DataFrame:

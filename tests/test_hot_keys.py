@@ -9,7 +9,7 @@ import pytest
 from earmark import limits
 from earmark.jobs import JOBS
 from earmark.operators import listener_models
-from earmark.operators.ordering import Ordering
+from earmark.operators.ordering import Ordering, number_all
 from earmark.operators.picks import closest_unheard
 from earmark.operators.skew import Side, Tiles, broadcast_if_few, salted_join
 from earmark.sources.scratch import checkpoint
@@ -85,16 +85,22 @@ def test_only_few_keys_are_broadcast(spark):
         assert "Broadcast" not in plan_of(keys.join(broadcast_if_few(keys, 6), "id"))
 
 
-@pytest.mark.parametrize("group", [["key"], []])
-def test_numbering_across_ranges_equals_a_window(spark, group):
+def test_numbering_across_ranges_equals_a_window(spark):
     rows = skewed(spark, 2000, "hash(id) AS value").dropna()
     with settings(spark, {limits.WINDOW_ROWS: 100}):
-        ordering = Ordering.within(rows, group)
+        ordering = Ordering.within(rows, ["key"])
     seen, wanted = Counter(), []
-    for key, value in sorted(tuples_of(rows), key=lambda row: row[1]):
-        wanted.append((key, value, seen[key if group else None]))
-        seen[key if group else None] += 1
-    assert ordering.ranges and tuples_of(ordering.number(rows, ["value"], "n")) == sorted(wanted)
+    for key, value in tuples_of(rows):
+        wanted.append((key, value, seen[key]))
+        seen[key] += 1
+    assert ordering.ranges and tuples_of(ordering.number(rows, ["value"], "n")) == wanted
+
+
+@pytest.mark.parametrize("size", [3, 2000])
+def test_numbering_a_whole_table(spark, size):
+    rows = skewed(spark, size, "hash(id) AS value").dropna()
+    wanted = [(*row, number) for number, row in enumerate(tuples_of(rows))]
+    assert tuples_of(number_all(rows, ["key", "value"], "n")) == wanted
 
 
 def test_large_libraries_are_fitted_across_tasks(spark):
