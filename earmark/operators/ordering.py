@@ -29,10 +29,10 @@ def number_all(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranged = frame.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
     # These ids are consecutive within a range, and the checkpoint fixes them for both passes below.
     ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() range_id", "monotonically_increasing_id() serial"))
-    shifts, rows_before = [0] * ranges, 0
+    shifts, rows_before = {0: 0}, 0
     for range_id, first, rows in sorted(ranged.groupBy("range_id").agg(F.min("serial"), F.count("*")).collect()):
         shifts[range_id], rows_before = rows_before - first, rows_before + rows
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[range_id]"
+    shift = f"array({', '.join(f'{shifts.get(range_id, 0)}L' for range_id in range(max(shifts) + 1))})[range_id]"
     return ranged.selectExpr(*frame.columns, f"serial + {shift} AS {name}")
 
 
