@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.llm.columns import text_or_empty
+from earmark.llm.columns import text_or_empty, whole_row
 from earmark.llm.staging import stage
 
 _SHORTEST, _LONGEST = 3, 6
@@ -23,6 +23,7 @@ _MULTIPLIER = 0x9E3779B1
 _CHARACTERS_AT_ONCE = 1 << 18
 # The value of chi-squared with one degree of freedom that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+_PSEUDO_COUNT = 10
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, with their columns unchanged."""
-        scored = self.score(docs.select(F.struct("*").alias("row"), "text"))
+        scored = self.score(docs.select(whole_row(), "text"))
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
@@ -59,9 +60,9 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     rows_per_class: int = 20_000,
-    max_features: int = 4_096,
-    l1: float = 1.0,
-    l2: float = 10.0,
+    max_features: int = 8_192,
+    l1: float = 0.1,
+    l2: float = 0.3,
 ) -> ToxicityModel:
     """Learn from those ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
@@ -145,7 +146,10 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts differ most between the classes, by a G-test, and their log-count ratios."""
+    """The buckets that lean most clearly to the toxic class, by a G-test, and their log-count ratios.
+
+    Those that lean the other way are left out, since harmless words do not make up for an insult.
+    """
     counts = examples.mapInArrow(_count_documents, "bucket long, clean int, toxic int")
     counts = stage(counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.selectExpr("coalesce(sum(clean), 0) + 1", "coalesce(sum(toxic), 0) + 1").first()
@@ -155,10 +159,11 @@ def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / ((clean + toxic) * expected_share))).otherwise(0.0)
 
-    # One pseudo-count is shared out by class size, so that an unseen n-gram has the ratio 0.
-    ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    tested = counts.select("bucket", ratio.alias("ratio"), (surprise(toxic, share) + surprise(clean, 1 - share)).alias("g"))
-    best = tested.where(F.col("g") > _SIGNIFICANT).orderBy(F.desc("g"), "bucket").limit(most).toArrow()
+    # The pseudo-count is shared out by class size, so that the ratios of rare n-grams are near 0.
+    ratio = F.log((toxic / share + _PSEUDO_COUNT) / (clean / (1 - share) + _PSEUDO_COUNT))
+    g = surprise(toxic, share) + surprise(clean, 1 - share)
+    telling = counts.where((ratio > 0) & (g > _SIGNIFICANT))
+    best = telling.orderBy(g.desc(), "bucket").limit(most).select("bucket", ratio.alias("ratio")).toArrow()
     return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
 
@@ -178,7 +183,8 @@ def _fit_logistic(
         bias -= float(np.clip(slope / curvature, -1, 1))
         # Most weights stay zero, so only every tenth sweep looks at all of them.
         for feature in np.flatnonzero(weights) if sweep % 10 else range(len(ratios)):
-            rows, scale, old = np.flatnonzero(bits[feature // 8] & (128 >> feature % 8) != 0), ratios[feature], weights[feature]
+            rows = np.flatnonzero(bits[feature // 8] & np.uint8(128 >> feature % 8) != 0)
+            scale, old = ratios[feature], weights[feature]
             slope, curvature = slope_and_curvature(rows)
             pull = scale * scale * curvature * old - scale * slope
             wanted = np.sign(pull) * max(abs(pull) - l1, 0) / (scale * scale * curvature + l2)
