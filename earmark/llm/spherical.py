@@ -53,13 +53,14 @@ class SphericalIndex:
         """About ``cells`` cells, with the fewest probes at which pairs right at ``threshold`` reach ``recall``."""
         random = np.random.default_rng(seed)
         depth = max(ceil(log(cells, _CENTROIDS_PER_LEVEL)), 1)
-        levels, rest = [], sample
+        # Centroids lie unduly close to the vectors that they were fitted on, so recall is measured on others.
+        levels, rest, held_out = [], sample[len(sample) // 8 :], sample[: max(len(sample) // 8, 1)]
         for _ in range(depth):
             levels.append(spherical_kmeans(unit_rows(rest), ceil(cells ** (1 / depth)), random))
             cosines = rest @ levels[-1].T
             rest = rest - np.maximum(cosines.max(axis=1, keepdims=True), 0) * levels[-1][cosines.argmax(axis=1)]
 
-        trials = sample[random.integers(len(sample), size=_TRIALS)]
+        trials = random.choice(held_out, _TRIALS)
         partners = _turned(trials, threshold, random)
         probes = 1
         while (reached := _share_that_meet(levels, probes, trials, partners)) < recall:
