@@ -29,14 +29,14 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def label_components(members: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
-    """Replace each member's ``node`` by ``component_id``: the smallest id among the members it reaches.
+    """Add ``component_id``, the smallest id among the members that each reaches, and give those one ``node``.
 
     ``links`` has the columns ``a`` and ``b``. Any number of members may share a node or a component.
     ``members`` is read more than once.
     """
     rooted = stage(_follow(members, "node", _roots(links, 0)))
     smallest = stage(rooted.groupBy("node").agg(F.min(id_column).alias("component_id")))
-    return salted_join(rooted, smallest, ["node"]).drop("node")
+    return salted_join(rooted, smallest, ["node"])
 
 
 def _roots(links: DataFrame, level: int) -> DataFrame:

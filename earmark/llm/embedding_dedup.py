@@ -67,9 +67,10 @@ def link_embeddings(
         )
         findings = stage(_find_links(_place(distinct, index, width), threshold, count * index.probes))
         degrees = findings.groupBy("node").agg(F.sum("partners").alias("n_links"))
-        members = salted_join(rows.dropna(subset="digest"), stage(distinct.select("digest", "node").join(degrees, "node")), ["digest"])
-        links = findings.selectExpr("node AS a", "linked_to AS b")
-        result = result.unionByName(label_components(stage(members.drop("digest")), links, "vec_id"))
+        nodes = stage(distinct.select("digest", "node").join(degrees, "node"))
+        members = stage(salted_join(rows.dropna(subset="digest"), nodes, ["digest"]).drop("digest"))
+        labelled = label_components(members, findings.selectExpr("node AS a", "linked_to AS b"), "vec_id")
+        result = result.unionByName(labelled.drop("node"))
     return result.selectExpr("*", "vec_id <=> component_id AS kept")
 
 

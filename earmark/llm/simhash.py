@@ -50,7 +50,8 @@ def simhash_classes(
     """Group ``docs`` (doc_id, text) whose fingerprints differ in at most ``max_distance`` bits, transitively.
 
     Gives one row per input row: ``doc_id``, ``fingerprint`` (signed), ``component_id`` (the smallest id in
-    its group) and the ``document`` key. ``segment_bits`` changes only the speed.
+    its group), ``group`` (one of the group's fingerprints, which names it even if ids are null or repeated) and
+    the ``document`` key. ``segment_bits`` changes only the speed.
 
     Null and wordless texts have fingerprint 0 and link like any other; long texts are hashed whole. Repeated
     rows each get their row. A null id joins its text's group but never names it. Other columns are ignored,
@@ -62,14 +63,13 @@ def simhash_classes(
     prints = stage(docs.select("doc_id", document_key(), hashed.alias("fingerprint")))
     links = link_fingerprints(stage(prints.select("fingerprint").distinct()), max_distance, segment_bits)
     classes = label_components(prints.withColumn("node", F.col("fingerprint")), links, "doc_id")
-    return classes.select("doc_id", "fingerprint", "component_id", "document")
+    return classes.selectExpr("doc_id", "fingerprint", "component_id", "node AS `group`", "document")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of ``docs`` per group of ``simhash_classes``: the one with the smallest id, with all its columns."""
-    classes = simhash_classes(docs, **options).where("doc_id <=> component_id")
-    nameless_group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    firsts = classes.groupBy("component_id", nameless_group).agg(F.min("document").alias("document"))
+    first = F.expr("min_by(document, struct(doc_id IS NULL, document)) AS document")
+    firsts = simhash_classes(docs, **options).groupBy("group").agg(first)
     return take_copies(docs, document_key(), firsts.selectExpr("document", "1 AS copies"))
 
 
