@@ -111,10 +111,14 @@ def _targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame
 
 def _draw(units: DataFrame, most_blocks: int, block_rows: int, tasks: int) -> DataFrame:
     """Make ``copies`` whole. Each source flies in ``blocks``, whose leftovers are pooled until one block lands."""
+
+    def balance(block: pa.Table) -> pa.Table:
+        return _balance_block(block, block_rows)
+
     decided = []
     while True:
         blocks = units.selectExpr("*", "pmod(lot, blocks) AS block").repartition(tasks, "stratum", "block")
-        flown = blocks.groupBy("stratum", "block").applyInArrow(_balance_block, blocks.schema.toNullable())
+        flown = blocks.groupBy("stratum", "block").applyInArrow(balance, blocks.schema.toNullable())
         flown = stage(flown.drop("block"))
         decided.append(flown.where("copies = floor(copies)"))
         if most_blocks <= 1:
@@ -124,20 +128,23 @@ def _draw(units: DataFrame, most_blocks: int, block_rows: int, tasks: int) -> Da
         most_blocks = ceil(most_blocks * _TOTALS / block_rows)
 
 
-def _balance_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by([("size", "descending"), ("lot", "ascending")])
-    sizes = block["size"].to_numpy().astype(float)
+def _balance_block(block: pa.Table, block_rows: int) -> pa.Table:
+    block, blocks = block.sort_by([("size", "descending"), ("lot", "ascending")]), block["blocks"][0].as_py()
+    sizes, random = block["size"].to_numpy().astype(float), np.random.default_rng(block["lot"].to_numpy().view(np.uint64))
     chances, certain = np.modf(block["copies"].to_numpy())
-    chances = fly(chances, sizes, np.random.default_rng(block["lot"].to_numpy().view(np.uint64)))
-    if block["blocks"][0].as_py() == 1:
-        chances = land(chances, sizes)
+    if blocks == 1:
+        chances = land(fly(chances, sizes, random), sizes)
+    else:
+        # The last block gets a full share of undecided units, so that it has room to balance them.
+        chances = fly(chances, sizes, random, leave=block_rows // blocks)
     return block.set_column(block.column_names.index("copies"), "copies", pa.array(certain + chances))
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = 0) -> np.ndarray:
     """Move all but two ``chances`` to 0 or 1, keeping their sum, their sum by ``sizes`` and their expectations.
 
-    Earlier units are settled first, so if ``sizes`` descend, the units left for the landing are small.
+    Earlier units are settled first, so if ``sizes`` descend, those left tend to be small. The flight ends early
+    once no more than ``leave`` are undecided.
     """
     chances, pending = chances.copy(), np.arange(len(chances))
     while True:
@@ -145,7 +152,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         chances[pending[is_settled]] = np.round(chances[pending[is_settled]])
         pending = pending[~is_settled]
         direction = _null_direction(sizes[pending])
-        if direction is None:
+        if direction is None or len(pending) <= leave:
             return chances
         room = np.where(direction > 0, 1 - chances[pending], chances[pending])
         forward, back = 1 / np.max(np.abs(direction) / room), 1 / np.max(np.abs(direction) / (1 - room))
@@ -168,7 +175,10 @@ def _null_direction(sizes: np.ndarray) -> np.ndarray | None:
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round the few fractional ``chances`` in the way that best keeps the word total, then the document total."""
+    """Round the few fractional ``chances`` in the way that best keeps the word total, then the document total.
+
+    If one of them was so large that the words still miss by over half a short unit, other units trade places.
+    """
     pending = np.flatnonzero(chances % 1)
 
     def imbalance(choice: tuple[int, ...]) -> tuple[float, float]:
@@ -177,4 +187,11 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
     landed = chances.copy()
     landed[pending] = min(product((0, 1), repeat=len(pending)), key=imbalance)
+    while abs(excess := (landed - chances) @ sizes) > np.quantile(sizes, 0.25) / 2:
+        taken, others = np.flatnonzero(landed == 1), np.flatnonzero(landed == 0)
+        misses = np.abs(excess - sizes[taken, None] + sizes[others])
+        if not (misses < abs(excess) - 0.5).any():
+            break
+        leaving, entering = np.unravel_index(misses.argmin(), misses.shape)
+        landed[[taken[leaving], others[entering]]] = 0, 1
     return landed
