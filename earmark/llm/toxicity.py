@@ -17,9 +17,11 @@ from earmark.llm.columns import text_or_empty, whole_row
 from earmark.llm.staging import stage
 
 _SHORTEST, _LONGEST = 3, 6
-_BUCKET_BITS = 22
-# An odd number near 2**32 divided by the golden ratio, for multiplicative hashing.
-_MULTIPLIER = 0x9E3779B1
+# An odd number near 2**64 divided by the golden ratio, for multiplicative hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
+# Leading bits of a hash by which most n-grams are ruled out before they are looked up.
+_SCREEN_BITS = 20
+_NGRAMS_AT_ONCE = 1 << 22
 _CHARACTERS_AT_ONCE = 1 << 18
 # The value of chi-squared with one degree of freedom that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -28,9 +30,9 @@ _PSEUDO_COUNT = 10
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash ``buckets`` of the telling n-grams, with their log-count ``ratios`` and learned ``weights``."""
+    """The sorted 64-bit hashes of the telling ``ngrams``, with their log-count ``ratios`` and learned ``weights``."""
 
-    buckets: np.ndarray
+    ngrams: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
@@ -45,7 +47,7 @@ class ToxicityModel:
             return _sigmoid(self.bias + self.ratios[present] @ self.weights[present])
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array([probability(present) for present in _presence(texts, self.buckets)], pa.float64())
+            return pa.array([probability(present) for present in _presence(texts, self.ngrams)], pa.float64())
 
         return docs.withColumn("score", F.arrow_udf(scores, "double")(_text_bytes()))
 
@@ -78,16 +80,16 @@ def fit_toxicity(
     clean, toxic = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
     if not (clean and toxic):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), float(np.log((toxic + 1) / (clean + 1))))
-    buckets, ratios = _telling_buckets(examples, max_features)
+    ngrams, ratios = _telling_ngrams(examples, max_features)
 
     def bit_rows(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(present).tobytes() for present in _presence(texts, buckets)], pa.binary())
+        return pa.array([np.packbits(present).tobytes() for present in _presence(texts, ngrams)], pa.binary())
 
     rows = examples.select("toxic", F.arrow_udf(bit_rows, "binary")("text").alias("bits")).toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("bits", "ascending")])
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -1)
     weights, bias = _fit_logistic(np.ascontiguousarray(bits.T), ratios, rows["toxic"].to_numpy(), l1, l2)
-    return ToxicityModel(buckets[weights != 0], ratios[weights != 0], weights[weights != 0], bias)
+    return ToxicityModel(ngrams[weights != 0], ratios[weights != 0], weights[weights != 0], bias)
 
 
 def _text_bytes() -> Column:
@@ -111,47 +113,63 @@ def _examples(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFr
     return stage(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
-def _ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
-    """The hash buckets of all n-grams of the lower-cased text, in which any white space is one space."""
+def _ngram_hashes(text: bytes) -> Iterator[np.ndarray]:
+    """The hashes of all n-grams of the lower-cased text, in which any white space is one space.
+
+    They keep all 64 bits: among fewer buckets, a long harmless text would hit telling ones by chance.
+    """
     spaced = f" {' '.join(text.decode(errors='replace').lower().split())} "
     for start in range(0, len(spaced), _CHARACTERS_AT_ONCE):
         window = spaced[start : start + _CHARACTERS_AT_ONCE + _LONGEST - 1]
-        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32)
-        hashes = codes * _MULTIPLIER
+        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32).astype(np.int64)
+        by_length = [codes * _MULTIPLIER]
         for length in range(2, _LONGEST + 1):
-            hashes = (hashes[:-1] + codes[length - 1 :]) * _MULTIPLIER
-            if length >= _SHORTEST:
-                yield hashes >> (32 - _BUCKET_BITS)
+            by_length.append((by_length[-1][:-1] + codes[length - 1 :]) * _MULTIPLIER)
+        yield np.concatenate(by_length[_SHORTEST - 1 :])
 
 
-def _presence(texts: pa.Array, buckets: np.ndarray) -> Iterator[np.ndarray]:
-    """For every text, which of ``buckets`` it has an n-gram in."""
-    places = np.full(1 << _BUCKET_BITS, len(buckets), np.min_scalar_type(len(buckets)))
-    places[buckets] = np.arange(len(buckets))
+def _presence(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:
+    """For every text, which of the sorted ``ngrams`` it has."""
+    screen = np.zeros(1 << _SCREEN_BITS, bool)
+    screen[ngrams >> (64 - _SCREEN_BITS)] = True
     for text in texts:
-        present = np.zeros(len(buckets) + 1, bool)
-        for found in _ngram_buckets(text.as_py()):
-            present[places.take(found)] = True
-        yield present[:-1]
+        present = np.zeros(len(ngrams), bool)
+        for hashes in _ngram_hashes(text.as_py()):
+            suspects = hashes[screen.take((hashes >> (64 - _SCREEN_BITS)) & (len(screen) - 1))]
+            places = np.searchsorted(ngrams[:-1], suspects)
+            present[places[ngrams[places] == suspects]] = True
+        yield present
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    """Partial counts (ngram, clean, toxic) of the documents of either class that have an n-gram."""
+    waiting, sizes = ([], []), [0, 0]
+
+    def tally(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate(hashes), return_counts=True)
+
+    def flush(label: int) -> pa.RecordBatch:
+        ngrams, counts = tally(waiting[label])
+        waiting[label].clear()
+        sizes[label] = 0
+        return pa.record_batch({"ngram": ngrams, "clean": counts * (1 - label), "toxic": counts * label})
+
     for batch in batches:
-        for text, label in zip(batch["text"], batch["toxic"].to_numpy()):
-            # An indexed increment counts a bucket once, however often the index repeats it.
-            counts[label, np.concatenate(list(_ngram_buckets(text.as_py())))] += 1
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
+        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
+            waiting[label].append(tally(list(_ngram_hashes(text.as_py())))[0])
+            sizes[label] += len(waiting[label][-1])
+            if sizes[label] > _NGRAMS_AT_ONCE:
+                yield flush(label)
+    yield from (flush(label) for label in (0, 1) if waiting[label])
 
 
-def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that lean most clearly to the toxic class, by a G-test, and their log-count ratios.
+def _telling_ngrams(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that lean most clearly to the toxic class, by a G-test, and their log-count ratios.
 
     Those that lean the other way are left out, since harmless words do not make up for an insult.
     """
-    counts = examples.mapInArrow(_count_documents, "bucket long, clean int, toxic int")
-    counts = stage(counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    counts = examples.mapInArrow(_count_documents, "ngram long, clean long, toxic long")
+    counts = stage(counts.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.selectExpr("coalesce(sum(clean), 0) + 1", "coalesce(sum(toxic), 0) + 1").first()
     share = all_toxic / (all_clean + all_toxic)
     clean, toxic = F.col("clean"), F.col("toxic")
@@ -163,8 +181,8 @@ def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     ratio = F.log((toxic / share + _PSEUDO_COUNT) / (clean / (1 - share) + _PSEUDO_COUNT))
     g = surprise(toxic, share) + surprise(clean, 1 - share)
     telling = counts.where((ratio > 0) & (g > _SIGNIFICANT))
-    best = telling.orderBy(g.desc(), "bucket").limit(most).select("bucket", ratio.alias("ratio")).toArrow()
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    best = telling.orderBy(g.desc(), "ngram").limit(most).select("ngram", ratio.alias("ratio")).toArrow()
+    return tuple(column.to_numpy() for column in best.sort_by("ngram").columns)
 
 
 def _fit_logistic(
