@@ -4,12 +4,13 @@
 joins the ids. Token ids are binary values of little-endian unsigned 32-bit integers, as trainers read them.
 """
 
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,8 +22,8 @@ from earmark.llm.staging import stage
 from earmark.operators.ordering import number_all
 
 _ID = np.dtype("<u4")
-_BYTES_AT_ONCE = 500_000
-_REMEMBERED_WORDS = 650_000
+# Text whose distinct words are tokenised together. More takes more memory, but has relatively fewer of them.
+_BYTES_AT_ONCE = 40_000_000
 _SLOTS = ("length", "first_sequence", "sequences", "first_offset", "copies")
 
 
@@ -44,11 +45,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: i
         encoder = None
         for batch in text_slices(batches, _BYTES_AT_ONCE):
             encoder = encoder or _Encoder(definition)
-            documents = (ids + end for ids in encoder.encode(batch["text"].to_pylist()))
-            pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
+            for part in pa.table([batch["doc_id"], encoder.encode(batch["text"])], ["doc_id", "ids"]).to_batches(256):
+                documents = (ids + end for ids in part["ids"].to_pylist())
+                pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
+                yield pa.record_batch({"doc_id": part["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
 
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     return (
         texts.mapInArrow(cut, f"doc_id {dict(texts.dtypes)['doc_id']}, pieces array<binary>")
         .selectExpr("doc_id", "posexplode(pieces) AS (piece, ids)")
@@ -107,34 +109,53 @@ def _slot_runs(counts: np.ndarray) -> pa.Table:
 
 
 class _Encoder:
-    """Turns UTF-8 texts into ids. If the tokenizer ignores white space, each distinct word is tokenised once."""
+    """Turns texts into ids.
+
+    If the tokenizer marks the ends of words and ignores white space, a text's ids are those of its words in a row.
+    Each distinct word is then tokenised only once, apart from the punctuation that follows it.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer, self._known = Tokenizer.from_str(definition), {}
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = b" It's one,  two ~ ~\n\t3 4\x0b\x0c\r! ? "
-        self._separator = np.frombuffer(self._ids(b"~"), _ID)
-        self._goes_by_words = len(self._separator) == 1 and self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._goes_by_words:
-            return list(map(self._ids, texts))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        for new in batched(set(chain.from_iterable(words)).difference(self._known), 128):
-            self._known.update(zip(new, self._ids_per_word(new)))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
-
-    def _ids(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        apart = b"".join(map(self._ids, ["It's", "one", ",", "two", "?!", "3", "4"]))
+        self._goes_by_words = bool(suffix) and self._ids(" It's one,  two?!\n\t3\x0b\x0c\r4 ") == apart
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return _by_distinct_parts(texts, self._words) if self._goes_by_words else self._each(texts)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        return _by_distinct_parts(pc.replace_substring_regex(words, r"^(\pL+)([[:punct:]]+)$", r"\1 \2"), self._parts)
+
+    def _parts(self, parts: pa.Array) -> pa.Array:
+        is_plain = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
+        runs = batched(parts.filter(is_plain).to_numpy(zero_copy_only=False), 128)
+        plain = pa.array([ids for run in runs for ids in self._plain_words(run)], pa.binary())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._each(parts.filter(~is_plain))]).take(places)
+
+    def _plain_words(self, words: tuple[str, ...]) -> list[bytes]:
+        """One call for many words of letters, which is split again at the word ends if each has just one."""
+        ids = self._ids(" ".join(words))
+        ends = ((np.flatnonzero(self._ends_word[np.frombuffer(ids, _ID)]) + 1) * _ID.itemsize).tolist()
+        if len(ends) != len(words):
+            return list(map(self._ids, words))
+        return [ids[start:end] for start, end in pairwise([0, *ends])]
+
+    def _each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text.as_py()) for text in texts], pa.binary())
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, _ID).tobytes()
 
-    def _ids_per_word(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """One call for all words, split again at a separator; one call each if a word holds the separator too."""
-        ids = self._ids(b" ~ ".join(words))
-        cuts = (np.flatnonzero(np.frombuffer(ids, _ID) == self._separator) * _ID.itemsize).tolist()
-        if len(cuts) != len(words) - 1:
-            return list(map(self._ids, words))
-        return [ids[cut + _ID.itemsize : end] for cut, end in pairwise([-_ID.itemsize, *cuts, len(ids)])]
+
+def _by_distinct_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text as the joined encodings of its parts between white space. ``encode`` sees every distinct part once."""
+    parts = pc.ascii_split_whitespace(texts)
+    coded = parts.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, encode(coded.dictionary).take(coded.indices)), b"")
