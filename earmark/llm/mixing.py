@@ -178,6 +178,7 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round the few fractional ``chances`` in the way that best keeps the word total, then the document total.
 
     If one of them was so large that the words still miss by over half a short unit, other units trade places.
+    Only where that is not enough, and adding or dropping units is, does the document total give way.
     """
     pending = np.flatnonzero(chances % 1)
 
@@ -187,11 +188,21 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
     landed = chances.copy()
     landed[pending] = min(product((0, 1), repeat=len(pending)), key=imbalance)
-    while abs(excess := (landed - chances) @ sizes) > np.quantile(sizes, 0.25) / 2:
-        taken, others = np.flatnonzero(landed == 1), np.flatnonzero(landed == 0)
+    target, close_enough = chances @ sizes, np.quantile(sizes, 0.25) / 2
+    traded = _repair(landed, sizes, target, close_enough, keep_count=True)
+    relaxed = _repair(traded, sizes, target, close_enough, keep_count=False)
+    return relaxed if abs(relaxed @ sizes - target) <= close_enough else traded
+
+
+def _repair(landed: np.ndarray, sizes: np.ndarray, target: float, close_enough: float, keep_count: bool) -> np.ndarray:
+    """Make the best trade of a taken unit for another while that helps. Trading with an empty unit adds or drops one."""
+    landed, sizes = np.append(landed, 0), np.append(sizes, 0)
+    empty = np.array([] if keep_count else [-1], int)
+    while abs(excess := landed @ sizes - target) > close_enough:
+        taken, others = (np.append(np.flatnonzero(landed[:-1] == state), empty) for state in (1, 0))
         misses = np.abs(excess - sizes[taken, None] + sizes[others])
         if not (misses < abs(excess) - 0.5).any():
             break
         leaving, entering = np.unravel_index(misses.argmin(), misses.shape)
         landed[[taken[leaving], others[entering]]] = 0, 1
-    return landed
+    return landed[:-1]

@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (9002, "", "odd"),
         (9003, " \t\n\x0b\x0c\r", None),
         (9004, "One", None),
-        (9005, "ÉCOLE İstanbul no break \x1c 😀 END", "odd"),
+        (9005, "ÉCOLE İstanbul\u00a0no break \x1c 😀 END", "odd"),
         (9006, prose("long", 70_000), "odd"),
         *[(9007, prose("repeated", 30), "odd")] * 3,
         (9008, prose("first text", 30), "odd"),

@@ -45,7 +45,7 @@ def check_plan(plan: list[dict], rows: list[tuple]) -> dict:
 
 def test_a_hot_source_is_balanced_across_blocks_whatever_the_partitioning(spark):
     rng = random.Random(0)
-    sources = ["hot"] * 3 + ["Z", "é", "😀", "￿"]
+    sources = ["hot"] * 3 + ["Z", "é", "😀", "\uffff"]
     rows = [(number, "w " * int(rng.lognormvariate(5, 1)), rng.choice(sources)) for number in range(700)]
     rows += [(800, "", "wordless"), *corpus.odd_rows()]
     docs = corpus.documents(spark, rows)

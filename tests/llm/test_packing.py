@@ -44,7 +44,7 @@ def check_layout(placed: list[dict], capacity: int) -> None:
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_give_back_every_documents_tokens(spark, name):
-    awkward = ["it's ~ 's a~b <|endoftext|> ΟΔΟΣ e ́x 1234", "a " * 127, "a " * 128]
+    awkward = ["it's ~ 's a~b <|endoftext|> ΟΔΟΣ e \u0301x 1234", "a " * 127, "a " * 128]
     rows = [*enumerate([*awkward, *(corpus.prose(size, size) for size in range(60))]), *corpus.odd_rows()]
     pieces = cut_pieces(corpus.documents(spark, rows), tokenizer_file(name), end_id=1, capacity=128)
     placed = place_pieces(pieces.withColumns({column: F.lit("own") for column in ("rank", "offset", "row")}), capacity=128)
