@@ -2,6 +2,7 @@
 
 Spark's parsers stop after the first value, so they accept ``{"items": []} <html>`` and read
 ``404 Not Found`` as a number. Parsing the text inside an envelope makes them read all of it.
+The keys on both sides of the text hold its own hash, so a text that closes the envelope cannot forge them.
 """
 
 from pyspark.sql import Column
@@ -11,19 +12,22 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'corrupt')"
 )
+_VALUE = "map_values(e.doc)[0][0]"
 
 
 def _from_envelope(column: str, schema: str, result: str) -> str:
-    text = f"""concat('{{"doc":[', {column}, '],"closed":true}}')"""
-    parsed = f"from_json({text}, 'doc array<{schema}>, closed boolean, corrupt string', {_STRICT})"
-    intact = "e.closed AND e.corrupt IS NULL AND size(e.doc) = 1"
+    """SQL for ``result``, in which ``_VALUE`` is the parsed text, or null if the envelope is not intact."""
+    opening, closing = f"concat('<', xxhash64({column}))", f"concat('>', xxhash64({column}))"
+    text = f"""concat('{{"doc":{{"', {opening}, '":[', {column}, '],"', {closing}, '":[]}}}}')"""
+    parsed = f"from_json({text}, 'doc map<string, array<{schema}>>, corrupt string', {_STRICT})"
+    intact = f"e.corrupt IS NULL AND map_keys(e.doc) = array({opening}, {closing}) AND size(map_values(e.doc)[0]) = 1"
     # The lambda names the parsed value, so the text is parsed once however often it is looked at.
     return f"transform(array({parsed}), e -> IF({intact}, {result}, NULL))[0]"
 
 
 def parse_strictly(column: str, schema: str) -> Column:
     """The text as a value of type ``schema``; null unless it is exactly one JSON value of that type."""
-    return F.expr(_from_envelope(column, schema, "e.doc[0]"))
+    return F.expr(_from_envelope(column, schema, _VALUE))
 
 
 def is_json(column: str) -> Column:
@@ -33,7 +37,7 @@ def is_json(column: str) -> Column:
 
 def string_field(column: str, field: str) -> Column:
     """A top-level field of a JSON object, if it is a string; a number is not turned into one."""
-    value = f"e.doc[0].{field}"
+    value = f"{_VALUE}.{field}"
     as_string = f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
     return F.expr(_from_envelope(column, f"struct<{field}: variant>", as_string))
 

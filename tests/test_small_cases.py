@@ -1,5 +1,6 @@
 """Boundaries and special cases, worked out by hand."""
 
+import json
 from datetime import date
 
 import numpy as np
@@ -30,6 +31,28 @@ def test_only_whole_json_values_are_json(spark):
     assert verdicts == dict.fromkeys(invalid, False) | dict.fromkeys(valid, True)
 
 
+def test_spliced_and_cut_off_bodies_are_judged_as_by_a_strict_parser(spark):
+    # Corrupted bodies, made up for this test. Some try to close the envelope in which they are parsed.
+    whole = ['{"items":[{"id":"p"}]}', '{"id":"p"}', '[1,{"doc":{"a":[]}}]', '"],\\""', "1"]
+    escapes = ['],"x":[1', '],"closed":true} <html>', '],"doc":[{"items":[]}', ']},"doc":{"a":[1', ']},"x":{"a":[1', "]}}"]
+    heads = [text[:end] for text in whole for end in range(len(text) + 1)]
+    tails = [text[start:] for text in whole for start in range(len(text) + 1)] + escapes
+
+    def strictly(text: str) -> tuple:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return text, False, None
+        return text, True, value["id"] if isinstance(value, dict) and isinstance(value.get("id"), str) else None
+
+    bodies = sorted({head + tail for head in heads for tail in tails})
+    texts = frame(spark, "body string", [(body,) for body in bodies])
+    verdicts = texts.select("body", json_text.is_json("body"), json_text.string_field("body", "id"))
+    assert tuples_of(verdicts) == list(map(strictly, bodies))
+    parsed = texts.where(json_text.parse_strictly("body", "struct<items array<struct<id string>>>").isNotNull())
+    assert all(strictly(body)[1] for (body,) in tuples_of(parsed))
+
+
 def test_weeks_of_the_month(spark):
     weeks = {date(2024, 1, 7): 1, date(2024, 1, 8): 2, date(2024, 2, 28): 4, date(2024, 2, 29): 5}
     weeks[date(2024, 12, 31)] = 5
