@@ -1,4 +1,4 @@
-"""Earmark: content-based track recommendation for many listeners at once, on Spark."""
+"""Earmark: content-based track picks for many listeners at once, on Spark."""
 
 import sys
 
