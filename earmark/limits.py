@@ -1,6 +1,7 @@
 """Size bounds that decide how work is cut into tasks.
 
-No limit drops data: beyond each one the work takes another, equally complete route.
+No limit drops data or changes an exact result: beyond each one the work takes another route to the same
+rows. The approximate searches always use the index, so their rows follow the shape of its cells and tiles.
 All of them can be set on the session as ``spark.earmark.<name>``.
 """
 
@@ -38,9 +39,10 @@ TILE_ROWS = Limit("tileRows", 16_384)
 FIT_ROWS = Limit("fitRows", 50_000)
 # Tracks that one cell of the spatial index should hold.
 CELL_ROWS = Limit("cellRows", 8_192)
-# A search with no more distances than this to compute, or no more probes, is not worth building an index for.
-DIRECT_DISTANCES = Limit("directDistances", 500_000_000)
-DIRECT_PROBES = Limit("directProbes", 1_000)
+# Levels of one tree of the index; a deeper index is made of layers of trees.
+TREE_LEVELS = Limit("treeLevels", 12)
+# An exact search for no more probes than this broadcasts them, at up to 50 KB each, and builds no index.
+DIRECT_PROBES = Limit("directProbes", 4_096)
 # Neighbouring centroids and heard tracks that travel with a centroid during a search;
 # matches that those left behind could affect are checked afterwards.
 PROBE_RIVALS = Limit("probeRivals", 128)

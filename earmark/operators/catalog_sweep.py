@@ -103,11 +103,14 @@ def _tally(packed: pa.Table, rows: pa.Table) -> pa.Table | None:
     if not rows.num_rows:
         return None
     points, amounts, tallies = Points(matrix(rows["vector"])), matrix(rows["amounts"]), []
-    position = {track: point for point, track in enumerate(rows["id"].to_numpy())}
-    for stack, models in _stacks(packed):
+    heard = packed["heard"].combine_chunks()
+    positions = pa.ListArray.from_arrays(heard.offsets, pc.index_in(heard.values, rows["id"].combine_chunks()))
+    for stack, models in _stacks(packed.append_column("positions", positions)):
+        listed = stack["positions"].combine_chunks()
+        is_here = listed.flatten().is_valid().to_numpy(zero_copy_only=False)
+        hearers = np.repeat(np.arange(len(models)), listed.value_lengths())[is_here]
         unheard = np.ones((len(models), 1, len(points)), bool)
-        for mask, heard in zip(unheard, stack["heard"].to_pylist()):
-            mask[0, [position[track] for track in heard or () if track in position]] = False
+        unheard[hearers, 0, listed.flatten().drop_null().to_numpy()] = False
         sums = sum(
             np.concatenate(member & unheard[:, :, part]) @ amounts[part] for part, member in points.memberships(models)
         )

@@ -2,7 +2,8 @@
 
 Training rows are (user_id, id, vector, weight). They are counted per listener first. An ordinary
 library is shuffled once and fitted to the end inside a task. Larger ones never meet in one task:
-they iterate together as Spark jobs, assigning by tiles and averaging by ``groupBy``.
+they iterate together as Spark jobs, assigning by tiles and averaging by ``groupBy``. Both routes have
+the same start, the same rule for emptied clusters and the same tolerance, and so give the same model.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earmark import limits
 from earmark.functions.features import vector_sum
@@ -21,17 +23,15 @@ from earmark.operators.ordering import Ordering
 from earmark.operators.skew import GroupSizes, TileFunction, apply_to_groups, lookup_side, task_count
 from earmark.sources.scratch import checkpoint, stage
 
-# A fit ends when one more iteration lowers the error by at most this share. An iteration across
-# tasks costs several jobs, so less is asked of it.
-_TOLERANCE_IN_TASK = 1e-3
-_TOLERANCE_ACROSS_TASKS = 8e-3
+# A fit ends when one more iteration lowers the error by at most this share.
+TOLERANCE = 1e-3
 
 _CLUSTER = ["user_id", "cluster"]
 
 
-def usable_centroids(saved: DataFrame, width: int) -> DataFrame:
-    """The saved centroids that have exactly ``width`` values, all finite."""
-    return saved.where(f"size(centroid) = {width} AND forall(centroid, x -> abs(x) < double('inf'))")
+def is_usable(width: int) -> str:
+    """SQL for whether a ``centroid`` has exactly ``width`` values, all finite. Never null."""
+    return f"coalesce(size(centroid) = {width} AND forall(centroid, x -> abs(x) < double('inf')), false)"
 
 
 def fit_per_listener(training: DataFrame, wanted: DataFrame, width: int, seed: int) -> DataFrame:
@@ -44,7 +44,7 @@ def fit_per_listener(training: DataFrame, wanted: DataFrame, width: int, seed: i
         if not want.num_rows:
             return None
         vectors, weights = matrix(rows["vector"]), rows["weight"].to_numpy()
-        centres, mass = lloyd.fit(vectors, weights, want["k_wanted"][0].as_py(), seed, _TOLERANCE_IN_TASK)
+        centres, mass = lloyd.fit(vectors, weights, want["k_wanted"][0].as_py(), seed, TOLERANCE)
         k = len(centres)
         model = {"cluster": range(k), "k": [k] * k, "centroid": vector_column(centres), "weight": mass}
         return pa.table({"user_id": pa.repeat(rows["user_id"][0], k), **model, "total_weight": [mass.sum()] * k})
@@ -143,29 +143,49 @@ def _refine_across_tasks(points: DataFrame, centroids: DataFrame, width: int, it
 def _fit_across_tasks(training: DataFrame, wanted: DataFrame, width: int, seed: int) -> DataFrame:
     points = checkpoint(training.groupBy("user_id", "vector").agg(*named(id="min(id)", weight="sum(weight)")))
     per_listener = Ordering.within(points, ["user_id"])
-    # A weighted draw without replacement: exponential waiting times, the shortest first.
-    waiting = f"-ln((pmod(xxhash64(id, {int(seed)}), 1000000007) + 1) / 1000000008) / weight"
-    drawn = per_listener.number(points, [waiting, "vector"], "cluster").join(wanted, "user_id")
-    start = drawn.where("cluster < k_wanted").selectExpr("user_id", "int(cluster) AS cluster", "vector AS centroid")
-    means = stage(_iterate(points, checkpoint(start), width).selectExpr(*_CLUSTER, "mean AS centroid"))
+    start = _spread_start(points, wanted, seed, per_listener)
+    means = stage(_iterate(points, start, width).selectExpr(*_CLUSTER, "mean AS centroid"))
     return converge_across_tasks(points, means, width, per_listener)
 
 
+def _spread_start(points: DataFrame, wanted: DataFrame, seed: int, per_listener: Ordering) -> DataFrame:
+    """Each listener's starting centroids, numbered in the order in which they are drawn."""
+
+    def draw(apart: DataFrame, turn: int) -> DataFrame:
+        @F.arrow_udf("double")
+        def waiting_time(vectors: pa.Array, rates: pa.Array) -> pa.Array:
+            return pa.array(lloyd.waiting_times(matrix(vectors), rates.to_numpy(), seed, turn))
+
+        timed = checkpoint(apart.withColumn("time", waiting_time("vector", F.expr("weight * distance * distance"))))
+        before, after = (f"ceil(k_wanted * {turns} / {lloyd.START_TURNS})" for turns in (turn, turn + 1))
+        drawn = per_listener.number(timed, ["time", "vector"], "place").join(wanted, "user_id")
+        first = drawn.where(f"{before} + place < {after}")
+        return stage(first.selectExpr("user_id", f"int({before} + place) AS cluster", "vector AS centroid"))
+
+    centroids = draw(points.selectExpr("*", "1D AS distance"), 0)
+    for turn in range(1, lloyd.START_TURNS):
+        centroids = centroids.union(draw(assign(points, centroids).where("distance > 0"), turn))
+    return centroids
+
+
 def converge_across_tasks(points: DataFrame, centroids: DataFrame, width: int, per_listener: Ordering) -> DataFrame:
     """Iterate on distinct ``points`` until every listener's model has settled; each leaves as soon as it has."""
-    finished, earlier = [], None
+    finished, earlier, may_have_emptied = [], None, True
     while True:
         current = stage(centroids.join(_iterate(points, centroids, width), _CLUSTER, "left"))
         if earlier is not None:
-            verdicts = checkpoint(_verdicts(earlier, current))
-            done, going = verdicts.selectExpr("count_if(settled)", "count_if(NOT settled)").first()
-            finished.append(earlier.join(verdicts.where("settled"), "user_id"))
-            if not going:
-                break
-            if done:
-                points = stage(points.join(verdicts.where("settled"), "user_id", "left_anti"))
-                current = checkpoint(current.join(verdicts.where("settled"), "user_id", "left_anti"))
-        earlier, centroids = current, _moved(current, per_listener)
+            verdicts = _verdicts(earlier, current)
+            tally = verdicts.selectExpr("count_if(settled)", "count_if(NOT settled)", "any(has_emptied)")
+            done, going, may_have_emptied = tally.first()
+            if done or not going:
+                settled = lookup_side(verdicts.where("settled"))
+                finished.append(earlier.join(settled, "user_id"))
+                if not going:
+                    break
+                points, current = (stage(frame.join(settled, "user_id", "left_anti")) for frame in (points, current))
+        earlier, centroids = current, current.where("mean IS NOT NULL").selectExpr(*_CLUSTER, "mean AS centroid")
+        if may_have_emptied and not current.where("mean IS NULL").isEmpty():
+            centroids = stage(centroids.union(_restarted(current, per_listener)))
     models = per_listener.number(reduce(DataFrame.union, finished), ["cluster"], "number")
     return models.selectExpr("user_id", "int(number) AS cluster", "k", "centroid", "weight", "total_weight")
 
@@ -175,23 +195,20 @@ def _verdicts(earlier: DataFrame, current: DataFrame) -> DataFrame:
     before = earlier.groupBy("user_id").agg(
         *named(before="sum(error)", filled="count(weight)", k="int(count(*))", total_weight="sum(weight)")
     )
-    after = current.groupBy("user_id").agg(*named(after="sum(error)"))
-    settled = f"filled = k AND NOT after < {1 - _TOLERANCE_ACROSS_TASKS}D * before"
-    return before.join(after, "user_id").selectExpr("user_id", "k", "total_weight", f"{settled} AS settled")
+    after = current.groupBy("user_id").agg(*named(after="sum(error)", has_emptied="any(weight IS NULL)"))
+    settled = f"filled = k AND NOT after < {1 - TOLERANCE}D * before"
+    both = before.join(after, "user_id")
+    return both.selectExpr("user_id", "k", "total_weight", "has_emptied", f"{settled} AS settled")
 
 
-def _moved(clusters: DataFrame, per_listener: Ordering) -> DataFrame:
-    """Centroids at their means. Each emptied one starts over at the farthest point of a loose cluster."""
-    means = clusters.where("mean IS NOT NULL").selectExpr(*_CLUSTER, "mean AS centroid")
+def _restarted(clusters: DataFrame, per_listener: Ordering) -> DataFrame:
+    """The emptied centroids, each at the farthest point of a loose cluster, worst first."""
     emptied = clusters.where("mean IS NULL").select(*_CLUSTER, "centroid")
-    if emptied.count() == 0:
-        return means
     loose = clusters.where("tracks > 1 AND farthest.distance > 0")
     donors = per_listener.number(loose, ["-error", "cluster"], "turn").select("user_id", "turn", "farthest")
     # Short of donors, a centroid waits for the next iteration. With none at all, every point is served exactly.
-    restarted = (
+    return (
         per_listener.number(emptied.join(loose, "user_id", "left_semi"), ["cluster"], "turn")
         .join(donors, ["user_id", "turn"], "left")
         .selectExpr(*_CLUSTER, "coalesce(farthest.vector, centroid) AS centroid")
     )
-    return checkpoint(means.union(restarted))

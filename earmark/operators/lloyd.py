@@ -1,16 +1,21 @@
 """The k-means arithmetic for a bounded set of points that one task holds.
 
 Lloyd, "Least squares quantization in PCM" (1982), started as in Arthur and Vassilvitskii,
-"k-means++: the advantages of careful seeding" (2007).
+"k-means++: the advantages of careful seeding" (2007), but in a fixed number of turns. ``listener_models``
+takes the very same steps across tasks.
 """
 
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from earmark.operators.geometry import Points, distance
 
+# Each turn draws an equal share of the starting centres.
+START_TURNS = 4
+# The odd multipliers of the SplitMix64 generator.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 class Step(NamedTuple):
     """The outcome of assigning points to centres; ``mass`` and ``sums`` are weighted, per centre."""
@@ -28,16 +33,33 @@ def step(points: Points, weights: np.ndarray, centres: np.ndarray) -> Step:
     return Step(owner, distance(points.vectors, centres[owner]), np.bincount(owner, weights, k), sums)
 
 
+def waiting_times(vectors: np.ndarray, rates: np.ndarray, seed: int, turn: int) -> np.ndarray:
+    """Exponential times, of which the shortest are a draw without replacement in proportion to ``rates``.
+
+    A time follows from the point itself, rounded, so it is the same in whichever task the point lies.
+    """
+
+    def scrambled(bits: np.ndarray) -> np.ndarray:
+        for mixer in _MIXERS:
+            bits = (bits ^ (bits >> 31)) * mixer
+        return bits
+
+    axes = np.arange(vectors.shape[1], dtype=np.uint64) + np.uint64((seed * START_TURNS + turn) % 2**40 << 20)
+    hashes = scrambled((np.round(vectors, 6) + 0.0).view(np.uint64) ^ axes * _MIXERS[0]).sum(axis=1)
+    return -np.log(((hashes >> 12) + 0.5) / 2**52) / rates
+
+
 def _spread_start(points: Points, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` points, drawn in proportion to the error they would remove; several at a time once k is large."""
-    draws = 1 - np.random.default_rng(seed).random(min(k, len(points)))
-    centres, least, odds = points.vectors[:0], np.inf, np.cumsum(weights)
-    while len(centres) < len(draws) and odds[-1] > 0:
-        batch = draws[len(centres) :][: 1 + len(centres) // 16]
-        drawn = points.vectors[np.searchsorted(odds, batch * odds[-1])]
-        nearest = drawn if len(drawn) == 1 else drawn[points.owners(drawn)]
-        centres, least = np.concatenate([centres, drawn]), np.minimum(least, distance(points.vectors, nearest))
-        odds = np.cumsum(weights * np.square(least))
+    """Up to ``k`` points, drawn in proportion to their weight and then to the error that they would remove."""
+    centres, gaps = points.vectors[:0], np.ones(len(points))
+    for turn in range(START_TURNS):
+        wanted = -(-k * (turn + 1) // START_TURNS) - len(centres)
+        if wanted:
+            if turn:
+                gaps = distance(points.vectors, centres[points.owners(centres)])
+            apart = points.vectors[gaps > 0]
+            times = waiting_times(apart, (weights * gaps * gaps)[gaps > 0], seed, turn)
+            centres = np.concatenate([centres, apart[np.argsort(times, kind="stable")[:wanted]]])
     return centres
 
 
@@ -47,21 +69,37 @@ def fit(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, tolerance:
     One more iteration is known to lower their error by at most ``tolerance`` of it. The order of
     the points does not matter.
     """
-    order = np.lexsort((weights, *vectors.T))
-    points, weights = Points(vectors[order]), weights[order]
-    centres, earlier = _spread_start(points, weights, k, seed), None
-    for iteration in count():
+    order = np.lexsort(vectors.T[::-1])
+    firsts = np.flatnonzero(np.r_[True, np.diff(vectors[order], axis=0).any(axis=1)])
+    points, weights = Points(vectors[order[firsts]]), np.add.reduceat(weights[order], firsts)
+    means = refine(points, weights, _spread_start(points, weights, k, seed), 1)[1]
+    return converge(points, weights, means, tolerance)
+
+
+def converge(points: Points, weights: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, ...]:
+    """Iterate on distinct, sorted ``points`` until no cluster is empty and moving on would gain little."""
+    earlier = None
+    while True:
         current = step(points, weights, centres)
         error = weights @ np.square(current.distance)
         if earlier and not error < (1 - tolerance) * earlier[0]:
             return earlier[1:]
-        earlier = (error, centres, current.mass) if iteration and current.mass.all() else None
-        filled = current.mass > 0
-        centres = current.sums[filled] / current.mass[filled, None]
-        if not filled.all():
-            # Emptied clusters start over at the points that were served worst.
-            worst = np.argsort(-current.distance, kind="stable")[: np.count_nonzero(~filled)]
-            centres = np.vstack([centres, points.vectors[worst[current.distance[worst] > 0]]])
+        earlier = (error, centres, current.mass) if current.mass.all() else None
+        centres = current.sums / current.mass[:, None] if earlier else _restarted(points, weights, centres, current)
+
+
+def _restarted(points: Points, weights: np.ndarray, centres: np.ndarray, current: Step) -> np.ndarray:
+    """Centres at their means. Each emptied one starts over at the farthest point of a loose cluster, worst first."""
+    k, filled, moved = len(centres), current.mass > 0, centres.copy()
+    moved[filled] = current.sums[filled] / current.mass[filled, None]
+    sizes = np.bincount(current.owner, minlength=k)
+    errors = np.bincount(current.owner, weights * current.distance * current.distance, k)
+    farthest = np.lexsort((current.distance, current.owner))[np.cumsum(sizes) - 1]
+    loose = np.flatnonzero((sizes > 1) & (errors > 0))
+    donors = loose[np.argsort(-errors[loose], kind="stable")][: k - filled.sum()]
+    moved[np.flatnonzero(~filled)[: len(donors)]] = points.vectors[farthest[donors]]
+    # Short of donors, a centre waits for the next iteration. With none at all, every point is served exactly.
+    return moved if len(donors) else moved[filled]
 
 
 def refine(points: Points, weights: np.ndarray, centres: np.ndarray, iterations: int) -> tuple[np.ndarray, ...]:

@@ -1,10 +1,8 @@
 """The two tile functions behind ``picks``: one turns centroids into probes, one matches probes with tracks."""
 
-from collections.abc import Callable
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ WEIGHT = "1 + size(rivals) / 16 + size(heard) / 64"
 
 # Places looked at beyond the wanted count before a probe falls back on all within its radius.
 _SHORTLIST = 24
+# Matches that are held against all their rivals at a time.
+_MATCHES_AT_ONCE = 2_048
 
 
 def _lists(pairs: Matches, size: int, **fields: pa.Array) -> pa.ListArray:
@@ -29,11 +29,10 @@ def _lists(pairs: Matches, size: int, **fields: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(pairs.centre, np.arange(size + 1)), rows)
 
 
-def _flatten(lists: pa.ChunkedArray) -> tuple[pa.StructArray, Callable[[int], slice]]:
-    """The elements of all lists in a row, and where those of each list lie."""
-    lists = lists.combine_chunks()
-    offsets = lists.offsets.to_pylist()
-    return lists.values, lambda row: slice(offsets[row], offsets[row + 1])
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in the spans of ``lengths`` from ``starts``, each with the number of its span."""
+    span = np.repeat(np.arange(len(starts)), lengths)
+    return span, (starts - np.cumsum(lengths) + lengths)[span] + np.arange(len(span))
 
 
 def _can_attract(centres: np.ndarray, rivals: Matches, corners: np.ndarray) -> np.ndarray:
@@ -105,42 +104,75 @@ def candidates(probes: pa.Table, tracks: pa.Table, count: int) -> Matches:
 
     Tracks with equal vectors are searched as one place, however many they are.
     """
-    ids, vectors, centres = tracks["id"].to_numpy(), matrix(tracks["vector"]), matrix(probes["vector"])
-    order, edges = equal_runs(vectors)
-    places = Points(vectors[order[edges[:-1]]])
-    radius, cluster = probes["radius"].to_numpy(), probes["cluster"].to_numpy()
-    (rivals, rivals_of), (heard, heard_by) = _flatten(probes["rivals"]), _flatten(probes["heard"])
-    rival_centres, rival_clusters = matrix(rivals.field("centroid")), rivals.field("cluster").to_numpy()
-    rival_gaps, heard_ids = rivals.field("distance").to_numpy(), heard.field("id").to_numpy(zero_copy_only=False)
-
-    def unclaimed(probe: int, near: np.ndarray, farthest: float) -> np.ndarray:
-        contenders = rivals_of(probe).start + np.flatnonzero(rival_gaps[rivals_of(probe)] <= _contested(farthest))
-        if len(contenders) == 1:
-            return np.ones(len(near), bool)
-        owner = Points(places.vectors[near]).owners(rival_centres[contenders])
-        return rival_clusters[contenders][owner] == cluster[probe]
-
-    def first_unheard(probe: int, near: np.ndarray, gaps: np.ndarray) -> list[tuple[float, int]]:
-        """The best (distance, track) at the places ``near``, which come nearest first."""
-        known, best, reached = set(heard_ids[heard_by(probe)]), {}, 0.0
-        for place, gap in zip(near.tolist(), gaps.tolist()):
-            if len(best) >= count and gap > reached:
-                break
-            unheard = (track for track in order[edges[place] : edges[place + 1]] if ids[track] not in known)
-            best, reached = {ids[track]: (gap, track) for track in islice(unheard, count)} | best, gap
-        return sorted(best.values())[:count]
-
-    shortlist, found = places.closest(centres, count + _SHORTLIST, radius), []
-    for probe, start, length in zip(*np.unique(shortlist.centre, return_index=True, return_counts=True)):
-        _, near, gaps = shortlist.take(slice(start, start + length))
-        own = unclaimed(probe, near, gaps[-1])
-        best = first_unheard(probe, near[own], gaps[own])
-        if length == count + _SHORTLIST and (len(best) < count or best[-1][0] == gaps[-1]):
-            near = places.around(centres[probe], radius[probe])
-            near = near[unclaimed(probe, near, radius[probe])]
-            gaps = distance(centres[probe], places.vectors[near])
-            within = np.argsort(gaps)[: np.count_nonzero(gaps <= radius[probe])]
-            best = first_unheard(probe, near[within], gaps[within])
-        found += [(probe, track) for _, track in best]
-    centre, track = np.array(found, dtype=np.int64).reshape(-1, 2).T
-    return Matches(centre, track, distance(centres[centre], vectors[track]))
+    tile, radius, length = _Tile(probes, tracks, count), probes["radius"].to_numpy(), count + _SHORTLIST
+    shortlist = tile.places.closest(tile.centres, length, radius)
+    unheard = tile.unheard_at(shortlist)
+    # Most probes keep their leading tracks, so only the others' further ones are held against the rivals.
+    leading = tile.best(unheard)
+    is_claimed = np.isin(unheard.centre, leading.centre[tile.is_claimed(leading)])
+    is_claimed[np.flatnonzero(is_claimed)] = tile.is_claimed(unheard.take(is_claimed))
+    best = tile.best(unheard.take(~is_claimed))
+
+    reached, worst, last = np.full(len(radius), np.inf), best.at(count - 1), shortlist.at(length - 1)
+    reached[worst.centre] = worst.distance
+    unsure = last.centre[reached[last.centre] >= last.distance]
+    found = [best.take(~np.isin(best.centre, unsure)), *(tile.best_within(probe, radius[probe]) for probe in unsure)]
+    matches = Matches(*map(np.concatenate, zip(*found)))
+    return matches.take(np.argsort(matches.centre, kind="stable"))
+
+
+class _Tile:
+    """A tile's probes and tracks as arrays. A pair of a probe and a track id is coded as one number."""
+
+    def __init__(self, probes: pa.Table, tracks: pa.Table, count: int):
+        self.count, self.vectors, self.centres = count, matrix(tracks["vector"]), matrix(probes["vector"])
+        self._by_place, self._edges = equal_runs(self.vectors)
+        self.places = Points(self.vectors[self._by_place[self._edges[:-1]]])
+
+        ids, heard = tracks["id"].combine_chunks().dictionary_encode(), probes["heard"].combine_chunks()
+        codes = pc.index_in(heard.flatten().field("id"), ids.dictionary).fill_null(-1).to_numpy()
+        hearers = np.repeat(np.arange(len(heard)), heard.value_lengths())[codes >= 0]
+        self._ids, self._heard = ids.indices.to_numpy(), hearers * len(ids) + codes[codes >= 0]
+        self._heard_counts = np.bincount(hearers, minlength=len(heard))
+
+        rivals = probes["rivals"].combine_chunks()
+        gaps, clusters, centroids = rivals.values.flatten()
+        self._rival_edges, self._rival_centres = rivals.offsets.to_numpy(), matrix(centroids)
+        self._rival_gaps, self._rival_clusters = gaps.to_numpy(), clusters.to_numpy()
+        self._clusters = probes["cluster"].to_numpy()
+
+    def unheard_at(self, places: Matches) -> Matches:
+        """Matches with places as matches with tracks: of each place, at least its first ``count`` unheard ones."""
+        enough = np.minimum(np.diff(self._edges)[places.point], self.count + self._heard_counts[places.centre])
+        match, position = _spans(self._edges[places.point], enough)
+        tracks = Matches(places.centre[match], self._by_place[position], places.distance[match])
+        return tracks.take(~np.isin(self._codes(tracks), self._heard))
+
+    def best(self, tracks: Matches) -> Matches:
+        """Per probe its ``count`` nearest distinct ids, the lowest if tied."""
+        tracks = tracks.take(np.lexsort((tracks.point, tracks.distance, tracks.centre)))
+        return tracks.take(np.sort(np.unique(self._codes(tracks), return_index=True)[1])).first(self.count)
+
+    def is_claimed(self, tracks: Matches) -> np.ndarray:
+        """Whether a rival of the probe is nearer to the track, or as near and has a lower number."""
+        claimed = np.zeros(len(tracks.centre), bool)
+        for start in range(0, len(claimed), _MATCHES_AT_ONCE):
+            probe, track, own = tracks.take(slice(start, start + _MATCHES_AT_ONCE))
+            match, rival = _spans(self._rival_edges[probe], np.diff(self._rival_edges)[probe])
+            contends = self._rival_gaps[rival] <= _contested(own[match])
+            match, rival = match[contends], rival[contends]
+            lead = own[match] - distance(self._rival_centres[rival], self.vectors[track[match]])
+            wins = (lead > 0) | ((lead == 0) & (self._rival_clusters[rival] < self._clusters[probe[match]]))
+            claimed[start + match[wins]] = True
+        return claimed
+
+    def best_within(self, probe: int, radius: float) -> Matches:
+        """One probe's best tracks among all within ``radius``, for when its shortlist held too few."""
+        near, rivals = self.places.around(self.centres[probe], radius), slice(*self._rival_edges[probe : probe + 2])
+        owner = Points(self.places.vectors[near]).owners(self._rival_centres[rivals])
+        own = near[self._rival_clusters[rivals][owner] == self._clusters[probe]]
+        gaps = distance(self.centres[probe], self.places.vectors[own])
+        return self.best(self.unheard_at(Matches(np.full(len(own), probe), own, gaps)))
+
+    def _codes(self, tracks: Matches) -> np.ndarray:
+        return tracks.centre * len(self._ids) + self._ids[tracks.point]

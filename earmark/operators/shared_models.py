@@ -1,7 +1,7 @@
 """k-means models over a whole table, any number of them in the same passes.
 
-Each model starts from a fit on a small sample and then iterates over all rows. A pass reduces every
-partition to per-cluster sums, which Spark adds up, so only k rows per model are ever collected.
+The starts are drawn from all rows, as in Bahmani et al., "Scalable k-means++" (2012). A pass reduces every
+partition to per-cluster sums, which Spark adds up, so what is collected depends on k and not on the table.
 Unlike MLlib's estimator, this promises non-empty clusters, stops on a measured gain, and gives the
 same model however the table is partitioned.
 """
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from earmark.functions.features import vector_sum
 from earmark.functions.sql import double, named
 from earmark.operators import lloyd
-from earmark.operators.geometry import Points, matrix, vector_column
-from earmark.operators.sampling import hash_sample
+from earmark.operators.geometry import Points, distance, matrix, vector_column
+from earmark.operators.ordering import top_per_group
 
 # A fit ends when one more iteration lowers the error by at most this share.
 _TOLERANCE = 2e-3
-_SAMPLE_TOLERANCE = 1e-4
-_SAMPLE_ROWS = 4_096
+# Passes that draw candidate centres, and the candidates that each draws per cluster.
+_DRAWS = 2
+_OVERSAMPLING = 8
 
 _PARTIAL_SUMS = (
     "trial bigint, cluster bigint, size bigint, error double, sums array<double>, reach double, outlier array<double>"
@@ -83,18 +84,44 @@ class SharedModel:
         filled = self.sizes > 0
         return np.vstack([self.sums[filled] / self.sizes[filled, None], self.outlier])[:k]
 
+    def merged(self, k: int, seed: int) -> np.ndarray:
+        """Up to ``k`` centres that stand in for this model's many."""
+        filled = self.sizes > 0
+        return lloyd.fit(self.sums[filled] / self.sizes[filled, None], self.sizes[filled], k, seed, 0)[0]
+
 
 def fit_shared(rows: DataFrame, wanted: Sequence[tuple[str, int]], seed: int) -> list[SharedModel]:
-    """One model for each (vector column, k). ``rows`` also has ``id``; if it is empty, so are the models."""
+    """One model for each (vector column, k). If ``rows`` is empty, so are the models."""
     if not wanted or min(k for _, k in wanted) < 1:
         raise ValueError("k must be at least 1")
-    columns = sorted({column for column, _ in wanted})
-    sample = hash_sample(rows, "id", columns, _SAMPLE_ROWS, rows.count(), seed)
-    if not sample.num_rows:
+    count = _OVERSAMPLING * max(k for _, k in wanted)
+    candidates = {column: [] for column, _ in wanted}
+    for turn in range(_DRAWS):
+        for column, vector in _draw(rows, candidates, count, seed, turn):
+            candidates[column].append(vector)
+    if not all(candidates.values()):
         return [SharedModel.empty(column) for column, _ in wanted]
-    weights = np.ones(sample.num_rows)
-    starts = [lloyd.fit(matrix(sample[column]), weights, k, seed, _SAMPLE_TOLERANCE)[0] for column, k in wanted]
-    return _converge(rows, wanted, starts)
+    # Each candidate stands for all rows nearest to it, by their number and their mean.
+    weighed = dict(zip(candidates, _measure(rows, [(column, np.array(found)) for column, found in candidates.items()])))
+    return _converge(rows, wanted, [weighed[column].merged(k, seed) for column, k in wanted])
+
+
+def _draw(rows: DataFrame, chosen: dict[str, list], count: int, seed: int, turn: int) -> list[tuple[str, list]]:
+    """Per vector column, ``count`` of all rows, drawn in proportion to their squared distance from those ``chosen``."""
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for column, found in chosen.items():
+                vectors, centres = matrix(batch[column]), np.array(found)
+                gaps = distance(vectors, centres[Points(vectors).owners(centres)]) if found else np.ones(len(vectors))
+                times = lloyd.waiting_times(vectors[gaps > 0], np.square(gaps[gaps > 0]), seed, turn)
+                first = np.argsort(times)[:count]
+                drawn = [pa.repeat(column, len(first)), times[first], vector_column(vectors[gaps > 0][first])]
+                yield pa.record_batch(drawn, ["space", "time", "vector"])
+
+    racing = rows.select(*chosen).mapInArrow(earliest, "space string, time double, vector array<double>")
+    winners = top_per_group(racing, ["space"], ["time", "vector"], count)
+    return sorted(map(tuple, winners.select("space", "vector").collect()))
 
 
 def fit_range(rows: DataFrame, column: str, most: int, seed: int) -> list[SharedModel]:

@@ -166,13 +166,15 @@ class Tiles:
             "coalesce(sum(l * r), 0) AS pairs",
         ).first()
         hot = shapes.where(is_hot).selectExpr(*(f"{key} AS hot_{key}" for key in keys), *_TILE_COLUMNS[2:])
+        if totals.hot_keys:
+            hot = broadcast_if_few(checkpoint(hot), totals.hot_keys)
 
         def arrange(side: Side, own: str, other: str) -> DataFrame:
             if not totals.hot_keys:
                 whole = "0 AS left_part", "0 AS right_part", "1 AS left_parts", "1 AS right_parts"
                 return side.frame.selectExpr("*", *whole)
             same_key = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in keys))
-            sized = side.frame.join(broadcast_if_few(hot, totals.hot_keys), same_key, "left")
+            sized = side.frame.join(hot, same_key, "left")
             sized = sized.drop(*(f"hot_{key}" for key in keys)).fillna({"left_parts": 1, "right_parts": 1})
             return side.place(sized, own, other)
 

@@ -1,84 +1,39 @@
 """Find the tracks nearest to many probe vectors without comparing every probe with every track.
 
-Space is cut into cells of similar population by repeated median splits (Bentley, "Multidimensional
-binary search trees", 1975), and the cell number becomes a shuffle key. A search takes two steps:
+Space is cut into cells of similar population, and the cell number becomes a shuffle key. A search
+takes two steps:
 
 1. Each probe meets tracks of its own cell. Its worst match there is a radius within which its true
    best matches must lie.
 2. Each probe is sent to the cells that this ball touches, and the best matches of all cells are kept.
 
-The ball shrinks as the catalog grows, so a probe visits an ever smaller share of it.
+The ball shrinks as the catalog grows, so a probe visits an ever smaller share of it. An exact search for
+only a few probes gives the same rows without an index: they are broadcast, and the catalog stays in place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earmark import limits
 from earmark.functions.features import vector
 from earmark.functions.sql import named
+from earmark.operators.cell_map import CellMap, cells_within
 from earmark.operators.geometry import Matches, Points, matrix
 from earmark.operators.ordering import top_per_group
-from earmark.operators.sampling import hash_sample
-from earmark.operators.skew import Side, Tiles
+from earmark.operators.skew import Side, TileFunction, Tiles
+from earmark.session import concurrently
 from earmark.sources.scratch import checkpoint
 
 # Visiting only the cells within this share of the radius still finds some 97% of the true matches.
 APPROXIMATE_REACH = 0.5
 
-# Together these bound the sample to about 100 MB and the broadcast cell borders to 30 MB.
-_MOST_LEVELS = 16
-_SAMPLE_PER_CELL = 16
-_LEAST_SAMPLE = 2_048
-
-
-def cell_borders(sample: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``axis`` that each box is split on, and all boxes' ``low`` and ``high`` corners.
-
-    Box 1 is all of space, box n splits into 2n and 2n + 1, and the boxes of the last level are the cells.
-    """
-    cells = 1 << levels
-    axis = np.zeros(cells, dtype=np.int64)
-    low, high = (np.full((2 * cells, sample.shape[1]), edge) for edge in (-np.inf, np.inf))
-    inside = {1: sample}
-    for box in range(1, cells):
-        points = inside.pop(box)
-        lower, median, upper = np.quantile(points, [0.25, 0.5, 0.75], axis=0)
-        # The quartile range passes over features that are one value for most tracks.
-        widest = axis[box] = np.argmax(upper - lower)
-        low[2 * box : 2 * box + 2], high[2 * box : 2 * box + 2] = low[box], high[box]
-        cut = np.clip(median[widest], low[box, widest], high[box, widest])
-        high[2 * box, widest] = low[2 * box + 1, widest] = cut
-        above = points[:, widest] > cut
-        for child, members in ((2 * box, ~above), (2 * box + 1, above)):
-            inside[child] = points[members] if members.any() else points[:1]
-    return axis, low, high
-
-
-def home_cells(vectors: np.ndarray, borders: tuple) -> np.ndarray:
-    axis, _, high = borders
-    box, rows = np.ones(len(vectors), dtype=np.int64), np.arange(len(vectors))
-    while box[0] < len(axis):
-        box = 2 * box + (vectors[rows, axis[box]] > high[2 * box, axis[box]])
-    return box
-
-
-def cells_within(vectors: np.ndarray, radius: np.ndarray, borders: tuple) -> pa.ListArray:
-    """Per vector, the cells that lie within its radius; its own cell is always among them."""
-    axis, low, high = borders
-    row, box = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
-    while box[0] < len(axis):
-        row, box = np.repeat(row, 2), (2 * box[:, None] + [0, 1]).ravel()
-        gap = np.linalg.norm(vectors[row] - np.clip(vectors[row], low[box], high[box]), axis=1)
-        touched = gap <= radius[row] * (1 + 1e-9) + 1e-8
-        row, box = row[touched], box[touched]
-    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(vectors) + 1)), box)
-
 
 @dataclass(frozen=True)
 class Search:
@@ -116,21 +71,21 @@ class Extent:
 
 
 class TrackIndex:
-    """Tracks (id, vector) arranged for about ``probes`` searches. An id may have several vectors."""
+    """Tracks (id, vector) to be searched by at most ``probes`` at a time. An id may have several vectors."""
 
     def __init__(self, tracks: DataFrame, extent: Extent, probes: int):
-        self.tracks = self._targets = tracks.select("id", "vector")
+        self.tracks = tracks.select("id", "vector")
         self.extent = extent
         self._probes = probes
-        self._borders = None
-        levels = min(ceil(log2(max(extent.size / limits.CELL_ROWS.of(tracks), 1))), _MOST_LEVELS)
-        pays = probes > limits.DIRECT_PROBES.of(tracks) and extent.size * probes > limits.DIRECT_DISTANCES.of(tracks)
-        if levels and pays:
-            size = max(_SAMPLE_PER_CELL << levels, _LEAST_SAMPLE)
-            sample = hash_sample(tracks, "struct(id, vector)", ["vector"], size, extent.size)
-            points = matrix(sample["vector"]) if sample.num_rows else extent.corners
-            self._borders = tracks.sparkSession.sparkContext.broadcast(cell_borders(points, levels))
-            self._targets = self._with_home_cell(self.tracks)
+        self._levels = ceil(log2(max(extent.size / limits.CELL_ROWS.of(tracks), 1)))
+
+    @cached_property
+    def _cells(self) -> CellMap:
+        return CellMap.fit(self.tracks, self.extent.size, self.extent.corners.shape[1], self._levels)
+
+    @cached_property
+    def _targets(self) -> DataFrame:
+        return self._cells.with_home_cell(self.tracks) if self._levels else self.tracks.selectExpr("*", "1L AS cell")
 
     def search(self, probes: DataFrame, search: Search) -> DataFrame:
         """The keys, ``id`` and ``distance`` of each probe's best matches in every tile that it visits.
@@ -148,47 +103,46 @@ class TrackIndex:
             return hits.append_column("distance", pa.array(found.distance))
 
         probes = probes.selectExpr("*", "double('inf') AS radius")
-        if self._borders is None:
-            tiles = Tiles.unkeyed(*self._sides(probes, search), self._probes, self.extent.size)
-        else:
-            tiles = Tiles.by_key(*self._sides(self._visits(probes, search), search), ["cell"])
-        schema = probes.selectExpr(*keys, "'' AS id", "0D AS distance").schema
-        return tiles.apply(best_in_tile, schema)
-
-    def _sides(self, probes: DataFrame, search: Search) -> tuple[Side, Side]:
-        size = limits.TILE_ROWS.of(probes)
-        weights = probes.selectExpr("*", f"{search.probe_weight} AS count")
-        return Side(probes, size, search.keys, weights), Side(self._targets, 4 * size)
+        schema = probes.selectExpr(*keys, "'' AS id", "0D AS distance").schema.toNullable()
+        if search.reach == 1 and self._probes <= limits.DIRECT_PROBES.of(probes):
+            return self._scan(probes, best_in_tile, schema)
+        visits = self._visits(probes, search) if self._levels else checkpoint(probes.selectExpr("*", "1L AS cell"))
+        return self._tiles(visits, search).apply(best_in_tile, schema)
 
-    def _with_home_cell(self, frame: DataFrame) -> DataFrame:
-        borders = self._borders
+    def _scan(self, probes: DataFrame, function: TileFunction, schema: StructType) -> DataFrame:
+        """Apply ``function`` to all of the few ``probes`` and each batch of tracks, where those lie."""
+        visitors = probes.sparkSession.sparkContext.broadcast(probes.toArrow().combine_chunks())
 
-        @F.arrow_udf("bigint")
-        def home_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(home_cells(matrix(vectors), borders.value))
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if visitors.value.num_rows and batch.num_rows:
+                    yield from function(visitors.value, pa.Table.from_batches([batch])).to_batches()
 
-        return checkpoint(frame.withColumn("cell", home_cell("vector")))
+        return self.tracks.mapInArrow(scan, schema)
+
+    def _tiles(self, probes: DataFrame, search: Search) -> Tiles:
+        size = limits.TILE_ROWS.of(probes)
+        weights = probes.selectExpr("*", f"{search.probe_weight} AS count")
+        return Tiles.by_key(Side(probes, size, search.keys, weights), Side(self._targets, 4 * size), ["cell"])
 
     def _visits(self, probes: DataFrame, search: Search) -> DataFrame:
         """Each probe with a radius from its own cell, once for every ``cell`` that it has to visit."""
-        borders, match, count, reach = self._borders, search.match, search.count, search.reach
+        top, match, count, reach = self._cells.top, search.match, search.count, search.reach
 
         def bound_at_home(residents: pa.Table, tracks: pa.Table) -> pa.Table:
             radius = np.full(residents.num_rows, np.inf)
             if tracks.num_rows:
                 worst = match(residents, tracks.sort_by("id"), count).at(count - 1)
                 radius[worst.centre] = worst.distance
-            vectors, steps = matrix(residents["vector"]), range(0, len(radius), 64)
-            cells = [cells_within(vectors[i : i + 64], reach * radius[i : i + 64], borders.value) for i in steps]
             bounded = residents.drop_columns("radius").append_column("radius", pa.array(radius))
-            return bounded.append_column("cells", pa.chunked_array(cells))
+            return bounded.append_column("cells", cells_within(matrix(residents["vector"]), reach * radius, top.value))
 
-        at_home = Tiles.by_key(*self._sides(self._with_home_cell(probes), search), ["cell"])
+        at_home, _ = concurrently(probes.sparkSession, lambda: self._cells.with_home_cell(probes), lambda: self._targets)
         schema = probes.selectExpr("*", "array(0L) AS cells").schema
-        bounded = checkpoint(at_home.apply(bound_at_home, schema, once=True))
+        bounded = checkpoint(self._tiles(at_home, search).apply(bound_at_home, schema, once=True))
         if search.lighten:
             bounded = search.lighten(bounded)
-        return bounded.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+        return self._cells.narrow(bounded.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), reach)
 
 
 def best_matches(hits: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

@@ -13,7 +13,7 @@ from earmark.sources.tables import Output
 
 def scan_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Check a catalog delivery: fail if a file lacks a column, else count its rows and ids and how they match up."""
-    return catalog.inventory(*Datasets(spark, source, verify=True).raw_catalog)
+    return catalog.inventory(*Datasets(spark, source).raw_catalog)
 
 
 def catalog_inner(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,7 +22,7 @@ def catalog_inner(spark: SparkSession, source: Source) -> DataFrame:
     An id with m and n rows in the two datasets gives m times n rows. Fails if a file lacks a declared
     column.
     """
-    return catalog.join_raw(*Datasets(spark, source, verify=True).raw_catalog)
+    return catalog.join_raw(*Datasets(spark, source).raw_catalog)
 
 
 def catalog_left(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,7 +30,7 @@ def catalog_left(spark: SparkSession, source: Source) -> DataFrame:
 
     ``has_features`` tells a track without a partner from one whose partner is all nulls.
     """
-    return catalog.join_raw(*Datasets(spark, source, verify=True).raw_catalog, "left")
+    return catalog.join_raw(*Datasets(spark, source).raw_catalog, "left")
 
 
 def catalog_compact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def catalog_compact(spark: SparkSession, source: Source, output: str | None = No
     Of a track's complete rows the lowest feature tuple is kept, and ``versions`` tells how many there
     were to choose from.
     """
-    tables, raw = Output(spark, output), Datasets(spark, source, verify=True).raw_catalog
+    tables, raw = Output(spark, output), Datasets(spark, source).raw_catalog
     clean = tables.save("catalog", catalog.clean_with_versions(*raw))
     tables.save("catalog_quarantine", catalog.rejected_rows(*raw, clean))
     return clean

@@ -3,27 +3,23 @@
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earmark.operators import catalog, lookups, playlists, responses
 from earmark.operators.libraries import Libraries
-from earmark.operators.listener_models import usable_centroids
+from earmark.operators.listener_models import is_usable
 from earmark.operators.scaling import Scaler
-from earmark.schemas import FEATURES, TASTE_FEATURES
+from earmark.schemas import CATALOG_TABLES, FEATURES, TASTE_FEATURES
 from earmark.session import concurrently
-from earmark.sources.inputs import Source, read_table, read_verified
+from earmark.sources.inputs import Source, read_table
 from earmark.sources.scratch import checkpoint, stage
 from earmark.sources.tables import Output
 
-CATALOG_TABLES = ("catalog_tracks", "catalog_features")
-
 
 class Datasets:
-    """With ``verify``, the catalog's files are first checked for missing columns."""
-
-    def __init__(self, spark: SparkSession, source: Source, verify: bool = False):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.source = source
-        self._verify = verify
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source, name)
@@ -31,10 +27,7 @@ class Datasets:
     @cached_property
     def raw_catalog(self) -> list[DataFrame]:
         """The tracks and the audio features as another system collected them."""
-        if not self._verify:
-            return [self.table(name) for name in CATALOG_TABLES]
-        readers = (partial(read_verified, self.spark, self.source, name) for name in CATALOG_TABLES)
-        return concurrently(self.spark, *readers)
+        return concurrently(self.spark, *(partial(self.table, name) for name in CATALOG_TABLES))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -69,7 +62,7 @@ class Datasets:
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return usable_centroids(self.table("saved_centroids"), len(TASTE_FEATURES))
+        return self.table("saved_centroids").where(is_usable(len(TASTE_FEATURES)))
 
     @cached_property
     def subscribed(self) -> Libraries:
@@ -105,6 +98,24 @@ class Datasets:
         return lookups.fetched_tracks(self.parsed).join(self.crawled.track_ids(), "id", "left_semi")
 
 
+class ListenerDatasets(Datasets):
+    """The datasets as if the crawl had visited one listener only. Others' listings and pages are never parsed."""
+
+    def __init__(self, spark: SparkSession, source: Source, user_id: str | None):
+        super().__init__(spark, source)
+        self._user_id = user_id
+
+    def parse(self, *kinds: str) -> DataFrame:
+        landed, kind, key = self.table("responses"), F.col("kind"), F.col("request_key")
+        own_listing = (kind == "listing") & (key == self._user_id)
+        # A listing has at most 50 places.
+        places = playlists.listed_places(responses.parse_bodies(landed.where(own_listing), ["listing"])).collect()
+        own_pages = (kind == "page") & key.isin([place.playlist_id for place in places])
+        # Any batch of lookups may describe the listener's tracks.
+        wanted = landed.where(own_listing | own_pages | kind.isin(*responses.LOOKUP_KINDS))
+        return responses.parse_bodies(wanted, kinds or None)
+
+
 def crawled_libraries(parsed: DataFrame) -> Libraries:
     places, pages = concurrently(
         parsed.sparkSession,

@@ -1,17 +1,21 @@
 """Read the input tables with their declared schemas, as batches or as streams."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from earmark.schemas import TABLES
+from earmark.schemas import CATALOG_TABLES, TABLES
 from earmark.sources import files
 
 # A folder that holds ``<table>.parquet`` for each table, or a path or pattern per table name.
 Source = str | Mapping[str, str]
 
+# Per type, SQL for a value that stands for a missing column and lies outside the range of any real one.
+_ABSENT = {"string": "'\U0010fffd absent'", "bigint": "-9223372036854775783L", "double": "-1.797693134862E308D"}
+
 
 class MissingColumnError(ValueError):
     """A Parquet file lacks a column that its table declares."""
@@ -25,45 +29,49 @@ def table_path(source: Source, name: str) -> str:
     return str(source[name])
 
 
+def _is_json_lines(path: str) -> bool:
+    """That is how a simple crawler lands its responses; everything else is Parquet."""
+    return path.rstrip("}").endswith((".json", ".jsonl"))
+
+
 def _load(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
-    """Parquet, unless the path names JSON Lines files, which is how a simple crawler lands its responses."""
-    if path.rstrip("}").endswith((".json", ".jsonl")):
+    if _is_json_lines(path):
         return reader.schema(TABLES[name]).json(path, mode="FAILFAST")
     return reader.schema(TABLES[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Columns are matched by name, whatever their order in a file; undeclared ones are not read."""
-    return _load(spark.read, name, table_path(source, name))
+    return _load(spark.read, name, _verified_path(spark, source, name))
 
 
-def read_verified(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Like ``read_table``, but fails if any Parquet file lacks a declared column.
+def _verified_path(spark: SparkSession, source: Source, name: str) -> str:
+    """The table's location. Fails if a Parquet file of the catalog, which others deliver, lacks a declared column.
 
-    Spark fills such a column with nulls. One scan finds the files in which a column has no value at
-    all, and only their footers are opened to tell a missing column from an empty one.
+    Spark would fill such a column with nulls, and every track in the file would pass for incomplete. Here
+    it is given a default value that no data holds. The executors rule out a complete file by the value
+    ranges in its footer, so the search for these defaults reads next to nothing.
     """
-    table = read_table(spark, source, name)
-    has_blank_column = " OR ".join(f"count({column}) = 0" for column in table.columns)
-    suspects = (
-        table.groupBy(F.expr("_metadata.file_path AS file"))
-        .agg(F.expr(f"{has_blank_column} AS suspect"))
-        .where("suspect")
-        .selectExpr("url_decode(replace(file, '+', '%2B')) AS file")
-    )
-    for (file,) in suspects.toLocalIterator():
-        present = {column.lower() for column in spark.read.parquet(files.escape(file)).columns}
-        missing = [column for column in table.columns if column not in present]
-        if missing:
-            raise MissingColumnError(f"{name}: {file} lacks the declared columns {', '.join(missing)}")
-    return table
+    path = table_path(source, name)
+    if name not in CATALOG_TABLES or _is_json_lines(path):
+        return path
+    fields = StructType.fromDDL(TABLES[name]).fields
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in fields}
+    for field in fields:
+        field.metadata = {"EXISTS_DEFAULT": absent[field.name]}
+    missing = ", ".join(f"IF({column} = {value}, '{column}', NULL)" for column, value in absent.items())
+    lacking = spark.read.schema(StructType(fields)).parquet(path)
+    lacking = lacking.where(" OR ".join(f"{column} = {value}" for column, value in absent.items()))
+    if found := lacking.selectExpr("_metadata.file_path", f"concat_ws(', ', {missing})").first():
+        raise MissingColumnError(f"{name}: {unquote(found[0])} lacks the declared columns {found[1]}")
+    return path
 
 
 def read_stream(
     spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table as a stream of its files, ``files_per_batch`` at a time if given."""
-    path = table_path(source, name)
+    path = _verified_path(spark, source, name)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a lone file becomes a pattern.
         folder, slash, file = path.rpartition("/")

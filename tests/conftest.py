@@ -1,12 +1,10 @@
-import os
 import re
-from pathlib import Path
 
 import pytest
 
 from earmark.session import build_session
 from tests import handmade
-from tests.support import plan_of
+from tests.support import plan_of, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +25,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

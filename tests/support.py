@@ -1,12 +1,14 @@
 """Helpers shared by the tests: expected rows from SQL, and comparison of results."""
 
 import math
+import os
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from earmark import limits, statements
@@ -14,11 +16,17 @@ from earmark.limits import Limit
 from earmark.schemas import TABLES
 from tests.handmade import typed_rows
 
-ALWAYS_INDEX = {limits.DIRECT_DISTANCES: 1, limits.DIRECT_PROBES: 1}
+ALWAYS_INDEX = {limits.DIRECT_PROBES: 1}
 
 Rows = DataFrame | pa.Table | list[dict]
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def run_sql(folder: str | Path, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in TABLES:

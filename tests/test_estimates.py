@@ -1,19 +1,18 @@
 """The approximate jobs stay within their stated error."""
 
-import os
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
 
 from earmark import limits
 from earmark.operators import profiling
+from earmark.operators.cell_map import CellMap
 from earmark.operators.libraries import Libraries
 from earmark.plans import catalog, features, scoring
 from earmark.schemas import FEATURES, TASTE_FEATURES
 from tests import brute_force
-from tests.support import ALWAYS_INDEX, expected, rows_of, run_sql, settings, tuples_of
+from tests.support import ALWAYS_INDEX, assert_same_rows, expected, rows_of, run_sql, sample_folder, settings, tuples_of
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
@@ -23,7 +22,7 @@ INDEXED = {**ALWAYS_INDEX, limits.CELL_ROWS: 64}
 
 @pytest.fixture(scope="module")
 def larger_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 def test_approximate_picks_are_real_candidates_and_mostly_the_best(spark, larger_tables):
@@ -57,8 +56,27 @@ def test_similar_tracks_are_mostly_the_nearest(spark, larger_tables):
     check_neighbours(found, brute_force.vectors_by_id(expected(larger_tables, "clean_catalog"), TASTE_FEATURES), 0.9)
 
 
-def test_similar_tracks_are_exact_at_full_reach(spark, odd_tables):
-    with settings(spark, {**INDEXED, limits.CELL_ROWS: 4}):
+@pytest.mark.parametrize("job", [scoring.top_picks_approx, scoring.similar_tracks_approx])
+def test_approximate_rows_do_not_depend_on_the_number_of_probes(spark, sample_tables, job):
+    found = []
+    for probes in (1, 10**9):
+        with settings(spark, {limits.CELL_ROWS: 8, limits.DIRECT_PROBES: probes}):
+            found.append(rows_of(job(spark, sample_tables, reach=0.1)))
+    assert_same_rows(*found)
+    assert tuples_of(found[0]) != tuples_of(job(spark, sample_tables, reach=1.0))
+
+
+def test_layers_of_trees_keep_cells_small(spark):
+    tracks = spark.range(20_000).selectExpr("id", "array(double(hash(id)), double(hash(id, 1))) AS vector")
+    with settings(spark, {limits.TREE_LEVELS: 2}):
+        cells = CellMap.fit(tracks, 20_000, 2, levels=5)
+        sizes = dict(tuples_of(cells.with_home_cell(tracks).groupBy("cell").count()))
+    assert len(cells.lower) == 2 and sorted(sizes) == list(range(32, 64)) and max(sizes.values()) < 1.3 * 20_000 / 32
+
+
+@pytest.mark.parametrize("tree_levels", [12, 2])
+def test_similar_tracks_are_exact_at_full_reach(spark, odd_tables, tree_levels):
+    with settings(spark, {**INDEXED, limits.CELL_ROWS: 4, limits.TREE_LEVELS: tree_levels}):
         found = rows_of(scoring.similar_tracks_approx(spark, odd_tables, reach=1.0))
     check_neighbours(found, brute_force.vectors_by_id(expected(odd_tables, "clean_catalog"), TASTE_FEATURES), 1.0)
 

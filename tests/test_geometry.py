@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from earmark.operators import lloyd, probes
+from earmark.operators.cell_map import cell_borders, cells_within, home_cells
 from earmark.operators.geometry import Points, distance, vector_column
-from earmark.operators.track_index import cell_borders, cells_within, home_cells
 from tests import brute_force
 
 # Few distinct coordinates make equal vectors and equal distances common.

@@ -8,7 +8,8 @@ import pytest
 
 from earmark import limits
 from earmark.jobs import JOBS
-from earmark.operators import listener_models
+from earmark.operators import listener_models, lloyd
+from earmark.operators.geometry import Points
 from earmark.operators.ordering import Ordering, number_all
 from earmark.operators.picks import closest_unheard
 from earmark.operators.skew import Side, Tiles, broadcast_if_few, salted_join
@@ -103,7 +104,7 @@ def test_numbering_a_whole_table(spark, size):
     assert tuples_of(number_all(rows, ["key", "value"], "n")) == wanted
 
 
-def test_large_libraries_are_fitted_across_tasks(spark):
+def test_large_libraries_get_the_same_model_across_tasks(spark):
     rng = np.random.default_rng(1)
     points = {"whale": rng.normal(size=(600, 2)), "copies": np.eye(3, 2)[np.arange(90) % 3], "small": np.eye(2)}
     wanted = {"whale": 25, "copies": 9, "small": 1}
@@ -111,6 +112,7 @@ def test_large_libraries_are_fitted_across_tasks(spark):
     with settings(spark, {limits.FIT_ROWS: 50, limits.TILE_ROWS: 200, limits.WINDOW_ROWS: 200}):
         counts = frame(spark, "user_id string, k_wanted int", wanted.items())
         fitted = rows_of(listener_models.fit_per_listener(frame(spark, TRAINING, rows), counts, 2, seed=4))
+    assert_same_rows(fitted, listener_models.fit_per_listener(frame(spark, TRAINING, rows), counts, 2, seed=4))
     models = brute_force.grouped(fitted, "user_id", "cluster")
     for user, library in points.items():
         weights, clusters = 1 + np.arange(len(library)) % 4, models[user]
@@ -133,12 +135,16 @@ def test_a_split_library_gets_through_many_iterations(spark):
     np.testing.assert_allclose([row["centroid"] for row in refined], centres)
 
 
-def test_emptied_clusters_of_a_large_library_start_over(spark):
+def test_emptied_clusters_start_over_alike_on_both_routes(spark):
     points = [[float(x)] for x in (0, 1, 2, 10, 11, 30)]
     training = frame(spark, TRAINING, [("ann", f"t{i}", point, 1) for i, point in enumerate(points)])
     start = frame(spark, CENTROIDS, [("ann", 0, [5.0]), ("ann", 1, [5.0]), ("ann", 2, [-99.0])])
     fitted = listener_models.converge_across_tasks(training, start, 1, Ordering.within(training, ["user_id"]))
-    brute_force.assert_converged(points, 1, [row["centroid"] for row in rows_of(fitted.orderBy("cluster"))], 3)
+    centres = [row["centroid"] for row in rows_of(fitted.orderBy("cluster"))]
+    brute_force.assert_converged(points, 1, centres, 3)
+    same_start = np.array([[5.0], [5.0], [-99.0]])
+    in_task, _ = lloyd.converge(Points(np.array(points)), np.ones(6), same_start, listener_models.TOLERANCE)
+    np.testing.assert_allclose(centres, in_task)
 
 
 @pytest.mark.parametrize(
