@@ -3,12 +3,15 @@
 Every write goes to a new Parquet folder, ``<table>/version=<number>-<full|part>-<token>``, which
 counts only once its marker file exists. A full version replaces everything before it and a partial
 one adds to it. Nothing is ever overwritten or removed, so readers are never disturbed either.
+Versions of several tables that must appear together also wait for one marker that they share.
 """
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +24,21 @@ from earmark.sources.scratch import new_folder
 Merge = Callable[[DataFrame], DataFrame]
 
 _MARKER = "_COMMITTED"
+_JOINT_MARKERS = "_commits"
 _BATCHES_PER_FULL_VERSION = 32
 
 
+class BatchId(NamedTuple):
+    """A micro-batch: the id that its stream keeps across restarts, and its number in that stream."""
+
+    stream: str
+    number: int
+
+
+class StreamMismatchError(RuntimeError):
+    """A stream's saved progress does not belong to the table that it is to continue."""
+
+
 def newest_per(*keys: str) -> Merge:
     """Upsert semantics: of the rows with equal ``keys``, the one written last counts."""
 
@@ -55,26 +70,35 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def replace(self, rows: DataFrame, as_of: date | None = None) -> "StoredTable":
-        """Make ``rows`` the table; if dated, replace only ``as_of``, or else the dates among the rows."""
-        return self._commit(rows, "full", self._next_number(), as_of)
+    def replace(self, rows: DataFrame, as_of: date | None = None, commit: str = "") -> "StoredTable":
+        """Make ``rows`` the table; if dated, replace only ``as_of``, or else the dates among the rows.
 
-    def amend(self, rows: DataFrame, as_of: date | None = None) -> "StoredTable":
+        With a ``commit`` from ``Output.joint_commit``, the change shows only once that ends.
+        """
+        return self._commit(rows, "full", self._next_number(), as_of, commit)
+
+    def amend(self, rows: DataFrame, as_of: date | None = None, commit: str = "") -> "StoredTable":
         """Add ``rows``; the table's merge rule decides what they do to earlier ones."""
-        return self._commit(rows, "part", self._next_number(), as_of)
+        return self._commit(rows, "part", self._next_number(), as_of, commit)
 
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        """Amend with a stream's micro-batch, unless it was stored before a restart.
+    def add_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        """Amend with a stream's next micro-batch; skip one that the same stream stored before a restart.
 
         Now and then the merged table is written instead, so that reading stays cheap.
         """
-        if batch < self._next_number():
+        writer, versions, expected = f"stream{batch.stream.replace('-', '')}", self._versions(), self._next_number()
+        if batch.number > expected or not all(version.endswith(f"-{writer}") for version in versions):
+            raise StreamMismatchError(
+                f"{self.path} does not hold the batches before {batch.number} of stream {batch.stream}; "
+                "restore the table and its progress together, or start over in a new output folder"
+            )
+        if batch.number < expected:
             return
-        if self._merge and batch % _BATCHES_PER_FULL_VERSION == 0 and self.exists():
-            earlier = self.read().withColumn("version", F.lit(0))
-            self._commit(self._merge(earlier.unionByName(rows.withColumn("version", F.lit(1)))), "full", batch)
+        if self._merge and versions and batch.number % _BATCHES_PER_FULL_VERSION == 0:
+            both = self.read().withColumn("version", F.lit(0)).unionByName(rows.withColumn("version", F.lit(1)))
+            self._commit(self._merge(both), "full", batch.number, None, writer)
         else:
-            self._commit(rows, "part", batch)
+            self._commit(rows, "part", batch.number, None, writer)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         """The current rows, of one date if given. Later writes do not affect the returned frame."""
@@ -92,13 +116,20 @@ class StoredTable:
             rows = self._merge(rows)
         return rows.drop("version") if self._schema is None else rows.selectExpr(*self._schema.names)
 
+    def location(self) -> str:
+        """The plain Parquet folder of a table that was last replaced whole, to name it as a job's input."""
+        versions = self._current().get("", [])
+        if len(versions) != 1:
+            raise ValueError(f"{self.path} is not stored in one folder")
+        return files.escape(f"{self.path}/{versions[0]}")
+
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to clear."""
         needed = {version for versions in self._current().values() for version in versions}
         return [f"{self.path}/{version}" for version in self._versions() if version not in needed]
 
-    def _commit(self, rows: DataFrame, extent: str, number: int, as_of: date | None = None) -> "StoredTable":
-        folder = f"{self.path}/version={number:010d}-{extent}-{uuid.uuid4().hex[:8]}"
+    def _commit(self, rows: DataFrame, extent: str, number: int, as_of: date | None, writer: str) -> "StoredTable":
+        folder = f"{self.path}/version={number:010d}-{extent}-{uuid.uuid4().hex[:8]}-{writer}".rstrip("-")
         if as_of is not None:
             # Written straight into the date's folder, so that an empty result replaces the date too.
             rows.drop("as_of").write.parquet(f"{folder}/as_of={as_of}")
@@ -115,7 +146,12 @@ class StoredTable:
         return sorted(path.split("/")[-2:] for path in found)
 
     def _versions(self) -> list[str]:
-        return [version for version, _ in self._inside_versions(_MARKER)]
+        written = {version: version.rpartition("-")[2] for version, _ in self._inside_versions(_MARKER)}
+        pending = {writer for writer in written.values() if writer.startswith("joint")}
+        if pending:
+            markers = files.matching(self.spark, f"{files.escape(self.path.rpartition('/')[0])}/{_JOINT_MARKERS}/*")
+            pending -= {marker.rpartition("/")[2] for marker in markers}
+        return [version for version, writer in written.items() if writer not in pending]
 
     def _next_number(self) -> int:
         numbers = (int(version.removeprefix("version=").partition("-")[0]) for version in self._versions())
@@ -147,6 +183,13 @@ class Output:
     def table(self, name: str, **options) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", **options)
 
+    @contextmanager
+    def joint_commit(self) -> Iterator[str]:
+        """A name under which changes to several of these tables all show at the end of the block, or never."""
+        commit = f"joint{uuid.uuid4().hex}"
+        yield commit
+        files.touch(self.spark, f"{self.folder}/{_JOINT_MARKERS}/{commit}")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return it as stored."""
         return self.table(name).replace(rows).read()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earmark.operators import delivery
 from earmark.sources.inputs import Source, read_stream
-from earmark.sources.tables import Output, newest_per
-from earmark.streaming.runner import drain, surroundings
+from earmark.sources.tables import BatchId, Output, newest_per
+from earmark.streaming.runner import EventLog, drain
 
 
 def stream_publish_timeouts(
@@ -27,16 +27,16 @@ def stream_publish_timeouts(
     receipts = read_stream(spark, source, "publish_receipts", files_per_batch).withColumnRenamed("sent_at", "moment")
     events = runs.unionByName(receipts.drop("playlist_id", "body"), allowMissingColumns=True)
     tables = Output(spark, output)
-    log = tables.table("run_log", schema=events.schema)
+    log = EventLog(tables, "run_log", "run_id", "moment", timeout_seconds)
     schema = "run_id bigint, user_id string, deadline timestamp_ntz, attempts bigint, last_status int, filled boolean"
     progress = tables.table("run_progress", merge=newest_per("run_id"), schema=schema)
 
-    def follow(batch: DataFrame, number: int) -> None:
-        log.add_batch(batch, number)
-        near = surroundings(log, batch, "run_id", "moment", timeout_seconds)
+    def follow(batch: DataFrame, batch_id: BatchId) -> None:
+        log.append(batch)
+        near = log.surroundings(batch)
         started = delivery.served_runs(near.where("affected").selectExpr("run_id", "user_id", "moment AS requested_at"))
         sent = near.where("receipt_id IS NOT NULL").drop("user_id").withColumnRenamed("moment", "sent_at")
-        progress.add_batch(delivery.progress_by_deadline(started, sent, timeout_seconds), number)
+        progress.add_batch(delivery.progress_by_deadline(started, sent, timeout_seconds), batch_id)
 
     drain(events, tables, "run_progress", follow)
     overdue = progress.read().where("NOT filled").drop("filled")

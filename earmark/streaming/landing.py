@@ -8,8 +8,8 @@ from earmark.functions.json_text import is_json
 from earmark.functions.sql import named
 from earmark.operators import lookups, responses
 from earmark.sources.inputs import Source, read_stream
-from earmark.sources.tables import Output, newest_per
-from earmark.streaming.runner import drain, surroundings
+from earmark.sources.tables import BatchId, Output, newest_per
+from earmark.streaming.runner import EventLog, drain
 
 
 def _page_elements(pages: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def stream_page_ingest(
     entries = tables.table("page_entries", schema=_page_elements(pages).schema)
     rejects = tables.table("page_quarantine")
 
-    def store(batch: DataFrame, number: int) -> None:
-        entries.add_batch(_page_elements(batch), number)
-        rejects.add_batch(responses.rejected(batch), number)
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        entries.add_batch(_page_elements(batch), batch_id)
+        rejects.add_batch(responses.rejected(batch), batch_id)
 
     drain(pages, tables, "page_entries", store)
     return entries.read()
@@ -94,14 +94,14 @@ def stream_lookup_join(
     landed = read_stream(spark, source, "responses", files_per_batch)
     batches = lookups.lookup_batches(responses.parse_bodies(landed, responses.LOOKUP_KINDS))
     tables = Output(spark, output)
-    log = tables.table("lookup_log", schema=batches.schema)
+    log = EventLog(tables, "lookup_log", "request_key", "fetched_at", 3600)
     schema = "response_id bigint, partner_id bigint, tracks int, enriched int"
     pairs = tables.table("lookup_pairs", merge=newest_per("response_id"), schema=schema)
 
-    def pair(batch: DataFrame, number: int) -> None:
-        log.add_batch(batch, number)
-        near = surroundings(log, batch, "request_key", "fetched_at", 3600)
-        pairs.add_batch(lookups.pair_lookups(near.where("affected OR kind = 'features'")), number)
+    def pair(batch: DataFrame, batch_id: BatchId) -> None:
+        log.append(batch)
+        near = log.surroundings(batch)
+        pairs.add_batch(lookups.pair_lookups(near.where("affected OR kind = 'features'")), batch_id)
 
     drain(batches, tables, "lookup_pairs", pair)
     return pairs.read()

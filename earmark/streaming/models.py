@@ -16,7 +16,7 @@ from earmark.schemas import AUDIO_FEATURES, TASTE_FEATURES
 from earmark.session import concurrently
 from earmark.sources.inputs import Source, read_stream
 from earmark.sources.scratch import checkpoint
-from earmark.sources.tables import Output, newest_per
+from earmark.sources.tables import BatchId, Output, newest_per
 from earmark.streaming.runner import drain
 
 
@@ -52,9 +52,9 @@ def stream_library_sizes(
     schema = "user_id string, entries bigint, k bigint, last_added_at timestamp_ntz"
     sizes = tables.table("library_sizes", merge=add_up, schema=schema)
 
-    def count(items: DataFrame, number: int) -> None:
+    def count(items: DataFrame, batch_id: BatchId) -> None:
         gains = items.groupBy("playlist_id").agg(*named(entries="count(*)", last_added_at="max(added_at)"))
-        sizes.add_batch(add_up(salted_join(places, gains, ["playlist_id"])), number)
+        sizes.add_batch(add_up(salted_join(places, gains, ["playlist_id"])), batch_id)
 
     drain(_new_items(spark, source, files_per_batch), tables, "library_sizes", count)
     return sizes.read()
@@ -82,12 +82,12 @@ def stream_top_picks(
     schema = "user_id string, cluster int, rank int, id string, distance double"
     picks = tables.table("current_picks", merge=best, schema=schema)
 
-    def score(analysed: DataFrame, number: int) -> None:
+    def score(analysed: DataFrame, batch_id: BatchId) -> None:
         rated = analysed.drop("mode").distinct().join(popularity, "id")
         tracks = checkpoint(rated.selectExpr("id", f"{scaler.vector(TASTE_FEATURES)} AS vector"))
         per_id = lookup_side(tracks.groupBy("id").agg(*named(vector="IF(count(*) = 1, first(vector), NULL)")))
         heard = checkpoint(holdings.join(per_id, "id"))
-        picks.add_batch(closest_unheard(data.centroids, heard, tracks, len(TASTE_FEATURES), n), number)
+        picks.add_batch(closest_unheard(data.centroids, heard, tracks, len(TASTE_FEATURES), n), batch_id)
 
     arriving = catalog.finite_audio(read_stream(spark, source, "catalog_features", files_per_batch))
     drain(arriving, tables, "current_picks", score)
@@ -110,23 +110,23 @@ def stream_kmeans_update(
     )
     tracks = data.catalog.selectExpr("id", f"{scaler.vector(TASTE_FEATURES)} AS vector")
 
-    def current() -> DataFrame:
-        stored = moved.read()
-        unseen = data.centroids.join(stored, CLUSTER, "left_anti").selectExpr(*CLUSTER, "centroid", "0L AS absorbed")
+    def current(listeners: DataFrame | None = None) -> DataFrame:
+        stored, saved = moved.read(), data.centroids
+        if listeners is not None:
+            stored, saved = (frame.join(listeners, "user_id", "left_semi") for frame in (stored, saved))
+        unseen = saved.join(stored, CLUSTER, "left_anti").selectExpr(*CLUSTER, "centroid", "0L AS absorbed")
         return stored.selectExpr("*", "true AS is_stored").union(unseen.selectExpr("*", "false"))
 
-    def absorb(items: DataFrame, number: int) -> None:
-        centroids, entries = concurrently(
-            spark,
-            lambda: checkpoint(current()),
-            lambda: checkpoint(Libraries(places, items).holdings().join(tracks, "id")),
-        )
+    def absorb(items: DataFrame, batch_id: BatchId) -> None:
+        entries = checkpoint(Libraries(places, items).holdings().join(tracks, "id"))
+        # The first batch copies every saved model into the table; later ones touch only their own listeners'.
+        centroids = checkpoint(current(entries.select("user_id").distinct() if batch_id.number else None))
         sums = named(gained="sum(weight)", sums=vector_sum("vector", len(TASTE_FEATURES), "weight"))
         gains = assign(entries, centroids).groupBy(*CLUSTER).agg(*sums)
         mean = "zip_with(centroid, sums, (c, s) -> (c * (absorbed + 1) + s) / (absorbed + 1 + gained))"
         changed = centroids.join(gains, CLUSTER, "left").where("gained > 0 OR NOT is_stored")
         updates = f"coalesce({mean}, centroid) AS centroid", "absorbed + coalesce(gained, 0) AS absorbed"
-        moved.add_batch(changed.selectExpr(*CLUSTER, *updates), number)
+        moved.add_batch(changed.selectExpr(*CLUSTER, *updates), batch_id)
 
     drain(_new_items(spark, source, files_per_batch), tables, "current_centroids", absorb)
     centroids = current().drop("is_stored")

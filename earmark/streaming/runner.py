@@ -1,28 +1,31 @@
 """Run a stream over the files that have arrived, and store its micro-batches exactly once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 
 from earmark.operators.skew import lookup_side
+from earmark.sources import files
 from earmark.sources.scratch import checkpoint
-from earmark.sources.tables import Output, StoredTable
+from earmark.sources.tables import BatchId, Output
 
 
 def drain(
-    stream: DataFrame, tables: Output, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, tables: Output, name: str, handle: Callable[[DataFrame, BatchId], None], mode: str = "append"
 ) -> None:
     """Pass all unseen input to ``handle`` in micro-batches, then stop.
 
     Progress and state are kept beside the tables. After a stop Spark repeats the last micro-batch
-    under the same number, which ``StoredTable.add_batch`` then skips.
+    under the same id, which ``StoredTable.add_batch`` then skips.
     """
+    stream_id = Future()
 
     def handle_once_computed(batch: DataFrame, number: int) -> None:
         # State is only saved for partitions that were read to the end, whatever ``handle`` needs of them.
         batch.persist().count()
         try:
-            handle(batch, number)
+            handle(batch, BatchId(stream_id.result(), number))
         finally:
             batch.unpersist()
 
@@ -34,21 +37,45 @@ def drain(
         .start()
     )
     try:
+        stream_id.set_result(str(query.id))
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def surroundings(log: StoredTable, batch: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
-    """The logged events that share a ``key`` with the batch and lie within ``seconds`` of its time span.
+class EventLog:
+    """Events by day, for a stream that relates each to those with its ``key`` up to ``seconds`` after its ``time``.
 
-    ``affected`` marks those that are not later than the batch: an event of the batch may follow them
-    in time, and everything else that does is included. The time filter reaches the Parquet scan.
+    A micro-batch that is repeated after a stop is logged again, like any other redelivered row.
     """
-    first, last = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-    if first is None:
-        return batch.selectExpr("*", "false AS affected")
-    first, last, margin = f"TIMESTAMP_NTZ '{first}'", f"TIMESTAMP_NTZ '{last}'", f"INTERVAL {int(seconds)} SECONDS"
-    in_span = log.read().where(f"{time} BETWEEN {first} - {margin} AND {last} + {margin}")
-    related = in_span.join(lookup_side(batch.select(key).distinct()), key, "left_semi")
-    return checkpoint(related.selectExpr("*", f"{time} <= {last} AS affected"))
+
+    def __init__(self, tables: Output, name: str, key: str, time: str, seconds: int):
+        self._spark, self._path = tables.spark, f"{tables.folder}/{name}"
+        self._key, self._time, self._seconds = key, time, max(int(seconds), 1)
+
+    def append(self, batch: DataFrame) -> None:
+        dated = batch.selectExpr("*", f"date({self._time}) AS day")
+        dated.write.mode("append").partitionBy("day").parquet(self._path)
+
+    def folders_near(self, batch: DataFrame) -> list[str]:
+        """The logged days that can hold the batch's surroundings. No other day's files are listed or opened."""
+        margin = f"INTERVAL {2 * self._seconds} SECONDS"
+        days = batch.selectExpr(f"explode(sequence(date({self._time} - {margin}), date({self._time} + {margin}))) day")
+        wanted = {name for (name,) in days.distinct().selectExpr("concat('day=', day)").collect()}
+        logged = files.matching(self._spark, f"{files.escape(self._path)}/day=*")
+        return sorted(folder for folder in logged if folder.rpartition("/")[2] in wanted)
+
+    def surroundings(self, batch: DataFrame) -> DataFrame:
+        """The logged events that share a key with one of the batch and lie in its period of ``seconds`` or next to it.
+
+        ``affected`` marks those that an event of the batch may follow; all else that follows them is included.
+        """
+        folders = self.folders_near(batch)
+        if not folders:
+            return batch.selectExpr("*", "false AS affected")
+        period = f"floor(CAST({self._time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(24, 6)) / {self._seconds})"
+        steps = batch.selectExpr(self._key, f"{period} AS period", "explode(array(-1, 0, 1)) AS step")
+        near = steps.selectExpr(self._key, "period + step AS period", "step").groupBy(self._key, "period").min("step")
+        events = self._spark.read.schema(batch.schema).parquet(*map(files.escape, folders))
+        related = events.selectExpr("*", f"{period} AS period").join(lookup_side(near), [self._key, "period"])
+        return checkpoint(related.selectExpr(*batch.columns, "`min(step)` <= 0 AS affected"))

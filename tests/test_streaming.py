@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, also across restarts and crashes."""
 
 import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,8 +14,9 @@ from earmark.jobs import JOBS
 from earmark.schemas import TABLES, TASTE_FEATURES
 from earmark.sources.tables import Output, StoredTable
 from earmark.streaming import alerts
+from earmark.streaming.runner import EventLog
 from tests import brute_force, handmade
-from tests.support import assert_same_rows, expected, rows_of, settings, tuples_of
+from tests.support import assert_same_rows, expected, frame, rows_of, settings, tuples_of
 
 STREAMED_TABLES = {
     "stream_page_ingest": ["responses"],
@@ -57,7 +59,7 @@ def run_with_a_crash(spark, name, landing, output, monkeypatch):
 
     def store_then_crash(table, rows, batch, add_batch=StoredTable.add_batch):
         add_batch(table, rows, batch)
-        if batch == 1:
+        if batch.number == 1:
             raise InterruptedError("made-up crash")
 
     landing.deliver(0, 1)
@@ -81,10 +83,33 @@ def test_unusable_pages_are_quarantined(spark, odd_tables, tmp_path):
     assert_same_rows(Output(spark, tmp_path).table("page_quarantine").read().select(*wanted[0]), wanted)
 
 
-def test_picks_do_not_depend_on_batches(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("copied", ["latest_tracks", "_progress"])
+def test_a_table_and_its_progress_cannot_be_parted_unnoticed(spark, odd_tables, tmp_path, copied):
+    landing = Landing(odd_tables, tmp_path, ["responses"])
+    landing.deliver(0)
+    JOBS["stream_track_upsert"](spark, landing.source, tmp_path / "old")
+    shutil.copytree(tmp_path / "old" / copied, tmp_path / "new" / copied)
+    landing.deliver(1)
+    with pytest.raises(StreamingQueryException, match="StreamMismatchError"):
+        JOBS["stream_track_upsert"](spark, landing.source, tmp_path / "new")
+
+
+def test_a_batch_reads_only_the_logged_days_and_keys_near_it(spark, tmp_path):
+    def events(*rows):
+        return frame(spark, "key string, moment timestamp_ntz", [(key, handmade.at(3600 * hours)) for key, hours in rows])
+
+    log = EventLog(Output(spark, tmp_path), "log", "key", "moment", 3600)
+    log.append(events(*((key, 10 + 24 * day) for key in "ab" for day in range(20))))
+    batch = events(("a", 10.2), ("b", 10.2 + 24 * 19))
+    assert [folder[-10:] for folder in log.folders_near(batch)] == ["2024-03-10", "2024-03-29"]
+    assert_same_rows(log.surroundings(batch).where("affected").drop("affected"), events(("a", 10), ("b", 10 + 24 * 19)))
+
+
+def test_picks_do_not_depend_on_batches_or_crashes(spark, odd_tables, tmp_path, monkeypatch):
     landing = Landing(odd_tables, tmp_path, ["catalog_features"])
-    landing.deliver(0, 1, 2)
-    picks = JOBS["stream_top_picks"](spark, landing.source, tmp_path / "out", files_per_batch=1)
+    # The first run fixes the scaling, so it must see the whole catalog.
+    landing.deliver(2)
+    picks = run_with_a_crash(spark, "stream_top_picks", landing, tmp_path / "out", monkeypatch)
     assert_same_rows(picks, expected(odd_tables, "stream_top_picks"))
 
     # This analysis would shift the catalog's statistics, but a resumed stream keeps its first scaling.
