@@ -2,9 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +15,14 @@ from earmark.sources.inputs import table_path
 from earmark.sources.tables import Output
 
 
-def _converter(annotation) -> Callable[[str], object]:
+def _parsing(annotation) -> dict:
+    """How ``argparse`` is to read a parameter of this type."""
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
     kind = next(iter(get_args(annotation)), annotation)
-    return kind.fromisoformat if kind in (date, datetime) else kind
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
 def _table_location(text: str) -> tuple[str, str]:
@@ -29,7 +34,7 @@ def _table_location(text: str) -> tuple[str, str]:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="earmark", description="Content-based track recommendation on Spark.")
+    parser = argparse.ArgumentParser(prog="earmark", description="Content-based track picks on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
@@ -41,8 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder for the job's tables; without it, the first rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "output":
-                option, convert = f"--{parameter.name.replace('_', '-')}", _converter(parameter.annotation)
-                command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+                option, parsing = f"--{parameter.name.replace('_', '-')}", _parsing(parameter.annotation)
+                command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
     return parser
 
 

@@ -5,10 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from earmark.plans import catalog, clustering, crawl, features, ingest, publishing, recommend, scoring, upkeep
+from earmark.plans import (
+    catalog,
+    clustering,
+    crawl,
+    features,
+    ingest,
+    publishing,
+    recommend,
+    scoring,
+    stored_models,
+    upkeep,
+)
 from earmark.streaming import alerts, landing, models
 
-_BATCH = (recommend, ingest, crawl, upkeep, catalog, features, clustering, scoring, publishing)
+_BATCH = (recommend, ingest, crawl, upkeep, catalog, features, clustering, scoring, stored_models, publishing)
 _STREAMING = (landing, models, alerts)
 
 # A job is a public function of these modules that takes ``spark`` and ``source`` first.

@@ -52,11 +52,6 @@ class Libraries:
         wanted = listeners.select("user_id").distinct()
         return replace(self, places=checkpoint(self.places.join(wanted, "user_id", "left_semi")))
 
-    def listed_only(self) -> "Libraries":
-        """The same libraries without the items of playlists that nobody lists."""
-        listed = self.places.select("playlist_id").distinct()
-        return replace(self, items=checkpoint(self.items.join(listed, "playlist_id", "left_semi")))
-
     def largest(self) -> str | None:
         """The listener with most entries, the lowest id if tied."""
         sizes = self.spread(count_items(self.items)).groupBy("user_id").agg(*named(entries="sum(count)"))
@@ -71,9 +66,10 @@ class Libraries:
         entries = self.spread(count_items(self.items if keep_null_ids else self.tracks, "id"))
         return entries.groupBy("user_id", "id").agg(*named(weight="sum(count)"))
 
-    def dated_entries(self) -> DataFrame:
+    def dated_entries(self, keep_null_ids: bool = False) -> DataFrame:
         """Partial counts (user_id, id, added_on, count) of the entries per track and day; the day may be null."""
-        return self.spread(count_items(self.tracks.selectExpr("*", "date(added_at) AS added_on"), "id", "added_on"))
+        items = self.items if keep_null_ids else self.tracks
+        return self.spread(count_items(items.selectExpr("*", "date(added_at) AS added_on"), "id", "added_on"))
 
     def track_ids(self) -> DataFrame:
         """The distinct ids that are in anybody's library."""

@@ -10,6 +10,7 @@ from math import isfinite
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earmark.functions.features import finite_or_null, is_finite, vector
 from earmark.functions.sql import double, named
@@ -108,6 +109,38 @@ class Scaler:
         return frame.selectExpr(*map(column, frame.columns))
 
 
+@dataclass(frozen=True)
+class ModelSpace:
+    """All that turns a track into a model's vector. It is stored with the model, so that scoring fits nothing."""
+
+    scaler: Scaler
+    method: Method
+    absolute_loudness: bool
+
+    @classmethod
+    def fit(cls, tracks: DataFrame, features: Sequence[str], method: Method, absolute_loudness: bool) -> "ModelSpace":
+        return cls(Scaler.fit(_with_loudness(tracks, absolute_loudness), features), method, absolute_loudness)
+
+    @classmethod
+    def stored_with(cls, model: DataFrame) -> "ModelSpace | None":
+        """The space that ``describe`` added to a model, or None if that has no rows."""
+        row = model.select("scaling.method", "absolute_loudness").first()
+        return row and cls(Scaler.from_model(model), *row)
+
+    def describe(self, model: DataFrame) -> DataFrame:
+        scaling = self.scaler.description(list(self.scaler.spreads), self.method)
+        return model.selectExpr("*", f"{scaling} AS scaling", f"{bool(self.absolute_loudness)} AS absolute_loudness")
+
+    def vectors(self, tracks: DataFrame) -> DataFrame:
+        """(id, vector) of complete tracks."""
+        scaled = self.scaler.vector(list(self.scaler.spreads), self.method)
+        return _with_loudness(tracks, self.absolute_loudness).selectExpr("id", f"{scaled} AS vector")
+
+
+def _with_loudness(tracks: DataFrame, absolute: bool) -> DataFrame:
+    return tracks.withColumn("loudness", F.abs("loudness")) if absolute else tracks
+
+
 def unit_std_per_group(frame: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
     """Divide complete rows by the deviations within their own group, for any number of groups."""
     frame = checkpoint(frame)

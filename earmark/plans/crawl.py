@@ -9,6 +9,7 @@ from earmark.plans.datasets import Datasets, crawled_libraries
 from earmark.schemas import LOOKUP_SIZE
 from earmark.session import concurrently
 from earmark.sources.inputs import Source
+from earmark.sources.scratch import checkpoint
 from earmark.sources.scratch import stage
 
 
@@ -73,11 +74,17 @@ def plan_refits(spark: SparkSession, source: Source) -> DataFrame:
     ``added`` and ``removed`` count entries against the saved library. Moving a track between playlists
     is no change.
     """
-    data = Datasets(spark, source)
+    return refit_verdicts(Datasets(spark, source))[0]
+
+
+def refit_verdicts(data: Datasets) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``plan_refits``, and the crawled holdings that they judge."""
     crawled = crawled_libraries(data.parse("listing", "page"))
     old, new = concurrently(
-        spark, lambda: data.saved.of(crawled.places).holdings(), lambda: crawled.holdings(keep_null_ids=True)
+        data.spark,
+        lambda: data.saved.of(crawled.places).holdings(),
+        lambda: checkpoint(crawled.holdings(keep_null_ids=True)),
     )
     modelled = data.centroids.selectExpr("user_id", "true AS has_model").distinct()
     changes = library_changes(old, new).join(modelled, "user_id", "left").fillna({"has_model": False})
-    return changes.selectExpr("*", "added > 0 OR removed > 0 OR NOT has_model AS refit")
+    return changes.selectExpr("*", "added > 0 OR removed > 0 OR NOT has_model AS refit"), new

@@ -1,29 +1,44 @@
 """The clustering jobs give converged k-means models, and report the right things about them."""
 
 from collections import Counter
+from dataclasses import astuple
 from math import ceil, isfinite
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from earmark.operators import lloyd, shared_models
+from earmark.operators import shared_models
+from earmark.operators.scaling import Scaler
 from earmark.plans import clustering
 from earmark.schemas import FEATURES, TASTE_FEATURES
 from earmark.sources.tables import Output
 from tests import brute_force
-from tests.support import expected, frame, rows_of, tuples_of
+from tests.support import assert_same_rows, expected, frame, rows_of, tuples_of
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 
-def test_kmeans_per_user(spark, tables):
+def check_stored_model(spark, folder, name, centres, tracks, features, method):
+    """The table holds these centres, with the method and the statistics of ``tracks`` in the order of ``features``."""
+    model = Output(spark, folder).table(name).read()
+    assert sorted(row["centroid"] for row in rows_of(model)) == sorted(centres)
+    assert tuples_of(model.select("scaling.method").distinct()) == [(method,)]
+    spreads, values = Scaler.from_model(model).spreads, brute_force.scaled(tracks, features, "raw")
+    assert tuple(spreads) == features
+    statistics = np.array([values.mean(0), values.std(0, ddof=1), values.min(0), values.max(0)]).T
+    np.testing.assert_allclose([astuple(spread) for spread in spreads.values()], statistics, atol=1e-9)
+
+
+def test_kmeans_per_user(spark, tables, tmp_path):
     vectors = brute_force.vectors_by_id(expected(tables, "clean_catalog"), TASTE_FEATURES)
     known = brute_force.grouped(expected(tables, "known_tracks"), "user_id")
     entries = brute_force.entry_counts(expected(tables, "saved_entries"))
-    models = brute_force.grouped(rows_of(clustering.kmeans_per_user(spark, tables)), "user_id", "cluster")
+    models = brute_force.grouped(rows_of(clustering.kmeans_per_user(spark, tables, tmp_path)), "user_id", "cluster")
+    stored = [row["centroid"] for clusters in models.values() for row in clusters]
+    catalog = expected(tables, "clean_catalog")
+    check_stored_model(spark, tmp_path, "library_centroids", stored, catalog, TASTE_FEATURES, "zscore")
     assert models.keys() == known.keys()
     for user, clusters in models.items():
         points, weights = [vectors[row["id"]] for row in known[user]], [row["weight"] for row in known[user]]
@@ -33,16 +48,18 @@ def test_kmeans_per_user(spark, tables):
         assert {(row["k"], row["total_weight"]) for row in clusters} == {(len(centres), sum(weights))}
 
 
-def test_kmeans_fixed(spark, tables):
+def test_kmeans_fixed(spark, tables, tmp_path):
     vectors = brute_force.vectors_by_id(expected(tables, "clean_catalog"), FEATURES)
     points = [vectors[track] for track in {row["id"] for row in expected(tables, "known_tracks")}]
-    clusters = rows_of(clustering.kmeans_fixed(spark, tables).orderBy("cluster"))
+    clusters = rows_of(clustering.kmeans_fixed(spark, tables, tmp_path).orderBy("cluster"))
     centres = [row["centroid"] for row in clusters]
     labels = brute_force.assert_converged(points, 1, centres, 4)
     errors = np.bincount(labels, brute_force.nearest(points, centres)[1] ** 2)
     assert [row["tracks"] for row in clusters] == list(np.bincount(labels))
     assert [row["squared_error"] for row in clusters] == pytest.approx(errors)
     assert {(row["all_tracks"], row["distance_measure"]) for row in clusters} == {(len(points), "euclidean")}
+    catalog = expected(tables, "clean_catalog")
+    check_stored_model(spark, tmp_path, "shared_centroids", centres, catalog, FEATURES, "zscore")
 
 
 def test_k_sweep(spark, tables):
@@ -83,26 +100,40 @@ def centres_of(rows):
     return [centroid for _, centroid in sorted({row["cluster"]: row["centroid"] for row in rows}.items())]
 
 
-def test_cluster_pool(spark, odd_tables):
-    rows = rows_of(clustering.cluster_pool(spark, odd_tables))
-    points = check_labels(rows, expected(odd_tables, "pool_upsert"), centres_of(rows))
-    brute_force.assert_converged(points, 1, centres_of(rows), 4)
+def test_cluster_pool(spark, odd_tables, tmp_path):
+    rows, pool = rows_of(clustering.cluster_pool(spark, odd_tables, tmp_path)), expected(odd_tables, "pool_upsert")
+    brute_force.assert_converged(check_labels(rows, pool, centres_of(rows)), 1, centres_of(rows), 4)
+    check_stored_model(spark, tmp_path, "pool_centroids", centres_of(rows), pool, FEATURES, "unit_std")
+    assert Output(spark, tmp_path).table("labelled_pool").read().count() == len(pool)
 
 
-def test_cluster_per_source(spark, odd_tables):
-    rows = rows_of(clustering.cluster_per_source(spark, odd_tables))
+def test_cluster_per_source(spark, odd_tables, tmp_path):
+    rows = rows_of(clustering.cluster_per_source(spark, odd_tables, tmp_path))
     sources = brute_force.grouped(rows, "source")
     fetched = [row for row in expected(odd_tables, "library_features") if None not in row.values()]
     check_labels(sources["catalog"], expected(odd_tables, "clean_catalog"), centres_of(rows))
     brute_force.assert_converged(check_labels(sources["library"], fetched, centres_of(rows)), 1, centres_of(rows), 4)
+    check_stored_model(spark, tmp_path, "catalog_centroids", centres_of(rows), fetched, FEATURES, "unit_std")
+    assert Output(spark, tmp_path).table("labelled_catalog").read().count() == len(rows)
 
 
-def test_cluster_minmax(spark, tables):
+@pytest.mark.parametrize(
+    ("folder", "scaling"), [("sample_tables", "minmax"), ("odd_tables", "minmax"), ("odd_tables", "raw")]
+)
+def test_cluster_minmax(spark, request, tmp_path, folder, scaling):
+    tables = request.getfixturevalue(folder)
     appended = expected(tables, "pool_append")
     pool = [row for row in appended if all(row[name] is not None and isfinite(row[name]) for name in FEATURES)]
-    points, values = (brute_force.scaled(pool, FEATURES, method) for method in ("minmax", "raw"))
+    points, values = (brute_force.scaled(pool, FEATURES, method) for method in (scaling, "raw"))
     in_catalog = np.array([row["source"] == "catalog" for row in pool])
-    models = brute_force.grouped(rows_of(clustering.cluster_minmax(spark, tables)), "user_id", "cluster")
+    rows, stored = rows_of(clustering.cluster_minmax(spark, tables, tmp_path, scaling=scaling)), Output(spark, tmp_path)
+    versions, all_centres = {tuple(row.values()): row for row in pool}.values(), [row["centroid"] for row in rows]
+    check_stored_model(spark, tmp_path, "minmax_clusters", all_centres, versions, FEATURES, scaling)
+    rejected = expected(tables, "response_quarantine")
+    assert_same_rows(stored.table("response_quarantine").read().select(*rejected[0]), rejected)
+    incomplete = sorted((row["id"],) for row in expected(tables, "library_features") if None in row.values())
+    assert tuples_of(stored.table("dropped_tracks").read().where("source = 'fresh'").select("id")) == incomplete
+    models = brute_force.grouped(rows, "user_id", "cluster")
     libraries = brute_force.entry_counts(expected(tables, "user_library"))
     assert set(models) == {user for user, held in libraries.items() if any(row["id"] in held for row in pool)}
     for user, clusters in models.items():
@@ -132,8 +163,7 @@ def test_shared_model_is_as_good_as_mllib(spark):
     np.testing.assert_allclose(shuffled.centres, model.centres)
 
 
-def test_shared_model_finds_vectors_that_the_sample_missed(spark, monkeypatch):
-    monkeypatch.setattr(shared_models, "_SAMPLE_ROWS", 8)
+def test_shared_model_finds_rare_vectors_among_many_copies(spark):
     rows = frame_of(spark, [[0.1, 0.1]] * 500 + [[5, 5], [9, 0]])
     models = shared_models.fit_range(rows, "vector", 5, seed=1)
     assert [model.k for model in models] == [1, 2, 3] and sorted(models[2].sizes) == [1, 1, 500]
@@ -141,7 +171,6 @@ def test_shared_model_finds_vectors_that_the_sample_missed(spark, monkeypatch):
 
 def test_an_unlucky_start_does_not_make_the_error_rise_with_k(spark, monkeypatch):
     starts = {1: [[0.0]], 2: [[1.0], [100.0]], 3: [[1.0], [100.0], [140.0]], 4: [[0.0], [1.0], [2.0], [120.0]]}
-    start_badly = SimpleNamespace(step=lloyd.step, fit=lambda vectors, weights, k, *_: (np.array(starts[k]), None))
-    monkeypatch.setattr(shared_models, "lloyd", start_badly)
+    monkeypatch.setattr(shared_models.SharedModel, "merged", lambda model, k, seed: np.array(starts[k]))
     models = shared_models.fit_range(frame_of(spark, [[0], [1], [2], [100], [140]]), "vector", 4, seed=1)
     assert [model.error for model in models[1:]] == pytest.approx([802, 2, 0.5])

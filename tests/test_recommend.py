@@ -1,27 +1,30 @@
-"""The recommendation jobs: their models are converged k-means, and their picks follow from these."""
+"""The main jobs: their models are converged k-means, and their picks follow from these."""
 
 import json
+from collections import Counter
 from datetime import date
 from math import ceil
 
 import pytest
 
+from earmark import limits
 from earmark.functions import requests
 from earmark.operators.scaling import Scaler
 from earmark.plans import recommend
+from earmark.plans.datasets import ListenerDatasets
 from earmark.plans.publishing import Outbox
 from earmark.schemas import FEATURES, TASTE_FEATURES
 from earmark.sources import files
 from earmark.sources.tables import Output
 from tests import brute_force, handmade
-from tests.support import assert_same_rows, expected, rows_of, settings, tuples_of
+from tests.support import assert_same_rows, expected, frame, plan_of, rows_of, settings, tuples_of
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 MONDAY, LEAP_DAY = date(2024, 1, 8), date(2024, 2, 29)
 
 
-def check_recommendations(result, pool, entries, features, count, k=None):
+def check_picks(result, pool, entries, features, count, k=None):
     vectors = brute_force.vectors_by_id(pool, features)
     candidates = [(row["id"], vectors[row["id"]]) for row in pool if row["in_catalog"]]
     libraries = brute_force.entry_counts(entries)
@@ -40,7 +43,7 @@ def check_recommendations(result, pool, entries, features, count, k=None):
 
 def test_recommend_tracks(spark, tables, tmp_path):
     result = recommend.recommend_tracks(spark, tables, tmp_path)
-    check_recommendations(result, expected(tables, "pool_upsert"), expected(tables, "user_library"), TASTE_FEATURES, 2)
+    check_picks(result, expected(tables, "pool_upsert"), expected(tables, "user_library"), TASTE_FEATURES, 2)
 
     stored = Output(spark, tmp_path)
     assert tuple(Scaler.from_model(stored.table("centroids").read()).spreads) == TASTE_FEATURES
@@ -55,9 +58,10 @@ def test_recommend_tracks(spark, tables, tmp_path):
 def test_recommend_fixed_k(spark, odd_tables, tmp_path):
     result = recommend.recommend_fixed_k(spark, odd_tables, tmp_path, LEAP_DAY)
     pool, entries = expected(odd_tables, "pool_upsert"), expected(odd_tables, "user_library")
-    check_recommendations(result, pool, entries, FEATURES, 5, k=4)
-    titles = Outbox(Output(spark, tmp_path)).playlists.read().select("name").distinct()
-    assert tuples_of(titles) == [("2024년 02월 5주차 추천 플레이리스트",)]
+    check_picks(result, pool, entries, FEATURES, 5, k=4)
+    bodies = Outbox(Output(spark, tmp_path)).playlists.read().select("body").distinct()
+    fields = {"name": "2024년 02월 5주차 추천 플레이리스트", "description": requests.MONDAY_DESCRIPTION, "public": False}
+    assert tuples_of(bodies) == [(json.dumps(fields, ensure_ascii=False, separators=(",", ":")),)]
 
 
 def test_one_listener_gets_a_pool_of_their_own(spark, tables):
@@ -68,7 +72,19 @@ def test_one_listener_gets_a_pool_of_their_own(spark, tables):
     fetched = expected(tables, "library_features")
     fresh = {row["id"]: row for row in fetched if row["id"] in held and None not in row.values()}
     pool = [row | {"in_catalog": track in catalog} for track, row in (catalog | fresh).items()]
-    check_recommendations(recommend.recommend_one_listener(spark, tables), pool, entries, TASTE_FEATURES, 2)
+    check_picks(recommend.recommend_one_listener(spark, tables), pool, entries, TASTE_FEATURES, 2)
+
+
+def test_only_the_one_listeners_listing_and_pages_are_read(spark, odd_tables):
+    pushed = plan_of(ListenerDatasets(spark, odd_tables, "ann").parse()).partition("PushedFilters")[2]
+    assert "And(EqualTo(kind,listing),EqualTo(request_key,ann))" in pushed
+    assert "And(EqualTo(kind,page),In(request_key" in pushed
+
+
+def test_picks_do_not_depend_on_where_models_are_fitted(spark, odd_tables):
+    with settings(spark, {limits.FIT_ROWS: 2}):
+        across_tasks = rows_of(recommend.recommend_tracks(spark, odd_tables))
+    assert_same_rows(across_tasks, recommend.recommend_tracks(spark, odd_tables))
 
 
 def test_unknown_listener_gets_nothing(spark, odd_tables):
@@ -129,3 +145,55 @@ def test_weekly_playlists_from_first_run_to_reruns(spark, tmp_path, monkeypatch)
     recommend.recommend_one_listener(spark, both, output, "ann")
     bodies = dict(tuples_of(Outbox(Output(spark, output)).ready(MONDAY).select("user_id", "add_body")))
     assert len(queued()) == 3 and requests.URI_PREFIX in bodies["ann"] and bodies["bo b"] == sent["add_body"]
+
+
+def playlists_of(spark, as_of, *listeners):
+    rows = frame(spark, "user_id string, as_of date", [(listener, as_of) for listener in listeners])
+    return rows.selectExpr("*", "array(user_id) AS uris")
+
+
+@pytest.mark.parametrize("stopped_at", ["outbox_tracks", "outbox_playlists", "_commits"])
+def test_a_stopped_rerun_of_a_date_leaves_the_old_outbox_whole(spark, tmp_path, monkeypatch, stopped_at):
+    def stop(spark, path, touch=files.touch):
+        if f"/{stopped_at}/" in path:
+            raise InterruptedError
+        touch(spark, path)
+
+    def listeners():
+        outbox = Outbox(Output(spark, tmp_path))
+        return [tuples_of(table.read().select("user_id")) for table in (outbox.playlists, outbox.tracks)]
+
+    Outbox(Output(spark, tmp_path)).publish(playlists_of(spark, MONDAY, "ann", "bob"), MONDAY)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop)
+        Outbox(Output(spark, tmp_path)).publish(playlists_of(spark, MONDAY, "ann", "cy"), MONDAY)
+    assert listeners() == [[("ann",), ("bob",)]] * 2
+    Outbox(Output(spark, tmp_path)).publish(playlists_of(spark, MONDAY, "ann", "cy"), MONDAY)
+    assert listeners() == [[("ann",), ("cy",)]] * 2
+
+
+def test_backfill_serves_each_missed_week_from_the_library_of_its_time(spark, tables, tmp_path):
+    missed = sorted((row["user_id"], row["monday"]) for row in expected(tables, "missed_weeks"))
+    bystander = ("bystander", missed[0][1])
+    Outbox(Output(spark, tmp_path)).publish(playlists_of(spark, bystander[1], "bystander"), bystander[1])
+    first, playlists = (rows_of(recommend.backfill_missed_weeks(spark, tables, tmp_path, prefix="")) for _ in range(2))
+    assert_same_rows(playlists, first)
+    assert sorted((row["user_id"], row["as_of"]) for row in playlists) == missed
+
+    vectors = brute_force.vectors_by_id(expected(tables, "clean_catalog"), TASTE_FEATURES)
+    entries = brute_force.grouped(expected(tables, "saved_entries"), "user_id")
+    for row in playlists:
+        own = entries.get(row["user_id"], [])
+        held = Counter(entry["id"] for entry in own if not entry["added_at"] or entry["added_at"].date() < row["as_of"])
+        known = [track for track in held if track in vectors]
+        assert (row["entries"], row["k"]) == (held.total(), len(row["centroids"]))
+        assert row["name"].startswith(f"{row['as_of']:%Y년 %m월} {ceil(row['as_of'].day / 7)}주차")
+        if not known:
+            assert row["centroids"] == row["uris"] == []
+            continue
+        points, weights = [vectors[track] for track in known], [held[track] for track in known]
+        brute_force.assert_converged(points, weights, row["centroids"], ceil(held.total() / 10))
+        picks = brute_force.picks(list(vectors.items()), held, row["centroids"], 2)
+        assert row["uris"] == [track for best in picks for _, track in best]
+    queued = tuples_of(Outbox(Output(spark, tmp_path)).ready().select("user_id", "as_of"))
+    assert sorted(queued) == sorted([bystander, *((row["user_id"], row["as_of"]) for row in playlists if row["k"])])

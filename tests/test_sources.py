@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from earmark.jobs import JOBS
+from earmark.schemas import TABLES
 from earmark.sources import scratch, tables
-from earmark.sources.inputs import MissingColumnError, read_table, read_verified
-from earmark.sources.tables import StoredTable, newest_per
+from earmark.sources.inputs import MissingColumnError, read_table
+from earmark.sources.tables import BatchId, StoredTable, StreamMismatchError, newest_per
 from tests import handmade
 from tests.support import assert_same_rows, expected, frame, rows_of, tuples_of
 
@@ -29,14 +30,25 @@ def test_columns_are_matched_by_name_across_a_folder_pattern(spark, tmp_path):
     rows = [handmade.audio("a"), handmade.audio("b", tempo=None)]
     first, second = (handmade.arrow_table("catalog_features", [row]) for row in rows)
     source = deliver(tmp_path, a=first, b=second.select(second.column_names[::-1]).append_column("extra", [[1]]))
-    assert rows_of(read_verified(spark, source, "catalog_features").orderBy("id")) == rows
+    assert rows_of(read_table(spark, source, "catalog_features").orderBy("id")) == rows
 
 
 def test_a_column_missing_from_one_file_is_named(spark, tmp_path):
     table = handmade.arrow_table("catalog_features", [handmade.audio("a")])
     source = deliver(tmp_path, a=table, b=table.drop_columns("tempo"), c=table)
     with pytest.raises(MissingColumnError, match="week b.*tempo"):
-        read_verified(spark, source, "catalog_features")
+        read_table(spark, source, "catalog_features")
+
+
+@pytest.mark.parametrize(
+    "name", ["outbox_tracks", "weekly_playlists", "kmeans_per_user", "model_refresh", "stream_feature_moments"]
+)
+def test_a_missing_catalog_column_stops_a_job_before_it_writes(spark, odd_tables, tmp_path, name):
+    source = {table: f"{odd_tables}/{table}.parquet" for table in TABLES}
+    source |= deliver(tmp_path, a=pq.read_table(source["catalog_features"]).drop_columns(["id", "key", "tempo"]))
+    with pytest.raises(MissingColumnError, match="id, key, tempo"):
+        JOBS[name](spark, source, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize("name", ["page_items", "stream_error_windows"])
@@ -97,8 +109,11 @@ def test_batches_are_stored_once_and_folded_now_and_then(spark, tmp_path, monkey
     monkeypatch.setattr(tables, "_BATCHES_PER_FULL_VERSION", 3)
     table = StoredTable(spark, str(tmp_path), merge=lambda rows: rows.selectExpr("sum(n) AS n"))
     for batch in (0, 1, 1, 2, 3, 3, 4):
-        table.add_batch(frame(spark, "n bigint", [(10**batch,)]), batch)
+        table.add_batch(frame(spark, "n bigint", [(10**batch,)]), BatchId("a-1", batch))
     assert tuples_of(table.read()) == [(11111,)] and len(table.superseded()) == 3
+    for stranger in (BatchId("b-2", 0), BatchId("b-2", 5), BatchId("a-1", 6)):
+        with pytest.raises(StreamMismatchError):
+            table.add_batch(frame(spark, "n bigint", [(1,)]), stranger)
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):

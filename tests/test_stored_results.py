@@ -68,3 +68,12 @@ def test_create_requests_replace_only_their_own_dates(spark, odd_tables, tmp_pat
     others = [(row["user_id"], row["as_of"]) for row in expected(odd_tables, "outbox_playlists") if row["as_of"] != day]
     creates = publishing.Outbox(Output(spark, tmp_path / "out")).playlists.read()
     assert sorted(tuples_of(creates.select("user_id", "as_of"))) == sorted([*others, ("zed", day)])
+
+
+def test_library_tracks_are_stored_with_their_quarantine(spark, odd_tables, tmp_path):
+    ingest.library_features(spark, odd_tables, tmp_path)
+    ingest.user_library(spark, odd_tables, tmp_path)
+    rejected = expected(odd_tables, "response_quarantine")
+    assert_same_rows(stored(spark, tmp_path, "response_quarantine").select(*rejected[0]), rejected)
+    paged = [row for row in rejected if row["kind"] in ("listing", "page")]
+    assert_same_rows(stored(spark, tmp_path, "library_quarantine").select(*rejected[0]), paged)
