@@ -69,7 +69,7 @@ class _Stock:
         return times
 
     def _complement(self, gap: int, size: int, free: np.ndarray) -> list[int] | None:
-        """``size`` free lengths that add up to ``gap``, as even as possible, which saves short pieces for short gaps."""
+        """``size`` free lengths that add up to ``gap``, as even as possible to save short pieces for short gaps."""
         if not self.sums[size][gap]:
             return None
         if size < 2:

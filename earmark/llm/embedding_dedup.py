@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earmark.functions.sql import named
 from earmark.llm.cells import TILE, tile_cells
 from earmark.llm.components import label_components, smallest_reachable
 from earmark.llm.spherical import SphericalIndex, unit_rows
@@ -109,12 +110,13 @@ def _find_links(placed: DataFrame, threshold: float, memberships: int) -> DataFr
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    tiles = tile_cells(placed.withColumn("cell", F.explode("cells"))).repartition(task_count(placed, memberships), *TILE)
+    members = placed.withColumn("cell", F.explode("cells"))
+    tiles = tile_cells(members).repartition(task_count(placed, memberships), *TILE)
     compared = tiles.groupBy(*TILE).applyInArrow(compare, "node long, linked_to long, partners long")
     # The index has a bounded number of anchors.
-    cliques = placed.where("clique > 0").groupBy("clique").agg(F.min("node").alias("first"), F.sum("copies").alias("all"))
+    cliques = placed.where("clique > 0").groupBy("clique").agg(*named(leader="min(node)", total="sum(copies)"))
     certain = placed.join(F.broadcast(cliques), "clique", "left").selectExpr(
-        "node", "coalesce(first, node) AS linked_to", "coalesce(`all`, copies) - 1 AS partners"
+        "node", "coalesce(leader, node) AS linked_to", "coalesce(total, copies) - 1 AS partners"
     )
     return compared.unionByName(certain)
 

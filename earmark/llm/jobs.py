@@ -10,7 +10,7 @@ from earmark.llm.embedding_dedup import link_embeddings
 from earmark.llm.html_text import extract_main_text
 from earmark.llm.line_templates import drop_recurring_lines
 from earmark.llm.mixing import cycled_weights, plan_mix
-from earmark.llm.packing import cut_pieces, place_pieces
+from earmark.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from earmark.llm.quality import apply_rules
 from earmark.llm.secret_scan import BASE_DETECTORS, DETECTORS, scan_secrets
 from earmark.llm.simhash import simhash_classes
@@ -39,16 +39,16 @@ def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's log10 probability under a suffix tree that has learned from six sevenths of them."""
     docs, held_out = read(spark, source), _in_fold(2, 7)
     model = fit_suffix_tree(docs.where(~held_out))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.expr(f"{model.train_tokens}L")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_rules(read(spark, source).select("doc_id", "text"), report=counts)
-    return judged.selectExpr("doc_id", *counts, "n_words < 20 OR 100 * n_repeat_words > 30 * n_words base_failed", "kept")
+    base_failed = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed"
+    return judged.selectExpr("doc_id", *counts, base_failed, "kept")
 
 
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,16 +118,25 @@ def near_duplicate_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     return link_embeddings(read(spark, source, "embeddings"), threshold=0.95)
 
 
+def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return cut_pieces(docs, tokenizer, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum of its token ids.
 
     The tokenizer is in ``tokenizer_folder``, by default the one named by the variable TOKENIZER_DIR.
     """
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer, end_id=END_OF_DOCUMENT, capacity=SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_folder)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, source: Source, tokenizer_folder: str | None = None) -> DataFrame:
     """The ``packing_layout`` of all documents."""
     return packing_layout(read(spark, source), tokenizer_folder)
+
+
+def training_sequences(spark: SparkSession, source: Source, tokenizer_folder: str | None = None) -> DataFrame:
+    """The sequences that ``packed_pieces`` lays out, with their token ids."""
+    return assemble_sequences(place_pieces(_pieces(read(spark, source), tokenizer_folder), capacity=SEQUENCE_TOKENS))

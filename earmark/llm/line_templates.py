@@ -56,7 +56,7 @@ def drop_recurring_lines(
 
 
 def _masked_tokens(line: Column) -> Column:
-    """The tokens, with a wildcard for any that holds a digit. A line of little but numbers is data and stays as it is."""
+    """The tokens, with a wildcard for any that holds a digit. A line of little but numbers is data and gets none."""
 
     def mask(words: Column) -> Column:
         masked = F.transform(words, lambda word: F.when(word.rlike("[0-9]"), _WILDCARD).otherwise(word))

@@ -130,7 +130,8 @@ def _draw(units: DataFrame, most_blocks: int, block_rows: int, tasks: int) -> Da
 
 def _balance_block(block: pa.Table, block_rows: int) -> pa.Table:
     block, blocks = block.sort_by([("size", "descending"), ("lot", "ascending")]), block["blocks"][0].as_py()
-    sizes, random = block["size"].to_numpy().astype(float), np.random.default_rng(block["lot"].to_numpy().view(np.uint64))
+    sizes = block["size"].to_numpy().astype(float)
+    random = np.random.default_rng(block["lot"].to_numpy().view(np.uint64))
     chances, certain = np.modf(block["copies"].to_numpy())
     if blocks == 1:
         chances = land(fly(chances, sizes, random), sizes)
@@ -195,7 +196,7 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _repair(landed: np.ndarray, sizes: np.ndarray, target: float, close_enough: float, keep_count: bool) -> np.ndarray:
-    """Make the best trade of a taken unit for another while that helps. Trading with an empty unit adds or drops one."""
+    """Make the best trade of a taken unit for another while that helps. One with an empty unit adds or drops."""
     landed, sizes = np.append(landed, 0), np.append(sizes, 0)
     empty = np.array([] if keep_count else [-1], int)
     while abs(excess := landed @ sizes - target) > close_enough:

@@ -35,7 +35,8 @@ def check_plan(plan: list[dict], rows: list[tuple]) -> dict:
     targets, misses = plain_targets(sizes, weights, 1.5, 2), {}
     for source, docs in brute_force.grouped(plan, "source").items():
         rate = targets[source] / max(sizes[source], 1)
-        assert all((doc["source_size"], doc["target"]) == (sizes[source], pytest.approx(targets[source])) for doc in docs)
+        assert {doc["source_size"] for doc in docs} == {sizes[source]}
+        assert list({doc["target"] for doc in docs}) == [pytest.approx(targets[source])]
         assert all(abs(doc["copies"] - rate) < 1 for doc in docs)
         assert abs(sum(doc["copies"] for doc in docs) - rate * len(docs)) < 2
         misses[source] = abs(sum(doc["copies"] * doc["size"] for doc in docs) - targets[source])

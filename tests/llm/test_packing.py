@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from earmark.llm import __main__ as command_line
 from earmark.llm import jobs
 from earmark.llm.complements import choose_patterns
 from earmark.llm.packing import assemble_sequences, cut_pieces, place_pieces
@@ -47,7 +48,7 @@ def test_sequences_give_back_every_documents_tokens(spark, name):
     awkward = ["it's ~ 's a~b <|endoftext|> ΟΔΟΣ e \u0301x 1234", "a " * 127, "a " * 128]
     rows = [*enumerate([*awkward, *(corpus.prose(size, size) for size in range(60))]), *corpus.odd_rows()]
     pieces = cut_pieces(corpus.documents(spark, rows), tokenizer_file(name), end_id=1, capacity=128)
-    placed = place_pieces(pieces.withColumns({column: F.lit("own") for column in ("rank", "offset", "row")}), capacity=128)
+    placed = place_pieces(pieces.withColumns(dict.fromkeys(("rank", "offset", "row"), F.lit("own"))), capacity=128)
     check_layout(rows_of(placed), 128)
     assert Counter(tuples_of(placed.select(pieces.columns))) == Counter(plain_pieces(rows, 128, name))
     unpacked = Counter(
@@ -58,12 +59,18 @@ def test_sequences_give_back_every_documents_tokens(spark, name):
     assert unpacked == Counter(tuples_of(placed.select("doc_id", "piece", "ids")))
 
 
-def test_job_on_sample_documents(spark, sample_tables):
+def test_jobs_on_sample_documents(spark, sample_tables, tmp_path):
     placed = rows_of(jobs.packed_pieces(spark, sample_tables))
     check_layout(placed, 4096)
     wanted = plain_pieces([(doc["doc_id"], doc["text"]) for doc in corpus.sample_rows(sample_tables)], 4096)
     assert [row[:5] for row in tuples_of(placed)] == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in wanted)
 
+    command_line.run(spark, command_line.parse(["training_sequences", sample_tables, f"{tmp_path}/out"]))
+    sequences = dict(tuples_of(spark.read.parquet(f"{tmp_path}/out").drop("pieces")))
+    for piece in placed:
+        ids = sequences[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert zlib.crc32(ids) == piece["ids_crc32"]
+
 
 def test_empty_table(spark):
     assert rows_of(jobs.packing_layout(corpus.documents(spark, []))) == []

@@ -13,7 +13,8 @@ from tests.support import frame, rows_of
 
 
 def write_corpus(spark, folder, rows, labels):
-    corpus.documents(spark, rows).selectExpr("*", "bigint(length(text)) n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = corpus.documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -21,6 +22,7 @@ def write_corpus(spark, folder, rows, labels):
 def test_stage_by_stage(spark, tmp_path):
     footer, long = "follow us on every channel", prose("near copy", 5_000)
     planted = [(300 + n, f"{prose(f'page {n}', 40)}\n{footer}", "web") for n in range(4)]
+    planted.append((305, f"Read  more\n{footer}\nBack to\ntop", "web"))
     planted += [(310, long, "books"), (311, f"{long} more", "books"), (312, f"{prose(5, 900)} {INSULTS[0]}", "web")]
     rows = [(doc_id, text, "forum") for doc_id, text, _ in labelled_rows()] + planted + corpus.odd_rows()
     folder = write_corpus(spark, tmp_path, rows, [(doc_id, toxic) for doc_id, _, toxic in labelled_rows()])
@@ -36,7 +38,8 @@ def test_stage_by_stage(spark, tmp_path):
         return Counter(row["doc_id"] for row in result)
 
     assert ids(harmless) == Counter(row[0] for row in rows if not any(word in (row[1] or "") for word in INSULTS))
-    assert ids(stripped) == ids(harmless) and [row["doc_id"] for row in stripped if footer in (row["text"] or "")] == [300]
+    assert ids(harmless) - ids(stripped) == {305: 1}
+    assert [row["doc_id"] for row in stripped if footer in (row["text"] or "")] == [300]
     assert all(row["n_chars"] == (row["text"] and len(row["text"])) for row in stripped if row["text"] != "")
     assert ids(stripped) - ids(distinct) == {311: 1, 9002: 1, 9003: 1, 9007: 2}
     assert all(row in distinct for row in mixed) and max(ids(mixed).values()) == 2

@@ -42,7 +42,8 @@ def spans_of(spark, folder, rows) -> list[dict]:
 
 def test_base_spans_equal_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["ToKen", "api_key", "ſecret", "=", ": ", "'", " ", "\n", "😀", "AKIA", "Q7Z3K9W", "0a1b2c3d", "token=", "="]
+    parts = ["ToKen", "api_key", "ſecret", "=", ": ", "'", " ", "\n", "😀"]
+    parts += ["AKIA", "Q7Z3K9W", "0a1b2c3d", "token=", "="]
     rows = [(number, "".join(rng.choices(parts, k=40)), "a") for number in range(400)] + corpus.odd_rows()
     rows.append((500, f"{corpus.prose('long', 50_000)} secret={'0f' * 9}", None))
     texts, found = {row[0]: row[1] for row in rows}, spans_of(spark, tmp_path, rows)

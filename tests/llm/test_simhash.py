@@ -70,7 +70,8 @@ def test_no_link_is_lost_or_invented(spark, distance, segment_bits, block_rows):
 
 
 def test_tiles_of_a_crowded_cell_are_bounded_and_hold_every_open_pair_once(spark):
-    members = spark.range(300).selectExpr("IF(id < 240, 0L, id div 3) AS cell", "IF(id < 160, id % 2 + 1, 0) clique", "id node")
+    columns = "IF(id < 240, 0L, id div 3) AS cell", "IF(id < 160, id % 2 + 1, 0) AS clique", "id AS node"
+    members = spark.range(300).selectExpr(*columns)
     with settings(spark, {BLOCK_ROWS: 20}):
         rows = rows_of(tile_cells(members))
     pairs = Counter()
