@@ -15,6 +15,9 @@ from earmark.llm.mixing import mix_sources
 from earmark.llm.simhash import drop_near_duplicates
 from earmark.llm.staging import stage
 
+# Shorter lines recur by chance and are never taken for boilerplate.
+_LINE_WORDS = 3
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the corpus's labels, finds toxic anywhere in their text.
@@ -27,12 +30,15 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of all documents but the first that has them, and bring ``n_chars`` up to date.
 
-    No row goes. Null and empty texts stay as they are, and repeated rows count as one document.
+    A document goes if that leaves it only lines too short to be judged, as with the copies of a much-copied text.
+    Null and empty texts stay as they are, and repeated rows count as one document.
     """
+    # The text is carried beside the caller's other columns, so that it is shuffled only once.
     others = whole_row().withField("text", F.lit(None).cast("string")).alias("row")
-    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"))
+    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"), min_tokens=_LINE_WORDS)
+    has_content = F.col("text").rlike(rf"\S(?:[^\S\n]++\S++){{{_LINE_WORDS - 1}}}")
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return restore_row(cleaned, text=F.col("text"), **length)
+    return restore_row(cleaned.where((F.col("n_dropped_lines") == 0) | has_content), text=F.col("text"), **length)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats included, in training sequences. Long texts are cut; null and empty ones are one token."""
+    """Place every row, repeats included, in training sequences. Long texts are cut; a null one is one token."""
     return jobs.packing_layout(docs)
 
 
