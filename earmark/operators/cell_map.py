@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark import limits
-from earmark.operators.geometry import matrix, vector_column
+from earmark.operators.geometry import matrix
 from earmark.operators.ordering import top_per_group
 from earmark.operators.skew import Side, TileFunction, Tiles, apply_to_groups, task_count
 from earmark.sources.scratch import checkpoint
@@ -87,10 +87,11 @@ class CellMap:
         per_tree, cells = limits.TREE_LEVELS.of(tracks), None
         everywhere = (f"array_repeat(double('{edge}'), {width})" for edge in ("-inf", "inf"))
         boxes = tracks.sparkSession.sql(f"SELECT 1L, {', '.join(everywhere)}").toDF("cell", "low", "high")
+        lots = tracks.selectExpr("vector", "xxhash64(id, vector) AS lot")
         for above in range(0, levels, per_tree):
             step = min(levels - above, per_tree)
             size = max(_SAMPLE_PER_CELL << step, _LEAST_SAMPLE)
-            sample = tracks.selectExpr("vector", "xxhash64(id, vector) lot").where(f"pmod(lot, {count}) < {size << above}")
+            sample = lots.where(f"pmod(lot, {count}) < {size << above}")
             sample = cells.with_home_cell(sample) if cells else sample.selectExpr("*", "1L AS cell")
             bounded = top_per_group(sample, ["cell"], ["lot"], 2 * size)
             trees = apply_to_groups(boxes, bounded, ["cell"], task_count(tracks, size << above), _builder(step), _TREES)

@@ -137,7 +137,8 @@ class TrackIndex:
             bounded = residents.drop_columns("radius").append_column("radius", pa.array(radius))
             return bounded.append_column("cells", cells_within(matrix(residents["vector"]), reach * radius, top.value))
 
-        at_home, _ = concurrently(probes.sparkSession, lambda: self._cells.with_home_cell(probes), lambda: self._targets)
+        spark = probes.sparkSession
+        at_home, _ = concurrently(spark, lambda: self._cells.with_home_cell(probes), lambda: self._targets)
         schema = probes.selectExpr("*", "array(0L) AS cells").schema
         bounded = checkpoint(self._tiles(at_home, search).apply(bound_at_home, schema, once=True))
         if search.lighten:

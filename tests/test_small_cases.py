@@ -34,7 +34,8 @@ def test_only_whole_json_values_are_json(spark):
 def test_spliced_and_cut_off_bodies_are_judged_as_by_a_strict_parser(spark):
     # Corrupted bodies, made up for this test. Some try to close the envelope in which they are parsed.
     whole = ['{"items":[{"id":"p"}]}', '{"id":"p"}', '[1,{"doc":{"a":[]}}]', '"],\\""', "1"]
-    escapes = ['],"x":[1', '],"closed":true} <html>', '],"doc":[{"items":[]}', ']},"doc":{"a":[1', ']},"x":{"a":[1', "]}}"]
+    escapes = ['],"x":[1', '],"closed":true} <html>', '],"doc":[{"items":[]}']
+    escapes += [']},"doc":{"a":[1', ']},"x":{"a":[1', "]}}"]
     heads = [text[:end] for text in whole for end in range(len(text) + 1)]
     tails = [text[start:] for text in whole for start in range(len(text) + 1)] + escapes
 

@@ -96,7 +96,8 @@ def test_a_table_and_its_progress_cannot_be_parted_unnoticed(spark, odd_tables,
 
 def test_a_batch_reads_only_the_logged_days_and_keys_near_it(spark, tmp_path):
     def events(*rows):
-        return frame(spark, "key string, moment timestamp_ntz", [(key, handmade.at(3600 * hours)) for key, hours in rows])
+        timed = [(key, handmade.at(3600 * hours)) for key, hours in rows]
+        return frame(spark, "key string, moment timestamp_ntz", timed)
 
     log = EventLog(Output(spark, tmp_path), "log", "key", "moment", 3600)
     log.append(events(*((key, 10 + 24 * day) for key in "ab" for day in range(20))))
