@@ -26,6 +26,9 @@ _CHARACTERS_AT_ONCE = 1 << 18
 # The value of chi-squared with one degree of freedom that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _PSEUDO_COUNT = 10
+# The score that clean examples are fitted to. At 0, the bias would sink with the number of examples until a single
+# insult no longer outweighed it.
+_CLEAN_TARGET = 0.05
 
 
 @dataclass(frozen=True)
@@ -188,13 +191,16 @@ def _telling_ngrams(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndar
 def _fit_logistic(
     bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray, l1: float, l2: float, sweeps: int = 100
 ) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression by coordinate descent. A row of ``bits`` packs eight features of all examples."""
-    importance = (len(labels) / 2 / np.bincount(labels))[labels]
+    """Elastic-net logistic regression by coordinate descent.
+
+    A row of ``bits`` packs eight features of all examples.
+    """
+    importance, targets = (len(labels) / 2 / np.bincount(labels))[labels], np.maximum(labels, _CLEAN_TARGET)
     weights, bias, margins = np.zeros(len(ratios)), 0.0, np.zeros(len(labels))
 
     def slope_and_curvature(rows) -> tuple[float, float]:
         predicted = _sigmoid(margins[rows] + bias)
-        return importance[rows] @ (predicted - labels[rows]), importance[rows] @ (predicted * (1 - predicted)) + 1e-9
+        return importance[rows] @ (predicted - targets[rows]), importance[rows] @ (predicted * (1 - predicted)) + 1e-9
 
     for sweep in range(sweeps):
         slope, curvature = slope_and_curvature(slice(None))
