@@ -52,18 +52,18 @@ def closest_unheard(
     """
     wanted = "true" if cluster is None else f"cluster = {int(cluster)}"
     heard, tracks = heard.select("user_id", "id", "vector"), tracks.select("id", "vector")
-    extent, models = concurrently(
-        tracks.sparkSession, lambda: Extent.of(tracks, width), lambda: GroupSizes.measure(centroids, ["user_id"], 1)
+    extent, listeners = concurrently(
+        tracks.sparkSession, lambda: Extent.of(tracks, width), lambda: _per_listener(centroids, heard)
     )
-    index = TrackIndex(tracks, extent, models.rows)
+    index = TrackIndex(tracks, extent, listeners.left_rows)
     many = max(4 * limits.PROBE_RIVALS.of(tracks), extent.size // _TRACKS_PER_CROWDED_CENTROID)
-    if models.largest <= many:
-        picks = _by_search(centroids, heard, index, count, wanted, reach)
+    if listeners.largest_left <= many:
+        picks = _by_search(centroids, heard, listeners, index, count, wanted, reach)
     else:
         crowded = GroupSizes.measure(centroids, ["user_id"], many).oversized
-        others = (frame.join(crowded, "user_id", "left_anti") for frame in (centroids, heard))
+        others = [frame.join(crowded, "user_id", "left_anti") for frame in (centroids, heard)]
         assigned = _by_assigning(centroids.join(crowded, "user_id", "left_semi"), heard, index).where(wanted)
-        searched = _by_search(*others, index, count, wanted, reach).drop("horizon")
+        searched = _by_search(*others, _per_listener(*others), index, count, wanted, reach).drop("horizon")
         picks = checkpoint(searched.unionByName(best_matches(assigned, CLUSTER, count)))
     return picks.select(*CLUSTER, "rank", "id", "distance")
 
@@ -74,13 +74,16 @@ def _by_assigning(centroids: DataFrame, heard: DataFrame, index: TrackIndex) ->
     return assigned.join(heard, ["user_id", "id"], "left_anti")
 
 
-def _by_search(
-    centroids: DataFrame, heard: DataFrame, index: TrackIndex, count: int, wanted: str, reach: float
-) -> DataFrame:
+def _per_listener(centroids: DataFrame, heard: DataFrame) -> Tiles:
     size = limits.TILE_ROWS.of(heard)
     # A centroid grows into a probe with all its rivals, while a heard track shrinks to its id.
     models, libraries = Side(centroids.select(*CLUSTER, "centroid"), ceil(size / 4)), Side(heard, 16 * size)
-    listeners = Tiles.by_key(models, libraries, ["user_id"])
+    return Tiles.by_key(models, libraries, ["user_id"])
+
+
+def _by_search(
+    centroids: DataFrame, heard: DataFrame, listeners: Tiles, index: TrackIndex, count: int, wanted: str, reach: float
+) -> DataFrame:
     equip = probes.equip(limits.PROBE_RIVALS.of(heard), limits.PROBE_HEARD.of(heard), index.extent.corners)
     searching = listeners.apply(equip, probes.SCHEMA, once=True).where(wanted)
 

@@ -73,19 +73,18 @@ def apply_to_groups(
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """A frame's row count, its largest group's, and its ``oversized`` groups, if any, with the ``parts`` each needs."""
+    """A frame's row count, and its ``oversized`` groups, if any, with the ``parts`` each needs."""
 
     keys: list[str]
     rows: int
-    largest: int
     oversized: DataFrame | None
 
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str], limit: int) -> "GroupSizes":
         sizes = frame.groupBy(*keys).count()
-        rows, largest, count = sizes.selectExpr("sum(count)", "max(count)", f"count_if(count > {limit})").first()
+        rows, count = sizes.selectExpr("sum(count)", f"count_if(count > {limit})").first()
         oversized = sizes.where(f"count > {limit}").selectExpr(*keys, f"int(ceil(count / {limit})) AS parts")
-        return cls(list(keys), rows or 0, largest or 0, broadcast_if_few(oversized, count) if count else None)
+        return cls(list(keys), rows or 0, broadcast_if_few(oversized, count) if count else None)
 
     def split(self, frame: DataFrame, by: str) -> DataFrame:
         """Add each row's ``part`` of its group, by the hash of column ``by``, and the group's ``parts``."""
@@ -141,6 +140,9 @@ class Tiles:
     full_tiles: float
     left_is_split: bool
     right_is_split: bool
+    # The left side's own rows, and the most that one key has.
+    left_rows: int
+    largest_left: int
 
     @classmethod
     def by_key(cls, left: Side, right: Side, keys: Sequence[str], pairs: int = 0) -> "Tiles":
@@ -164,6 +166,8 @@ class Tiles:
             "count_if(right_parts > 1) > 0 AS right_is_split",
             "coalesce(sum(l * right_parts + r * left_parts), 0) AS moved",
             "coalesce(sum(l * r), 0) AS pairs",
+            "bigint(coalesce(sum(l), 0)) AS left_rows",
+            "bigint(coalesce(max(l), 0)) AS largest_left",
         ).first()
         hot = shapes.where(is_hot).selectExpr(*(f"{key} AS hot_{key}" for key in keys), *_TILE_COLUMNS[2:])
         if totals.hot_keys:
@@ -186,6 +190,8 @@ class Tiles:
             totals.pairs / (left.limit * right.limit),
             totals.left_is_split,
             totals.right_is_split,
+            totals.left_rows,
+            totals.largest_left,
         )
 
     @classmethod
@@ -203,6 +209,8 @@ class Tiles:
             left_rows / left.limit * right_parts,
             left_parts > 1,
             right_parts > 1,
+            left_rows,
+            left_rows,
         )
 
     def apply(self, function: TileFunction, schema: StructType | str, *, once: bool = False) -> DataFrame:
