@@ -19,11 +19,21 @@ _LONGEST_COMPLEMENT = 3
 def choose_patterns(counts: np.ndarray) -> list[tuple[Pattern, int]]:
     """Patterns, each with its number of sequences, that take all ``counts[length]`` pieces of every length.
 
-    The capacity is the last index of ``counts``. Patterns that fill it exactly are consumed first, longest piece
-    first, and the residue is placed by best fit. Pieces above half the capacity need a sequence each in any case,
-    so their residue is served before the shorter pieces start to combine among themselves.
+    The capacity is the last index of ``counts``. Triples and pairs fill the most gaps exactly, but they can use up
+    short pieces that the residue needs. So the plan is made with complements of up to three, two and one pieces,
+    and the first with the fewest sequences is taken.
     """
-    stock, capacity, chosen = _Stock(counts), len(counts) - 1, []
+    plans = (_plan(_Stock(counts, most)) for most in range(_LONGEST_COMPLEMENT, 0, -1))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(stock: "_Stock") -> list[tuple[Pattern, int]]:
+    """Consume the patterns that fill a sequence exactly, longest piece first, then place the residue by best fit.
+
+    Pieces above half the capacity need a sequence each in any case, so their residue is served before the shorter
+    pieces start to combine among themselves.
+    """
+    capacity, chosen = len(stock.counts) - 1, []
     for longer_than, must_be_exact in product((capacity // 2, 0), (True, False)):
         for length in range(capacity, longer_than, -1):
             while stock.counts[length]:
@@ -35,12 +45,15 @@ def choose_patterns(counts: np.ndarray) -> list[tuple[Pattern, int]]:
 
 
 class _Stock:
-    """The pieces not yet placed. ``sums[k][s]`` counts the ordered choices of k stocked lengths that add up to s."""
+    """The pieces not yet placed, indexed for complements of at ``most`` so many.
+
+    ``sums[k][s]`` counts the ordered choices of k stocked lengths that add up to s.
+    """
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts.copy()
+    def __init__(self, counts: np.ndarray, most: int):
+        self.counts, self.most = counts.copy(), most
         self.sums = [np.eye(1, len(counts), dtype=np.int64)[0]]
-        for _ in range(_LONGEST_COMPLEMENT):
+        for _ in range(self.most):
             self.sums.append(np.convolve(self.sums[-1], counts > 0)[: len(counts)])
 
     def fill_around(self, length: int) -> tuple[Pattern, int]:
@@ -50,14 +63,14 @@ class _Stock:
             pattern[length] += copies
             free[length] -= copies
             gap -= copies * length
-            for size in range(_LONGEST_COMPLEMENT + 1):
+            for size in range(self.most + 1):
                 if (complement := self._complement(gap, size, free)) is not None:
                     return pattern + Counter(complement), 0
             fitting = np.flatnonzero(free[: gap + 1])
             if not len(fitting):
                 return pattern, gap
             length = int(fitting[-1])
-            copies = int(min(free[length], max(gap // length - _LONGEST_COMPLEMENT + 1, 1)))
+            copies = int(min(free[length], max(gap // length - self.most + 1, 1)))
 
     def consume(self, pattern: Pattern) -> int:
         """Take ``pattern`` as often as the counts allow, and say how often."""
@@ -85,6 +98,6 @@ class _Stock:
 
     def _unindex(self, length: int) -> None:
         """Subtract the choices that use ``length`` once, twice or three times, beside lengths that remain."""
-        for size in range(1, _LONGEST_COMPLEMENT + 1):
+        for size in range(1, self.most + 1):
             for uses in range(1, size + 1):
                 self.sums[size][uses * length :] -= comb(size, uses) * self.sums[size - uses][: -uses * length]

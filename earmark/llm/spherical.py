@@ -11,7 +11,7 @@ from math import ceil, log, sqrt
 import numpy as np
 
 _CENTROIDS_PER_LEVEL = 256
-_ROUNDS = 10
+_ITERATIONS = 10
 _ROWS_AT_ONCE = 256
 # Sampled vectors on which recall is measured, and among which large groups of near copies are looked for.
 _TRIALS = 2_048
@@ -27,7 +27,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 def spherical_kmeans(units: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``k`` unit centroids. One that loses all its points stays where it is."""
     centroids = units[random.permutation(len(units))[:k]]
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, (units @ centroids.T).argmax(axis=1), units)
         centroids = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)

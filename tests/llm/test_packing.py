@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter
 from math import ceil
 from pathlib import Path
@@ -102,6 +103,15 @@ def test_known_optimum(lengths, sequences):
     assert sum(times for _, times in choose_patterns(np.bincount(lengths, minlength=101))) == sequences
 
 
+@pytest.mark.parametrize(("shortest", "longest", "copies"), [(1, 4096, 0), (800, 2500, 0), (1, 1200, 500)])
+def test_no_more_sequences_than_plain_best_fit(shortest, longest, copies):
+    lengths, gaps = [*np.random.default_rng(0).integers(shortest, longest + 1, 1_000), *[1500] * copies], []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(tightest) if tightest < len(gaps) else 4096) - length)
+    assert sum(times for _, times in choose_patterns(np.bincount(lengths, minlength=4097))) <= len(gaps)
+
+
 def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     lengths = np.arange(1, 4097)
     counts = np.r_[0, 1e10 * np.exp(-np.log(lengths / 600) ** 2 / 2) / lengths].astype(np.int64)
