@@ -5,7 +5,6 @@ lowest cell that it shares. Pairs never leave a task: only counts and one link p
 compared once, and a very large group of near copies is linked by the triangle inequality, without comparing.
 """
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np

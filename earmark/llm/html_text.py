@@ -41,7 +41,7 @@ class _Element:
     """An element, with what it inherits from those around it. It spans the lines from ``start`` to before ``end``."""
 
     tag: str
-    label: str = ""
+    classes: str = ""
     parent: "_Element | None" = None
     article: "_Element | None" = None
     is_unseen: bool = False
@@ -88,7 +88,7 @@ class _LineReader(HTMLParser):
             return
         parent = self._current
         is_hidden = "hidden" in named or re.search(r"display: *none", named.get("style") or "") is not None
-        element = _Element(tag, label, parent, parent.article, start=len(self.lines))
+        element = _Element(tag, named.get("class") or "", parent, parent.article, start=len(self.lines))
         element.is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN
         element.is_link = parent.is_link or (tag == "a" and "href" in named)
         element.is_prose = tag in _PROSE or (parent.is_prose and tag not in _LAYOUT)
@@ -163,7 +163,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a log scale, one huge paragraph does not push the ordinary ones into the sparse cluster.
     density = smooth(np.log1p(ratios * eligible), sigma)
     dense = eligible & (density >= min(upper_cluster_start(density), density[eligible].max()))
-    return "\n".join(lines[place].text for place in _content_lines(lines, dense) if eligible[place])
+    return "\n".join(lines[place].text for place in _content_lines(lines, reader.elements, dense) if eligible[place])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -198,20 +198,26 @@ def _eligible(lines: list[_Line], elements: list[_Element]) -> np.ndarray:
     return eligible & in_article if np.diff(headlines)[eligible & in_article].any() else eligible
 
 
-def _content_lines(lines: list[_Line], dense: np.ndarray) -> list[int]:
+def _content_lines(lines: list[_Line], elements: list[_Element], dense: np.ndarray) -> list[int]:
     """The region with the most dense text, sections that continue it, and the headline above."""
     weights = Counter()
-    for place in np.flatnonzero(dense):
-        weights[_region_of(lines[place].element)] += len(lines[place].text)
+    for line in (lines[place] for place in np.flatnonzero(dense)):
+        weights[_region_of(line.element)] += 0 if line.is_headline else len(line.text)
     headlines = [place for place, line in enumerate(lines) if line.is_headline and not line.element.is_furniture]
     headed = {_region_of(lines[place].element) for place in headlines}
     best = max(weights, key=lambda one: weights[one] * (_ARTICLE_BONUS if one.article or one in headed else 1))
+    outer = best.parent
+    if not best.article and best not in headed and outer in headed and outer.tag != "body":
+        # If the element with the headline has paragraphs of its own, the densest region is only a part of it.
+        if any(element.tag == "p" and element.parent is outer for element in elements):
+            weights[outer] += weights[best]
+            best = outer
 
     def continues(region: _Element) -> bool:
-        is_alike = (region.parent, region.tag, region.label) == (best.parent, best.tag, best.label)
-        return is_alike and bool(best.label or best.tag == "section" or 2 * weights[region] >= weights[best])
+        is_alike = (region.parent, region.tag, region.classes) == (best.parent, best.tag, best.classes)
+        return is_alike and bool(best.classes or best.tag == "section" or 2 * weights[region] >= weights[best])
 
-    places = sorted(place for region in filter(continues, weights) for place in range(region.start, region.end))
+    places = [place for region in filter(continues, elements) for place in range(region.start, region.end)]
     if best.article:
         return places
     body = [place for place in places if dense[place] or lines[place].element.is_prose]
