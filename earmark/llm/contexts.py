@@ -19,10 +19,10 @@ _END = "END"
 
 @dataclass(frozen=True)
 class Tokens:
-    """The ``symbols`` of several texts in a row, the ``places`` that they have in their texts, and the ``lengths``."""
+    """Several texts in a row, of ``lengths`` tokens each, as ``codes`` into an ``alphabet`` of distinct symbols."""
 
-    symbols: np.ndarray
-    places: np.ndarray
+    alphabet: np.ndarray
+    codes: np.ndarray
     lengths: np.ndarray
 
     @classmethod
@@ -32,10 +32,17 @@ class Tokens:
         tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
         encoded = tokens.flatten().dictionary_encode()
         distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        symbols = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64).view(np.int64)
-        starts = tokens.offsets.to_numpy()
-        places = np.arange(len(encoded), dtype=np.int32) - np.repeat(starts[:-1], np.diff(starts))
-        return cls(symbols[encoded.indices.to_numpy()], places, np.diff(starts))
+        alphabet = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
+        return cls(alphabet, encoded.indices.to_numpy(), tokens.value_lengths().to_numpy())
+
+    def symbols_at(self, places: np.ndarray | slice) -> np.ndarray:
+        return self.alphabet[self.codes[places]]
+
+    def continuing(self, is_marked: np.ndarray) -> np.ndarray:
+        """The places of the marked tokens that follow a marked token of the same text."""
+        follows = is_marked & np.roll(is_marked, 1)
+        follows[np.cumsum(self.lengths) - self.lengths] = False
+        return np.flatnonzero(follows)
 
 
 @dataclass(frozen=True)
@@ -67,26 +74,30 @@ class ContextTree:
         return found.fill_null(ROOT).to_numpy()
 
     def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The node of the longest context before each token, and the tokens for which it has the full depth."""
-        states, active = np.full(len(tokens.symbols), ROOT), np.arange(len(tokens.symbols))
-        for back in range(1, self.depth + 1):
-            active = active[tokens.places[active] >= back - 1]
-            children = self.child(states[active], tokens.symbols[active - back])
-            active = active[children != ROOT]
-            states[active] = children[children != ROOT]
-        return states, active
-
-    def extensions(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """(older symbol, node) for the contexts of the next level. Both their shorter parts must be frequent."""
+        """The node of the longest context before each token, and the places where a longer one could be frequent.
+
+        A context can be frequent only if both its shorter parts are: the one before this token and the last.
+        """
+        states = np.roll(self.child(ROOT, tokens.alphabet)[tokens.codes], 1)
+        extensible = tokens.continuing(states != ROOT)
+        for back in range(2, self.depth + 1):
+            children = self.child(states[extensible], tokens.symbols_at(extensible - back))
+            is_deeper = np.zeros(len(states), bool)
+            is_deeper[extensible] = children != ROOT
+            states[extensible] = np.maximum(children, states[extensible])
+            extensible = tokens.continuing(is_deeper)
+        return states, extensible
+
+    def extensions(self, tokens: Tokens) -> np.ndarray:
+        """(older symbol, node, count) for the possible contexts of the next level."""
         if not self.depth:
-            return self.transitions(tokens)
-        states, deepest = self.walk(tokens)
-        extensible = deepest[1:][(np.diff(deepest) == 1) & (tokens.places[deepest[1:]] > 0)]
-        return tokens.symbols[extensible - self.depth - 1], states[extensible]
+            return np.stack([tokens.alphabet, np.full(len(tokens.alphabet), ROOT), np.bincount(tokens.codes)])
+        states, extensible = self.walk(tokens)
+        return _tally(tokens.alphabet, tokens.codes[extensible - self.depth - 1], states[extensible])
 
-    def transitions(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """(symbol, node of its longest context) for every token."""
-        return tokens.symbols, self.walk(tokens)[0]
+    def transitions(self, tokens: Tokens) -> np.ndarray:
+        """(symbol, node, count) for the tokens in their longest contexts."""
+        return _tally(tokens.alphabet, tokens.codes, self.walk(tokens)[0])
 
     def with_suffixes(self, counts: np.ndarray) -> np.ndarray:
         """From (symbol, node, count) at the longest contexts only, the counts at all their suffixes too."""
@@ -96,3 +107,8 @@ class ContextTree:
             shorter[1] = self.parents[shorter[1]]
             levels.append(add_up(shorter, 2))
         return add_up(np.hstack(levels), 2)
+
+
+def _tally(alphabet: np.ndarray, codes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    pairs, counts = np.unique(codes.astype(np.int64) << 32 | nodes, return_counts=True)
+    return np.stack([alphabet[pairs >> 32], pairs & 0xFFFFFFFF, counts])

@@ -6,12 +6,14 @@ in a few bytes each, where a Spark row per entry would take several times the si
 
 import struct
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earmark.llm.batches import run_starts
 from earmark.operators.skew import task_count
@@ -20,7 +22,8 @@ PARCELS = "route long, parcel binary"
 
 _HEADER = "<3q"
 _ENTRIES_PER_PARCEL = 1 << 16
-_ENTRIES_PER_SLAB = 1 << 19
+_ENTRIES_PER_SLAB = 1 << 16
+_ENTRIES_PER_MERGE = 1_500_000
 
 
 def pack(table: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
@@ -30,7 +33,7 @@ def pack(table: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
     runs = run_starts(routes, table[0, order])
     cuts = runs[run_starts(routes[runs], runs // _ENTRIES_PER_PARCEL)]
     parcels = [_encode(table.take(order[start:end], axis=1)) for start, end in pairwise([*cuts, len(order)])]
-    return pa.record_batch({"route": routes[cuts], "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"route": routes[cuts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
 
 
 def unpack(parcel: bytes) -> np.ndarray:
@@ -50,8 +53,9 @@ def _encode(table: np.ndarray) -> bytes:
 
 
 def deliver(parcels: DataFrame, routes: int, *order: str) -> DataFrame:
-    """Bring each route's parcels together, in the given ``order``."""
-    return parcels.repartition(task_count(parcels, 0, routes / 2), "route").sortWithinPartitions("route", *order)
+    """Bring each route's parcels together, in the given ``order``. Routes are dealt in turn, so no task gets many."""
+    tasks = task_count(parcels, 0, routes / 2)
+    return parcels.repartitionById(tasks, F.col("route").cast("int")).sortWithinPartitions("route", *order)
 
 
 def receive(batches: Iterable[pa.RecordBatch], *labels: str) -> Iterator[tuple[tuple, Iterator[np.ndarray]]]:
@@ -65,13 +69,13 @@ def receive(batches: Iterable[pa.RecordBatch], *labels: str) -> Iterator[tuple[t
         yield label, slabs(unpack(parcel.as_py()) for _, parcel in run)
 
 
-def slabs(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Small tables joined into ones that are worth a vectorised pass."""
+def slabs(tables: Iterable[np.ndarray], size: int = _ENTRIES_PER_SLAB) -> Iterator[np.ndarray]:
+    """Small tables joined into ones of about ``size`` entries."""
     waiting, entries = [], 0
     for table in tables:
         waiting.append(table)
         entries += table.shape[1]
-        if entries >= _ENTRIES_PER_SLAB:
+        if entries >= size:
             slab, waiting, entries = np.hstack(waiting), [], 0
             yield slab
     if waiting:
@@ -88,9 +92,7 @@ def add_up(table: np.ndarray, keys: int) -> np.ndarray:
     return np.vstack([table[:keys].take(runs, axis=1), np.add.reduceat(table[keys:], runs, axis=1)])
 
 
-def add_up_all(tables: Iterator[np.ndarray], keys: int) -> np.ndarray:
-    """``add_up`` over a stream, holding only the distinct keys and one table at a time."""
-    total = add_up(next(tables), keys)
-    for table in tables:
-        total = add_up(np.hstack([total, table]), keys)
-    return total
+def add_up_all(tables: Iterable[np.ndarray], keys: int) -> np.ndarray:
+    """``add_up`` over a stream, holding only the distinct keys and a bounded number of entries beside them."""
+    parts = slabs(tables, _ENTRIES_PER_MERGE)
+    return reduce(lambda total, part: add_up(np.hstack([total, part]), keys), parts, add_up(next(parts), keys))

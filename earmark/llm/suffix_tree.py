@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.limits import Limit
-from earmark.llm.batches import text_slices
+from earmark.llm.batches import run_starts, text_slices
 from earmark.llm.columns import text_or_empty
 from earmark.llm.contexts import ROOT, ContextTree, Tokens
 from earmark.llm.packed import PARCELS, add_up, add_up_all, deliver, pack, receive, slabs, unpack
@@ -28,7 +28,8 @@ from earmark.operators.skew import salted_join
 # Bytes of text per route, which bounds the counts that a task holds.
 ROUTE_BYTES = Limit("routeBytes", 12_000_000)
 
-_BYTES_AT_ONCE = 6_000_000
+_BYTES_AT_ONCE = 4_000_000
+_ENTRIES_AT_ONCE = 500_000
 # Log probabilities are summed as multiples of this, so that sums do not depend on their order.
 _UNIT = 2.0**-32
 # The usual least count for a cell of a G-test; rarer symbols are pooled in one cell.
@@ -52,11 +53,15 @@ class _Routing:
 
     def send(self, table: np.ndarray, salt: np.ndarray) -> pa.RecordBatch:
         """Parcels that take each entry of (symbol, ...) to one lane of its symbol."""
-        return pack(table, (table[0] % self.routes + salt % self.lanes(table[0])) % self.routes)
+        runs = run_starts(table[0])
+        symbols, lengths = table[0, runs], np.diff(runs, append=table.shape[1])
+        per_symbol = np.array([symbols % self.routes, self.lanes(symbols)], np.int32)
+        first, lanes = np.repeat(per_symbol, lengths, axis=1)
+        return pack(table, (first + salt.astype(np.int32) % lanes) % self.routes)
 
     def send_to_all_lanes(self, table: np.ndarray) -> Batches:
         lanes = self.lanes(table[0])
-        for part in np.array_split(np.arange(len(lanes)), ceil(lanes.sum() / 500_000)):
+        for part in np.split(np.arange(len(lanes)), run_starts(np.cumsum(lanes) // _ENTRIES_AT_ONCE)[1:]):
             copies = np.repeat(part, lanes[part])
             yield self.send(table.take(copies, axis=1), np.arange(len(copies)))
 
@@ -76,11 +81,14 @@ class States:
     vocabulary: int
 
     def probabilities(self, counts: np.ndarray, symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token its symbol's count, its probability at the root, and that in its state."""
-        keys, values = np.append(counts[0] + counts[1], np.iinfo(np.int64).max), np.append(counts[2], 0)
+        """Per token its symbol's count, its probability at the root, and that in its state.
+
+        ``counts`` has the ascending sums of symbol and node, and their counts; there is one at least.
+        """
+        keys, values = counts
 
         def count_of(wanted: np.ndarray) -> np.ndarray:
-            places = np.searchsorted(keys, wanted)
+            places = np.searchsorted(keys[:-1], wanted)
             return values[places] * (keys[places] == wanted)
 
         seen = count_of(symbols + ROOT)
@@ -129,21 +137,22 @@ class SuffixTreeModel:
         states = self.states
 
         def offer(batches: Batches) -> Batches:
-            for _, tables in receive(batches):
-                for table in tables:
-                    yield from routing.send_to_all_lanes(table.compress(states.longest[table[1]] == table[1], axis=1))
+            retained = (table.compress(states.longest[table[1]] == table[1], axis=1) for table in _tables(batches))
+            for table in slabs(retained, _ENTRIES_AT_ONCE):
+                yield from routing.send_to_all_lanes(table)
 
         def ask(batches: Batches) -> Batches:
             for batch in text_slices(batches, _BYTES_AT_ONCE):
                 tokens = Tokens.of(batch["text"])
-                order = np.argsort(tokens.symbols)
-                rows = np.repeat(np.arange(len(batch)), tokens.lengths)[order]
+                # Sorting codes with their places attached is several times faster than a stable argsort.
+                order = np.sort(tokens.codes.astype(np.int64) << 32 | np.arange(len(tokens.codes))) & 0xFFFFFFFF
+                rows = np.repeat(np.arange(len(batch), dtype=np.int32), tokens.lengths)[order]
                 nodes = states.longest[states.tree.walk(tokens)[0][order]]
-                questions = np.stack([tokens.symbols[order], nodes, batch["key"].to_numpy()[rows]])
+                questions = np.stack([tokens.symbols_at(order), nodes, batch["key"].to_numpy()[rows]])
                 yield routing.send(questions, batch["salt"].to_numpy()[rows])
 
         def answer(batches: Batches) -> Batches:
-            for sums in slabs(_partial_scores(states, batches)):
+            for sums in slabs(_partial_scores(states, batches), _ENTRIES_AT_ONCE):
                 sums = add_up(sums, 1)
                 # The quotient is added so that ids with a common stride spread too.
                 yield pack(sums, (sums[0] // 251 + sums[0]) % routing.routes)
@@ -155,7 +164,7 @@ class SuffixTreeModel:
                 yield pa.record_batch(columns, ["key", "n_tokens", "n_known", "base_score", "score"])
 
         offers = self.counts.mapInArrow(offer, PARCELS).withColumn("is_question", F.lit(False))
-        questions = texts.withColumn("salt", F.hash("key")).mapInArrow(ask, PARCELS).withColumn("is_question", F.lit(True))
+        questions = texts.withColumn("salt", F.hash("key")).mapInArrow(ask, PARCELS).selectExpr("*", "true")
         answers = deliver(offers.union(questions), routing.routes, "is_question").mapInArrow(answer, PARCELS)
         scores = "key long, n_tokens long, n_known long, base_score double, score double"
         return deliver(answers, routing.routes).mapInArrow(total, scores)
@@ -207,7 +216,12 @@ def _routes_for(docs: DataFrame, text_bytes: int | None) -> int:
     return max(ceil((text_bytes or 0) / ROUTE_BYTES.of(docs)), docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def _count(texts: DataFrame, routing: _Routing, events: Callable[[Tokens], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _tables(batches: Batches) -> Iterator[np.ndarray]:
+    """The stored counts, a parcel at a time. With a context's count of a symbol, each has those of its suffixes."""
+    return (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+
+
+def _count(texts: DataFrame, routing: _Routing, tally: Callable[[Tokens], np.ndarray]) -> DataFrame:
     """Delivered parcels of partial counts (symbol, node, count).
 
     The salt is the context's last symbol, so that a context shares its lane with all its suffixes but the root.
@@ -219,8 +233,7 @@ def _count(texts: DataFrame, routing: _Routing, events: Callable[[Tokens], tuple
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, _BYTES_AT_ONCE):
-            symbols, nodes = events(Tokens.of(batch["text"]))
-            table = add_up(np.stack([symbols, nodes, np.ones_like(nodes)]), 2)
+            table = tally(Tokens.of(batch["text"]))
             yield routing.send(table, last_symbol[table[1]])
 
     return deliver(texts.mapInArrow(count, PARCELS), routing.routes)
@@ -242,7 +255,7 @@ def _divergence_evidence(counts: DataFrame, tree: ContextTree) -> dict[str, np.n
 
     def weigh(batches: Batches) -> Batches:
         sums = np.zeros((len(_EVIDENCE), len(tree.counts)))
-        for symbols, nodes, seen in (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"]):
+        for symbols, nodes, seen in _tables(batches):
             suffixes, frequent = tree.parents[nodes], tree.child(ROOT, symbols)
             after_suffix = seen[np.searchsorted(symbols + nodes, symbols + suffixes)]
             # A lane holds only its part of a frequent symbol's count at the root.
@@ -258,7 +271,8 @@ def _divergence_evidence(counts: DataFrame, tree: ContextTree) -> dict[str, np.n
 
     partial = counts.mapInArrow(weigh, ", ".join(["node long", *(f"{name} double" for name in _EVIDENCE)]))
     totals = partial.groupBy("node").agg(*(F.sum(name).alias(name) for name in _EVIDENCE)).toArrow()
-    return {name: np.bincount(totals["node"].to_numpy(), totals[name].to_numpy(), len(tree.counts)) for name in _EVIDENCE}
+    nodes = totals["node"].to_numpy()
+    return {name: np.bincount(nodes, totals[name].to_numpy(), len(tree.counts)) for name in _EVIDENCE}
 
 
 def _longest_retained(tree: ContextTree, evidence: dict[str, np.ndarray], penalty: float) -> np.ndarray:
@@ -276,11 +290,10 @@ def _longest_retained(tree: ContextTree, evidence: dict[str, np.ndarray], penalt
 
 def _partial_scores(states: States, batches: Batches) -> Iterator[np.ndarray]:
     """(key, tokens, unknown tokens, both scores in negative units). A route's counts arrive before its questions."""
-    nothing = np.empty((3, 0), np.int64)
-    counts_at = {}
+    counts_at, nothing = {}, np.zeros((2, 1), np.int64)
     for (route, is_question), tables in receive(batches, "route", "is_question"):
         if not is_question:
-            counts_at = {route: add_up_all(tables, 2)}
+            counts_at = {route: add_up_all((np.stack([table[0] + table[1], table[2]]) for table in tables), 1)}
             continue
         for symbols, nodes, keys in tables:
             seen, *probabilities = states.probabilities(counts_at.get(route, nothing), symbols, nodes)
