@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from earmark.llm.columns import text_or_empty
 
+BATCH_BYTES = 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python ``BATCH_BYTES`` at a time, unless it has a setting of its own.
+
+    Spark's default is 64 MB, which the executor and its worker each hold several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
 
 def map_texts(function: Callable[[bytes], object], result: pa.DataType, column: str = "text") -> Column:
     """``function`` of the UTF-8 bytes of every text, a null being empty."""

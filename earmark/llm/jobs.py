@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earmark.llm.batches import limit_batches
 from earmark.llm.columns import document_key
 from earmark.llm.embedding_dedup import link_embeddings
 from earmark.llm.html_text import extract_main_text
@@ -27,6 +28,8 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, source: Source, table: str = "documents") -> DataFrame:
+    """A corpus table, in a session that is prepared for its long texts."""
+    limit_batches(spark)
     return spark.read.parquet(table_path(source, table))
 
 

@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from earmark.llm.batches import text_slices
+from earmark.llm.batches import BATCH_BYTES, text_slices
 from earmark.llm.columns import restore_row, text_or_empty, whole_row
 from earmark.llm.complements import choose_patterns
 from earmark.llm.staging import stage
 from earmark.operators.ordering import number_all
 
 _ID = np.dtype("<u4")
-# Text whose distinct words are tokenised together. More takes more memory, but has relatively fewer of them.
-_BYTES_AT_ONCE = 40_000_000
+_REMEMBERED_PARTS = 1_000_000
 _SLOTS = ("length", "first_sequence", "sequences", "first_offset", "copies")
 
 
@@ -43,12 +42,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches, _BYTES_AT_ONCE):
+        for batch in text_slices(batches, BATCH_BYTES):
             encoder = encoder or _Encoder(definition)
-            for part in pa.table([batch["doc_id"], encoder.encode(batch["text"])], ["doc_id", "ids"]).to_batches(256):
-                documents = (ids + end for ids in part["ids"].to_pylist())
-                pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
-                yield pa.record_batch({"doc_id": part["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
+            documents = (ids.as_py() + end for ids in encoder.encode(batch["text"]))
+            pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
 
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     return (
@@ -112,7 +110,7 @@ class _Encoder:
     """Turns texts into ids.
 
     If the tokenizer marks the ends of words and ignores white space, a text's ids are those of its words in a row.
-    Each distinct word is then tokenised only once, apart from the punctuation that follows it.
+    Words are then tokenised apart from the punctuation that follows them, and remembered.
     """
 
     def __init__(self, definition: str):
@@ -124,6 +122,7 @@ class _Encoder:
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         apart = b"".join(map(self._ids, ["It's", "one", ",", "two", "?!", "3", "4"]))
         self._goes_by_words = bool(suffix) and self._ids(" It's one,  two?!\n\t3\x0b\x0c\r4 ") == apart
+        self._known = pa.table({"part": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return _by_distinct_parts(texts, self._words) if self._goes_by_words else self._each(texts)
@@ -132,6 +131,13 @@ class _Encoder:
         return _by_distinct_parts(pc.replace_substring_regex(words, r"^(\pL+)([[:punct:]]+)$", r"\1 \2"), self._parts)
 
     def _parts(self, parts: pa.Array) -> pa.Array:
+        known = self._known[: 0 if len(self._known) > _REMEMBERED_PARTS else None]
+        places = pc.index_in(parts, known["part"]).fill_null(-1).to_numpy()
+        new = parts.filter(places < 0)
+        self._known = pa.concat_tables([known, pa.table({"part": new, "ids": self._new_parts(new)})]).combine_chunks()
+        return self._known["ids"].take(np.where(places < 0, len(known) + np.cumsum(places < 0) - 1, places)).chunk(0)
+
+    def _new_parts(self, parts: pa.Array) -> pa.Array:
         is_plain = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
         runs = batched(parts.filter(is_plain).to_numpy(zero_copy_only=False), 128)
         plain = pa.array([ids for run in runs for ids in self._plain_words(run)], pa.binary())

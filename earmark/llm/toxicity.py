@@ -5,6 +5,7 @@ log-count ratio. Weights are sparse and scores are not divided by length, so a l
 evidence and an insult is not diluted by the pages around it.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ _SHORTEST, _LONGEST = 3, 6
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
 # Leading bits of a hash by which most n-grams are ruled out before they are looked up.
 _SCREEN_BITS = 20
-_NGRAMS_AT_ONCE = 1 << 22
+_NGRAMS_AT_ONCE = 1 << 21
 _CHARACTERS_AT_ONCE = 1 << 18
 # The value of chi-squared with one degree of freedom that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -86,11 +87,11 @@ def fit_toxicity(
     ngrams, ratios = _telling_ngrams(examples, max_features)
 
     def bit_rows(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(present).tobytes() for present in _presence(texts, ngrams)], pa.binary())
+        return pa.array([zlib.compress(np.packbits(present)) for present in _presence(texts, ngrams)], pa.binary())
 
     rows = examples.select("toxic", F.arrow_udf(bit_rows, "binary")("text").alias("bits")).toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("bits", "ascending")])
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    bits = np.frombuffer(b"".join(map(zlib.decompress, rows["bits"].to_pylist())), np.uint8).reshape(len(rows), -1)
     weights, bias = _fit_logistic(np.ascontiguousarray(bits.T), ratios, rows["toxic"].to_numpy(), l1, l2)
     return ToxicityModel(ngrams[weights != 0], ratios[weights != 0], weights[weights != 0], bias)
 

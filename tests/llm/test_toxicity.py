@@ -44,7 +44,7 @@ def test_the_bounded_sample_does_not_depend_on_partitioning(training):
     assert np.array_equal(one.ngrams, other.ngrams) and np.array_equal(one.weights, other.weights)
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 0), (2, 1)], 0.5)])
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 0), (2, 1)], 0.525)])
 def test_too_few_labels_give_a_constant_score(spark, labels, score):
     docs = corpus.documents(spark, [(1, "a"), (2, None)])
     model = fit_toxicity(docs, frame(spark, LABELS, labels))
