@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from earmark.llm.packed import add_up
+from earmark.llm.packed import add_up, to_parcel, unpack
 
 ROOT = 0
 # The end of a text. No word can equal it, since words are lower-cased.
@@ -35,6 +35,17 @@ class Tokens:
         alphabet = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
         return cls(alphabet, encoded.indices.to_numpy(), tokens.value_lengths().to_numpy())
 
+    @classmethod
+    def from_bytes(cls, alphabet: bytes, parcel: bytes) -> "Tokens":
+        texts, codes = unpack(parcel)
+        return cls(np.frombuffer(alphabet, np.int64), codes, np.bincount(texts))
+
+    def to_bytes(self) -> tuple[bytes, bytes]:
+        return self.alphabet.tobytes(), to_parcel(np.stack([self.text_numbers(), self.codes], dtype=np.int64))
+
+    def text_numbers(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+
     def symbols_at(self, places: np.ndarray | slice) -> np.ndarray:
         return self.alphabet[self.codes[places]]
 

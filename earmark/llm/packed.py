@@ -32,7 +32,7 @@ def pack(table: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
     routes = routes[order]
     runs = run_starts(routes, table[0, order])
     cuts = runs[run_starts(routes[runs], runs // _ENTRIES_PER_PARCEL)]
-    parcels = [_encode(table.take(order[start:end], axis=1)) for start, end in pairwise([*cuts, len(order)])]
+    parcels = [to_parcel(table.take(order[start:end], axis=1)) for start, end in pairwise([*cuts, len(order)])]
     return pa.record_batch({"route": routes[cuts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
 
 
@@ -43,7 +43,7 @@ def unpack(parcel: bytes) -> np.ndarray:
     return np.vstack([np.repeat(values[:runs], values[runs : 2 * runs]), values[2 * runs :].reshape(-1, entries)])
 
 
-def _encode(table: np.ndarray) -> bytes:
+def to_parcel(table: np.ndarray) -> bytes:
     width, entries = table.shape
     runs = run_starts(table[0])
     values = np.concatenate([table[0, runs], np.diff(runs, append=entries), *table[1:]])

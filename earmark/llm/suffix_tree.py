@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.limits import Limit
-from earmark.llm.batches import run_starts, text_slices
+from earmark.llm.batches import BATCH_BYTES, run_starts, text_slices
 from earmark.llm.columns import text_or_empty
 from earmark.llm.contexts import ROOT, ContextTree, Tokens
 from earmark.llm.packed import PARCELS, add_up, add_up_all, deliver, pack, receive, slabs, unpack
@@ -28,7 +28,6 @@ from earmark.operators.skew import salted_join
 # Bytes of text per route, which bounds the counts that a task holds.
 ROUTE_BYTES = Limit("routeBytes", 12_000_000)
 
-_BYTES_AT_ONCE = 4_000_000
 _ENTRIES_AT_ONCE = 500_000
 # Log probabilities are summed as multiples of this, so that sums do not depend on their order.
 _UNIT = 2.0**-32
@@ -142,11 +141,11 @@ class SuffixTreeModel:
                 yield from routing.send_to_all_lanes(table)
 
         def ask(batches: Batches) -> Batches:
-            for batch in text_slices(batches, _BYTES_AT_ONCE):
+            for batch in text_slices(batches, BATCH_BYTES):
                 tokens = Tokens.of(batch["text"])
                 # Sorting codes with their places attached is several times faster than a stable argsort.
                 order = np.sort(tokens.codes.astype(np.int64) << 32 | np.arange(len(tokens.codes))) & 0xFFFFFFFF
-                rows = np.repeat(np.arange(len(batch), dtype=np.int32), tokens.lengths)[order]
+                rows = tokens.text_numbers()[order]
                 nodes = states.longest[states.tree.walk(tokens)[0][order]]
                 questions = np.stack([tokens.symbols_at(order), nodes, batch["key"].to_numpy()[rows]])
                 yield routing.send(questions, batch["salt"].to_numpy()[rows])
@@ -188,16 +187,18 @@ def fit_suffix_tree(
     """
     if max_depth < 1 or not 0 < min_share <= 1 or not 0 < discount <= 1:
         raise ValueError("need max_depth >= 1, and min_share and discount above 0 and at most 1")
+    # Every level takes a pass over the tokens, so the texts are split and hashed only once.
     texts = docs.select(text_or_empty().alias("text"))
-    routes = _routes_for(docs, texts.selectExpr("sum(octet_length(text))").first()[0])
+    blocks = stage(texts.mapInArrow(_tokenise, "alphabet binary, parcel binary, text_bytes long"))
+    routes = _routes_for(docs, blocks.selectExpr("sum(text_bytes)").first()[0])
 
-    vocabulary = stage(_count_contexts(texts, _Routing(ContextTree.rooted(0), routes), 1))
+    vocabulary = stage(_count_contexts(blocks, _Routing(ContextTree.rooted(0), routes), 1))
     distinct, tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     least = max(min_count, ceil(min_share * tokens))
     level = vocabulary.where(f"count >= {least}").toArrow()
     tree = ContextTree.rooted(tokens).deepened(level)
     while len(level) and tree.depth < max_depth:
-        level = _count_contexts(texts, _Routing(tree, routes), least).toArrow()
+        level = _count_contexts(blocks, _Routing(tree, routes), least).toArrow()
         tree = tree.deepened(level)
 
     def complete(batches: Batches) -> Batches:
@@ -205,7 +206,7 @@ def fit_suffix_tree(
             table = tree.with_suffixes(add_up_all(tables, 2))
             yield pack(table, np.full(table.shape[1], route))
 
-    counts = stage(_count(texts, _Routing(tree, routes), tree.transitions).mapInArrow(complete, PARCELS))
+    counts = stage(_count(blocks, _Routing(tree, routes), tree.transitions).mapInArrow(complete, PARCELS))
     evidence = _divergence_evidence(counts, tree)
     backoff = discount * evidence["successors"] / np.maximum(tree.counts, 1)
     states = States(tree, _longest_retained(tree, evidence, penalty), backoff, discount, distinct)
@@ -216,12 +217,18 @@ def _routes_for(docs: DataFrame, text_bytes: int | None) -> int:
     return max(ceil((text_bytes or 0) / ROUTE_BYTES.of(docs)), docs.sparkSession.sparkContext.defaultParallelism)
 
 
+def _tokenise(batches: Batches) -> Batches:
+    for batch in text_slices(batches, BATCH_BYTES):
+        alphabet, parcel = Tokens.of(batch["text"]).to_bytes()
+        yield pa.record_batch({"alphabet": [alphabet], "parcel": [parcel], "text_bytes": [batch.nbytes]})
+
+
 def _tables(batches: Batches) -> Iterator[np.ndarray]:
     """The stored counts, a parcel at a time. With a context's count of a symbol, each has those of its suffixes."""
     return (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
 
 
-def _count(texts: DataFrame, routing: _Routing, tally: Callable[[Tokens], np.ndarray]) -> DataFrame:
+def _count(blocks: DataFrame, routing: _Routing, tally: Callable[[Tokens], np.ndarray]) -> DataFrame:
     """Delivered parcels of partial counts (symbol, node, count).
 
     The salt is the context's last symbol, so that a context shares its lane with all its suffixes but the root.
@@ -232,14 +239,14 @@ def _count(texts: DataFrame, routing: _Routing, tally: Callable[[Tokens], np.nda
         last_symbol = np.where(tree.parents[last_symbol] == ROOT, last_symbol, tree.parents[last_symbol])
 
     def count(batches: Batches) -> Batches:
-        for batch in text_slices(batches, _BYTES_AT_ONCE):
-            table = tally(Tokens.of(batch["text"]))
+        for block in (row for batch in batches for row in zip(*batch.columns)):
+            table = tally(Tokens.from_bytes(*(value.as_py() for value in block)))
             yield routing.send(table, last_symbol[table[1]])
 
-    return deliver(texts.mapInArrow(count, PARCELS), routing.routes)
+    return deliver(blocks.select("alphabet", "parcel").mapInArrow(count, PARCELS), routing.routes)
 
 
-def _count_contexts(texts: DataFrame, routing: _Routing, least: int) -> DataFrame:
+def _count_contexts(blocks: DataFrame, routing: _Routing, least: int) -> DataFrame:
     """The contexts of the tree's next level that occur ``least`` times or more."""
 
     def frequent(batches: Batches) -> Batches:
@@ -247,7 +254,7 @@ def _count_contexts(texts: DataFrame, routing: _Routing, least: int) -> DataFram
             table = add_up_all(tables, 2)
             yield pa.record_batch(list(table.compress(table[2] >= least, axis=1)), ["symbol", "node", "count"])
 
-    return _count(texts, routing, routing.tree.extensions).mapInArrow(frequent, "symbol long, node long, count long")
+    return _count(blocks, routing, routing.tree.extensions).mapInArrow(frequent, "symbol long, node long, count long")
 
 
 def _divergence_evidence(counts: DataFrame, tree: ContextTree) -> dict[str, np.ndarray]:
