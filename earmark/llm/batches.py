@@ -50,3 +50,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         starts = run_starts((np.cumsum(lengths) - lengths) // size)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]
+    # A worker lives on after its task, and Arrow's allocator would keep all that the task ever used.
+    pa.default_memory_pool().release_unused()

@@ -4,6 +4,7 @@
 joins the ids. Token ids are binary values of little-endian unsigned 32-bit integers, as trainers read them.
 """
 
+import string
 from collections.abc import Callable, Iterator
 from itertools import batched, pairwise
 from pathlib import Path
@@ -128,7 +129,10 @@ class _Encoder:
         return _by_distinct_parts(texts, self._words) if self._goes_by_words else self._each(texts)
 
     def _words(self, words: pa.Array) -> pa.Array:
-        return _by_distinct_parts(pc.replace_substring_regex(words, r"^(\pL+)([[:punct:]]+)$", r"\1 \2"), self._parts)
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        has_tail = pc.and_(pc.utf8_is_alpha(stems), pc.not_equal(stems, words))
+        parted = pc.replace_substring_regex(words.filter(has_tail), "[[:punct:]]+", r" \0")
+        return _by_distinct_parts(pc.replace_with_mask(words, has_tail, parted), self._parts)
 
     def _parts(self, parts: pa.Array) -> pa.Array:
         known = self._known[: 0 if len(self._known) > _REMEMBERED_PARTS else None]
