@@ -42,7 +42,8 @@ CELL_ROWS = Limit("cellRows", 8_192)
 # Levels of one tree of the index; a deeper index is made of layers of trees.
 TREE_LEVELS = Limit("treeLevels", 12)
 # An exact search for no more probes than this broadcasts them, at up to 50 KB each, and builds no index.
-DIRECT_PROBES = Limit("directProbes", 4_096)
+# At about this many, their distances to a track cost as much as shuffling it into a cell.
+DIRECT_PROBES = Limit("directProbes", 8_192)
 # Neighbouring centroids and heard tracks that travel with a centroid during a search;
 # matches that those left behind could affect are checked afterwards.
 PROBE_RIVALS = Limit("probeRivals", 128)

@@ -27,7 +27,7 @@ from earmark.functions.sql import named
 from earmark.operators.cell_map import CellMap, cells_within
 from earmark.operators.geometry import Matches, Points, matrix
 from earmark.operators.ordering import top_per_group
-from earmark.operators.skew import Side, TileFunction, Tiles
+from earmark.operators.skew import Side, Tiles
 from earmark.session import concurrently
 from earmark.sources.scratch import checkpoint
 
@@ -98,25 +98,29 @@ class TrackIndex:
             if not tracks.num_rows:
                 return None
             tracks = tracks.sort_by("id")
-            found = match(visitors, tracks, count)
-            hits = visitors.select(keys).take(found.centre).append_column("id", tracks["id"].take(found.point))
-            return hits.append_column("distance", pa.array(found.distance))
+            return _hits(visitors.select(keys), tracks, match(visitors, tracks, count))
 
         probes = probes.selectExpr("*", "double('inf') AS radius")
         schema = probes.selectExpr(*keys, "'' AS id", "0D AS distance").schema.toNullable()
         if search.reach == 1 and self._probes <= limits.DIRECT_PROBES.of(probes):
-            return self._scan(probes, best_in_tile, schema)
+            return self._scan(probes, search, schema)
         visits = self._visits(probes, search) if self._levels else checkpoint(probes.selectExpr("*", "1L AS cell"))
         return self._tiles(visits, search).apply(best_in_tile, schema)
 
-    def _scan(self, probes: DataFrame, function: TileFunction, schema: StructType) -> DataFrame:
-        """Apply ``function`` to all of the few ``probes`` and each batch of tracks, where those lie."""
-        visitors = probes.sparkSession.sparkContext.broadcast(probes.toArrow().combine_chunks())
+    def _scan(self, probes: DataFrame, search: Search, schema: StructType) -> DataFrame:
+        """Match all of the few ``probes`` with the tracks in place. Each batch narrows the radii for the next."""
+        keys, match, count = list(search.keys), search.match, search.count
+        everyone = probes.sparkSession.sparkContext.broadcast(probes.drop("radius").toArrow().combine_chunks())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            visitors, radius = everyone.value, np.full(everyone.value.num_rows, np.inf)
             for batch in batches:
-                if visitors.value.num_rows and batch.num_rows:
-                    yield from function(visitors.value, pa.Table.from_batches([batch])).to_batches()
+                if visitors.num_rows and batch.num_rows:
+                    tracks = pa.Table.from_batches([batch]).sort_by("id")
+                    found = match(visitors.append_column("radius", pa.array(radius)), tracks, count)
+                    worst = found.at(count - 1)
+                    np.minimum.at(radius, worst.centre, worst.distance)
+                    yield from _hits(visitors.select(keys), tracks, found).to_batches()
 
         return self.tracks.mapInArrow(scan, schema)
 
@@ -146,6 +150,11 @@ class TrackIndex:
         return self._cells.narrow(bounded.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), reach)
 
 
+def _hits(keys: pa.Table, tracks: pa.Table, found: Matches) -> pa.Table:
+    hits = keys.take(found.centre).append_column("id", tracks["id"].take(found.point))
+    return hits.append_column("distance", pa.array(found.distance))
+
+
 def best_matches(hits: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Per ``keys``, the ``count`` distinct ids of least ``distance``, ranked from 1; ties go by id."""
     per_id = hits.groupBy(*keys, "id").agg(*named(distance="min(distance)"))

@@ -154,6 +154,7 @@ def test_emptied_clusters_start_over_alike_on_both_routes(spark):
         pytest.param({limits.PROBE_RIVALS: 3, limits.PROBE_HEARD: 2}, id="crowded model"),
         pytest.param({limits.PROBE_RIVALS: 3, limits.TILE_ROWS: 60}, id="crowded model in parts"),
         pytest.param({limits.TILE_ROWS: 24, limits.CELL_ROWS: 150, **ALWAYS_INDEX}, id="split listener"),
+        pytest.param({"spark.sql.execution.arrow.maxRecordsPerBatch": 7}, id="scan in many batches"),
     ],
 )
 def test_picks_for_a_listener_who_has_heard_nearly_everything(spark, bounds):
