@@ -88,6 +88,6 @@ def test_a_graph_too_large_for_a_task_is_contracted(spark):
     links = [*zip(order[:99], order[1:100]), *((order[100], node) for node in order[101:200]), (order[250], order[251])]
     members = frame(spark, "node bigint, id bigint", [(node, 1_000 - node) for node in range(300)])
     with settings(spark, {TASK_LINKS: 70}):
-        labelled = dict(tuples_of(label_components(members, frame(spark, "a bigint, b bigint", links), "id")))
+        labelled = label_components(members, frame(spark, "a bigint, b bigint", links), "id")
     ids = [1_000 - node for node in range(300)]
-    assert labelled == dict(zip(ids, corpus.smallest_in_group(ids, links)))
+    assert dict(tuples_of(labelled.drop("node"))) == dict(zip(ids, corpus.smallest_in_group(ids, links)))
