@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from earmark.llm.columns import text_or_empty, whole_row
 from earmark.llm.staging import stage
 
-_SHORTEST, _LONGEST = 3, 6
+_SHORTEST, _LONGEST = 3, 8
 # An odd number near 2**64 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
 # Leading bits of a hash by which most n-grams are ruled out before they are looked up.
@@ -118,18 +118,23 @@ def _examples(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFr
 
 
 def _ngram_hashes(text: bytes) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of the lower-cased text, in which any white space is one space.
+    """The hashes of the n-grams of every distinct lower-cased word, with a space before and after it.
 
-    They keep all 64 bits: among fewer buckets, a long harmless text would hit telling ones by chance.
+    N-grams across words are left out: most are so rare that they lean to one class by chance. The hashes keep
+    all 64 bits, since among fewer buckets a long harmless text would hit telling ones.
     """
-    spaced = f" {' '.join(text.decode(errors='replace').lower().split())} "
+    spaced = f" {' '.join(dict.fromkeys(text.decode(errors='replace').lower().split()))} "
     for start in range(0, len(spaced), _CHARACTERS_AT_ONCE):
         window = spaced[start : start + _CHARACTERS_AT_ONCE + _LONGEST - 1]
         codes = np.frombuffer(window.encode("utf-32-le"), np.uint32).astype(np.int64)
-        by_length = [codes * _MULTIPLIER]
+        hashes, in_word, found = codes * _MULTIPLIER, codes != ord(" "), []
+        can_grow = np.ones(len(codes), bool)
         for length in range(2, _LONGEST + 1):
-            by_length.append((by_length[-1][:-1] + codes[length - 1 :]) * _MULTIPLIER)
-        yield np.concatenate(by_length[_SHORTEST - 1 :])
+            hashes = (hashes[:-1] + codes[length - 1 :]) * _MULTIPLIER
+            if length >= _SHORTEST:
+                found.append(hashes.compress(can_grow[:-1]))
+            can_grow = can_grow[:-1] & in_word[length - 1 :]
+        yield np.concatenate(found)
 
 
 def _presence(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:

@@ -4,8 +4,10 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from earmark.llm import jobs
+from earmark.llm import jobs, toxicity
 from earmark.llm.toxicity import fit_toxicity
 from tests.llm import corpus
 from tests.support import frame, rows_of, sample_folder, tuples_of
@@ -37,6 +39,14 @@ def test_an_insult_is_found_anywhere_in_a_text_of_any_length(spark, training):
     assert tuples_of(model.drop_toxic(docs, 0.7)) == tuples_of(corpus.documents(spark, corpus.odd_rows()))
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.text("abÉé*😀 \n", max_size=60))
+def test_features_are_the_ngrams_of_the_words(text):
+    padded = [f" {word} " for word in text.lower().split()]
+    ngrams = {word[at : at + n] for word in padded for n in range(3, 9) for at in range(len(word) - n + 1)}
+    assert len(set(np.concatenate(list(toxicity._ngram_hashes(text.encode()))))) == len(ngrams)
+
+
 def test_the_bounded_sample_does_not_depend_on_partitioning(training):
     docs, labels = training
     one, other = (fit_toxicity(frame, labels, rows_per_class=30) for frame in (docs, docs.repartition(5)))
