@@ -27,13 +27,15 @@ def drop_recurring_lines(
     leading_tokens: int = 3,
     similarity: float = 0.5,
     min_tokens: int = 3,
+    passage_tokens: int = 50,
     keep_first: bool = True,
 ) -> DataFrame:
     """Remove from ``docs`` (doc_id, text, ...) the lines whose template is in ``min_documents`` documents or more.
 
     Lines share a template only if they agree in ``leading_tokens`` tokens and in the share ``similarity`` of the
-    others. Lines below ``min_tokens`` tokens recur by chance and always stay. With ``keep_first``, a template
-    stays in the document with the smallest id, so that a much-copied text is not lost altogether.
+    others. Lines below ``min_tokens`` tokens recur by chance and always stay. Those above ``passage_tokens`` never
+    do, so for them two different texts are enough. With ``keep_first``, a template stays in the document with the
+    smallest id, so that a much-copied text is not lost altogether.
 
     Every row is returned, with its other lines and columns untouched, and ``n_dropped_lines``, which replaces a
     namesake. A null text stays null, a text that loses all lines becomes empty, and length is no limit. Repeated
@@ -47,11 +49,12 @@ def drop_recurring_lines(
         .withColumn("line_id", F.xxhash64("document", "place"))
     )
     parsed = stage(_parse(lines, leading_tokens)).where(f"n_tokens >= {min_tokens}")
-    shapes = stage(_shapes_in_busy_leaves(parsed, min_documents))
+    shapes = stage(_shapes_in_busy_leaves(parsed, min_documents, passage_tokens))
     fields = _fields(lines, shapes.where(f"has_rivals AND n_tokens > {leading_tokens}"), leading_tokens, similarity)
     templates = shapes.join(_vote(fields, min_documents), "shape", "left")
     templates = stage(templates.selectExpr("shape", "coalesce(template, shape) AS template"))
-    matched = salted_join(parsed.select("shape", "document", "place"), templates, ["shape"]).drop("shape")
+    located = parsed.select("shape", "document", "place", (F.col("n_tokens") > passage_tokens).alias("is_passage"))
+    matched = salted_join(located, templates, ["shape"]).drop("shape")
     return _rewrite(docs, stage(_places_to_drop(stage(matched), min_documents, keep_first)))
 
 
@@ -76,12 +79,15 @@ def _parse(lines: DataFrame, leading_tokens: int) -> DataFrame:
     )
 
 
-def _shapes_in_busy_leaves(parsed: DataFrame, min_lines: int) -> DataFrame:
+def _shapes_in_busy_leaves(parsed: DataFrame, min_lines: int, passage_tokens: int) -> DataFrame:
     """The shapes of leaves in which a template could recur, each with its number of lines and one of them."""
     example = F.min(F.xxhash64("document", "place")).alias("line_id")
     shapes = stage(parsed.groupBy("leaf", "n_tokens", "shape").agg(F.count("*").alias("lines"), example))
-    leaves = shapes.groupBy("leaf").agg(F.sum("lines").alias("lines"), (F.count("*") > 1).alias("has_rivals"))
-    return salted_join(shapes, stage(leaves.where(f"lines >= {min_lines}").drop("lines")), ["leaf"])
+    leaves = shapes.groupBy("leaf").agg(
+        F.expr(f"sum(lines) >= {min_lines} OR any(lines > 1 AND n_tokens > {passage_tokens}) AS is_busy"),
+        F.expr(f"sum(lines) >= {min_lines} AND count(*) > 1 AS has_rivals"),
+    )
+    return salted_join(shapes, stage(leaves.where("is_busy").drop("is_busy")), ["leaf"])
 
 
 def _fields(lines: DataFrame, shapes: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
@@ -115,9 +121,10 @@ def _vote(fields: DataFrame, min_lines: int) -> DataFrame:
 
 def _places_to_drop(matched: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
     """Per document, the places of its lines with a recurring template."""
-    holders = matched.select("template", "document").distinct().groupBy("template")
-    recurring = holders.agg(F.count("*").alias("documents"), F.min("document").alias("first"))
-    dropped = salted_join(matched, stage(recurring.where(f"documents >= {min_documents}")), ["template"])
+    holders = matched.drop("place").distinct().groupBy("template", "is_passage")
+    recurs = f"count(*) >= {min_documents} OR is_passage AND min(document.content) != max(document.content) AS recurs"
+    recurring = holders.agg(F.expr(recurs), F.min("document").alias("first")).where("recurs")
+    dropped = salted_join(matched.drop("is_passage"), stage(recurring.select("template", "first")), ["template"])
     if keep_first:
         dropped = dropped.where("document != first")
     return dropped.groupBy("document").agg(F.collect_set("place").alias("dropped"))

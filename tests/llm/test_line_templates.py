@@ -28,6 +28,11 @@ def plain_dedup(texts: dict[int, str]) -> list[tuple]:
             return tokens
         return tuple(field for field in fields(tokens) if support[field] >= 3 and 2 * support[field] > weakest)
 
+    def stays(tokens, doc_id):
+        docs = holders[template(tokens)]
+        recurs = len(docs) >= 3 or (len(tokens) > 50 and len({texts[holder] for holder in docs}) > 1)
+        return not recurs or min(docs) == doc_id
+
     shapes = {doc_id: [shape(line) for line in text.split("\n")] for doc_id, text in texts.items()}
     support = Counter(field for lines in shapes.values() for tokens in lines for field in fields(tokens))
     holders, rows = defaultdict(set), []
@@ -35,8 +40,7 @@ def plain_dedup(texts: dict[int, str]) -> list[tuple]:
         for tokens in lines:
             holders[template(tokens)].update([doc_id] if len(tokens) >= 3 else [])
     for doc_id, text in sorted(texts.items()):
-        sharing = (holders[template(tokens)] for tokens in shapes[doc_id])
-        kept = [line for line, docs in zip(text.split("\n"), sharing) if len(docs) < 3 or min(docs) == doc_id]
+        kept = [line for line, tokens in zip(text.split("\n"), shapes[doc_id]) if stays(tokens, doc_id)]
         rows.append((doc_id, "\n".join(kept), len(shapes[doc_id]) - len(kept)))
     return rows
 
@@ -59,6 +63,12 @@ def test_variable_fields_are_generalised_and_content_stays(spark):
     assert cleaned(spark, rows, keep_first=False) == stripped
 
 
+def test_a_long_passage_needs_only_a_second_text(spark):
+    quoted, shorter, copied = prose("quoted", 51), prose("shorter", 50), prose("copied", 80)
+    rows = [(1, f"{quoted}\n{shorter}\none"), (2, f"two\n{quoted}\n{shorter}"), (3, copied), (4, copied)]
+    assert cleaned(spark, rows) == [(*rows[0], 0), (2, f"two\n{shorter}", 1), (3, copied, 0), (4, copied, 0)]
+
+
 def test_random_log_lines_equal_the_plain_version(spark):
     rng = random.Random(0)
 
