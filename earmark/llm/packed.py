@@ -6,12 +6,15 @@ in a few bytes each, where a Spark row per entry would take several times the si
 
 import struct
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, pairwise
+from math import isqrt
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,55 @@ PARCELS = "route long, parcel binary"
 _HEADER = "<3q"
 _ENTRIES_PER_PARCEL = 1 << 16
 _ENTRIES_PER_SLAB = 1 << 16
+_ENTRIES_PER_RELAY = 1_000_000
 _ENTRIES_PER_MERGE = 1_500_000
 
 
+@dataclass(frozen=True)
+class Routes:
+    """``count`` numbered routes, to which tasks send the entries of their tables.
+
+    Split among more than ``fan_out`` routes, a table would give parcels that are mostly overhead. Entries then
+    take two shuffles, first to a bundle of routes and then to their own, so each splits a table only as many
+    ways as the square root of ``count``. The same entries arrive either way.
+    """
+
+    count: int
+    fan_out: int
+
+    @property
+    def _per_bundle(self) -> int:
+        return isqrt(self.count) if self.count > self.fan_out else 1
+
+    def send(self, table: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
+        """The parcels that ``deliver`` takes. Call it inside a task."""
+        if self._per_bundle == 1:
+            return pack(table, routes)
+        within = routes % self._per_bundle
+        # A bundle is salted by the sending partition, which is the same when a task is retried.
+        return pack(np.vstack([table, within]), routes - within + TaskContext.get().partitionId() % self._per_bundle)
+
+    def deliver(self, parcels: DataFrame, *order: str) -> DataFrame:
+        """Bring each route's parcels together, sorted by their further columns ``order``."""
+        tasks, per_bundle = task_count(parcels, 0, self.count / 2), self._per_bundle
+
+        def gather(sent: DataFrame) -> DataFrame:
+            # Routes are dealt in turn, so no task gets many.
+            return sent.repartitionById(tasks, F.col("route").cast("int")).sortWithinPartitions("route", *order)
+
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (salted, *labels), tables in receive(batches, "route", *order):
+                for table in slabs(tables, _ENTRIES_PER_RELAY):
+                    table = table.take(np.argsort(table[0], kind="stable"), axis=1)
+                    onward = pack(table[:-1], salted - salted % per_bundle + table[-1])
+                    labelled = [*onward.columns, *(pa.repeat(label, len(onward)) for label in labels)]
+                    yield pa.record_batch(labelled, [*onward.column_names, *order])
+
+        if per_bundle > 1:
+            parcels = gather(parcels).mapInArrow(relay, parcels.schema.toNullable())
+        return gather(parcels)
+
+
 def pack(table: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
     """Parcels per route. Sort ``table`` by its first column: a run of equal keys is stored once and is never cut."""
     order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
@@ -52,12 +101,6 @@ def to_parcel(table: np.ndarray) -> bytes:
     return struct.pack(_HEADER, width, entries, len(runs)) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def deliver(parcels: DataFrame, routes: int, *order: str) -> DataFrame:
-    """Bring each route's parcels together, in the given ``order``. Routes are dealt in turn, so no task gets many."""
-    tasks = task_count(parcels, 0, routes / 2)
-    return parcels.repartitionById(tasks, F.col("route").cast("int")).sortWithinPartitions("route", *order)
-
-
 def receive(batches: Iterable[pa.RecordBatch], *labels: str) -> Iterator[tuple[tuple, Iterator[np.ndarray]]]:
     """For each run of parcels with equal ``labels``, those and a stream of its entries in slabs of bounded size."""
     rows = (

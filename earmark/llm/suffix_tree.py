@@ -21,12 +21,14 @@ from earmark.limits import Limit
 from earmark.llm.batches import BATCH_BYTES, run_starts, text_slices
 from earmark.llm.columns import text_or_empty
 from earmark.llm.contexts import ROOT, ContextTree, Tokens
-from earmark.llm.packed import PARCELS, add_up, add_up_all, deliver, pack, receive, slabs, unpack
+from earmark.llm.packed import PARCELS, Routes, add_up, add_up_all, pack, receive, slabs, unpack
 from earmark.llm.staging import stage
 from earmark.operators.skew import salted_join
 
 # Bytes of text per route, which bounds the counts that a task holds.
 ROUTE_BYTES = Limit("routeBytes", 12_000_000)
+# Routes that are reached in one shuffle. At about this many, a second costs less than the ever smaller parcels.
+DIRECT_ROUTES = Limit("directRoutes", 16_384)
 
 _ENTRIES_AT_ONCE = 500_000
 # Log probabilities are summed as multiples of this, so that sums do not depend on their order.
@@ -43,10 +45,11 @@ class _Routing:
     """Routes by symbol. A frequent symbol is salted over as many consecutive routes as its share calls for."""
 
     tree: ContextTree
-    routes: int
+    routes: Routes
 
     def lanes(self, symbols: np.ndarray) -> np.ndarray:
-        lanes = np.clip(np.ceil(4 * self.routes * self.tree.counts / max(self.tree.counts[ROOT], 1)), 1, self.routes)
+        shares = self.tree.counts / max(self.tree.counts[ROOT], 1)
+        lanes = np.clip(np.ceil(4 * self.routes.count * shares), 1, self.routes.count)
         lanes[ROOT] = 1
         return lanes.astype(np.int64)[self.tree.child(ROOT, symbols)]
 
@@ -54,9 +57,9 @@ class _Routing:
         """Parcels that take each entry of (symbol, ...) to one lane of its symbol."""
         runs = run_starts(table[0])
         symbols, lengths = table[0, runs], np.diff(runs, append=table.shape[1])
-        per_symbol = np.array([symbols % self.routes, self.lanes(symbols)], np.int32)
+        per_symbol = np.array([symbols % self.routes.count, self.lanes(symbols)], np.int32)
         first, lanes = np.repeat(per_symbol, lengths, axis=1)
-        return pack(table, (first + salt.astype(np.int32) % lanes) % self.routes)
+        return self.routes.send(table, (first + salt.astype(np.int32) % lanes) % self.routes.count)
 
     def send_to_all_lanes(self, table: np.ndarray) -> Batches:
         lanes = self.lanes(table[0])
@@ -124,7 +127,7 @@ class SuffixTreeModel:
         """
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         rows, ids, size = texts.selectExpr("count(*)", "count(DISTINCT doc_id)", "sum(octet_length(text))").first()
-        routing = _Routing(self.states.tree, max(self.routes, _routes_for(docs, size)))
+        routing = _Routing(self.states.tree, _routes_for(docs, size, self.routes))
         if rows == ids and dict(texts.dtypes)["doc_id"] == "bigint":
             # Ids compress far better than hashes, and one goes with every token.
             return self._score(texts.toDF("key", "text"), routing).withColumnRenamed("key", "doc_id")
@@ -154,7 +157,7 @@ class SuffixTreeModel:
             for sums in slabs(_partial_scores(states, batches), _ENTRIES_AT_ONCE):
                 sums = add_up(sums, 1)
                 # The quotient is added so that ids with a common stride spread too.
-                yield pack(sums, (sums[0] // 251 + sums[0]) % routing.routes)
+                yield routing.routes.send(sums, (sums[0] // 251 + sums[0]) % routing.routes.count)
 
         def total(batches: Batches) -> Batches:
             for _, tables in receive(batches, "route"):
@@ -164,9 +167,9 @@ class SuffixTreeModel:
 
         offers = self.counts.mapInArrow(offer, PARCELS).withColumn("is_question", F.lit(False))
         questions = texts.withColumn("salt", F.hash("key")).mapInArrow(ask, PARCELS).selectExpr("*", "true")
-        answers = deliver(offers.union(questions), routing.routes, "is_question").mapInArrow(answer, PARCELS)
+        answers = routing.routes.deliver(offers.union(questions), "is_question").mapInArrow(answer, PARCELS)
         scores = "key long, n_tokens long, n_known long, base_score double, score double"
-        return deliver(answers, routing.routes).mapInArrow(total, scores)
+        return routing.routes.deliver(answers).mapInArrow(total, scores)
 
 
 def fit_suffix_tree(
@@ -210,11 +213,12 @@ def fit_suffix_tree(
     evidence = _divergence_evidence(counts, tree)
     backoff = discount * evidence["successors"] / np.maximum(tree.counts, 1)
     states = States(tree, _longest_retained(tree, evidence, penalty), backoff, discount, distinct)
-    return SuffixTreeModel(states, counts, routes)
+    return SuffixTreeModel(states, counts, routes.count)
 
 
-def _routes_for(docs: DataFrame, text_bytes: int | None) -> int:
-    return max(ceil((text_bytes or 0) / ROUTE_BYTES.of(docs)), docs.sparkSession.sparkContext.defaultParallelism)
+def _routes_for(docs: DataFrame, text_bytes: int | None, least: int = 1) -> Routes:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return Routes(max(ceil((text_bytes or 0) / ROUTE_BYTES.of(docs)), cores, least), DIRECT_ROUTES.of(docs))
 
 
 def _tokenise(batches: Batches) -> Batches:
@@ -243,7 +247,7 @@ def _count(blocks: DataFrame, routing: _Routing, tally: Callable[[Tokens], np.nd
             table = tally(Tokens.from_bytes(*(value.as_py() for value in block)))
             yield routing.send(table, last_symbol[table[1]])
 
-    return deliver(blocks.select("alphabet", "parcel").mapInArrow(count, PARCELS), routing.routes)
+    return routing.routes.deliver(blocks.select("alphabet", "parcel").mapInArrow(count, PARCELS))
 
 
 def _count_contexts(blocks: DataFrame, routing: _Routing, least: int) -> DataFrame:
