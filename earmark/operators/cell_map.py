@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark import limits
@@ -118,6 +118,16 @@ class CellMap:
 
         return self._through_lower_trees(checkpoint(frame.withColumn("cell", home_cell("vector"))), descend)
 
+    def top_cells_within(self, radius: Column) -> Column:
+        """The cells of the top tree that lie within ``radius`` of each ``vector``."""
+        top = self.top
+
+        @F.arrow_udf("array<bigint>")
+        def within(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            return cells_within(matrix(vectors), radii.to_numpy(), top.value)
+
+        return within("vector", radius)
+
     def narrow(self, visits: DataFrame, reach: float) -> DataFrame:
         """Turn visits to a ``cell`` of the top tree into visits to its cells within ``reach`` times the ``radius``."""
 

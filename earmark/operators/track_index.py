@@ -4,7 +4,7 @@ Space is cut into cells of similar population, and the cell number becomes a shu
 takes two steps:
 
 1. Each probe meets tracks of its own cell. Its worst match there is a radius within which its true
-   best matches must lie.
+   best matches must lie. With too few matches at home, it tries ever larger boxes around that cell.
 2. Each probe is sent to the cells that this ball touches, and the best matches of all cells are kept.
 
 The ball shrinks as the catalog grows, so a probe visits an ever smaller share of it. An exact search for
@@ -13,12 +13,13 @@ only a few probes gives the same rows without an index: they are broadcast, and
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earmark import limits
@@ -27,12 +28,14 @@ from earmark.functions.sql import named
 from earmark.operators.cell_map import CellMap, cells_within
 from earmark.operators.geometry import Matches, Points, matrix
 from earmark.operators.ordering import top_per_group
-from earmark.operators.skew import Side, Tiles
+from earmark.operators.skew import Side, Tiles, broadcast_if_few
 from earmark.session import concurrently
-from earmark.sources.scratch import checkpoint
+from earmark.sources.scratch import checkpoint, stage
 
 # Visiting only the cells within this share of the radius still finds some 97% of the true matches.
 APPROXIMATE_REACH = 0.5
+# Levels of the tree that a probe without a radius climbs at a time.
+_WIDENING_LEVELS = 4
 
 
 @dataclass(frozen=True)
@@ -92,22 +95,13 @@ class TrackIndex:
 
         With a reach of 1, its best matches overall are sure to be among them.
         """
-        keys, match, count = list(search.keys), search.match, search.count
-
-        def best_in_tile(visitors: pa.Table, tracks: pa.Table) -> pa.Table | None:
-            if not tracks.num_rows:
-                return None
-            tracks = tracks.sort_by("id")
-            return _hits(visitors.select(keys), tracks, match(visitors, tracks, count))
-
         probes = probes.selectExpr("*", "double('inf') AS radius")
-        schema = probes.selectExpr(*keys, "'' AS id", "0D AS distance").schema.toNullable()
         if search.reach == 1 and self._probes <= limits.DIRECT_PROBES.of(probes):
-            return self._scan(probes, search, schema)
+            return self._scan(probes, search)
         visits = self._visits(probes, search) if self._levels else checkpoint(probes.selectExpr("*", "1L AS cell"))
-        return self._tiles(visits, search).apply(best_in_tile, schema)
+        return _meet(visits, self._targets, search)
 
-    def _scan(self, probes: DataFrame, search: Search, schema: StructType) -> DataFrame:
+    def _scan(self, probes: DataFrame, search: Search) -> DataFrame:
         """Match all of the few ``probes`` with the tracks in place. Each batch narrows the radii for the next."""
         keys, match, count = list(search.keys), search.match, search.count
         everyone = probes.sparkSession.sparkContext.broadcast(probes.drop("radius").toArrow().combine_chunks())
@@ -122,12 +116,7 @@ class TrackIndex:
                     np.minimum.at(radius, worst.centre, worst.distance)
                     yield from _hits(visitors.select(keys), tracks, found).to_batches()
 
-        return self.tracks.mapInArrow(scan, schema)
-
-    def _tiles(self, probes: DataFrame, search: Search) -> Tiles:
-        size = limits.TILE_ROWS.of(probes)
-        weights = probes.selectExpr("*", f"{search.probe_weight} AS count")
-        return Tiles.by_key(Side(probes, size, search.keys, weights), Side(self._targets, 4 * size), ["cell"])
+        return self.tracks.mapInArrow(scan, _hit_schema(probes, search))
 
     def _visits(self, probes: DataFrame, search: Search) -> DataFrame:
         """Each probe with a radius from its own cell, once for every ``cell`` that it has to visit."""
@@ -143,12 +132,59 @@ class TrackIndex:
 
         spark = probes.sparkSession
         at_home, _ = concurrently(spark, lambda: self._cells.with_home_cell(probes), lambda: self._targets)
-        schema = probes.selectExpr("*", "array(0L) AS cells").schema
-        bounded = checkpoint(self._tiles(at_home, search).apply(bound_at_home, schema, once=True))
+        schema = at_home.selectExpr("*", "array(0L) AS cells").schema
+        bounded = checkpoint(_tiles(at_home, self._targets, search).apply(bound_at_home, schema, once=True))
+        bounded = self._widened(bounded, search).drop("cell")
         if search.lighten:
             bounded = search.lighten(bounded)
         return self._cells.narrow(bounded.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell"), reach)
 
+    def _widened(self, probes: DataFrame, search: Search) -> DataFrame:
+        """Give the probes that have no radius yet one from the smallest box around their ``cell`` with enough matches.
+
+        The boxes grow geometrically, so a probe that has too few matches anywhere costs little more for the attempt.
+        """
+        keys, settled, is_unbounded = list(search.keys), [], F.col("radius") == np.inf
+        for climb in range(_WIDENING_LEVELS, self._levels - 1, _WIDENING_LEVELS):
+            unbounded = probes.where(is_unbounded).drop("cells")
+            if unbounded.isEmpty():
+                break
+            settled.append(probes.where(~is_unbounded))
+            first = F.shiftleft(F.shiftright("cell", climb), climb)
+            visits = unbounded.withColumn("cell", F.explode(F.sequence(first, first + (2**climb - 1))))
+            visited = checkpoint(visits.select("cell").distinct())
+            nearby = self._targets.join(broadcast_if_few(visited, visited.count()), "cell", "left_semi")
+            worst = best_matches(_meet(visits, nearby, search), keys, search.count).where(f"rank = {search.count}")
+            # These matches lie outside the home cell, so even an approximate search has to reach as far as they.
+            radius = F.coalesce(F.col("distance") / search.reach, "radius")
+            probes = unbounded.join(worst.select(*keys, "distance"), keys, "left").withColumn("radius", radius)
+            cells = self._cells.top_cells_within(F.col("radius") * search.reach)
+            probes = stage(probes.drop("distance").withColumn("cells", cells))
+        return reduce(DataFrame.unionByName, settled, probes)
+
+
+def _tiles(probes: DataFrame, targets: DataFrame, search: Search) -> Tiles:
+    size = limits.TILE_ROWS.of(probes)
+    weights = probes.selectExpr("*", f"{search.probe_weight} AS count")
+    return Tiles.by_key(Side(probes, size, search.keys, weights), Side(targets, 4 * size), ["cell"])
+
+
+def _meet(visits: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
+    """Each probe's best matches in every tile of the ``cell`` that it visits."""
+    keys, match, count = list(search.keys), search.match, search.count
+
+    def best_in_tile(visitors: pa.Table, tracks: pa.Table) -> pa.Table | None:
+        if not tracks.num_rows:
+            return None
+        tracks = tracks.sort_by("id")
+        return _hits(visitors.select(keys), tracks, match(visitors, tracks, count))
+
+    return _tiles(visits, targets, search).apply(best_in_tile, _hit_schema(visits, search))
+
+
+def _hit_schema(probes: DataFrame, search: Search) -> StructType:
+    return probes.selectExpr(*search.keys, "'' AS id", "0D AS distance").schema.toNullable()
+
 
 def _hits(keys: pa.Table, tracks: pa.Table, found: Matches) -> pa.Table:
     hits = keys.take(found.centre).append_column("id", tracks["id"].take(found.point))

@@ -9,10 +9,11 @@ import pytest
 from earmark import limits
 from earmark.jobs import JOBS
 from earmark.operators import listener_models, lloyd
-from earmark.operators.geometry import Points
+from earmark.operators.geometry import Points, matrix
 from earmark.operators.ordering import Ordering, number_all
 from earmark.operators.picks import closest_unheard
 from earmark.operators.skew import Side, Tiles, broadcast_if_few, salted_join
+from earmark.operators.track_index import Extent, Search, TrackIndex, best_matches
 from earmark.sources.scratch import checkpoint
 from tests import brute_force
 from tests.support import ALWAYS_INDEX, assert_same_rows, expected, frame, plan_of, rows_of, settings, tuples_of
@@ -147,6 +148,25 @@ def test_emptied_clusters_start_over_alike_on_both_routes(spark):
     np.testing.assert_allclose(centres, in_task)
 
 
+@pytest.mark.parametrize("reach", [1.0, 0.5])
+def test_a_probe_with_too_few_matches_at_home_stays_in_its_neighbourhood(spark, reach):
+    def nearest(probes, tracks, count):
+        return Points(matrix(tracks["vector"])).closest(matrix(probes["vector"]), count)
+
+    points = np.random.default_rng(3).random((512, 2))
+    rows = [(f"t{index}", point) for index, point in enumerate(points.tolist())]
+    tracks = frame(spark, "id string, vector array<double>", rows)
+    probes = frame(spark, "origin string, vector array<double>", rows[:20])
+    with settings(spark, {limits.CELL_ROWS: 2, **ALWAYS_INDEX}):
+        search = Search(["origin"], 10, nearest, reach)
+        hits = checkpoint(TrackIndex(tracks, Extent.of(tracks, 2), 20).search(probes, search))
+    closest = np.linalg.norm(points[:20, None] - points, axis=2).argsort()[:, :10]
+    wanted = sorted((f"t{origin}", f"t{track}") for origin, found in enumerate(closest) for track in found)
+    assert tuples_of(best_matches(hits, ["origin"], 10).select("origin", "id")) == wanted
+    # Every track of a visited cell is a hit here.
+    assert hits.count() < 20 * len(points) / 10
+
+
 @pytest.mark.parametrize(
     "bounds",
     [
@@ -154,6 +174,7 @@ def test_emptied_clusters_start_over_alike_on_both_routes(spark):
         pytest.param({limits.PROBE_RIVALS: 3, limits.PROBE_HEARD: 2}, id="crowded model"),
         pytest.param({limits.PROBE_RIVALS: 3, limits.TILE_ROWS: 60}, id="crowded model in parts"),
         pytest.param({limits.TILE_ROWS: 24, limits.CELL_ROWS: 150, **ALWAYS_INDEX}, id="split listener"),
+        pytest.param({limits.CELL_ROWS: 1, limits.TREE_LEVELS: 7, **ALWAYS_INDEX}, id="too few matches at home"),
         pytest.param({"spark.sql.execution.arrow.maxRecordsPerBatch": 7}, id="scan in many batches"),
     ],
 )
