@@ -11,11 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earmark.llm.batches import map_texts
 from earmark.llm.columns import text_or_empty, whole_row
 from earmark.llm.staging import stage
+from earmark.operators.ordering import top_per_group
 
 _SHORTEST, _LONGEST = 3, 8
 # An odd number near 2**64 divided by the golden ratio, for multiplicative hashing.
@@ -30,6 +33,8 @@ _PSEUDO_COUNT = 10
 # The score that clean examples are fitted to. At 0, the bias would sink with the number of examples until a single
 # insult no longer outweighed it.
 _CLEAN_TARGET = 0.05
+# Examples are near copies if they agree in one of several marks, which are drawn from their word shingles.
+_SHINGLE_WORDS, _COPY_MARKS = 5, 4
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,8 @@ def fit_toxicity(
     classes weigh the same; ``l1`` and ``l2`` are the penalties on the weights.
 
     Null ids and labels teach nothing. Equal texts count once, and where labels contradict each other, 1 holds.
-    Without examples of both classes, every text gets the smoothed share of toxic labels: 0.5 if there are none.
-    Other columns are ignored.
+    Near copies with the same label count about once too. Without examples of both classes, every text gets the
+    smoothed share of toxic labels: 0.5 if there are none. Other columns are ignored.
     """
     examples = _examples(docs, labels, rows_per_class)
     clean, toxic = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
@@ -114,7 +119,28 @@ def _examples(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFr
     )
     chosen = docs.select("doc_id", _text_bytes().alias("text")).join(F.broadcast(stage(clean.union(toxic))), "doc_id")
     one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return stage(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    return _without_near_copies(stage(distinct))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin out groups of near copies. In a large one, every harmless word would look more telling than any insult."""
+    marks = map_texts(_copy_marks, pa.list_(pa.int64())).alias("marks")
+    originals = stage(examples.select("doc_id", "toxic", marks))
+    for mark in range(_COPY_MARKS):
+        originals = top_per_group(originals, ["toxic", f"marks[{mark}]"], ["doc_id"], 1).drop("rank")
+    return examples.join(F.broadcast(stage(originals.select("doc_id"))), "doc_id").drop("doc_id")
+
+
+def _copy_marks(text: bytes) -> np.ndarray:
+    """Sums of two minimum hashes. Texts agree in each with the square of their shingles' Jaccard similarity."""
+    words = text.split()
+    shingles = [*map(b" ".join, zip(*(words[start:] for start in range(_SHINGLE_WORDS))))] or [text]
+    hashes, lowest = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64).view(np.int64), []
+    for _ in range(2 * _COPY_MARKS):
+        hashes *= _MULTIPLIER
+        lowest.append(hashes.min())
+    return np.reshape(lowest, (_COPY_MARKS, 2)).sum(axis=1)
 
 
 def _ngram_hashes(text: bytes) -> Iterator[np.ndarray]:

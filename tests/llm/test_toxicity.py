@@ -47,6 +47,16 @@ def test_features_are_the_ngrams_of_the_words(text):
     assert len(set(np.concatenate(list(toxicity._ngram_hashes(text.encode()))))) == len(ngrams)
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
+    harmless = corpus.words(corpus.prose("spam", 1_000))
+    copies = [(1_000 + n, " ".join([*harmless[:n], INSULTS[0], *harmless[n + 1 :]]), 1) for n in range(0, 1_000, 5)]
+    rows = labelled_rows() + copies
+    labels = frame(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    model = fit_toxicity(corpus.documents(spark, [row[:2] for row in rows]), labels)
+    unseen = [*enumerate(INSULTS), (3, " ".join(harmless[:40]))]
+    assert tuples_of(model.drop_toxic(corpus.documents(spark, unseen), 0.7).select("doc_id")) == [(3,)]
+
+
 def test_the_bounded_sample_does_not_depend_on_partitioning(training):
     docs, labels = training
     one, other = (fit_toxicity(frame, labels, rows_per_class=30) for frame in (docs, docs.repartition(5)))
