@@ -27,12 +27,20 @@ _BLOCKS = _FURNITURE | _PROSE | _LAYOUT | _TABLE | {"br", "hr"}
 _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 # Words in a class, id or role that mark the parts around an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe
+    widget""".split()
+)
+# Words that mark a header as the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# The part of a class name that says what an element has or is filed under, rather than what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_]\S*")
+_COMMENTS_HEADING = re.compile(
+    r"(?:reader )?comments(?: \(\d+\))?|\d+ (?:comments?|responses?|repl(?:y|ies))|leave a (?:comment|reply)", re.I
 )
 _MOST_LINK_SHARE = 0.6
-# How much more the text of a region counts if it is marked as an article or has the headline.
+# How much more the text of a region counts if it is marked as the only article there or has the headline.
 _ARTICLE_BONUS = 3
 
 
@@ -44,6 +52,7 @@ class _Element:
     classes: str = ""
     parent: "_Element | None" = None
     article: "_Element | None" = None
+    block: "_Element | None" = None
     is_unseen: bool = False
     is_link: bool = False
     is_prose: bool = False
@@ -69,14 +78,12 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements, self.lines = [_Element("")], []
         self._current, self._open = self.elements[0], Counter()
-        self._pieces, self._linked, self._tags = [], 0, 0
+        self._current.block = self._current
+        self._pieces, self._linked, self._links_home, self._tags = [], 0, False, 0
 
     def handle_starttag(self, tag, attrs):
         named = dict(attrs)
-        label = " ".join(filter(None, map(named.get, ("class", "id", "role", "itemprop"))))
-        hints = _FURNITURE_WORDS.intersection(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label))
-        hints = (hints | _FURNITURE.intersection([tag])) - ({"header"} if self._current.article else set())
-        is_furniture = bool(hints) and tag not in ("html", "body", "main") and (tag in _BLOCKS or not self._open["p"])
+        is_furniture = self._is_furniture(tag, named)
         if (tag in _BLOCKS or is_furniture) and not self._current.is_unseen:
             self._end_line()
             if tag != "br":
@@ -84,11 +91,13 @@ class _LineReader(HTMLParser):
         if tag == self._current.tag and tag in _CLOSED_BY_SIBLING:
             self._close(tag)
         self._tags += 1
+        self._links_home |= tag == "a" and named.get("href") == "/"
         if tag in _VOID:
             return
         parent = self._current
         is_hidden = "hidden" in named or re.search(r"display: *none", named.get("style") or "") is not None
         element = _Element(tag, named.get("class") or "", parent, parent.article, start=len(self.lines))
+        element.block = element if tag in _BLOCKS else parent.block
         element.is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN
         element.is_link = parent.is_link or (tag == "a" and "href" in named)
         element.is_prose = tag in _PROSE or (parent.is_prose and tag not in _LAYOUT)
@@ -119,6 +128,17 @@ class _LineReader(HTMLParser):
         while self._current:
             self._current.end, self._current = len(self.lines), self._current.parent
 
+    def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        """Whether a new element says that it is no main text."""
+        if tag in ("html", "body", "main") or (tag not in _BLOCKS and self._open["p"]):
+            return False
+        label = _MODIFIER.sub("", " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))))
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+        hints = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
+        if self._current.article or self._open["main"] or words & _ARTICLE_WORDS:
+            hints.discard("header")
+        return bool(hints)
+
     def _close(self, tag: str) -> None:
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
@@ -130,11 +150,13 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            link_share, is_headline = min(self._linked / len(text), 1), self._open["h1"] > 0
+            link_share = min(self._linked / len(text), 1)
+            # A heading that leads to the home page is the name of the site.
+            is_headline = self._open["h1"] > 0 and not self._links_home
             is_menu = link_share > _MOST_LINK_SHARE and not (is_headline or self._open["p"])
             self.lines.append(_Line(text, link_share, self._tags, self._current, is_headline, is_menu))
             self._tags = 0
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._links_home = [], 0, False
 
 
 def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
@@ -184,28 +206,41 @@ def upper_cluster_start(values: np.ndarray) -> float:
 
 
 def _eligible(lines: list[_Line], elements: list[_Element]) -> np.ndarray:
-    """The lines that may be content: not menus or furniture, nor outside an article that has the headline."""
+    """The lines that may be content: not menus, furniture or comments, nor outside an article with the headline."""
     characters = np.cumsum([0, *(len(line.text) for line in lines)])
     headlines = np.cumsum([0, *(line.is_headline for line in lines)])
     for element in elements[1:]:
-        if element.is_furniture and element.tag in ("article", "div", "form", "section"):
-            # A form or a class like "with-sidebar" around the headline and most of the text is the page's frame.
+        is_nested_article = element.tag == "article" and element.parent.article is not None
+        if is_nested_article or (element.is_furniture and element.tag in ("article", "div", "form", "section")):
             has_most = 2 * (characters[element.end] - characters[element.start]) > characters[-1]
-            element.is_furniture = not (has_most and headlines[element.end] > headlines[element.start])
+            signs = (has_most, headlines[element.end] > headlines[element.start])
+            # With both signs, a form or a class like "sidebar-left" is the page's frame. With neither, an article
+            # within an article is a comment or a teaser.
+            element.is_furniture = not (all(signs) if element.is_furniture else any(signs))
         element.is_furniture |= element.parent.is_furniture
     eligible = np.array([not (line.is_menu or line.element.is_furniture) for line in lines], bool)
-    in_article = np.array([line.element.article is not None for line in lines], bool)
-    return eligible & in_article if np.diff(headlines)[eligible & in_article].any() else eligible
+    for place, line in enumerate(lines):
+        if line.element.tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(line.text):
+            eligible[place : line.element.parent.end] = False
+    headed = {lines[place].element.article for place in np.flatnonzero(eligible * np.diff(headlines))} - {None}
+    return eligible & [line.element.article in headed for line in lines] if headed else eligible
 
 
 def _content_lines(lines: list[_Line], elements: list[_Element], dense: np.ndarray) -> list[int]:
     """The region with the most dense text, sections that continue it, and the headline above."""
-    weights = Counter()
+    regions, alike, weights = _regions(elements), Counter(map(_kind, elements)), Counter()
     for line in (lines[place] for place in np.flatnonzero(dense)):
-        weights[_region_of(line.element)] += 0 if line.is_headline else len(line.text)
+        # Text in many boxes of one kind is likelier a list of comments than the paragraphs of an article.
+        boxes = 1 if line.element.is_prose else alike[_kind(line.element.block)]
+        weights[regions[line.element]] += 0 if line.is_headline else len(line.text) / boxes**0.5
     headlines = [place for place, line in enumerate(lines) if line.is_headline and not line.element.is_furniture]
-    headed = {_region_of(lines[place].element) for place in headlines}
-    best = max(weights, key=lambda one: weights[one] * (_ARTICLE_BONUS if one.article or one in headed else 1))
+    headed = {regions[lines[place].element] for place in headlines}
+
+    def merit(region: _Element) -> float:
+        is_marked = region in headed or (region.article and alike[_kind(region)] == 1)
+        return weights[region] * (_ARTICLE_BONUS if is_marked else 1)
+
+    best = max(weights, key=merit)
     outer = best.parent
     if not best.article and best not in headed and outer in headed and outer.tag != "body":
         # If the element with the headline has paragraphs of its own, the densest region is only a part of it.
@@ -214,22 +249,38 @@ def _content_lines(lines: list[_Line], elements: list[_Element], dense: np.ndarr
             best = outer
 
     def continues(region: _Element) -> bool:
-        is_alike = (region.parent, region.tag, region.classes) == (best.parent, best.tag, best.classes)
+        is_alike = _kind(region) == _kind(best)
         return is_alike and bool(best.classes or best.tag == "section" or 2 * weights[region] >= weights[best])
 
     places = [place for region in filter(continues, elements) for place in range(region.start, region.end)]
     if best.article:
         return places
-    body = [place for place in places if dense[place] or lines[place].element.is_prose]
+    body = _body(lines, places, dense, best)
     above = max((place for place in headlines if place <= body[-1]), default=body[0])
     lead = range(above, body[0]) if not any(line.is_menu for line in lines[above : body[0]]) else ()
     return [*lead, *(place for place in places if body[0] <= place <= body[-1])]
 
 
-def _region_of(element: _Element) -> _Element:
-    """The article around an element, or else the nearest layout element or table cell with several lines."""
-    if element.article:
-        return element.article
-    while element.parent and (element.end - element.start < 2 or not (element.tag in _LAYOUT or element.tag == "td")):
-        element = element.parent
-    return element
+def _body(lines: list[_Line], places: list[int], dense: np.ndarray, region: _Element) -> list[int]:
+    """Those ``places`` of a region that may begin or end the article: prose, and boxes of a kind that is dense."""
+    boxed = [lines[place] for place in places if dense[place] and not lines[place].element.is_prose]
+    prose = sum(len(lines[place].text) for place in places if dense[place] and lines[place].element.is_prose)
+    if region.tag in ("", "body") and prose > sum(len(line.text) for line in boxed):
+        # The article has no element of its own, so boxes before and after its paragraphs belong to the page.
+        boxed = []
+    kinds = {_kind(line.element.block) for line in boxed}
+    return [place for place in places if lines[place].element.is_prose or _kind(lines[place].element.block) in kinds]
+
+
+def _kind(element: _Element) -> tuple:
+    """What an element shares with the siblings that play the same part."""
+    return element.parent, element.tag, element.classes
+
+
+def _regions(elements: list[_Element]) -> dict[_Element, _Element]:
+    """The article around each element, or else the nearest layout element or table cell with several lines."""
+    regions = {elements[0]: elements[0]}
+    for element in elements[1:]:
+        is_region = element.end - element.start > 1 and (element.tag in _LAYOUT or element.tag == "td")
+        regions[element] = element.article or (element if is_region else regions[element.parent])
+    return regions
