@@ -3,6 +3,7 @@
 A symbol is the 64-bit hash of a token. A symbol and a node of the tree are identified by their sum.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from earmark.llm.packed import add_up, to_parcel, unpack
 ROOT = 0
 # The end of a text. No word can equal it, since words are lower-cased.
 _END = "END"
+# The usual least count for a cell of a G-test; rarer symbols are pooled in one cell.
+_CELL_COUNT = 5
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,28 @@ class ContextTree:
         found = pc.index_in(pa.array(symbols + nodes), pa.array(self.symbols + self.parents))
         return found.fill_null(ROOT).to_numpy()
 
+    def depths(self) -> np.ndarray:
+        depths = np.zeros(len(self.parents), np.int32)
+        for _ in range(self.depth):
+            depths[1:] = depths[self.parents[1:]] + 1
+        return depths
+
+    def last_symbols(self) -> np.ndarray:
+        """Each node's suffix of one symbol."""
+        nodes = np.arange(len(self.parents))
+        for _ in range(self.depth):
+            nodes = np.where(self.parents[nodes] == ROOT, nodes, self.parents[nodes])
+        return nodes
+
+    def short_form(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols, with frequent ones replaced by the numbers of their nodes, which compress far better."""
+        nodes = self.child(ROOT, symbols)
+        return np.where(nodes == ROOT, symbols, nodes)
+
+    def long_form(self, symbols: np.ndarray) -> np.ndarray:
+        is_node = (symbols > ROOT) & (symbols < len(self.symbols))
+        return np.where(is_node, self.symbols[symbols * is_node], symbols)
+
     def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The node of the longest context before each token, and the places where a longer one could be frequent.
 
@@ -120,6 +145,20 @@ class ContextTree:
         return add_up(np.hstack(levels), 2)
 
 
+def cell_terms(labels: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``labels`` of the counts that are cells of a G-test, and their terms (1, observed, expected, gain)."""
+    is_cell = np.maximum(seen, expected) >= _CELL_COUNT
+    seen, expected = seen[is_cell], expected[is_cell]
+    return labels[..., is_cell], np.stack([np.ones(len(seen)), seen, expected, seen * np.log(seen / expected)])
+
+
+def diverges(counts: np.ndarray, sums: Sequence[np.ndarray], penalty: float) -> np.ndarray:
+    """Whether contexts with these ``counts`` and ``sums`` of ``cell_terms`` diverge from their suffixes."""
+    cells, observed, expected, gain = sums
+    pooled, pooled_expected = (np.maximum(counts - taken, 1e-9) for taken in (observed, expected))
+    return gain + pooled * np.log(pooled / pooled_expected) > penalty * np.maximum(cells, 1) * np.log(counts)
+
+
 def _tally(alphabet: np.ndarray, codes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     pairs, counts = np.unique(codes.astype(np.int64) << 32 | nodes, return_counts=True)
     return np.stack([alphabet[pairs >> 32], pairs & 0xFFFFFFFF, counts])

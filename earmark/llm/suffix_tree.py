@@ -1,15 +1,16 @@
 """A language model with contexts of variable length: a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Frequent contexts are grown level by level. One is retained if what follows it diverges from what follows its
-suffix, and a token is scored in the longest retained context before it.
+A context that occurs often enough is retained if what follows it diverges from what follows its suffix, and a
+token is scored in the longest retained context before it.
 
-A level has at most ``1 / min_share`` contexts, so the tree travels with the tasks. The vocabulary and the
-next-symbol counts grow with the corpus; they stay in a stored table, split by symbol into routes, and tokens
-are sent there to be scored.
+The most frequent contexts, the head of the tree, are grown level by level and travel with the tasks. Their
+next-symbol counts stay in a stored table, split by symbol into routes, and tokens are sent there to be scored.
+All other contexts are rows of a stored table of branches, which a token visits on the way if it may have one.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -19,8 +20,20 @@ from pyspark.sql import functions as F
 
 from earmark.limits import Limit
 from earmark.llm.batches import BATCH_BYTES, run_starts, text_slices
+from earmark.llm.branches import (
+    ANY_KEY,
+    CONTEXTS,
+    FIRST_NODE,
+    Branches,
+    KeyFilter,
+    branch_events,
+    context_key,
+    descend,
+    grow_branches,
+    successor_table,
+)
 from earmark.llm.columns import text_or_empty
-from earmark.llm.contexts import ROOT, ContextTree, Tokens
+from earmark.llm.contexts import ROOT, ContextTree, Tokens, cell_terms, diverges
 from earmark.llm.packed import PARCELS, Routes, add_up, add_up_all, pack, receive, slabs, unpack
 from earmark.llm.staging import stage
 from earmark.operators.skew import salted_join
@@ -29,12 +42,12 @@ from earmark.operators.skew import salted_join
 ROUTE_BYTES = Limit("routeBytes", 12_000_000)
 # Routes that are reached in one shuffle. At about this many, a second costs less than the ever smaller parcels.
 DIRECT_ROUTES = Limit("directRoutes", 16_384)
+# Contexts per level that may travel with the tasks; the others are looked up by shuffle.
+HEAD_CONTEXTS = Limit("headContexts", 100_000)
 
 _ENTRIES_AT_ONCE = 500_000
 # Log probabilities are summed as multiples of this, so that sums do not depend on their order.
 _UNIT = 2.0**-32
-# The usual least count for a cell of a G-test; rarer symbols are pooled in one cell.
-_CELL_COUNT = 5
 _EVIDENCE = ("successors", "cells", "observed", "expected", "gain")
 
 Batches = Iterator[pa.RecordBatch]
@@ -107,11 +120,17 @@ class States:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The ``states``, and the stored parcels of (symbol, node, count) that were counted over ``routes`` routes."""
+    """The head's ``states``, and the stored parcels of (symbol, node, count) that were counted over ``routes`` routes.
+
+    ``branches`` has the other retained contexts, of up to ``max_depth`` tokens. They pass ``branch_filter``.
+    """
 
     states: States
     counts: DataFrame
     routes: int
+    branches: DataFrame
+    branch_filter: KeyFilter
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -136,23 +155,44 @@ class SuffixTreeModel:
         return salted_join(stage(keyed.drop("text")), scores, ["key"]).drop("key")
 
     def _score(self, texts: DataFrame, routing: _Routing) -> DataFrame:
-        states = self.states
+        states, filters = self.states, [self.branch_filter] * self.max_depth
 
         def offer(batches: Batches) -> Batches:
             retained = (table.compress(states.longest[table[1]] == table[1], axis=1) for table in _tables(batches))
             for table in slabs(retained, _ENTRIES_AT_ONCE):
                 yield from routing.send_to_all_lanes(table)
 
+        def locate(batch: pa.RecordBatch) -> tuple:
+            tokens = Tokens.of(batch["text"])
+            nodes = states.tree.walk(tokens)[0]
+            return tokens, nodes, *branch_events(states.tree, tokens, nodes, filters)
+
         def ask(batches: Batches) -> Batches:
             for batch in text_slices(batches, BATCH_BYTES):
-                tokens = Tokens.of(batch["text"])
+                tokens, nodes, visiting, *_ = locate(batch)
+                places = np.delete(np.arange(len(nodes)), visiting)
                 # Sorting codes with their places attached is several times faster than a stable argsort.
-                order = np.sort(tokens.codes.astype(np.int64) << 32 | np.arange(len(tokens.codes))) & 0xFFFFFFFF
-                rows = tokens.text_numbers()[order]
-                nodes = states.longest[states.tree.walk(tokens)[0][order]]
+                order = np.sort(tokens.codes[places].astype(np.int64) << 32 | places) & 0xFFFFFFFF
+                rows, nodes = tokens.text_numbers()[order], states.longest[nodes[order]]
                 questions = np.stack([tokens.symbols_at(order), nodes, batch["key"].to_numpy()[rows]])
                 yield routing.send(questions, batch["salt"].to_numpy()[rows])
 
+        def offer_branches(batches: Batches) -> Batches:
+            for batch in batches:
+                table = successor_table(batch, "branch", "key")
+                yield routing.routes.send(table[1:], table[0] % routing.routes.count)
+
+        def visit(batches: Batches) -> Batches:
+            for batch in text_slices(batches, BATCH_BYTES):
+                tokens, _, places, branches, events = locate(batch)
+                keys = batch["key"].to_numpy()[tokens.text_numbers()[places]]
+                yield routing.routes.send(np.vstack([keys, events]), branches % routing.routes.count)
+
+        def ask_after_visit(batches: Batches) -> Batches:
+            for questions in slabs(_weighted_questions(states, batches), _ENTRIES_AT_ONCE):
+                questions = questions.take(np.argsort(questions[0]), axis=1)
+                yield routing.send(questions, context_key(questions[2], 0))
+
         def answer(batches: Batches) -> Batches:
             for sums in slabs(_partial_scores(states, batches), _ENTRIES_AT_ONCE):
                 sums = add_up(sums, 1)
@@ -165,9 +205,15 @@ class SuffixTreeModel:
                 columns = [key, tokens, tokens - unknown, base * -_UNIT, score * -_UNIT]
                 yield pa.record_batch(columns, ["key", "n_tokens", "n_known", "base_score", "score"])
 
-        offers = self.counts.mapInArrow(offer, PARCELS).withColumn("is_question", F.lit(False))
-        questions = texts.withColumn("salt", F.hash("key")).mapInArrow(ask, PARCELS).selectExpr("*", "true")
-        answers = routing.routes.deliver(offers.union(questions), "is_question").mapInArrow(answer, PARCELS)
+        visits = _deliver_in_turn(
+            routing.routes, self.branches.mapInArrow(offer_branches, PARCELS), texts.mapInArrow(visit, PARCELS)
+        )
+        answers = _deliver_in_turn(
+            routing.routes,
+            self.counts.mapInArrow(offer, PARCELS),
+            texts.withColumn("salt", F.hash("key")).mapInArrow(ask, PARCELS),
+            visits.mapInArrow(ask_after_visit, PARCELS),
+        ).mapInArrow(answer, PARCELS)
         scores = "key long, n_tokens long, n_known long, base_score double, score double"
         return routing.routes.deliver(answers).mapInArrow(total, scores)
 
@@ -176,20 +222,19 @@ def fit_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 3,
-    min_share: float = 1e-5,
     min_count: int = 20,
     penalty: float = 0.5,
     discount: float = 0.9,
 ) -> SuffixTreeModel:
     """Learn from every whole text of ``docs`` (text). A null text is empty, and repeated rows count again.
 
-    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_share`` of all tokens, and
-    ``min_count`` at least. It is retained, with its suffixes, if its count times its divergence from its suffix
+    Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is a candidate, in a corpus of
+    any size. It is retained, with its suffixes, if its count times its divergence from its suffix
     exceeds ``penalty`` times the log of its count per cell of the test; 0.5 is the Bayesian information
     criterion. A model of an empty table knows only the unknown symbol and gives every text the score 0.
     """
-    if max_depth < 1 or not 0 < min_share <= 1 or not 0 < discount <= 1:
-        raise ValueError("need max_depth >= 1, and min_share and discount above 0 and at most 1")
+    if max_depth < 1 or penalty < 0 or not 0 < discount <= 1:
+        raise ValueError("need max_depth >= 1, penalty >= 0, and discount above 0 and at most 1")
     # Every level takes a pass over the tokens, so the texts are split and hashed only once.
     texts = docs.select(text_or_empty().alias("text"))
     blocks = stage(texts.mapInArrow(_tokenise, "alphabet binary, parcel binary, text_bytes long"))
@@ -197,7 +242,7 @@ def fit_suffix_tree(
 
     vocabulary = stage(_count_contexts(blocks, _Routing(ContextTree.rooted(0), routes), 1))
     distinct, tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    least = max(min_count, ceil(min_share * tokens))
+    least = max(min_count, ceil(tokens / HEAD_CONTEXTS.of(docs)))
     level = vocabulary.where(f"count >= {least}").toArrow()
     tree = ContextTree.rooted(tokens).deepened(level)
     while len(level) and tree.depth < max_depth:
@@ -209,11 +254,25 @@ def fit_suffix_tree(
             table = tree.with_suffixes(add_up_all(tables, 2))
             yield pack(table, np.full(table.shape[1], route))
 
+    words = vocabulary.where(f"count >= {min_count} AND count < {least}")
+    filters = _candidate_filters(blocks, words, _Routing(tree, routes), max_depth, min_count)
+    candidates = stage(_branch_contexts(blocks, _Routing(tree, routes), filters, min_count, penalty))
     counts = stage(_count(blocks, _Routing(tree, routes), tree.transitions).mapInArrow(complete, PARCELS))
+    retained = stage(_retained_by_branches(candidates, counts, _Routing(tree, routes), penalty))
+    branches = stage(candidates.join(retained, "node", "semi").select("branch", "key", "successors", "seen"))
+
     evidence = _divergence_evidence(counts, tree)
     backoff = discount * evidence["successors"] / np.maximum(tree.counts, 1)
-    states = States(tree, _longest_retained(tree, evidence, penalty), backoff, discount, distinct)
-    return SuffixTreeModel(states, counts, routes.count)
+    is_retained = diverges(np.maximum(tree.counts, 1), [evidence[name] for name in _EVIDENCE[1:]], penalty)
+    is_retained[retained.where(f"node < {FIRST_NODE}").toArrow()["node"].to_numpy()] = True
+    states = States(tree, _longest_retained(tree, is_retained), backoff, discount, distinct)
+    return SuffixTreeModel(states, counts, routes.count, branches, KeyFilter.of(branches), max_depth)
+
+
+def _deliver_in_turn(routes: Routes, *parcels: DataFrame) -> DataFrame:
+    """At every route the parcels of the first frame, with ``turn`` 0, then those of the second, and so on."""
+    turns = (frame.withColumn("turn", F.lit(turn).cast("long")) for turn, frame in enumerate(parcels))
+    return routes.deliver(reduce(DataFrame.union, turns), "turn")
 
 
 def _routes_for(docs: DataFrame, text_bytes: int | None, least: int = 1) -> Routes:
@@ -227,6 +286,12 @@ def _tokenise(batches: Batches) -> Batches:
         yield pa.record_batch({"alphabet": [alphabet], "parcel": [parcel], "text_bytes": [batch.nbytes]})
 
 
+def _tokens(blocks: Batches) -> Iterator[Tokens]:
+    for batch in blocks:
+        for alphabet, parcel in zip(batch["alphabet"], batch["parcel"]):
+            yield Tokens.from_bytes(alphabet.as_py(), parcel.as_py())
+
+
 def _tables(batches: Batches) -> Iterator[np.ndarray]:
     """The stored counts, a parcel at a time. With a context's count of a symbol, each has those of its suffixes."""
     return (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
@@ -237,14 +302,10 @@ def _count(blocks: DataFrame, routing: _Routing, tally: Callable[[Tokens], np.nd
 
     The salt is the context's last symbol, so that a context shares its lane with all its suffixes but the root.
     """
-    tree = routing.tree
-    last_symbol = np.arange(len(tree.parents))
-    for _ in range(tree.depth):
-        last_symbol = np.where(tree.parents[last_symbol] == ROOT, last_symbol, tree.parents[last_symbol])
+    last_symbol = routing.tree.last_symbols()
 
     def count(batches: Batches) -> Batches:
-        for block in (row for batch in batches for row in zip(*batch.columns)):
-            table = tally(Tokens.from_bytes(*(value.as_py() for value in block)))
+        for table in map(tally, _tokens(batches)):
             yield routing.send(table, last_symbol[table[1]])
 
     return routing.routes.deliver(blocks.select("alphabet", "parcel").mapInArrow(count, PARCELS))
@@ -261,22 +322,126 @@ def _count_contexts(blocks: DataFrame, routing: _Routing, least: int) -> DataFra
     return _count(blocks, routing, routing.tree.extensions).mapInArrow(frequent, "symbol long, node long, count long")
 
 
+def _candidate_filters(
+    blocks: DataFrame, words: DataFrame, routing: _Routing, max_depth: int, min_count: int
+) -> list[KeyFilter]:
+    """Per depth, a filter that all contexts outside the head pass if they occur ``min_count`` times.
+
+    Most occur less often, and their keys are far cheaper to count than their tokens are to send. So few tokens
+    get to the last depth that it is not counted ahead. ``words`` has the symbols that pass at the first.
+    """
+    tree, routes = routing.tree, routing.routes
+
+    def keyed(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"key": context_key(np.full(len(batch), ROOT), batch["symbol"].to_numpy())})
+
+    def count(batches: Batches) -> Batches:
+        for tokens in _tokens(batches):
+            *_, (_, keys) = descend(tree, tokens, tree.walk(tokens)[0], [*filters, ANY_KEY])
+            table = np.stack(np.unique(keys, return_counts=True))
+            yield routes.send(table, table[0] % routes.count)
+
+    def frequent(batches: Batches) -> Batches:
+        for _, tables in receive(batches, "route"):
+            keys, counts = add_up_all(tables, 1)
+            yield pa.record_batch({"key": keys[counts >= min_count]})
+
+    filters = [KeyFilter.of(stage(words.mapInArrow(keyed, "key long")))]
+    while len(filters) < max_depth - 1:
+        counted = routes.deliver(blocks.select("alphabet", "parcel").mapInArrow(count, PARCELS))
+        filters.append(KeyFilter.of(stage(counted.mapInArrow(frequent, "key long"))))
+    return [*filters, ANY_KEY][:max_depth]
+
+
+def _branch_contexts(
+    blocks: DataFrame, routing: _Routing, filters: list[KeyFilter], min_count: int, penalty: float
+) -> DataFrame:
+    """All contexts outside the head that occur ``min_count`` times or more."""
+    tree, routes = routing.tree, routing.routes
+
+    def send(batches: Batches) -> Batches:
+        for tokens in _tokens(batches):
+            _, branches, events = branch_events(tree, tokens, tree.walk(tokens)[0], filters)
+            yield routes.send(events, branches % routes.count)
+
+    def grow(batches: Batches) -> Batches:
+        for (route,), tables in receive(batches, "route"):
+            yield from grow_branches(np.hstack(list(tables)), route, min_count, penalty)
+
+    return routes.deliver(blocks.select("alphabet", "parcel").mapInArrow(send, PARCELS)).mapInArrow(grow, CONTEXTS)
+
+
+def _retained_by_branches(candidates: DataFrame, counts: DataFrame, routing: _Routing, penalty: float) -> DataFrame:
+    """The ``node`` of every diverging candidate and of its suffixes, down to the longest in the head.
+
+    To test the first context of a branch, its counts are sent to the lanes that have those of its suffix.
+    """
+    tree, last_symbol, names = routing.tree, routing.tree.last_symbols(), _EVIDENCE[1:]
+
+    def offer(batches: Batches) -> Batches:
+        for (route,), tables in receive(batches, "route"):
+            for table in tables:
+                yield routing.routes.send(table, np.full(table.shape[1], route))
+
+    def ask(batches: Batches) -> Batches:
+        tables = (successor_table(batch, "suffix", "node", "count") for batch in batches)
+        for suffixes, nodes, totals, symbols, seen in slabs(tables, _ENTRIES_AT_ONCE):
+            table = np.stack([tree.long_form(symbols), suffixes, nodes, totals, seen])
+            table = table.take(np.argsort(table[0] + table[1]), axis=1)
+            yield routing.send(table, np.where(table[1] == ROOT, table[2], last_symbol[table[1]]))
+
+    def weigh(batches: Batches) -> Batches:
+        for (_, turn), tables in receive(batches, "route", "turn"):
+            if not turn:
+                keys, values = _by_symbol_and_node(tables)
+                continue
+            for symbols, suffixes, nodes, totals, seen in tables:
+                after_suffix = values[np.searchsorted(keys[:-1], symbols + suffixes)]
+                expected = _expected(tree, symbols, suffixes, after_suffix, totals)
+                labels, terms = cell_terms(np.stack([nodes, totals]), seen, expected)
+                yield pa.record_batch([*labels, *terms], ["node", "count", *names])
+
+    def judge(batches: Batches) -> Batches:
+        for batch in batches:
+            sums = [batch[name].to_numpy() for name in names]
+            yield batch.select(["node"]).filter(diverges(batch["count"].to_numpy(), sums, penalty))
+
+    firsts = candidates.where("size(path) = 2").selectExpr("path[0] AS suffix", "node", "count", "successors", "seen")
+    met = _deliver_in_turn(routing.routes, counts.mapInArrow(offer, PARCELS), firsts.mapInArrow(ask, PARCELS))
+    cells = met.mapInArrow(weigh, ", ".join(["node long, count long", *(f"{name} double" for name in names)]))
+    sums = cells.groupBy("node", "count").agg(*(F.sum(name).alias(name) for name in names))
+    diverging = candidates.join(stage(sums.mapInArrow(judge, "node long")), "node", "semi")
+    return diverging.unionByName(candidates.where("diverges")).selectExpr("explode(path) AS node").distinct()
+
+
+def _by_symbol_and_node(tables: Iterator[np.ndarray]) -> np.ndarray:
+    """From entries of (symbol, node, count), the ascending sums of symbol and node, and their counts."""
+    return add_up_all((np.stack([table[0] + table[1], table[2]]) for table in tables), 1)
+
+
+def _expected(
+    tree: ContextTree, symbols: np.ndarray, suffixes: np.ndarray, after_suffix: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """How often each symbol would follow a context that occurs ``totals`` times and is just like its suffix."""
+    frequent = tree.child(ROOT, symbols)
+    # A lane holds only its part of a frequent symbol's count at the root.
+    after_suffix = np.where((suffixes == ROOT) & (frequent != ROOT), tree.counts[frequent], after_suffix)
+    return after_suffix * (totals / tree.counts[suffixes])
+
+
 def _divergence_evidence(counts: DataFrame, tree: ContextTree) -> dict[str, np.ndarray]:
     """Per node its number of distinct successors, and the sums of a G-test against its suffix."""
 
     def weigh(batches: Batches) -> Batches:
         sums = np.zeros((len(_EVIDENCE), len(tree.counts)))
         for symbols, nodes, seen in _tables(batches):
-            suffixes, frequent = tree.parents[nodes], tree.child(ROOT, symbols)
+            suffixes = tree.parents[nodes]
             after_suffix = seen[np.searchsorted(symbols + nodes, symbols + suffixes)]
-            # A lane holds only its part of a frequent symbol's count at the root.
-            after_suffix = np.where((suffixes == ROOT) & (frequent != ROOT), tree.counts[frequent], after_suffix)
-            expected = after_suffix * (tree.counts[nodes] / tree.counts[suffixes])
-            is_cell = np.maximum(seen, expected) >= _CELL_COUNT
             sums[0] += np.bincount(nodes, minlength=len(tree.counts))
-            nodes, seen, expected = nodes[is_cell], seen[is_cell], expected[is_cell]
-            for total, terms in zip(sums[1:], (1, seen, expected, seen * np.log(seen / expected))):
-                np.add.at(total, nodes, terms)
+            cells, terms = cell_terms(nodes, seen, _expected(tree, symbols, suffixes, after_suffix, tree.counts[nodes]))
+            for total, term in zip(sums[1:], terms):
+                np.add.at(total, cells, term)
         used = np.flatnonzero(sums[0])
         yield pa.record_batch([used, *sums.take(used, axis=1)], ["node", *_EVIDENCE])
 
@@ -286,12 +451,8 @@ def _divergence_evidence(counts: DataFrame, tree: ContextTree) -> dict[str, np.n
     return {name: np.bincount(nodes, totals[name].to_numpy(), len(tree.counts)) for name in _EVIDENCE}
 
 
-def _longest_retained(tree: ContextTree, evidence: dict[str, np.ndarray], penalty: float) -> np.ndarray:
-    counts = np.maximum(tree.counts, 1)
-    pooled, pooled_expected = (np.maximum(counts - evidence[name], 1e-9) for name in ("observed", "expected"))
-    divergence = evidence["gain"] + pooled * np.log(pooled / pooled_expected)
-    is_retained = divergence > penalty * np.maximum(evidence["cells"], 1) * np.log(counts)
-    longest = np.arange(len(counts))
+def _longest_retained(tree: ContextTree, is_retained: np.ndarray) -> np.ndarray:
+    longest = np.arange(len(is_retained))
     for _ in range(tree.depth):
         is_retained[tree.parents[is_retained]] = True
     for _ in range(tree.depth):
@@ -299,14 +460,33 @@ def _longest_retained(tree: ContextTree, evidence: dict[str, np.ndarray], penalt
     return longest
 
 
+def _weighted_questions(states: States, batches: Batches) -> Iterator[np.ndarray]:
+    """(symbol, state in the head, key, the bits of both ``Branches.weights``). A route's branches arrive first."""
+    branches_at = {}
+    for (route, turn), tables in receive(batches, "route", "turn"):
+        if not turn:
+            branches_at = {route: Branches.of(np.hstack(list(tables)))}
+            continue
+        for table in tables:
+            keys, events = table[0], table[1:]
+            if route in branches_at:
+                weights = branches_at[route].weights(events, states.discount)
+            else:
+                weights = np.repeat([[0.0], [1.0]], len(keys), axis=1)
+            yield np.vstack([states.tree.long_form(events[0]), states.longest[events[1]], keys, weights.view(np.int64)])
+
+
 def _partial_scores(states: States, batches: Batches) -> Iterator[np.ndarray]:
     """(key, tokens, unknown tokens, both scores in negative units). A route's counts arrive before its questions."""
     counts_at, nothing = {}, np.zeros((2, 1), np.int64)
-    for (route, is_question), tables in receive(batches, "route", "is_question"):
-        if not is_question:
-            counts_at = {route: add_up_all((np.stack([table[0] + table[1], table[2]]) for table in tables), 1)}
+    for (route, turn), tables in receive(batches, "route", "turn"):
+        if not turn:
+            counts_at = {route: _by_symbol_and_node(tables)}
             continue
-        for symbols, nodes, keys in tables:
-            seen, *probabilities = states.probabilities(counts_at.get(route, nothing), symbols, nodes)
-            costs = (np.rint(np.log10(probability) / -_UNIT).astype(np.int64) for probability in probabilities)
+        for symbols, nodes, keys, *weights in tables:
+            seen, at_root, in_state = states.probabilities(counts_at.get(route, nothing), symbols, nodes)
+            if weights:
+                own, rest = (bits.view(np.float64) for bits in weights)
+                in_state = own + rest * in_state
+            costs = (np.rint(np.log10(probability) / -_UNIT).astype(np.int64) for probability in (at_root, in_state))
             yield add_up(np.stack([keys, np.ones_like(keys), seen == 0, *costs]), 1)
