@@ -15,7 +15,7 @@ from earmark.llm.mixing import mix_sources
 from earmark.llm.simhash import drop_near_duplicates
 from earmark.llm.staging import stage
 
-# Shorter lines recur by chance and are never taken for boilerplate.
+# Shorter lines are scraps.
 _LINE_WORDS = 3
 
 
@@ -35,7 +35,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     # The text is carried beside the caller's other columns, so that it is shuffled only once.
     others = whole_row().withField("text", F.lit(None).cast("string")).alias("row")
-    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"), min_tokens=_LINE_WORDS)
+    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"))
     has_content = F.col("text").rlike(rf"\S(?:[^\S\n]++\S++){{{_LINE_WORDS - 1}}}")
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return restore_row(cleaned.where((F.col("n_dropped_lines") == 0) | has_content), text=F.col("text"), **length)

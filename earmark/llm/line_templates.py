@@ -26,36 +26,39 @@ def drop_recurring_lines(
     min_documents: int = 3,
     leading_tokens: int = 3,
     similarity: float = 0.5,
-    min_tokens: int = 3,
+    short_tokens: int = 2,
+    short_documents: int = 50,
     passage_tokens: int = 50,
     keep_first: bool = True,
 ) -> DataFrame:
     """Remove from ``docs`` (doc_id, text, ...) the lines whose template is in ``min_documents`` documents or more.
 
     Lines share a template only if they agree in ``leading_tokens`` tokens and in the share ``similarity`` of the
-    others. Lines below ``min_tokens`` tokens recur by chance and always stay. Those above ``passage_tokens`` never
-    do, so for them two different texts are enough. With ``keep_first``, a template stays in the document with the
-    smallest id, so that a much-copied text is not lost altogether.
+    others. Lines of up to ``short_tokens`` tokens also recur by chance, so they need ``short_documents`` documents
+    too. Blank lines stay. Lines above ``passage_tokens`` never recur by chance, so two different texts are enough.
+    With ``keep_first``, what recurs stays in the document with the smallest id, so that a much-copied text is not
+    lost altogether.
 
     Every row is returned, with its other lines and columns untouched, and ``n_dropped_lines``, which replaces a
     namesake. A null text stays null, a text that loses all lines becomes empty, and length is no limit. Repeated
     rows count as one document and are treated alike; a null id comes first. An empty table stays empty.
     """
-    if min_documents < 2 or min(leading_tokens, min_tokens) < 1 or not 0 < similarity <= 1:
-        raise ValueError("need min_documents >= 2, leading_tokens and min_tokens >= 1, and 0 < similarity <= 1")
+    if min_documents < 2 or leading_tokens < 1 or not 0 < similarity <= 1:
+        raise ValueError("need min_documents >= 2, leading_tokens >= 1, and 0 < similarity <= 1")
     lines = (
         docs.select(document_key(), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .withColumn("line_id", F.xxhash64("document", "place"))
     )
-    parsed = stage(_parse(lines, leading_tokens)).where(f"n_tokens >= {min_tokens}")
+    parsed = stage(_parse(lines, leading_tokens)).where("n_tokens > 0")
     shapes = stage(_shapes_in_busy_leaves(parsed, min_documents, passage_tokens))
     fields = _fields(lines, shapes.where(f"has_rivals AND n_tokens > {leading_tokens}"), leading_tokens, similarity)
     templates = shapes.join(_vote(fields, min_documents), "shape", "left")
     templates = stage(templates.selectExpr("shape", "coalesce(template, shape) AS template"))
-    located = parsed.select("shape", "document", "place", (F.col("n_tokens") > passage_tokens).alias("is_passage"))
-    matched = salted_join(located, templates, ["shape"]).drop("shape")
-    return _rewrite(docs, stage(_places_to_drop(stage(matched), min_documents, keep_first)))
+    located = parsed.select("shape", "document", "place", "n_tokens")
+    matched = stage(salted_join(located, templates, ["shape"]).drop("shape"))
+    needed = F.when(F.col("n_tokens") > short_tokens, min_documents).otherwise(max(min_documents, short_documents))
+    return _rewrite(docs, stage(_places_to_drop(matched, needed, passage_tokens, keep_first)))
 
 
 def _masked_tokens(line: Column) -> Column:
@@ -119,12 +122,13 @@ def _vote(fields: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _places_to_drop(matched: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
+def _places_to_drop(matched: DataFrame, needed: Column, passage_tokens: int, keep_first: bool) -> DataFrame:
     """Per document, the places of its lines with a recurring template."""
-    holders = matched.drop("place").distinct().groupBy("template", "is_passage")
-    recurs = f"count(*) >= {min_documents} OR is_passage AND min(document.content) != max(document.content) AS recurs"
-    recurring = holders.agg(F.expr(recurs), F.min("document").alias("first")).where("recurs")
-    dropped = salted_join(matched.drop("is_passage"), stage(recurring.select("template", "first")), ["template"])
+    holders = matched.drop("place").distinct().groupBy("template", "n_tokens")
+    in_two_texts = F.min("document.content") != F.max("document.content")
+    recurs = (F.count("*") >= needed) | (F.col("n_tokens") > passage_tokens) & in_two_texts
+    recurring = holders.agg(recurs.alias("recurs"), F.min("document").alias("first")).where("recurs")
+    dropped = salted_join(matched.drop("n_tokens"), stage(recurring.select("template", "first")), ["template"])
     if keep_first:
         dropped = dropped.where("document != first")
     return dropped.groupBy("document").agg(F.collect_set("place").alias("dropped"))

@@ -29,8 +29,8 @@ def plain_dedup(texts: dict[int, str]) -> list[tuple]:
         return tuple(field for field in fields(tokens) if support[field] >= 3 and 2 * support[field] > weakest)
 
     def stays(tokens, doc_id):
-        docs = holders[template(tokens)]
-        recurs = len(docs) >= 3 or (len(tokens) > 50 and len({texts[holder] for holder in docs}) > 1)
+        docs, needed = holders[template(tokens)], 3 if len(tokens) >= 3 else 50
+        recurs = len(docs) >= needed or (len(tokens) > 50 and len({texts[holder] for holder in docs}) > 1)
         return not recurs or min(docs) == doc_id
 
     shapes = {doc_id: [shape(line) for line in text.split("\n")] for doc_id, text in texts.items()}
@@ -38,7 +38,7 @@ def plain_dedup(texts: dict[int, str]) -> list[tuple]:
     holders, rows = defaultdict(set), []
     for doc_id, lines in shapes.items():
         for tokens in lines:
-            holders[template(tokens)].update([doc_id] if len(tokens) >= 3 else [])
+            holders[template(tokens)].update([doc_id] if tokens else [])
     for doc_id, text in sorted(texts.items()):
         kept = [line for line, tokens in zip(text.split("\n"), shapes[doc_id]) if stays(tokens, doc_id)]
         rows.append((doc_id, "\n".join(kept), len(shapes[doc_id]) - len(kept)))
@@ -63,6 +63,14 @@ def test_variable_fields_are_generalised_and_content_stays(spark):
     assert cleaned(spark, rows, keep_first=False) == stripped
 
 
+def test_short_lines_go_once_they_are_too_widespread_for_chance(spark):
+    def content(n):
+        return f"{prose(n, 5)}\n \n{'Yes.' if n else 'No.'}"
+
+    rows = [(n, f"Advertisement\n{content(n)}\nRead more") for n in range(50)]
+    assert cleaned(spark, rows) == [(*rows[0], 0), *((n, content(n), 2) for n in range(1, 50))]
+
+
 def test_a_long_passage_needs_only_a_second_text(spark):
     quoted, shorter, copied = prose("quoted", 51), prose("shorter", 50), prose("copied", 80)
     rows = [(1, f"{quoted}\n{shorter}\none"), (2, f"two\n{quoted}\n{shorter}"), (3, copied), (4, copied)]
