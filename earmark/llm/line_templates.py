@@ -6,10 +6,10 @@ Drain merges lines one at a time. Here all lines of a leaf vote on each position
 corpus does not matter and no leaf has to fit into a task.
 
 A *shape* is a line with its numeric fields masked, and a *template* a shape with its varying fields masked too.
-Leaves, shapes and templates travel as 64-bit hashes.
+A *passage* is a run of templates that is too long to recur by chance. All of them travel as 64-bit hashes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from earmark.llm.columns import bind, document_key, restore_row, whole_row, words_of
@@ -35,9 +35,9 @@ def drop_recurring_lines(
 
     Lines share a template only if they agree in ``leading_tokens`` tokens and in the share ``similarity`` of the
     others. Lines of up to ``short_tokens`` tokens also recur by chance, so they need ``short_documents`` documents
-    too. Blank lines stay. Lines above ``passage_tokens`` never recur by chance, so two different texts are enough.
-    With ``keep_first``, what recurs stays in the document with the smallest id, so that a much-copied text is not
-    lost altogether.
+    too. A run of one or more lines with over ``passage_tokens`` tokens in all never does, so for it two different
+    texts are enough. Blank lines stay and do not end a run. With ``keep_first``, what recurs stays in the document
+    with the smallest id, so that a much-copied text is not lost altogether.
 
     Every row is returned, with its other lines and columns untouched, and ``n_dropped_lines``, which replaces a
     namesake. A null text stays null, a text that loses all lines becomes empty, and length is no limit. Repeated
@@ -45,17 +45,20 @@ def drop_recurring_lines(
     """
     if min_documents < 2 or leading_tokens < 1 or not 0 < similarity <= 1:
         raise ValueError("need min_documents >= 2, leading_tokens >= 1, and 0 < similarity <= 1")
+    placed = F.transform(F.split("text", "\n"), lambda line, place: F.struct(place.alias("place"), line.alias("line")))
+    filled = F.filter(placed, lambda entry: entry["line"].rlike(r"\S"))
     lines = (
         docs.select(document_key(), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .select("document", F.posexplode(filled).alias("rank", "entry"))
+        .select("document", "rank", "entry.*")
         .withColumn("line_id", F.xxhash64("document", "place"))
     )
-    parsed = stage(_parse(lines, leading_tokens)).where("n_tokens > 0")
-    shapes = stage(_shapes_in_busy_leaves(parsed, min_documents, passage_tokens))
+    parsed = stage(_parse(lines, leading_tokens))
+    shapes = stage(_shapes_in_busy_leaves(parsed, min_documents))
     fields = _fields(lines, shapes.where(f"has_rivals AND n_tokens > {leading_tokens}"), leading_tokens, similarity)
     templates = shapes.join(_vote(fields, min_documents), "shape", "left")
     templates = stage(templates.selectExpr("shape", "coalesce(template, shape) AS template"))
-    located = parsed.select("shape", "document", "place", "n_tokens")
+    located = parsed.select("shape", "document", "place", "rank", "n_tokens")
     matched = stage(salted_join(located, templates, ["shape"]).drop("shape"))
     needed = F.when(F.col("n_tokens") > short_tokens, min_documents).otherwise(max(min_documents, short_documents))
     return _rewrite(docs, stage(_places_to_drop(matched, needed, passage_tokens, keep_first)))
@@ -76,18 +79,19 @@ def _parse(lines: DataFrame, leading_tokens: int) -> DataFrame:
     return lines.withColumn("tokens", _masked_tokens(F.col("line"))).selectExpr(
         "document",
         "place",
+        "rank",
         "size(tokens) AS n_tokens",
         f"xxhash64(size(tokens), slice(tokens, 1, {leading_tokens})) AS leaf",
         "xxhash64(tokens) AS shape",
     )
 
 
-def _shapes_in_busy_leaves(parsed: DataFrame, min_lines: int, passage_tokens: int) -> DataFrame:
+def _shapes_in_busy_leaves(parsed: DataFrame, min_lines: int) -> DataFrame:
     """The shapes of leaves in which a template could recur, each with its number of lines and one of them."""
     example = F.min(F.xxhash64("document", "place")).alias("line_id")
     shapes = stage(parsed.groupBy("leaf", "n_tokens", "shape").agg(F.count("*").alias("lines"), example))
     leaves = shapes.groupBy("leaf").agg(
-        F.expr(f"sum(lines) >= {min_lines} OR any(lines > 1 AND n_tokens > {passage_tokens}) AS is_busy"),
+        F.expr(f"sum(lines) >= {min_lines} OR any(lines > 1) AS is_busy"),
         F.expr(f"sum(lines) >= {min_lines} AND count(*) > 1 AS has_rivals"),
     )
     return salted_join(shapes, stage(leaves.where("is_busy").drop("is_busy")), ["leaf"])
@@ -122,15 +126,40 @@ def _vote(fields: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _passages(matched: DataFrame, passage_tokens: int) -> DataFrame:
+    """The shortest passage that starts with each line and the shortest that ends with it, with their ``places``.
+
+    Together they cover every line of any longer run that two documents share, wherever that starts and ends.
+    """
+    # A line that is not matched occurs only once, so a gap in the ranks ends a run.
+    run = F.col("rank") - F.row_number().over(Window.partitionBy("document").orderBy("rank"))
+    in_run = Window.partitionBy("document", "run")
+    lines = matched.distinct().withColumn("run", run).withColumn("end", F.sum("n_tokens").over(in_run.orderBy("rank")))
+    ahead = in_run.orderBy(F.col("end") - F.col("n_tokens")).rangeBetween(0, passage_tokens)
+    behind = in_run.orderBy("end").rangeBetween(-passage_tokens, 0)
+    members = F.collect_list(F.struct("place", "n_tokens", "template"))
+    return (
+        lines.select("document", members.over(ahead).alias("ahead"), members.over(behind).alias("behind"))
+        .selectExpr("document", "explode(array_distinct(array(ahead, behind))) AS lines")
+        .where(f"aggregate(lines.n_tokens, 0, (total, tokens) -> total + tokens) > {passage_tokens}")
+        .selectExpr("document", "xxhash64(lines.template) AS passage", "lines.place AS places")
+    )
+
+
 def _places_to_drop(matched: DataFrame, needed: Column, passage_tokens: int, keep_first: bool) -> DataFrame:
-    """Per document, the places of its lines with a recurring template."""
-    holders = matched.drop("place").distinct().groupBy("template", "n_tokens")
+    """Per document, the places of its lines with a template in ``needed`` documents, or in a shared passage."""
+
+    def repeats(rows: DataFrame, key: str, holders: GroupedData, recurs: Column) -> DataFrame:
+        recurring = holders.agg(recurs.alias("recurs"), F.min("document").alias("first")).where("recurs")
+        found = salted_join(rows, stage(recurring.select(key, "first")), [key])
+        return found.where("document != first") if keep_first else found
+
+    holders = matched.drop("place", "rank").distinct().groupBy("template", "n_tokens")
+    common = repeats(matched.drop("n_tokens", "rank"), "template", holders, F.count("*") >= needed)
+    passages = stage(_passages(matched, passage_tokens))
     in_two_texts = F.min("document.content") != F.max("document.content")
-    recurs = (F.count("*") >= needed) | (F.col("n_tokens") > passage_tokens) & in_two_texts
-    recurring = holders.agg(recurs.alias("recurs"), F.min("document").alias("first")).where("recurs")
-    dropped = salted_join(matched.drop("n_tokens"), stage(recurring.select("template", "first")), ["template"])
-    if keep_first:
-        dropped = dropped.where("document != first")
+    shared = repeats(passages, "passage", passages.groupBy("passage"), in_two_texts)
+    dropped = common.select("document", "place").union(shared.select("document", F.explode("places")))
     return dropped.groupBy("document").agg(F.collect_set("place").alias("dropped"))
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 from math import ceil
 
 from earmark.llm import jobs
@@ -39,8 +40,19 @@ def plain_dedup(texts: dict[int, str]) -> list[tuple]:
     for doc_id, lines in shapes.items():
         for tokens in lines:
             holders[template(tokens)].update([doc_id] if tokens else [])
+    runs, quoted = defaultdict(list), set()
+    for doc_id, lines in shapes.items():
+        filled = [(place, template(tokens), len(tokens)) for place, tokens in enumerate(lines) if tokens]
+        for start, end in combinations(range(len(filled) + 1), 2):
+            places, templates, lengths = zip(*filled[start:end])
+            if sum(lengths) > 50:
+                runs[templates].append((doc_id, places))
+    for found in runs.values():
+        if len({texts[doc_id] for doc_id, _ in found}) > 1:
+            quoted.update((doc_id, place) for doc_id, places in found if doc_id != min(found)[0] for place in places)
     for doc_id, text in sorted(texts.items()):
-        kept = [line for line, tokens in zip(text.split("\n"), shapes[doc_id]) if stays(tokens, doc_id)]
+        lines = enumerate(zip(text.split("\n"), shapes[doc_id]))
+        kept = [line for place, (line, tokens) in lines if stays(tokens, doc_id) and (doc_id, place) not in quoted]
         rows.append((doc_id, "\n".join(kept), len(shapes[doc_id]) - len(kept)))
     return rows
 
@@ -74,9 +86,23 @@ def test_short_lines_go_once_they_are_too_widespread_for_chance(spark):
 def test_a_long_passage_needs_only_a_second_text(spark):
     quoted, shorter, copied = prose("quoted", 51), prose("shorter", 50), prose("copied", 80)
     rows = [(1, f"{quoted}\n{shorter}\none"), (2, f"two\n{quoted}\n{shorter}"), (3, copied), (4, copied)]
+    assert cleaned(spark, rows) == [(*rows[0], 0), (2, "two", 2), (3, copied, 0), (4, copied, 0)]
+    rows[1] = (2, f"{quoted}\ntwo\n{shorter}")
     assert cleaned(spark, rows) == [(*rows[0], 0), (2, f"two\n{shorter}", 1), (3, copied, 0), (4, copied, 0)]
 
 
+def test_a_passage_may_be_spread_over_consecutive_lines(spark):
+    def lines(seed, *lengths):
+        return "\n".join(prose(f"{seed} {n}", length) for n, length in enumerate(lengths))
+
+    long, enough, too_few = lines("long", 1, 37, 30, 37, 2), lines("enough", 20, 30, 1), lines("too few", 20, 30)
+    first = (1, f"{long}\n{enough}\n{too_few}\nthe end")
+    spaced = (2, "before\n" + long.replace("\n", "\n\n") + "\nafter")
+    repeated, interrupted = (3, f"{enough}\nits own"), (4, f"{too_few}\ninterrupted\nthe end")
+    wanted = [(*first, 0), (2, "before" + "\n" * 5 + "after", 5), *[(3, "its own", 3)] * 2, (*interrupted, 0)]
+    assert cleaned(spark, [first, spaced, repeated, repeated, interrupted]) == wanted
+
+
 def test_random_log_lines_equal_the_plain_version(spark):
     rng = random.Random(0)
 
