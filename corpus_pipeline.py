@@ -15,9 +15,6 @@ from earmark.llm.mixing import mix_sources
 from earmark.llm.simhash import drop_near_duplicates
 from earmark.llm.staging import stage
 
-# Shorter lines are scraps.
-_LINE_WORDS = 3
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the corpus's labels, finds toxic anywhere in their text.
@@ -30,13 +27,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of all documents but the first that has them, and bring ``n_chars`` up to date.
 
-    A document goes if that leaves it only lines too short to be judged, as with the copies of a much-copied text.
+    A document goes only if that leaves it no word; what remains of copies is left to the search for duplicates.
     Null and empty texts stay as they are, and repeated rows count as one document.
     """
     # The text is carried beside the caller's other columns, so that it is shuffled only once.
     others = whole_row().withField("text", F.lit(None).cast("string")).alias("row")
     cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"))
-    has_content = F.col("text").rlike(rf"\S(?:[^\S\n]++\S++){{{_LINE_WORDS - 1}}}")
+    has_content = F.col("text").rlike(r"\S")
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return restore_row(cleaned.where((F.col("n_dropped_lines") == 0) | has_content), text=F.col("text"), **length)
 

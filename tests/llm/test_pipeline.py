@@ -22,7 +22,8 @@ def write_corpus(spark, folder, rows, labels):
 def test_stage_by_stage(spark, tmp_path):
     footer, long = "follow us on every channel", prose("near copy", 5_000)
     planted = [(300 + n, f"{prose(f'page {n}', 40)}\n{footer}", "web") for n in range(4)]
-    planted.append((305, f"Read  more\n{footer}\nBack to\ntop", "web"))
+    planted.append((304, f"Read  more\n{footer}\nBack to\ntop", "web"))
+    planted.append((305, f" \n{footer}\n", "web"))
     planted += [(310, long, "books"), (311, f"{long} more", "books"), (312, f"{prose(5, 900)} {INSULTS[0]}", "web")]
     rows = [(doc_id, text, "forum") for doc_id, text, _ in labelled_rows()] + planted + corpus.odd_rows()
     folder = write_corpus(spark, tmp_path, rows, [(doc_id, toxic) for doc_id, _, toxic in labelled_rows()])
@@ -47,5 +48,13 @@ def test_stage_by_stage(spark, tmp_path):
     check_layout(placed, jobs.SEQUENCE_TOKENS)
 
 
+def test_a_footer_does_not_take_a_text_of_short_lines_with_it(spark):
+    # These texts are made up: prose, a word list, and a script without spaces.
+    texts = [prose(0, 9), prose(1, 200).replace(" ", "\n"), "山川草木" * 200]
+    docs = corpus.documents(spark, [(n, f"{text}\nall rights are reserved") for n, text in enumerate([*texts, " "])])
+    left = {row["doc_id"]: row["text"] for row in rows_of(corpus_pipeline.remove_boilerplate(spark, docs, ""))}
+    assert left == {0: f"{texts[0]}\nall rights are reserved", 1: texts[1], 2: texts[2]}
+
+
 def test_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
