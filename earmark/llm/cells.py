@@ -13,15 +13,16 @@ BLOCK_ROWS = Limit("cellBlockRows", 2_048)
 TILE = ("cell", "low_block", "high_block")
 
 
-def tile_cells(members: DataFrame) -> DataFrame:
+def tile_cells(members: DataFrame, usual_rows: int = 0) -> DataFrame:
     """Arrange ``members`` (cell, clique, node, ...) so that two of one cell meet in exactly one tile.
 
     A tile, named by the ``TILE`` columns, stands for the pairs between two blocks, or within one if both
     are the same; ``block`` is the row's own. An ordinary cell is one block. Members of the same non-zero
     ``clique`` are known to be linked, so a crowded cell has no tiles for their pairs. There must be few
-    cliques. ``members`` is read more than once.
+    cliques. ``members`` is read more than once. Blocks grow where cells are meant to have so many
+    ``usual_rows`` that most would be cut, since every further block takes another copy of a cell.
     """
-    limit = BLOCK_ROWS.of(members)
+    limit = BLOCK_ROWS.of(members) * (1 + 2 * usual_rows // BLOCK_ROWS.default)
     crowded = stage(members.groupBy("cell").count().where(f"count > {limit}").select("cell"))
     count = crowded.count()
     if not count:

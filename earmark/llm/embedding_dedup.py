@@ -3,8 +3,10 @@
 A vector goes to several close cells, so that pairs across a border are found too, and a pair is counted in the
 lowest cell that it shares. Pairs never leave a task: only counts and one link per vector do. Exact copies are
 compared once, and a very large group of near copies is linked by the triangle inequality, without comparing.
+The cells are compared in waves, so that the disks hold about one shuffled copy of the vectors at a time.
 """
 
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -14,15 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.sql import named
+from earmark.limits import Limit
 from earmark.llm.cells import TILE, tile_cells
 from earmark.llm.components import label_components, smallest_reachable
 from earmark.llm.spherical import SphericalIndex, unit_rows
 from earmark.llm.staging import stage
 from earmark.operators.skew import salted_join, task_count
 
+# Rows that one wave may shuffle, unless there are more distinct vectors than this.
+WAVE_ROWS = Limit("waveRows", 200_000)
+
+_DIGEST = "struct(xxhash64(embedding) AS a, xxhash64(0, embedding) AS b)"
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 _PLACEMENT = "struct<cells: array<bigint>, clique: bigint>"
-_ROWS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1 << 19
 
 
 def link_embeddings(
@@ -49,26 +56,27 @@ def link_embeddings(
     """
     if not 0 < threshold <= 1 or not 0 <= recall <= 1 or min(cell_rows, sample_rows) < 1:
         raise ValueError("need 0 < threshold <= 1, 0 <= recall <= 1, and positive cell_rows and sample_rows")
-    digest = f"IF({_IS_USABLE}, struct(xxhash64(embedding) AS a, xxhash64(0, embedding) AS b), NULL) AS digest"
-    keyed = vectors.selectExpr("vec_id", "embedding", digest)
-    rows = stage(keyed.drop("embedding"))
-    distinct = stage(
-        keyed.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    keyed = vectors.selectExpr("vec_id", "embedding", f"IF({_IS_USABLE}, {_DIGEST}, NULL) AS digest")
+    rows = stage(keyed.selectExpr("vec_id", "digest", "size(embedding) AS width"))
     result = rows.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    commonest = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if commonest:
+    usable = rows.dropna(subset="digest")
+    widths = usable.groupBy("width").agg(*named(count="count(DISTINCT digest)"))
+    if commonest := widths.orderBy(F.desc("count"), "width").first():
         width, count = commonest
         index = SphericalIndex.fit(
-            _sample(distinct, width, count, sample_rows), ceil(count / cell_rows), threshold, recall, seed
+            _sample(vectors, width, count, sample_rows), ceil(count / cell_rows), threshold, recall, seed
         )
-        findings = stage(_find_links(_place(distinct, index, width), threshold, count * index.probes))
+        distinct = (
+            vectors.where(_IS_USABLE)
+            .selectExpr("embedding", f"{_DIGEST} AS digest")
+            .groupBy("digest")
+            .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
+        )
+        placed = _place(distinct, index, width)
+        findings = _find_links(placed.drop("digest"), threshold, cell_rows * index.probes)
         degrees = findings.groupBy("node").agg(F.sum("partners").alias("n_links"))
-        nodes = stage(distinct.select("digest", "node").join(degrees, "node"))
-        members = stage(salted_join(rows.dropna(subset="digest"), nodes, ["digest"]).drop("digest"))
+        nodes = stage(placed.select("digest", "node").join(degrees, "node"))
+        members = stage(salted_join(usable.drop("width"), nodes, ["digest"]).drop("digest"))
         labelled = label_components(members, findings.selectExpr("node AS a", "linked_to AS b"), "vec_id")
         result = result.unionByName(labelled.drop("node"))
     return result.selectExpr("*", "vec_id <=> component_id AS kept")
@@ -82,14 +90,15 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _sample(distinct: DataFrame, width: int, count: int, size: int) -> np.ndarray:
-    """The ``size`` vectors with the lowest hashes. The filter keeps the final merge small."""
-    likely = distinct.where(f"size(embedding) = {width} AND pmod(digest.a, {count}) < {2 * size + 64}")
-    return _units(likely.orderBy("digest.b").limit(size).select("embedding").toArrow()["embedding"])
+def _sample(vectors: DataFrame, width: int, count: int, size: int) -> np.ndarray:
+    """The ``size`` of the ``count`` distinct vectors with the lowest hashes. The filter keeps the final merge small."""
+    likely = vectors.where(f"size(embedding) = {width} AND pmod(xxhash64(embedding), {count}) < {2 * size + 64}")
+    distinct = likely.where(_IS_USABLE).selectExpr("embedding", f"{_DIGEST} AS digest").dropDuplicates(["digest"])
+    return _units(distinct.orderBy("digest.b").limit(size).select("embedding").toArrow()["embedding"])
 
 
-def _place(distinct: DataFrame, index: SphericalIndex, width: int) -> DataFrame:
-    """Add each vector's ``cells`` and ``clique``. Those of another length than the index share a cell per length."""
+def _place(vectors: DataFrame, index: SphericalIndex, width: int) -> DataFrame:
+    """Add each vector's ``node``, ``cells`` and ``clique``. Those of other lengths share a cell per length."""
 
     def placement(embeddings: pa.Array) -> pa.Array:
         units = _units(embeddings)
@@ -97,27 +106,33 @@ def _place(distinct: DataFrame, index: SphericalIndex, width: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], np.int32), cells.ravel())
         return pa.StructArray.from_arrays([lists, index.cliques(units)], ["cells", "clique"])
 
-    vectors, fits = distinct.drop("digest"), F.size("embedding") == width
+    fits = F.size("embedding") == width
     indexed = vectors.where(fits).withColumn("found", F.arrow_udf(placement, _PLACEMENT)("embedding"))
     others = vectors.where(~fits).selectExpr("*", "array(-bigint(size(embedding))) AS cells", "0L AS clique")
-    return stage(indexed.select(*vectors.columns, "found.*").unionByName(others))
+    placed = indexed.select(*vectors.columns, "found.*").unionByName(others)
+    return stage(placed.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _find_links(placed: DataFrame, threshold: float, memberships: int) -> DataFrame:
+def _find_links(placed: DataFrame, threshold: float, cell_members: int) -> DataFrame:
     """Rows (node, linked_to, partners) whose links connect the groups and whose partners add up to the degrees."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    members = placed.withColumn("cell", F.explode("cells"))
-    tiles = tile_cells(members).repartition(task_count(placed, memberships), *TILE)
-    compared = tiles.groupBy(*TILE).applyInArrow(compare, "node long, linked_to long, partners long")
+    def compare_wave(wave: int) -> DataFrame:
+        due = tiles.where(F.pmod(F.xxhash64(*TILE), F.lit(waves)) == wave)
+        grouped = due.repartition(task_count(placed, rows / waves), *TILE).groupBy(*TILE)
+        return stage(grouped.applyInArrow(compare, "node long, linked_to long, partners long"))
+
+    tiles = tile_cells(placed.withColumn("cell", F.explode("cells")), cell_members)
+    rows = tiles.count()
+    waves = ceil(rows / max(placed.count(), WAVE_ROWS.of(placed)))
     # The index has a bounded number of anchors.
     cliques = placed.where("clique > 0").groupBy("clique").agg(*named(leader="min(node)", total="sum(copies)"))
     certain = placed.join(F.broadcast(cliques), "clique", "left").selectExpr(
         "node", "coalesce(leader, node) AS linked_to", "coalesce(total, copies) - 1 AS partners"
     )
-    return compared.unionByName(certain)
+    return reduce(DataFrame.unionByName, map(compare_wave, range(waves)), stage(certain))
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -127,10 +142,11 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     left, right = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
     right_units, rows = units[right].T, np.arange(len(tile))
     partners, roots = np.zeros(len(tile), np.int64), rows
-    for start in range(0, len(left), _ROWS_AT_ONCE):
-        strip = left[start : start + _ROWS_AT_ONCE]
-        a, b = np.nonzero(units[strip] @ right_units >= threshold)
-        a, b = strip[a], right[b]
+    step = max(_PAIRS_AT_ONCE // max(len(right), 1), 1)
+    for start in range(0, len(left), step):
+        strip, first = left[start : start + step], start if low_block == high_block else 0
+        a, b = np.divmod(np.flatnonzero(units[strip] @ right_units[:, first:] >= threshold), len(right) - first)
+        a, b = strip[a], right[first + b]
         is_new = ((a < b) | (low_block != high_block)) & ((cliques[a] != cliques[b]) | (cliques[a] == 0))
         for cell_of_a in (column[a] for column in cells.T):
             unsure = np.flatnonzero(is_new & (cell_of_a < cell))

@@ -5,7 +5,7 @@ import pytest
 
 from earmark.llm import jobs
 from earmark.llm.cells import BLOCK_ROWS
-from earmark.llm.embedding_dedup import link_embeddings
+from earmark.llm.embedding_dedup import WAVE_ROWS, link_embeddings
 from earmark.llm.spherical import SphericalIndex, unit_rows
 from tests.llm import corpus
 from tests.support import frame, rows_of, settings, tuples_of
@@ -50,6 +50,24 @@ def test_recall_right_at_the_threshold_with_cells_of_two_levels(spark):
     assert {row["n_links"] for row in found} <= {0, 1} and np.mean([row["n_links"] for row in found]) >= 0.99
 
 
+def test_no_shuffle_holds_much_more_than_one_copy_of_the_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base = unit_rows(rng.normal(size=(400, 16)))
+    vectors = np.vstack([base, at_cosine(base, 0.98, rng)])
+    table, shuffled = embeddings(spark, enumerate(vectors.tolist())), []
+    repartition = type(table).repartition
+
+    def counted(rows, *arguments):
+        shuffled.append(rows.count())
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(type(table), "repartition", counted)
+    with settings(spark, {WAVE_ROWS: 1}):
+        found = link_embeddings(table, cell_rows=10)
+    assert tuples_of(found) == all_pairs(vectors)
+    assert max(shuffled) < 2 * len(vectors) < sum(shuffled)
+
+
 def test_a_small_sample_can_index_any_number_of_cells():
     rng = np.random.default_rng(2)
     sample, fresh = (unit_rows(rng.normal(size=(1_000, 32))) for _ in range(2))
