@@ -26,7 +26,7 @@ def made_up(seed: str, length: int = 18) -> str:
 
 def plain_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (pattern, group, shortest)) in enumerate(PLAIN.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -59,7 +59,19 @@ def test_only_live_looking_candidates_are_added_to_the_base_spans(spark, tmp_pat
     copied = f"npm_{made_up('manual')} password={made_up('tutorial')}"
     rows = [(number, copied, f"owner {number}") for number in range(3)] + [(3, f"npm_{made_up('own')}", "owner 0")]
     found = {row["doc_id"]: (row["spans"], row["n_live"], row["n_example"]) for row in spans_of(spark, tmp_path, rows)}
-    assert found == dict.fromkeys(range(3), ("assign:32:50", 0, 2)) | {3: ("vendor:0:22", 1, 0)}
+    assert found == dict.fromkeys(range(3), ("assign:23:50", 0, 2)) | {3: ("vendor:0:22", 1, 0)}
+
+
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    value = "0123456789abcdef"
+    texts = [f'😀 Token = "{value}"', f"passwd:{value}", f"secret={value}", "password = too_short"]
+    found = spans_of(spark, tmp_path, [(number, text, f"owner {number}") for number, text in enumerate(texts)])
+    assert {row["doc_id"]: (row["spans"], row["n_example"]) for row in found} == {
+        0: ("assign:2:27,hex:11:27", 2),
+        1: ("assign:0:23,hex:7:23", 2),
+        2: ("assign:0:23,hex:7:23", 2),
+        3: ("", 0),
+    }
 
 
 def test_verdicts_follow_distinct_owners_and_repositories(spark):
