@@ -31,3 +31,21 @@ def test_a_mark_gets_one_count_however_many_blocks_the_catalog_has(spark):
         counts = catalog_sweep.count_closer_tracks(marks, centroids, tracks, len(POINTS))
     wanted = [(user, mark, int((gaps(user).min(axis=1) < radius).sum())) for user, mark, radius in rows]
     assert tuples_of(counts) == sorted(wanted)
+
+
+def test_profiles_do_not_copy_the_catalog_for_every_few_models(spark, monkeypatch):
+    tracks, centroids = tracks_and_centroids(spark)
+    tracks = tracks.selectExpr("*", "1L AS weight", "vector AS values")
+    heard = frame(spark, "user_id string, id string", [(user, "t0") for user in MODELS])
+    apply, copies = catalog_sweep.Tiles.apply, []
+
+    def counted(tiles, *arguments):
+        copies.append(tiles.right.count() / len(POINTS))
+        return apply(tiles, *arguments)
+
+    monkeypatch.setattr(catalog_sweep.Tiles, "apply", counted)
+    with settings(spark, {limits.TILE_ROWS: 4}):
+        profiles = catalog_sweep.candidate_profiles(centroids, heard, tracks, 2)
+    wanted = [(user, own, int((gaps(user)[1:].argmin(axis=1) == own).sum())) for user in MODELS for own in (0, 1)]
+    assert tuples_of(profiles.select("user_id", "cluster", "candidates")) == sorted(wanted)
+    assert max(copies) < 25
