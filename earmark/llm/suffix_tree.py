@@ -44,7 +44,11 @@ ROUTE_BYTES = Limit("routeBytes", 12_000_000)
 DIRECT_ROUTES = Limit("directRoutes", 16_384)
 # Contexts per level that may travel with the tasks; the others are looked up by shuffle.
 HEAD_CONTEXTS = Limit("headContexts", 100_000)
+# Bytes of text beyond which documents are scored in parts, so that only one part's shuffles lie on disk at a time.
+PART_BYTES = Limit("partBytes", 32_000_000)
 
+# The model is shuffled again for every part.
+_MOST_PARTS = 3
 _ENTRIES_AT_ONCE = 500_000
 # Log probabilities are summed as multiples of this, so that sums do not depend on their order.
 _UNIT = 2.0**-32
@@ -149,11 +153,18 @@ class SuffixTreeModel:
         routing = _Routing(self.states.tree, _routes_for(docs, size, self.routes))
         if rows == ids and dict(texts.dtypes)["doc_id"] == "bigint":
             # Ids compress far better than hashes, and one goes with every token.
-            return self._score(texts.toDF("key", "text"), routing).withColumnRenamed("key", "doc_id")
+            return self._score_in_parts(texts.toDF("key", "text"), size, routing).withColumnRenamed("key", "doc_id")
         keyed = texts.withColumn("key", F.xxhash64("text"))
-        scores = stage(self._score(keyed.select("key", "text").distinct(), routing))
+        scores = stage(self._score_in_parts(keyed.select("key", "text").distinct(), size, routing))
         return salted_join(stage(keyed.drop("text")), scores, ["key"]).drop("key")
 
+    def _score_in_parts(self, texts: DataFrame, text_bytes: int | None, routing: _Routing) -> DataFrame:
+        count = min(ceil((text_bytes or 0) / PART_BYTES.of(texts)), _MOST_PARTS)
+        if count <= 1:
+            return self._score(texts, routing)
+        parts = (texts.where(f"pmod(xxhash64(key), {count}) = {part}") for part in range(count))
+        return reduce(DataFrame.union, (stage(self._score(part, routing)) for part in parts))
+
     def _score(self, texts: DataFrame, routing: _Routing) -> DataFrame:
         states, filters = self.states, [self.branch_filter] * self.max_depth
 
