@@ -1,9 +1,11 @@
 """What a sweep shuffles does not grow with listeners times tracks."""
 
 import numpy as np
+import pytest
 
 from earmark import limits
 from earmark.operators import catalog_sweep
+from earmark.operators.geometry import distance
 from tests.support import frame, settings, tuples_of
 
 POINTS = np.random.default_rng(0).normal(size=(600, 2))
@@ -49,3 +51,24 @@ def test_profiles_do_not_copy_the_catalog_for_every_few_models(spark, monkeypatc
     wanted = [(user, own, int((gaps(user)[1:].argmin(axis=1) == own).sum())) for user in MODELS for own in (0, 1)]
     assert tuples_of(profiles.select("user_id", "cluster", "candidates")) == sorted(wanted)
     assert max(copies) < 25
+
+
+@pytest.mark.parametrize("far_off", [3.0, 1e6, 1e25])
+def test_ranks_are_exact_among_near_ties_without_shuffling_track_ids(spark, monkeypatch, far_off):
+    points, centres = np.vstack([POINTS, POINTS, POINTS + 1e-8]), np.vstack([POINTS[:2], [far_off, 0]])
+    tracks = frame(spark, "id string, vector array<double>", [(f"t{n}", row) for n, row in enumerate(points.tolist())])
+    model = [("ann", cluster, centre) for cluster, centre in enumerate(centres.tolist())]
+    centroids = frame(spark, "user_id string, cluster int, centroid array<double>", model)
+    nearest = distance(points[:, None], centres).min(axis=1)
+    rows = [("ann", f"t{number}", nearest[number]) for number in range(0, len(points), 7)]
+    apply, shuffled = catalog_sweep.Tiles.apply, []
+
+    def noted(tiles, *arguments):
+        shuffled.extend(tiles.right.columns)
+        return apply(tiles, *arguments)
+
+    monkeypatch.setattr(catalog_sweep.Tiles, "apply", noted)
+    marks = frame(spark, "user_id string, id string, distance double", rows)
+    counts = catalog_sweep.count_closer_tracks(marks, centroids, tracks, len(points))
+    assert tuples_of(counts) == sorted((user, mark, int((nearest < radius).sum())) for user, mark, radius in rows)
+    assert "vector" in shuffled and "id" not in shuffled
