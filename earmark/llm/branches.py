@@ -8,11 +8,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.llm.contexts import ContextTree, Tokens, cell_terms, diverges
+from earmark.llm.contexts import ContextTree, Counts, Tokens, cell_terms, diverges
 from earmark.llm.packed import add_up
 
 # ``path`` has the nodes from the travelling suffix down to the context, and ``seen`` the counts of its ``successors``.
@@ -66,7 +67,7 @@ def descend(
     for depth, wanted in enumerate(filters):
         places = np.flatnonzero((depths == depth) & (words_before >= depth))
         keys = context_key(suffixes[places], symbols[places - depth - 1])
-        passes = wanted.passes(keys)
+        passes = np.flatnonzero(wanted.passes(keys))
         places, keys = places[passes], keys[passes]
         suffixes[places], depths[places] = keys, depth + 1
         yield places, keys
@@ -84,7 +85,8 @@ def branch_events(
     events = np.full((2 + len(filters), len(places)), _NO_SYMBOL, np.int64)
     events[0], events[1] = alphabet[tokens.codes[places]], nodes[places]
     for back, older in enumerate(events[2:]):
-        older[back < steps] = alphabet[tokens.codes[nearest[back < steps] - back]]
+        going = np.flatnonzero(back < steps)
+        older[going] = alphabet[tokens.codes[nearest[going] - back]]
     return places, context_key(events[1], events[2]), events
 
 
@@ -138,21 +140,20 @@ def successor_table(contexts: pa.RecordBatch, *columns: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Branches:
-    """A route's retained contexts by ascending ``keys``, and the ``seen`` counts of ``pairs`` of key and symbol."""
+    """A route's retained contexts by their ``keys``, and how often each sum of key and symbol was ``seen``."""
 
-    keys: np.ndarray
+    keys: pd.Index
     counts: np.ndarray
     successors: np.ndarray
-    pairs: np.ndarray
-    seen: np.ndarray
+    seen: Counts
 
     @classmethod
     def of(cls, table: np.ndarray) -> "Branches":
         """From entries of (key, symbol, count), of which there is one at least."""
         keys, symbols, seen = table
-        distinct, places = np.unique(keys, return_inverse=True)
-        pairs = add_up(np.stack([keys + symbols, seen]), 1)
-        return cls(distinct, np.bincount(places, seen), np.bincount(places), *pairs)
+        places, distinct = pd.factorize(keys)
+        pairs = Counts(*add_up(np.stack([keys + symbols, seen]), 1))
+        return cls(pd.Index(distinct), np.bincount(places, seen), np.bincount(places), pairs)
 
     def weights(self, events: np.ndarray, discount: float) -> np.ndarray:
         """Per event the probability that its retained contexts give it, and the share that they leave to its node."""
@@ -160,14 +161,11 @@ class Branches:
         own, rest, active, parents = np.zeros(size), np.ones(size), np.arange(size), events[1]
         for older in events[2:]:
             keys = context_key(parents, older[active])
-            places = np.searchsorted(self.keys[:-1], keys)
-            is_retained = self.keys[places] == keys
-            active, places = active[is_retained], places[is_retained]
-            wanted = self.keys[places] + events[0, active]
-            found = np.searchsorted(self.pairs[:-1], wanted)
-            seen = self.seen[found] * (self.pairs[found] == wanted)
+            places = self.keys.get_indexer(keys)
+            retained = np.flatnonzero(places >= 0)
+            active, places, parents = active[retained], places[retained], keys[retained]
+            seen = self.seen.of(parents + events[0, active])
             backoff = discount * self.successors[places] / self.counts[places]
             own[active] = np.maximum(seen - discount, 0) / self.counts[places] + backoff * own[active]
             rest[active] *= backoff
-            parents = self.keys[places]
         return np.stack([own, rest])

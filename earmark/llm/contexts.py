@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -141,8 +142,18 @@ class ContextTree:
         for _ in range(self.depth):
             shorter = levels[-1].compress(levels[-1][1] != ROOT, axis=1)
             shorter[1] = self.parents[shorter[1]]
-            levels.append(add_up(shorter, 2))
-        return add_up(np.hstack(levels), 2)
+            levels.append(add_up(shorter, 2, nearly_sorted=True))
+        return add_up(np.hstack(levels), 2, nearly_sorted=True)
+
+
+class Counts:
+    """Counts to be looked up by their distinct ``keys``. Any other key has a count of 0."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self._keys, self._counts = pd.Index(keys), np.append(counts, 0)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self._counts[self._keys.get_indexer(keys)]
 
 
 def cell_terms(labels: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,11 +23,15 @@ from earmark.operators.skew import task_count
 
 PARCELS = "route long, parcel binary"
 
-_HEADER = "<3q"
+_HEADER = "<5q"
+# Values from here on are taken for hashes or floats, which compress only where they repeat whole.
+_WIDE = 1 << 48
 _ENTRIES_PER_PARCEL = 1 << 16
 _ENTRIES_PER_SLAB = 1 << 16
 _ENTRIES_PER_RELAY = 1_000_000
 _ENTRIES_PER_MERGE = 1_500_000
+# Starting a Python task costs about as much as serving a route, so a task serves several, one after another.
+_ROUTES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -54,9 +58,16 @@ class Routes:
         # A bundle is salted by the sending partition, which is the same when a task is retried.
         return pack(np.vstack([table, within]), routes - within + TaskContext.get().partitionId() % self._per_bundle)
 
+    def forward(self, delivered: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The parcels that take ``delivered`` ones to their routes once more, unopened where that is possible."""
+        if self._per_bundle == 1:
+            return (batch.select(["route", "parcel"]) for batch in delivered)
+        opened = receive(delivered, "route")
+        return (self.send(table, np.full(table.shape[1], route)) for (route,), tables in opened for table in tables)
+
     def deliver(self, parcels: DataFrame, *order: str) -> DataFrame:
         """Bring each route's parcels together, sorted by their further columns ``order``."""
-        tasks, per_bundle = task_count(parcels, 0, self.count / 2), self._per_bundle
+        tasks, per_bundle = task_count(parcels, 0, self.count / (2 * _ROUTES_PER_TASK)), self._per_bundle
 
         def gather(sent: DataFrame) -> DataFrame:
             # Routes are dealt in turn, so no task gets many.
@@ -86,9 +97,16 @@ def pack(table: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
 
 
 def unpack(parcel: bytes) -> np.ndarray:
-    width, entries, runs = struct.unpack_from(_HEADER, parcel)
-    planes = pa.decompress(parcel[struct.calcsize(_HEADER) :], 8 * (2 * runs + (width - 1) * entries), "zstd")
-    values = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    width, entries, runs, wide, depth = struct.unpack_from(_HEADER, parcel)
+    values = np.empty(2 * runs + (width - 1) * entries, np.int64)
+    narrow, flags = np.zeros((len(values) - wide, 8), np.uint8), -(-len(values) // 8)
+    size = 8 * wide + depth * len(narrow) + flags
+    content = np.frombuffer(pa.decompress(parcel[struct.calcsize(_HEADER) :], size, "zstd"), np.uint8)
+    for byte, plane in enumerate(content[8 * wide : -flags].reshape(depth, len(narrow))):
+        narrow[:, byte] = plane
+    is_wide = np.unpackbits(content[-flags:], count=len(values)).view(bool)
+    values[np.flatnonzero(is_wide)] = content[: 8 * wide].view(np.int64)
+    values[np.flatnonzero(~is_wide)] = narrow.view(np.int64).ravel()
     return np.vstack([np.repeat(values[:runs], values[runs : 2 * runs]), values[2 * runs :].reshape(-1, entries)])
 
 
@@ -96,9 +114,14 @@ def to_parcel(table: np.ndarray) -> bytes:
     width, entries = table.shape
     runs = run_starts(table[0])
     values = np.concatenate([table[0, runs], np.diff(runs, append=entries), *table[1:]])
+    is_wide = values.view(np.uint64) >= _WIDE
+    wide, narrow = values.compress(is_wide), values.compress(~is_wide)
+    depth = -(-int(narrow.max(initial=0)).bit_length() // 8)
     # Bytes of equal significance lie together, so the high bytes of small numbers compress to nothing.
-    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return struct.pack(_HEADER, width, entries, len(runs)) + pa.compress(planes, "zstd", asbytes=True)
+    planes = narrow.view(np.uint8).reshape(-1, 8).T[:depth]
+    content = np.concatenate([wide.view(np.uint8), *planes, np.packbits(is_wide)])
+    header = struct.pack(_HEADER, width, entries, len(runs), len(wide), depth)
+    return header + pa.compress(content, "zstd", asbytes=True)
 
 
 def receive(batches: Iterable[pa.RecordBatch], *labels: str) -> Iterator[tuple[tuple, Iterator[np.ndarray]]]:
@@ -125,12 +148,13 @@ def slabs(tables: Iterable[np.ndarray], size: int = _ENTRIES_PER_SLAB) -> Iterat
         yield np.hstack(waiting)
 
 
-def add_up(table: np.ndarray, keys: int) -> np.ndarray:
+def add_up(table: np.ndarray, keys: int, nearly_sorted: bool = False) -> np.ndarray:
     """Sum the entries that agree in the first ``keys`` columns. The result ascends in the sum of those columns.
 
     That sum must identify an entry, as it does for a 64-bit hash and small numbers.
     """
-    table = table.take(np.argsort(table[:keys].sum(axis=0)), axis=1)
+    # The stable sort merges the runs that are already in order.
+    table = table.take(np.argsort(table[:keys].sum(axis=0), stable=nearly_sorted), axis=1)
     runs = run_starts(*table[:keys])
     return np.vstack([table[:keys].take(runs, axis=1), np.add.reduceat(table[keys:], runs, axis=1)])
 

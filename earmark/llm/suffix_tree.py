@@ -11,6 +11,7 @@ All other contexts are rows of a stored table of branches, which a token visits
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -33,7 +34,7 @@ from earmark.llm.branches import (
     successor_table,
 )
 from earmark.llm.columns import text_or_empty
-from earmark.llm.contexts import ROOT, ContextTree, Tokens, cell_terms, diverges
+from earmark.llm.contexts import ROOT, ContextTree, Counts, Tokens, cell_terms, diverges
 from earmark.llm.packed import PARCELS, Routes, add_up, add_up_all, pack, receive, slabs, unpack
 from earmark.llm.staging import stage
 from earmark.operators.skew import salted_join
@@ -53,6 +54,8 @@ _ENTRIES_AT_ONCE = 500_000
 # Log probabilities are summed as multiples of this, so that sums do not depend on their order.
 _UNIT = 2.0**-32
 _EVIDENCE = ("successors", "cells", "observed", "expected", "gain")
+# The turns in which a route gets its part of the model, the tokens that visit a branch, and those that pass by.
+_MODEL, _VISITING, _PASSING = range(3)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,23 +102,19 @@ class States:
     discount: float
     vocabulary: int
 
-    def probabilities(self, counts: np.ndarray, symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def probabilities(self, counts: Counts, symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per token its symbol's count, its probability at the root, and that in its state.
 
-        ``counts`` has the ascending sums of symbol and node, and their counts; there is one at least.
+        ``counts`` are keyed by the sum of symbol and node.
         """
-        keys, values = counts
-
-        def count_of(wanted: np.ndarray) -> np.ndarray:
-            places = np.searchsorted(keys[:-1], wanted)
-            return values[places] * (keys[places] == wanted)
-
-        seen = count_of(symbols + ROOT)
+        runs = run_starts(symbols)
+        seen = np.repeat(counts.of(symbols[runs] + ROOT), np.diff(runs, append=len(symbols)))
         at_root = (seen + 1) / (self.tree.counts[ROOT] + self.vocabulary + 1)
         own, rest, active = np.zeros(len(symbols)), np.ones(len(symbols)), np.arange(len(symbols))
         for _ in range(self.tree.depth):
-            active, nodes = active[nodes != ROOT], nodes[nodes != ROOT]
-            discounted = np.maximum(count_of(symbols[active] + nodes) - self.discount, 0)
+            deeper = np.flatnonzero(nodes != ROOT)
+            active, nodes = active[deeper], nodes[deeper]
+            discounted = np.maximum(counts.of(symbols[active] + nodes) - self.discount, 0)
             own[active] += rest[active] * discounted / self.tree.counts[nodes]
             rest[active] *= self.backoff[nodes]
             nodes = self.tree.parents[nodes]
@@ -173,36 +172,34 @@ class SuffixTreeModel:
             for table in slabs(retained, _ENTRIES_AT_ONCE):
                 yield from routing.send_to_all_lanes(table)
 
-        def locate(batch: pa.RecordBatch) -> tuple:
-            tokens = Tokens.of(batch["text"])
-            nodes = states.tree.walk(tokens)[0]
-            return tokens, nodes, *branch_events(states.tree, tokens, nodes, filters)
-
-        def ask(batches: Batches) -> Batches:
+        def locate(batches: Batches) -> Batches:
             for batch in text_slices(batches, BATCH_BYTES):
-                tokens, nodes, visiting, *_ = locate(batch)
+                tokens, keys = Tokens.of(batch["text"]), batch["key"].to_numpy()
+                nodes, rows = states.tree.walk(tokens)[0], tokens.text_numbers()
+                visiting, branches, events = branch_events(states.tree, tokens, nodes, filters)
+                visitors = np.vstack([keys[rows[visiting]], events])
+                yield _in_turn(routing.routes.send(visitors, branches % routing.routes.count), _VISITING)
+
                 places = np.delete(np.arange(len(nodes)), visiting)
                 # Sorting codes with their places attached is several times faster than a stable argsort.
                 order = np.sort(tokens.codes[places].astype(np.int64) << 32 | places) & 0xFFFFFFFF
-                rows, nodes = tokens.text_numbers()[order], states.longest[nodes[order]]
-                questions = np.stack([tokens.symbols_at(order), nodes, batch["key"].to_numpy()[rows]])
-                yield routing.send(questions, batch["salt"].to_numpy()[rows])
+                rows, nodes = rows[order], states.longest[nodes[order]]
+                questions = np.stack([tokens.symbols_at(order), nodes, keys[rows]])
+                yield _in_turn(routing.send(questions, batch["salt"].to_numpy()[rows]), _PASSING)
 
         def offer_branches(batches: Batches) -> Batches:
             for batch in batches:
                 table = successor_table(batch, "branch", "key")
                 yield routing.routes.send(table[1:], table[0] % routing.routes.count)
 
-        def visit(batches: Batches) -> Batches:
-            for batch in text_slices(batches, BATCH_BYTES):
-                tokens, _, places, branches, events = locate(batch)
-                keys = batch["key"].to_numpy()[tokens.text_numbers()[places]]
-                yield routing.routes.send(np.vstack([keys, events]), branches % routing.routes.count)
-
-        def ask_after_visit(batches: Batches) -> Batches:
-            for questions in slabs(_weighted_questions(states, batches), _ENTRIES_AT_ONCE):
-                questions = questions.take(np.argsort(questions[0]), axis=1)
-                yield routing.send(questions, context_key(questions[2], 0))
+        def ask(batches: Batches) -> Batches:
+            for passes, run in groupby(_by_turn(batches), lambda batch: batch["turn"][0].as_py() == _PASSING):
+                if passes:
+                    yield from (_in_turn(parcels, _PASSING) for parcels in routing.routes.forward(run))
+                    continue
+                for questions in slabs(_weighted_questions(states, run), _ENTRIES_AT_ONCE):
+                    questions = questions.take(np.argsort(questions[0]), axis=1)
+                    yield _in_turn(routing.send(questions, context_key(questions[2], 0)), _VISITING)
 
         def answer(batches: Batches) -> Batches:
             for sums in slabs(_partial_scores(states, batches), _ENTRIES_AT_ONCE):
@@ -216,15 +213,12 @@ class SuffixTreeModel:
                 columns = [key, tokens, tokens - unknown, base * -_UNIT, score * -_UNIT]
                 yield pa.record_batch(columns, ["key", "n_tokens", "n_known", "base_score", "score"])
 
-        visits = _deliver_in_turn(
-            routing.routes, self.branches.mapInArrow(offer_branches, PARCELS), texts.mapInArrow(visit, PARCELS)
-        )
-        answers = _deliver_in_turn(
-            routing.routes,
-            self.counts.mapInArrow(offer, PARCELS),
-            texts.withColumn("salt", F.hash("key")).mapInArrow(ask, PARCELS),
-            visits.mapInArrow(ask_after_visit, PARCELS),
-        ).mapInArrow(answer, PARCELS)
+        def meet(model: DataFrame, tokens: DataFrame) -> DataFrame:
+            return routing.routes.deliver(model.selectExpr("*", f"{_MODEL}L AS turn").union(tokens), "turn")
+
+        located = texts.withColumn("salt", F.hash("key")).mapInArrow(locate, f"{PARCELS}, turn long")
+        questions = meet(self.branches.mapInArrow(offer_branches, PARCELS), located).mapInArrow(ask, located.schema)
+        answers = meet(self.counts.mapInArrow(offer, PARCELS), questions).mapInArrow(answer, PARCELS)
         scores = "key long, n_tokens long, n_known long, base_score double, score double"
         return routing.routes.deliver(answers).mapInArrow(total, scores)
 
@@ -280,6 +274,16 @@ def fit_suffix_tree(
     return SuffixTreeModel(states, counts, routes.count, branches, KeyFilter.of(branches), max_depth)
 
 
+def _in_turn(parcels: pa.RecordBatch, turn: int) -> pa.RecordBatch:
+    return parcels.append_column("turn", pa.repeat(turn, len(parcels)))
+
+
+def _by_turn(batches: Batches) -> Batches:
+    """The same parcels, in batches that have one ``turn`` each."""
+    for batch in batches:
+        yield from (batch[start:end] for start, end in pairwise([*run_starts(batch["turn"].to_numpy()), len(batch)]))
+
+
 def _deliver_in_turn(routes: Routes, *parcels: DataFrame) -> DataFrame:
     """At every route the parcels of the first frame, with ``turn`` 0, then those of the second, and so on."""
     turns = (frame.withColumn("turn", F.lit(turn).cast("long")) for turn, frame in enumerate(parcels))
@@ -390,11 +394,6 @@ def _retained_by_branches(candidates: DataFrame, counts: DataFrame, routing: _Ro
     """
     tree, last_symbol, names = routing.tree, routing.tree.last_symbols(), _EVIDENCE[1:]
 
-    def offer(batches: Batches) -> Batches:
-        for (route,), tables in receive(batches, "route"):
-            for table in tables:
-                yield routing.routes.send(table, np.full(table.shape[1], route))
-
     def ask(batches: Batches) -> Batches:
         tables = (successor_table(batch, "suffix", "node", "count") for batch in batches)
         for suffixes, nodes, totals, symbols, seen in slabs(tables, _ENTRIES_AT_ONCE):
@@ -405,11 +404,10 @@ def _retained_by_branches(candidates: DataFrame, counts: DataFrame, routing: _Ro
     def weigh(batches: Batches) -> Batches:
         for (_, turn), tables in receive(batches, "route", "turn"):
             if not turn:
-                keys, values = _by_symbol_and_node(tables)
+                in_head = _by_symbol_and_node(tables)
                 continue
             for symbols, suffixes, nodes, totals, seen in tables:
-                after_suffix = values[np.searchsorted(keys[:-1], symbols + suffixes)]
-                expected = _expected(tree, symbols, suffixes, after_suffix, totals)
+                expected = _expected(tree, symbols, suffixes, in_head.of(symbols + suffixes), totals)
                 labels, terms = cell_terms(np.stack([nodes, totals]), seen, expected)
                 yield pa.record_batch([*labels, *terms], ["node", "count", *names])
 
@@ -419,16 +417,17 @@ def _retained_by_branches(candidates: DataFrame, counts: DataFrame, routing: _Ro
             yield batch.select(["node"]).filter(diverges(batch["count"].to_numpy(), sums, penalty))
 
     firsts = candidates.where("size(path) = 2").selectExpr("path[0] AS suffix", "node", "count", "successors", "seen")
-    met = _deliver_in_turn(routing.routes, counts.mapInArrow(offer, PARCELS), firsts.mapInArrow(ask, PARCELS))
+    offered = counts.mapInArrow(routing.routes.forward, PARCELS)
+    met = _deliver_in_turn(routing.routes, offered, firsts.mapInArrow(ask, PARCELS))
     cells = met.mapInArrow(weigh, ", ".join(["node long, count long", *(f"{name} double" for name in names)]))
     sums = cells.groupBy("node", "count").agg(*(F.sum(name).alias(name) for name in names))
     diverging = candidates.join(stage(sums.mapInArrow(judge, "node long")), "node", "semi")
     return diverging.unionByName(candidates.where("diverges")).selectExpr("explode(path) AS node").distinct()
 
 
-def _by_symbol_and_node(tables: Iterator[np.ndarray]) -> np.ndarray:
-    """From entries of (symbol, node, count), the ascending sums of symbol and node, and their counts."""
-    return add_up_all((np.stack([table[0] + table[1], table[2]]) for table in tables), 1)
+def _by_symbol_and_node(tables: Iterator[np.ndarray]) -> Counts:
+    """From entries of (symbol, node, count), the counts by the sum of symbol and node."""
+    return Counts(*add_up_all((np.stack([table[0] + table[1], table[2]]) for table in tables), 1))
 
 
 def _expected(
@@ -489,7 +488,7 @@ def _weighted_questions(states: States, batches: Batches) -> Iterator[np.ndarray
 
 def _partial_scores(states: States, batches: Batches) -> Iterator[np.ndarray]:
     """(key, tokens, unknown tokens, both scores in negative units). A route's counts arrive before its questions."""
-    counts_at, nothing = {}, np.zeros((2, 1), np.int64)
+    counts_at, nothing = {}, Counts(*np.zeros((2, 0), np.int64))
     for (route, turn), tables in receive(batches, "route", "turn"):
         if not turn:
             counts_at = {route: _by_symbol_and_node(tables)}
