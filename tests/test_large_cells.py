@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from earmark import limits
 from earmark.operators.boxes import BoxedPoints
 from earmark.operators.geometry import Points, matrix
-from earmark.operators.track_index import Extent, Search, TrackIndex
-from tests.support import ALWAYS_INDEX, settings
+from earmark.operators.track_index import Extent, Search, TrackIndex, best_matches
+from tests.support import ALWAYS_INDEX, frame, settings, tuples_of
 
 
 @pytest.mark.parametrize("count", [1, 40])
@@ -33,3 +34,18 @@ def test_a_larger_catalog_does_not_send_a_probe_to_more_cells(spark):
 
     with settings(spark, ALWAYS_INDEX):
         assert 1 < visits(140_000) <= visits(70_000)
+
+
+def test_a_probe_is_not_sent_to_its_own_cell_again(spark):
+    visits = spark.sparkContext.accumulator(0)
+
+    def nearest(probes, tracks, count):
+        visits.add(probes.num_rows)
+        return Points(matrix(tracks["vector"])).closest(matrix(probes["vector"]), count)
+
+    tracks = frame(spark, "id string, vector array<double>", [(f"t{place}", [float(place)]) for place in range(100)])
+    at_the_ends = frame(spark, "origin string, vector array<double>", [("low", [0.25]), ("high", [98.75])])
+    with settings(spark, {limits.CELL_ROWS: 50, **ALWAYS_INDEX}):
+        hits = TrackIndex(tracks, Extent.of(tracks, 1), 2).search(at_the_ends, Search(["origin"], 1, nearest))
+    assert tuples_of(best_matches(hits, ["origin"], 1)) == [("high", "t99", 0.25, 1), ("low", "t0", 0.25, 1)]
+    assert visits.value == 2
