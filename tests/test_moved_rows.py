@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from earmark import limits
+from earmark.operators.libraries import cluster_counts
 from earmark.operators.picks import closest_unheard
-from tests.support import ALWAYS_INDEX, frame, settings, tuples_of
+from tests.support import ALWAYS_INDEX, frame, plan_of, settings, tuples_of
 
 TRACKS = "id string, vector array<double>"
 POINTS = np.random.default_rng(0).normal(size=(200, 2))
@@ -39,3 +40,13 @@ def test_the_index_stores_no_copy_of_the_catalog(spark, checkpoints):
     wanted = [(user, f"t{np.linalg.norm(POINTS - centre, axis=1).argmin():03}") for user, centre in centres.items()]
     assert tuples_of(picks.select("user_id", "id")) == wanted
     assert max(stored.count() for stored in checkpoints) < len(POINTS)
+
+
+def test_cluster_counts_reuse_vectors_that_are_already_joined(spark):
+    tracks = frame(spark, TRACKS, [("a", [1.0]), ("b", [1.0]), ("c", [2.0])])
+    rows = [("ann", "a", 20), ("ann", "b", 1), ("ann", "c", 1), ("ann", None, 9), ("bob", "unknown", 3)]
+    holdings = frame(spark, "user_id string, id string, weight bigint", rows)
+    counts = cluster_counts(holdings, spark.createDataFrame(holdings.join(tracks, "id").toArrow()))
+    assert "Join" not in plan_of(counts)
+    assert tuples_of(counts) == [("ann", 31, 4, 2, 2), ("bob", 3, 1, 0, 0)]
+    assert tuples_of(counts) == tuples_of(cluster_counts(holdings, tracks))
