@@ -1,10 +1,12 @@
 """Large tables are not shuffled or stored more often than a job needs."""
 
+import re
+
 import numpy as np
 import pytest
 
 from earmark import limits
-from earmark.operators.libraries import cluster_counts
+from earmark.operators.libraries import Libraries, cluster_counts
 from earmark.operators.picks import closest_unheard
 from tests.support import ALWAYS_INDEX, frame, plan_of, settings, tuples_of
 
@@ -50,3 +52,22 @@ def test_cluster_counts_reuse_vectors_that_are_already_joined(spark):
     assert "Join" not in plan_of(counts)
     assert tuples_of(counts) == [("ann", 31, 4, 2, 2), ("bob", 3, 1, 0, 0)]
     assert tuples_of(counts) == tuples_of(cluster_counts(holdings, tracks))
+
+
+def small_libraries(spark) -> Libraries:
+    places = [("ann", 0, "p"), ("ann", 1, "p"), ("bob", 0, "p")]
+    items = [("p", 0, "a"), ("p", 0, "a"), ("p", 70, "a"), ("p", 1, None), ("unlisted", 0, "b")]
+    dated = frame(spark, "playlist_id string, item_pos int, id string", items).selectExpr("*", "NULL AS added_at")
+    return Libraries(frame(spark, "user_id string, playlist_pos int, playlist_id string", places), dated)
+
+
+def shuffles_to_count(result) -> bool:
+    return bool(re.search(r"Exchange hashpartitioning\(playlist_id#\d+, id#", plan_of(result)))
+
+
+@pytest.mark.parametrize("is_overlong", [False, True])
+def test_holdings_shuffle_items_again_only_for_an_overlong_playlist(spark, is_overlong):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, limits.WINDOW_ROWS: 2 if is_overlong else 9}):
+        holdings = small_libraries(spark).holdings()
+        assert shuffles_to_count(holdings) == is_overlong
+        assert tuples_of(holdings) == [("ann", "a", 4), ("bob", "a", 2)]
