@@ -71,3 +71,10 @@ def test_holdings_shuffle_items_again_only_for_an_overlong_playlist(spark, is_ov
         holdings = small_libraries(spark).holdings()
         assert shuffles_to_count(holdings) == is_overlong
         assert tuples_of(holdings) == [("ann", "a", 4), ("bob", "a", 2)]
+
+
+def test_dated_entries_are_counted_without_a_shuffle_of_their_own(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        entries = small_libraries(spark).dated_entries(keep_null_ids=True)
+        assert not shuffles_to_count(entries)
+        assert tuples_of(entries.groupBy("user_id").sum("count")) == [("ann", 6), ("bob", 3)]
