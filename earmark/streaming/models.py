@@ -8,7 +8,7 @@ from earmark.operators import catalog, profiling
 from earmark.operators.libraries import CLUSTERS_WANTED, Libraries
 from earmark.operators.nearest import assign
 from earmark.operators.picks import CLUSTER, closest_unheard
-from earmark.operators.skew import lookup_side, salted_join
+from earmark.operators.skew import GroupSizes, lookup_side, salted_join
 from earmark.operators.track_index import best_matches
 from earmark.plans.datasets import Datasets
 from earmark.plans.scoring import PICKS_PER_CLUSTER
@@ -19,6 +19,9 @@ from earmark.sources.scratch import checkpoint
 from earmark.sources.tables import BatchId, Output, newest_per
 from earmark.streaming.runner import drain
 
+# An id with more vectors than this is not joined to its listeners once for each.
+_FEW_VECTORS = 4
+
 
 def _new_items(spark: SparkSession, source: Source, files_per_batch: int | None) -> DataFrame:
     return read_stream(spark, source, "saved_items", files_per_batch).dropDuplicates(["playlist_id", "item_pos"])
@@ -60,6 +63,15 @@ def stream_library_sizes(
     return sizes.read()
 
 
+def _heard(holdings: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The holdings with each ``vector`` that ``tracks`` has for them, or with a single null if it has many."""
+    many = GroupSizes.measure(tracks, ["id"], _FEW_VECTORS).oversized
+    if many is None:
+        return holdings.join(tracks, "id")
+    placed = holdings.join(tracks.join(many, "id", "left_anti"), "id")
+    return placed.unionByName(holdings.join(many, "id", "left_semi"), allowMissingColumns=True)
+
+
 def stream_top_picks(
     spark: SparkSession,
     source: Source,
@@ -75,7 +87,7 @@ def stream_top_picks(
     tables, data = Output(spark, output), Datasets(spark, source)
     scaler, holdings, popularity = concurrently(
         spark,
-        lambda: data.pinned_scaler(tables, "current_picks_scaling"),
+        lambda: data.pinned_scaler(tables, "current_picks_scaling", keep_catalog=False),
         lambda: checkpoint(data.subscribed.holdings()),
         lambda: lookup_side(catalog.lowest_popularity(data.table("catalog_tracks"))),
     )
@@ -85,8 +97,7 @@ def stream_top_picks(
     def score(analysed: DataFrame, batch_id: BatchId) -> None:
         rated = analysed.drop("mode").distinct().join(popularity, "id")
         tracks = checkpoint(rated.selectExpr("id", f"{scaler.vector(TASTE_FEATURES)} AS vector"))
-        per_id = lookup_side(tracks.groupBy("id").agg(*named(vector="IF(count(*) = 1, first(vector), NULL)")))
-        heard = checkpoint(holdings.join(per_id, "id"))
+        heard = checkpoint(_heard(holdings, tracks))
         picks.add_batch(closest_unheard(data.centroids, heard, tracks, len(TASTE_FEATURES), n), batch_id)
 
     arriving = catalog.finite_audio(read_stream(spark, source, "catalog_features", files_per_batch))

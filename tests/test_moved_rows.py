@@ -8,7 +8,8 @@ import pytest
 from earmark import limits
 from earmark.operators.libraries import Libraries, cluster_counts
 from earmark.operators.picks import closest_unheard
-from tests.support import ALWAYS_INDEX, frame, plan_of, settings, tuples_of
+from earmark.streaming import models as streams
+from tests.support import ALWAYS_INDEX, assert_same_rows, expected, frame, plan_of, settings, tuples_of
 
 TRACKS = "id string, vector array<double>"
 POINTS = np.random.default_rng(0).normal(size=(200, 2))
@@ -78,3 +79,12 @@ def test_dated_entries_are_counted_without_a_shuffle_of_their_own(spark):
         entries = small_libraries(spark).dated_entries(keep_null_ids=True)
         assert not shuffles_to_count(entries)
         assert tuples_of(entries.groupBy("user_id").sum("count")) == [("ann", 6), ("bob", 3)]
+
+
+@pytest.mark.parametrize("has_many_vectors", [False, True])
+def test_streamed_picks_store_the_tracks_once(spark, odd_tables, checkpoints, monkeypatch, has_many_vectors):
+    if has_many_vectors:
+        monkeypatch.setattr(streams, "_FEW_VECTORS", 1)
+    assert_same_rows(streams.stream_top_picks(spark, odd_tables), expected(odd_tables, "stream_top_picks"))
+    per_track = [stored.columns for stored in checkpoints if "user_id" not in stored.columns]
+    assert [columns for columns in per_track if {"vector", "tempo"} & set(columns)] == [["id", "vector"]]
