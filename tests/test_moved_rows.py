@@ -8,6 +8,7 @@ import pytest
 from earmark import limits
 from earmark.operators.libraries import Libraries, cluster_counts
 from earmark.operators.picks import closest_unheard
+from earmark.operators.track_index import similar_tracks
 from earmark.streaming import models as streams
 from tests.support import ALWAYS_INDEX, assert_same_rows, expected, frame, plan_of, settings, tuples_of
 
@@ -88,3 +89,15 @@ def test_streamed_picks_store_the_tracks_once(spark, odd_tables, checkpoints, mo
     assert_same_rows(streams.stream_top_picks(spark, odd_tables), expected(odd_tables, "stream_top_picks"))
     per_track = [stored.columns for stored in checkpoints if "user_id" not in stored.columns]
     assert [columns for columns in per_track if {"vector", "tempo"} & set(columns)] == [["id", "vector"]]
+
+
+@pytest.mark.parametrize("broadcast_keys", [1, 9])
+def test_similar_tracks_copy_the_catalog_only_if_many_vectors_are_common(spark, checkpoints, broadcast_keys):
+    points = np.vstack([POINTS, *[POINTS[:2]] * 6, POINTS[2:9]])
+    with settings(spark, {limits.CELL_ROWS: 50, limits.BROADCAST_KEYS: broadcast_keys, **ALWAYS_INDEX}):
+        similar = tuples_of(similar_tracks(tracks_at(spark, points), 2, 2).drop("distance"))
+    gaps = np.linalg.norm(points[:, None] - points, axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    nearest = np.ndenumerate(gaps.argsort(axis=1, kind="stable")[:, :2])
+    assert similar == [(f"t{own:03}", rank + 1, f"t{other:03}") for (own, rank), other in nearest]
+    assert sum(stored.count() >= len(POINTS) for stored in checkpoints) == (broadcast_keys == 1)
