@@ -1,11 +1,14 @@
 """What a sweep shuffles does not grow with listeners times tracks."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earmark import limits
 from earmark.operators import catalog_sweep
-from earmark.operators.geometry import distance
+from earmark.operators.geometry import distance, vector_column
 from tests.support import frame, settings, tuples_of
 
 POINTS = np.random.default_rng(0).normal(size=(600, 2))
@@ -72,3 +75,26 @@ def test_ranks_are_exact_among_near_ties_without_shuffling_track_ids(spark, monk
     counts = catalog_sweep.count_closer_tracks(marks, centroids, tracks, len(points))
     assert tuples_of(counts) == sorted((user, mark, int((nearest < radius).sum())) for user, mark, radius in rows)
     assert "vector" in shuffled and "id" not in shuffled
+
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_a_tile_leaves_out_heard_tracks_without_a_flag_for_every_listener_and_track(k):
+    rng = np.random.default_rng(k)
+    points, ids = rng.integers(257, size=(400_000, 1)) / 256, np.arange(400_000).astype(str)
+    models, amounts = points[:96].reshape(-1, k, 1), np.c_[np.ones(len(points)), points]
+    heard = [[len(points) - 1, *rng.integers(len(points), size=number), 0] for number in range(len(models))]
+    clusters = [[{"cluster": own, "centroid": list(model[own])} for own in range(k)] for model in models]
+    packed = pa.table({"user_id": ids[: len(models)], "model": clusters, "heard": [ids[own].tolist() for own in heard]})
+    rows = pa.table({"id": ids, "vector": vector_column(points), "amounts": vector_column(amounts)})
+    wanted = []
+    for model, tracks in zip(models, heard):
+        owner = distance(points[:, None], model).argmin(axis=1)
+        owner[tracks] = -1
+        wanted += [((owner == own) @ amounts).tolist() for own in range(k)]
+    tracemalloc.start()
+    try:
+        tally, (_, peak) = catalog_sweep._tally(packed, rows), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tally["amounts"].to_pylist() == wanted
+    assert peak < len(models) * len(points)
