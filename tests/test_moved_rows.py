@@ -9,6 +9,7 @@ from earmark import limits
 from earmark.operators.libraries import Libraries, cluster_counts
 from earmark.operators.picks import closest_unheard
 from earmark.operators.track_index import similar_tracks
+from earmark.plans import publishing
 from earmark.streaming import models as streams
 from tests.support import ALWAYS_INDEX, assert_same_rows, expected, frame, plan_of, settings, tuples_of
 
@@ -101,3 +102,16 @@ def test_similar_tracks_copy_the_catalog_only_if_many_vectors_are_common(spark,
     nearest = np.ndenumerate(gaps.argsort(axis=1, kind="stable")[:, :2])
     assert similar == [(f"t{own:03}", rank + 1, f"t{other:03}") for (own, rank), other in nearest]
     assert sum(stored.count() >= len(POINTS) for stored in checkpoints) == (broadcast_keys == 1)
+
+
+def test_requests_seek_picks_only_for_listeners_with_a_playlist_to_fill(spark, sample_tables, monkeypatch):
+    saved_picks, searched = publishing.saved_picks, set()
+
+    def noted(data):
+        searched.update(row.user_id for row in data.centroids.collect())
+        return saved_picks(data)
+
+    monkeypatch.setattr(publishing, "saved_picks", noted)
+    wanted = expected(sample_tables, "sendable_requests")
+    assert_same_rows(publishing.sendable_requests(spark, sample_tables), wanted)
+    assert searched and searched <= {row["user_id"] for row in wanted if row["step"] == "add"}
