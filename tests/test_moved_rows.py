@@ -8,6 +8,7 @@ import pytest
 from earmark import limits
 from earmark.operators.libraries import Libraries, cluster_counts
 from earmark.operators.picks import closest_unheard
+from earmark.operators.skew import likely_partners
 from earmark.operators.track_index import similar_tracks
 from earmark.plans import publishing
 from earmark.streaming import models as streams
@@ -115,3 +116,19 @@ def test_requests_seek_picks_only_for_listeners_with_a_playlist_to_fill(spark, s
     wanted = expected(sample_tables, "sendable_requests")
     assert_same_rows(publishing.sendable_requests(spark, sample_tables), wanted)
     assert searched and searched <= {row["user_id"] for row in wanted if row["step"] == "add"}
+
+
+@pytest.mark.parametrize("words, most", [(1, 5_000), (100, 650)])
+def test_likely_partners_include_every_true_one_however_full_the_filter(spark, words, most):
+    rows = spark.range(5_000).selectExpr("string(id) AS key")
+    with settings(spark, {limits.BROADCAST_KEYS: words}):
+        kept = tuples_of(likely_partners(rows, rows.where("key LIKE '%0'"), "key"))
+    assert {(str(key),) for key in range(0, 5_000, 10)} <= set(kept)
+    assert len(set(kept)) == len(kept) <= most
+
+
+def test_items_of_unlisted_playlists_are_dropped_before_any_shuffle(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(small_libraries(spark).holdings())
+    below_the_filter = re.search(r"BroadcastHashJoin[^\n]*filter_bits(.*?)Scan[^\n]*item_pos", plan, re.DOTALL)
+    assert below_the_filter and "Exchange" not in below_the_filter[1]
