@@ -10,7 +10,7 @@ from earmark.operators.libraries import Libraries, cluster_counts
 from earmark.operators.picks import closest_unheard
 from earmark.operators.skew import likely_partners
 from earmark.operators.track_index import similar_tracks
-from earmark.plans import publishing
+from earmark.plans import publishing, scoring
 from earmark.streaming import models as streams
 from tests.support import ALWAYS_INDEX, assert_same_rows, expected, frame, plan_of, settings, tuples_of
 
@@ -132,3 +132,8 @@ def test_items_of_unlisted_playlists_are_dropped_before_any_shuffle(spark):
         plan = plan_of(small_libraries(spark).holdings())
     below_the_filter = re.search(r"BroadcastHashJoin[^\n]*filter_bits(.*?)Scan[^\n]*item_pos", plan, re.DOTALL)
     assert below_the_filter and "Exchange" not in below_the_filter[1]
+
+
+def test_exposure_stores_neither_catalog_nor_libraries_row_by_row(spark, odd_tables, checkpoints):
+    assert_same_rows(scoring.pick_exposure(spark, odd_tables), expected(odd_tables, "pick_exposure"))
+    assert not [stored.columns for stored in checkpoints if {"tempo", "weight"} & set(stored.columns)]
